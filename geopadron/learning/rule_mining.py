@@ -11,19 +11,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopadron.functions.addresses import expand_street
-from geopadron.functions.text import any_of, normalize_text, words
+from geopadron.functions.text import any_of
 from geopadron.operators.cleaning import clean_neighbourhood, clean_street, cleaned
 from geopadron.operators.edit_distance import similar_pairs
 from geopadron.rules import DEFAULT_RULES, Rules
 from geopadron.scaling.joins import skew_join
-from geopadron.scaling.lineage import Measured, evaluated_once, materialize, measure
+from geopadron.scaling.lineage import Measured, materialize, measure
 
 MIN_SUPPORT = 3
 MIN_CONFIDENCE = 0.7
-# A real street, neighbourhood or contact belongs to few postal codes; a placeholder turns up all over.
-MIN_POSTAL_CODES = 6
-MIN_SHARE_OF_RECORDS = 0.001
+# Families and middlemen share contacts too, but only a placeholder reaches this share of all records.
+MIN_CONTACT_SHARE = 0.001
 # A programme label is taken for a typo of a nearly equal one that is this many times as common.
 TYPO_RATIO = 20
 MAX_APPROVED = 10_000
@@ -47,9 +45,11 @@ def propose_rules(
     """Everything worth adding to ``rules``. It is mined from cleaned values, so nothing known is proposed again."""
     fields = sorted({field for _, field in RULE_LISTS})
     records = measure(cleaned(registry, "record_id", "codigo_postal", *fields, rules=rules))
+    names = {"calle": clean_street("street", rules), "colonia": clean_neighbourhood("neighbourhood", rules)}
+    listed = materialize(gazetteer.withColumns(names).unpivot(["gaz_id", "postal_code"], list(names), "field", "name"))
     proposals = (
-        _placeholders(records, gazetteer, rules)
-        .unionByName(_abbreviations(records.frame, gazetteer, reviews, rules))
+        _placeholders(records, listed)
+        .unionByName(_abbreviations(records.frame, listed, reviews))
         .unionByName(_program_aliases(records.frame, rules))
     )
     return proposals.where(F.col("confidence") >= MIN_CONFIDENCE)
@@ -66,46 +66,69 @@ def extend_rules(rules: Rules, approved: DataFrame) -> Rules:
     return replace(rules, **{name: tuple(dict.fromkeys(items)) for name, items in lists.items()})
 
 
-def _placeholders(records: Measured, gazetteer: DataFrame, rules: Rules) -> DataFrame:
-    """Common values that are spread over many postal codes and that the directory does not know."""
+def _placeholders(records: Measured, listed: DataFrame) -> DataFrame:
+    """Values that turn up in unrelated places, and neither end like a listed name nor are a typo of one.
+
+    The confidence is the chance that two records with the value lie in different places, less if they are few.
+    """
     fields = [field for rule, field in RULE_LISTS if rule == "placeholder"]
-    spread_out = (
-        records.frame.unpivot("codigo_postal", fields, "field", "value")
-        .where("codigo_postal != '' AND value != ''")
-        .groupBy("field", "value", "codigo_postal")
+    places = {field: "codigo_postal" if field == "colonia" else "colonia" for field in fields}
+    cells = ", ".join(f"struct('{field}' field, {field} value, {place} place)" for field, place in places.items())
+    enough = f"if(field IN ('calle', 'colonia'), 0, {MIN_CONTACT_SHARE * records.rows})"
+    scattered = (
+        records.frame.selectExpr(f"inline(array({cells}))")
+        .where("value != '' AND place != ''")
+        # The end of a name is the part that abbreviations and most typos leave alone.
+        .groupBy("field", "value", F.expr("right(place, 5)"))
         .count()
         .groupBy("field", "value")
-        .agg(F.expr("sum(count) support"), F.expr("count(*) codes"), F.expr("1 - max(count) / sum(count) confidence"))
-        .where((F.col("codes") >= MIN_POSTAL_CODES) & (F.col("support") >= MIN_SHARE_OF_RECORDS * records.rows))
+        .agg(F.expr("sum(count) AS support"), F.expr("sum(count * (count - 1D)) AS together"))
+        .where(f"support >= greatest({MIN_SUPPORT}, {enough})")
+        .withColumn("confidence", F.expr("(support - try_divide(together, support - 1)) / (support + 1)"))
+        .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
-    listed = gazetteer.select(
-        clean_street("street", rules).alias("calle"), clean_neighbourhood("neighbourhood", rules).alias("colonia")
+    names = materialize(listed.where("name != ''").selectExpr("field", "name AS value").distinct())
+    last_word = F.substring_index("value", " ", -1).alias("word")
+    endings = names.select("field", last_word).distinct()
+    unlisted = materialize(skew_join(scattered.select("*", last_word), endings, ["field", "word"], "left_anti"))
+    close = similar_pairs(names.union(unlisted.select("field", "value")), "field", "value")
+    typos = close.where("distance = 1").selectExpr("field", "explode(array(a, b)) AS value")
+    return unlisted.join(typos, ["field", "value"], "left_anti").selectExpr(
+        "'placeholder' AS rule", "field", "value", "'' AS replacement", "support", "confidence"
     )
-    known = listed.unpivot([], listed.columns, "field", "value").distinct()
-    unknown = spread_out.join(known, ["field", "value"], "left_anti")
-    return unknown.selectExpr("'placeholder' AS rule", "field", "value", "'' AS replacement", "support", "confidence")
 
 
-def _abbreviations(records: DataFrame, gazetteer: DataFrame, reviews: DataFrame, rules: Rules) -> DataFrame:
-    """Typed words that the entry of a confirmed match spells out, or ('' as replacement) always does without."""
+def _abbreviations(records: DataFrame, listed: DataFrame, reviews: DataFrame) -> DataFrame:
+    """First words that the directory spells out, or ('' as replacement) does without, before the same name.
+
+    A record is held against the entries of its postal code, and against those a clerk matched it with.
+    """
+    first, rest = "substring_index(name, ' ', 1)", "substr(name, instr(name, ' ') + 1)"
+    sources = "explode(array('code ' || postal_code, 'entry ' || gaz_id)) AS source"
+    readings = f"inline(array(struct('' AS word, name AS rest), struct({first} AS word, {rest} AS rest)))"
+    spellings = listed.selectExpr("field", "name", sources).selectExpr("field", "source", readings).distinct()
+
     confirmed = reviews.groupBy("record_id", "gaz_id").agg(F.bool_and("same_place").alias("agreed")).where("agreed")
-    matches = skew_join(materialize(confirmed), records.select("record_id", "calle", "colonia"), "record_id")
-    matches = skew_join(matches, gazetteer.select("gaz_id", "address"), "gaz_id")
-    listed = words(expand_street(normalize_text("address"), rules.street_words))
-    # A first word says what kind of place follows; later ones are names, where a difference is a typo.
-    typed = (
-        evaluated_once(matches.select("calle", "colonia", listed.alias("listed")))
-        .unpivot("listed", ["calle", "colonia"], "field", "text")
-        .selectExpr("field", "listed", "split(text, ' +') AS typed")
-        .where("array_contains(listed, get(typed, 1)) AND typed[0] RLIKE '^[A-Z]+$'")
-        .selectExpr("field", "typed[0] AS value", "get(listed, int(array_position(listed, typed[1])) - 2) AS before")
+    matched = skew_join(materialize(confirmed), records.select("record_id", "calle", "colonia"), "record_id")
+    typed = materialize(
+        records.selectExpr("'code ' || codigo_postal AS source", "calle", "colonia")
+        .union(matched.selectExpr("'entry ' || gaz_id", "calle", "colonia"))
+        .unpivot("source", ["calle", "colonia"], "field", "name")
+        .where("name RLIKE '^[A-Z]+ '")
+        .groupBy("field", "source", F.expr(f"{first} AS value"), F.expr(f"{rest} AS rest"))
+        .count()
     )
-    spelled_out = "before LIKE concat(array_join(split(value, ''), '%'), '%')"
+    # An abbreviation keeps the first letter and the order of the others, and saves at least two.
+    spelled_out = "word LIKE array_join(split(value, ''), '%') || '%' AND length(word) > length(value) + 1"
+    replacement = f"coalesce(max(if(word = value, word, NULL)), max(if(word = '' OR {spelled_out}, word, NULL)))"
     return (
-        typed.groupBy("field", "value", F.expr(f"if({spelled_out}, before, '') AS replacement"))
-        .count()
+        skew_join(typed, spellings, ["field", "source", "rest"])
+        .groupBy(*typed.columns)
+        .agg(F.expr(f"{replacement} AS replacement"))
+        .groupBy("field", "value", "replacement")
+        .agg(F.sum("count").alias("support"))
         .groupBy("field", "value")
-        .agg(F.expr("max(struct(count AS support, replacement)) AS best"), F.sum("count").alias("uses"))
+        .agg(F.expr("max(struct(support, replacement)) AS best"), F.sum("support").alias("uses"))
         .where(f"best.replacement != value AND best.support >= {MIN_SUPPORT}")
         .selectExpr("'abbreviation' AS rule", "field", "value", "best.*", "best.support / uses AS confidence")
     )

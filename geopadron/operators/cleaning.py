@@ -9,7 +9,6 @@ from collections.abc import Collection
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from geopadron import schema
 from geopadron.functions import addresses, fields

@@ -11,7 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from geopadron.functions.geometry import GEOMETRY_TYPE
-from geopadron.plans.statements import with_parts
 from geopadron.schema import RAW_COLUMNS
 
 REGISTRY = "record_id bigint, source_file string, source_row bigint, uploaded_at timestamp_ntz, " + ", ".join(
@@ -83,11 +82,11 @@ def assert_same_rows(actual, expected, tolerance=1e-7):
 
 
 def duck(data_dir, sql):
-    """Run SQL, which may use the shared steps and macros of the statements, over a data folder."""
+    """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
-        return pa.table(connection.sql(with_parts(sql)))
+        return pa.table(connection.sql(sql))
 
 
 def great_circle(lat1, lon1, lat2, lon2):
