@@ -1,6 +1,7 @@
 """Rules for the pieces of an address, and the canonical address built from them.
 
-Each piece rule names its input once, so rules can be nested without the expression growing.
+The rules for streets and neighbourhoods take text that has been through ``normalize_text``. Each
+piece rule names its input once, so rules can be nested without the expression growing.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def replace_words(text: ColumnOrName, replacements: Replacements) -> Column:
 
 def expand_street(text: ColumnOrName, replacements: Replacements = DEFAULT_RULES.street_words) -> Column:
     """The street in capitals with its abbreviations written out; '' for null."""
-    return strip(replace_words(F.upper(or_empty(text)), replacements))
+    return F.trim(replace_words(F.upper(or_empty(text)), replacements))
 
 
 def expand_neighbourhood(text: ColumnOrName, replacements: Replacements = DEFAULT_RULES.neighbourhood_words) -> Column:
@@ -57,7 +58,7 @@ def blank_junk_neighbourhood(
 def shorten_street(text: ColumnOrName, max_length: int = DEFAULT_RULES.max_street_length) -> Column:
     """Cut an overlong street before its first digit, where the directions to the house usually begin."""
     overlong = rf"(?s)^(?=.{{{max_length + 1}}})([^0-9]++).+"
-    return strip(F.regexp_replace(strip(or_empty(text)), overlong, "$1"))
+    return F.trim(F.regexp_replace(F.trim(or_empty(text)), overlong, "$1"))
 
 
 def compose_address(
@@ -76,10 +77,11 @@ def compose_address(
     """
 
     def present(piece: ColumnOrName) -> Column:
-        trimmed = strip(piece)
+        trimmed = F.trim(piece)
         return F.when(~trimmed.isin(*empty_pieces), trimmed)
 
-    street, house, unit, neighbourhood = map(present, (street, house, unit, neighbourhood))
+    # Only the numbers can still end in white space other than spaces.
+    street, house, unit, neighbourhood = map(present, (street, strip(house), strip(unit), neighbourhood))
     place = F.coalesce(street, neighbourhood)
     numbered = F.when(place.isNotNull(), F.concat_ws(", ", place, house, F.concat(F.lit(unit_prefix), unit)))
     return F.concat_ws(", ", numbered, F.when(street.isNotNull(), neighbourhood), *map(present, locality))

@@ -43,7 +43,7 @@ def strip(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """True for null, empty and all-white-space text."""
-    return strip(or_empty(text)) == ""
+    return or_empty(text).rlike(rf"^{_WHITE_SPACE_CLASS}*+\z")
 
 
 def squish(text: ColumnOrName) -> Column:

@@ -79,6 +79,6 @@ def _merge(
     """Commit the stored table with the batch merged in, together with the rows set aside for a ``reason``."""
     accepted = batch.where(reason.isNull())
     merged = store.read(table).unionByName(accepted) if store.commits() else accepted
+    set_aside = batch.withColumn("reason", reason).where("reason IS NOT NULL")
     with store.commit(label) as commit:
-        commit.write(table, latest_rows(merged, key, rank))
-        commit.write(QUARANTINE_TABLE, batch.withColumn("reason", reason).where("reason IS NOT NULL"))
+        commit.write_all(**{table: latest_rows(merged, key, rank), QUARANTINE_TABLE: set_aside})

@@ -15,8 +15,9 @@ from geopadron.operators.geocoding import Locator
 from geopadron.operators.resolvers import DEFAULT_PROVIDER, Resolver
 from geopadron.rules import DEFAULT_RULES, Rules
 from geopadron.scaling.lineage import materialize
+from geopadron.session import concurrently
 from geopadron.sources.commits import OutputFolder
-from geopadron.sources.files import is_inside
+from geopadron.sources.files import are_nested
 from geopadron.sources.geojson import read_zones
 from geopadron.sources.workbook_export import text_cells, write_sheets
 from geopadron.sources.workbooks import read_workbooks
@@ -57,31 +58,31 @@ def workbook_job(
     A workbook appears only when complete, so after a stop a rerun finishes the folder. Last of all
     the subfolder ``reports`` gets the lists of exported and rejected files, and the coverage.
     """
-    if is_inside(output_folder, input_folder) or is_inside(input_folder, output_folder):
+    if are_nested(spark, input_folder, output_folder):
         raise ValueError("the input and output folders must not contain each other")
-    locator, reports = None, {}
     if georeference:
         settings = checked_provider(provider, providers, resolver=resolver, zone_folder=zone_folder)
-        delivery = read_zones(spark, zone_folder, delivery_log=zone_log)
-        locator, reports = Locator(resolver, delivery.zones, settings), {"rejected_zones": delivery.rejected}
+    books, delivery = concurrently(
+        spark,
+        lambda: read_workbooks(spark, input_folder, upload_log=upload_log),
+        lambda: read_zones(spark, zone_folder, delivery_log=zone_log) if georeference else None,
+    )
 
     published = (*schema.PUBLISHED_COLUMNS, *(schema.APPENDED_BY_GEOREFERENCING if georeference else ()))
     columns = [schema.working_name(name) for name in published]
-    books = read_workbooks(spark, input_folder, upload_log=upload_log)
     file_name = F.col("file_path") if upload_log is None else F.format_string("%d.xlsx", "workbook_id")
     books = replace(books, files=_plan_columns(books.files.withColumn("file_name", file_name), published))
-
     passed = ("workbook_id", "source_row", "cells", "file_name", "sources")
     records = materialize(cleaned(books.rows("file_name", "sources"), *passed, *schema.CLEAN_COLUMNS, rules=rules))
-    records = materialize(locator.georeference(records)) if locator else records
+    reports = {"rejected": books.rejected()}
+    if georeference:
+        records = materialize(Locator(resolver, delivery.zones, settings).georeference(records))
+        reports["rejected_zones"] = delivery.rejected
+
     sheet_rows = _sheet_rows(books.accepted(), records, columns)
     exported = write_sheets(sheet_rows, output_folder, numeric=_NUMBER_COLUMNS if georeference else ())
-
-    reports["exported"] = exported.selectExpr("first_tag AS workbook_id", "file_name", "data_rows")
-    reports["rejected"] = books.rejected()
     with OutputFolder(spark, f"{output_folder}/{REPORTS_FOLDER}").commit() as commit:
-        for table, report in reports.items():
-            commit.write(table, report)
+        commit.write_all(exported=exported.selectExpr("first_tag AS workbook_id", "file_name", "data_rows"), **reports)
         coverage = report_coverage(records, commit) if georeference else None
     as_exported = records.select("workbook_id", "source_row", *columns).replace("", None)
     return WorkbookRun(as_exported, books.rejected(), coverage)

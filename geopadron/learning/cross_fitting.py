@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopadron.scaling.lineage import measure
+from geopadron.session import concurrently
 
 FOLDS = 3
 # Every iteration is a Spark job, so a small training set is kept in few partitions.
@@ -45,8 +44,7 @@ def cross_fit(
         training = folded.frame.where(f"label IS NOT NULL AND fold != {fold}").select("features", "label")
         return learner.copy().fit(training.union(prior).coalesce(folded.rows // ROWS_PER_TRAINING_TASK + 2))
 
-    with ThreadPoolExecutor(FOLDS + 1) as pool:
-        *models, final = pool.map(inheritable_thread_target(examples.sparkSession)(fit_without), range(FOLDS + 1))
+    *models, final = concurrently(examples.sparkSession, *(partial(fit_without, fold) for fold in range(FOLDS + 1)))
     scored = (with_chances(model, folded.frame.where(f"fold = {fold}")) for fold, model in enumerate(models))
     return CrossFit(reduce(DataFrame.union, scored).drop("fold"), final)
 

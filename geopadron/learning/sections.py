@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import evaluated_once
-from geopadron.scaling.windows import top_rows
+from geopadron.scaling.windows import first_rows
 
 SECTIONS_PER_CLUE = 2
 
@@ -79,7 +79,7 @@ def guess_sections(addresses: DataFrame, model: DataFrame) -> DataFrame:
     )
     # The added constant is a vote for "somewhere else", which keeps guesses from vague clues modest.
     shares = votes.selectExpr("*", "votes / (sum(votes) OVER (PARTITION BY address) + 5e5) AS confidence")
-    best = top_rows(shares, ["address"], [F.desc("votes"), "section"], 1, "rank")
+    best = first_rows(shares, ["address"], [F.desc("votes"), "section"])
     guesses = best.selectExpr("address", "section AS predicted_section", "confidence")
     return addresses.join(guesses, "address", "left").fillna(0.0, "confidence")
 

@@ -13,7 +13,7 @@ from geopadron.operators.word_overlap import best_overlap
 from geopadron.rules import DEFAULT_RULES, Rules
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import evaluated_once, materialize, measure
-from geopadron.scaling.windows import medians, over_groups, top_rows
+from geopadron.scaling.windows import first_rows, medians, over_groups
 from geopadron.spatial.neighbours import nearest_within
 
 MIN_SCORE = 0.8
@@ -37,7 +37,7 @@ def keyed_entries(gazetteer: DataFrame) -> DataFrame:
 
 def first_entries(gazetteer: DataFrame) -> DataFrame:
     """The entry with the lowest id for each match key, checkpointed."""
-    return materialize(top_rows(keyed_entries(gazetteer), ["match_key"], ["gaz_id"], 1, "rank").drop("rank"))
+    return materialize(first_rows(keyed_entries(gazetteer), ["match_key"], ["gaz_id"]))
 
 
 def match_gazetteer(addresses: DataFrame, gazetteer: DataFrame, min_score: float | None = MIN_SCORE) -> DataFrame:
@@ -79,7 +79,7 @@ def geocode_by_level(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
     homes = materialize(records.groupBy(*columns).agg(F.count("*").alias("records")))
     keys = [null_if_empty(match_key(column)).alias(piece) for piece, column in PIECES.items()]
     wanted = homes.select(*columns, *keys).selectExpr(*columns, by_level).where("place IS NOT NULL")
-    finest = top_rows(skew_join(wanted, centres, "place").drop("place"), columns, ["level"], 1, "rank")
+    finest = first_rows(skew_join(wanted, centres, "place").drop("place"), columns, ["level"])
     return skew_join(records, finest, columns, "left", sizes=homes).selectExpr(
         *records.columns,
         f"array{(*LEVELS, 'none')}[coalesce(level, {len(LEVELS)})] AS match_level",

@@ -15,6 +15,7 @@ from geopadron.operators.resolvers import Provider, Resolver
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import evaluated_once, materialize, measure
 from geopadron.schema import ADDRESS, quoted, require_columns
+from geopadron.session import concurrently
 from geopadron.sources.commits import OutputFolder
 from geopadron.spatial.zones import LAYER_COLUMNS, ZoneIndex, point_in_zone
 
@@ -73,8 +74,10 @@ class Locator:
 
     def locate(self, addresses: DataFrame) -> DataFrame:
         """Resolve distinct addresses and, given a layer, add zone_pos and seccion_electoral."""
-        resolved = self.resolve(addresses)
-        return resolved if self.zones is None else point_in_zone(resolved, self.index)
+        if self.zones is None:
+            return self.resolve(addresses)
+        resolved, index = concurrently(addresses.sparkSession, lambda: self.resolve(addresses), lambda: self.index)
+        return point_in_zone(resolved, index)
 
     def georeference(self, df: DataFrame, address: str = ADDRESS, extra: Sequence[str] = ()) -> DataFrame:
         """Add latitud, longitud, given a layer seccion_electoral, and ``extra`` columns of ``locate``.

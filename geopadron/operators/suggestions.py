@@ -15,7 +15,7 @@ from geopadron.operators.gazetteer import first_entries, match_entries
 from geopadron.rules import DEFAULT_RULES, Rules
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import evaluated_once, materialize
-from geopadron.scaling.windows import top_rows
+from geopadron.scaling.windows import first_rows
 from geopadron.session import task_count
 
 MIN_SIMILARITY = 0.6
@@ -48,12 +48,12 @@ def suggest_entries(
     stems = _similar_stems(queries, houses, min_similarity - NUMBER_WEIGHT)
     asking = _by_number_part(skew_join(queries, stems, "stem")).select("address", "text", "listed_stem", "part")
     # Houses that share a stem and a part of their number overlap a query alike, so the shortest is the best.
-    listed = top_rows(_by_number_part(houses), ["stem", "part"], [F.length("text"), "gaz_id"], 1, "rank")
+    listed = first_rows(_by_number_part(houses), ["stem", "part"], [F.length("text"), "gaz_id"])
     listed = listed.selectExpr("stem AS listed_stem", "part", "gaz_id", "text AS listed_text")
     pairs = skew_join(asking, listed, ["listed_stem", "part"]).select("address", "text", "gaz_id", "listed_text")
     scored = _scored(pairs, "address", "text", "listed_text").where(F.col("score") >= min_similarity)
-    best = top_rows(scored.select("address", "gaz_id", "score"), ["address"], [F.desc("score"), "gaz_id"], 1, "rank")
-    return queries.select("address").join(best.drop("rank"), "address", "left")
+    best = first_rows(scored.select("address", "gaz_id", "score"), ["address"], [F.desc("score"), "gaz_id"])
+    return queries.select("address").join(best, "address", "left")
 
 
 def _split_off_number(keyed: DataFrame, rules: Rules) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +12,8 @@ from pyspark.sql import functions as F
 from geopadron.functions.text import jaccard
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import materialize, measure
-from geopadron.scaling.windows import top_rows
-from geopadron.session import task_count
+from geopadron.scaling.windows import first_rows
+from geopadron.session import concurrently, task_count
 
 
 def best_overlap(queries: DataFrame, entries: DataFrame, min_score: float) -> DataFrame:
@@ -34,12 +36,12 @@ def best_overlap(queries: DataFrame, entries: DataFrame, min_score: float) -> Da
         .withColumn("spare", F.expr(f"int(size(words) * {slack.numerator}BD div {slack.denominator})")),
         shortest_long=F.expr("min(if(spare > 2, size(words), NULL))"),
     )
-    pairs = _pairs_by_common_words(texts.frame.where("spare <= 2"))
+    searches = [partial(_pairs_by_common_words, texts.frame.where("spare <= 2"))]
     if shortest_long := texts.metrics["shortest_long"]:
-        long_enough = texts.frame.where(F.size("words") >= int(shortest_long * min_score))
-        pairs = pairs.unionByName(_pairs_by_rare_words(long_enough))
-    scored = pairs.where(F.col("score") >= min_score)
-    return top_rows(scored, ["query"], [F.desc("score"), "entry"], 1, "rank").drop("rank")
+        long_enough = texts.frame.where(F.size("words") >= math.ceil(shortest_long * (1 - slack)))
+        searches.append(partial(_pairs_by_rare_words, long_enough))
+    scored = reduce(DataFrame.union, concurrently(queries.sparkSession, *searches)).where(F.col("score") >= min_score)
+    return first_rows(scored, ["query"], [F.desc("score"), "entry"])
 
 
 def _pairs_by_common_words(texts: DataFrame) -> DataFrame:
@@ -56,8 +58,8 @@ def _pairs_by_common_words(texts: DataFrame) -> DataFrame:
         .selectExpr("query", "entry", "size", "size(kept) common", "xxhash64(block, kept) h1", "xxhash64(kept) h2")
     )
     listed = subsets.where("entry IS NOT NULL").selectExpr("h1", "h2", "entry", "size AS entry_size")
-    shortest = top_rows(listed, ["h1", "h2"], ["entry_size", "entry"], 1, "rank")
-    pairs = skew_join(subsets.where("query IS NOT NULL").drop("entry"), shortest.drop("rank"), ["h1", "h2"])
+    shortest = first_rows(listed, ["h1", "h2"], ["entry_size", "entry"])
+    pairs = skew_join(subsets.where("query IS NOT NULL").drop("entry"), shortest, ["h1", "h2"])
     return pairs.selectExpr("query", "entry", "common / greatest(size + entry_size - common, 1) AS score")
 
 

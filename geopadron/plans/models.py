@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from geopadron.learning import address_parser, matching, sections
 from geopadron.learning.rule_mining import propose_rules
 from geopadron.plans.inputs import address_queue, log_locator, without_bare_address
 from geopadron.scaling.lineage import materialize, spread
+from geopadron.session import concurrently
 from geopadron.sources.commits import Commit, OutputFolder, publish
 from geopadron.sources.tables import read_gazetteer, read_registry, read_table
 
@@ -60,8 +62,8 @@ def learn_cleaning_rules(spark: SparkSession, data_dir: str, output: str | None
 
 def _save(learned: matching.Matcher | address_parser.Parser, store: OutputFolder) -> None:
     with store.commit() as commit:
-        learned.model.save(f"{commit.path}/model")
-        _report(learned.quality(), commit)
+        save_model = partial(learned.model.save, f"{commit.path}/model")
+        concurrently(store.spark, save_model, partial(_report, learned.quality(), commit))
 
 
 def _report(quality: DataFrame, commit: Commit) -> None:

@@ -36,8 +36,8 @@ def read_workbooks(spark: SparkSession, data_dir: str, output: str | None = None
     uploads = restore_workbooks(_archive(spark, data_dir))
     books = workbooks.read_workbooks(spark, uploads.path, upload_log=uploads.log)
     with OutputFolder.at(spark, output, "raw_rows").commit() as commit:
-        commit.write("rejected", books.rejected())
-        return commit.write("raw_rows", books.rows("file_path").drop("cells")).drop("file_path")
+        rows, _ = commit.write_all(raw_rows=books.rows("file_path").drop("cells"), rejected=books.rejected())
+    return rows.drop("file_path")
 
 
 def clean_workbooks_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

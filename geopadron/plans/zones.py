@@ -23,8 +23,7 @@ def load_zone_files(spark: SparkSession, data_dir: str, output: str | None = Non
     folder = restore_zone_files(read_table(spark, data_dir, "zone_files"))
     delivery = read_zones(spark, folder.path, delivery_log=folder.log)
     with OutputFolder.at(spark, output, "zones").commit() as commit:
-        commit.write("rejected", delivery.rejected)
-        layer = commit.write("zones", delivery.zones)
+        layer, _ = commit.write_all(zones=delivery.zones, rejected=delivery.rejected)
     return layer.withColumns({"vertices": geometry.vertex_count(), "box": geometry.bounding_box()}).selectExpr(
         "file_id",
         "feature_no",

@@ -11,6 +11,7 @@ from geopadron.reports.quality import MAX_AGE_DAYS
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import materialize
 from geopadron.schema import ADDRESS
+from geopadron.session import task_count
 
 # 2 ** 14 registers give distinct counts a standard error below one percent.
 SKETCH_PRECISION = 14
@@ -40,7 +41,7 @@ def overlaps(registry: DataFrame) -> DataFrame:
     """Per year and pair of programmes, the people in both.
 
     People with the same set of programmes are counted together first, so pairs are listed once per
-    set. Every pair listed is a line of the report.
+    set, and those of a large set by many tasks. Every pair listed is a line of the report.
     """
     sets = _memberships(registry).groupBy("id_persona", "ano_programa")
     sets = sets.agg(F.sort_array(F.collect_set("nombre_programa")).alias("programs"))
@@ -48,7 +49,9 @@ def overlaps(registry: DataFrame) -> DataFrame:
     members = sets.selectExpr("*", "posexplode(programs) AS (place, program_a)")
     sizes = materialize(members.groupBy("ano_programa", "program_a").sum("count"))
     pairs = (
-        members.selectExpr("*", "explode(slice(programs, place + 2, size(programs))) AS program_b")
+        members.selectExpr("ano_programa", "program_a", "count", "slice(programs, place + 2, size(programs)) AS later")
+        .repartition(task_count(registry.sparkSession), "ano_programa", "program_a", F.hash("later"))
+        .selectExpr("*", "explode(later) AS program_b")
         .groupBy("ano_programa", "program_a", "program_b")
         .agg(F.sum("count").alias("shared_persons"))
     )

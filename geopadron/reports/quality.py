@@ -15,7 +15,7 @@ from geopadron.operators.cleaning import cleaned
 from geopadron.rules import BARE_ADDRESS, DEFAULT_RULES, Rules
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import evaluated_once, materialize, measure
-from geopadron.scaling.windows import over_groups, top_rows
+from geopadron.scaling.windows import first_rows, over_groups, top_rows
 from geopadron.schema import ADDRESS, RAW_COLUMNS
 
 # The raw columns that have a cleaning rule, and the cleaned column that each becomes.
@@ -126,7 +126,7 @@ def suggest_postal_codes(registry: DataFrame) -> DataFrame:
         )
     )
     offers = skew_join(in_areas.where("codigo_postal = ''"), polls, ["colonia", "calle"], "left")
-    return top_rows(offers, ["record_id"], [F.isnull("donors"), F.desc("calle")], 1, "rank").selectExpr(
+    return first_rows(offers, ["record_id"], [F.isnull("donors"), F.desc("calle")]).selectExpr(
         "record_id",
         "CASE WHEN donors IS NULL THEN 'none' WHEN calle = '' THEN 'neighbourhood' ELSE 'street' END AS basis",
         "suggested_code",

@@ -16,10 +16,11 @@ from geopadron.session import task_count
 MIN_CHUNK_ROWS = 2_000
 SAMPLES_PER_CHUNK = 20
 
+Keys = Sequence[ColumnOrName]
 Columns = Mapping[str, ColumnOrName]
 
 
-def top_rows(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str) -> DataFrame:
+def top_rows(df: DataFrame, by: Keys, order: Keys, count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in column ``rank``.
 
     For counts below a thousand Spark applies the limit before the shuffle too, so a hot group sends
@@ -29,9 +30,14 @@ def top_rows(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], co
     return numbered.where(F.col(rank) <= count)
 
 
-def latest_rows(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def first_rows(df: DataFrame, by: Keys, order: Keys) -> DataFrame:
+    """The row of each group that comes first in ``order``."""
+    return top_rows(df, by, order, 1, "_rank").drop("_rank")
+
+
+def latest_rows(df: DataFrame, by: Keys, order: Keys) -> DataFrame:
     """The row of each group that comes last in ``order``."""
-    return top_rows(df, by, [F.desc(column) for column in order], 1, "_rank").drop("_rank")
+    return first_rows(df, by, [F.desc(column) for column in order])
 
 
 def over_groups(

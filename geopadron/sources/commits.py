@@ -12,10 +12,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geopadron.session import new_folder
+from geopadron.session import concurrently, hadoop_path, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,11 @@ class Commit:
         df.write.parquet(f"{self.path}/{table}")
         return df.sparkSession.read.schema(df.schema).parquet(f"{self.path}/{table}")
 
+    def write_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """Store several tables at the same time and return them as stored."""
+        spark = next(iter(tables.values())).sparkSession
+        return concurrently(spark, *(partial(self.write, table, df) for table, df in tables.items()))
+
 
 @dataclass(frozen=True)
 class OutputFolder:
@@ -48,7 +54,7 @@ class OutputFolder:
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        markers, file_system = self._locate("_committed")
+        markers, file_system = hadoop_path(self.spark, f"{self.path}/_committed")
         listed = file_system.listStatus(markers) if file_system.exists(markers) else []
         names = sorted(status.getPath().getName() for status in listed)
         return [self._commit(name) for name in names]
@@ -70,7 +76,7 @@ class OutputFolder:
         number = max((commit.number for commit in self.commits()), default=0) + 1
         name = f"{number:08d}-{uuid.uuid4().hex[:8]}-{label}"
         yield self._commit(name)
-        marker, file_system = self._locate(f"_committed/{name}")
+        marker, file_system = hadoop_path(self.spark, f"{self.path}/_committed/{name}")
         file_system.create(marker, False).close()
         log.info("committed %s/%s", self.path, name)
 
@@ -92,11 +98,6 @@ class OutputFolder:
         number, _, label = name.split("-", 2)
         return Commit(int(number), label, f"{self.path}/{name}")
 
-    def _locate(self, name: str):
-        """A Hadoop path inside the folder with its file system, reached as Spark's own writers reach it."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
-        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
 
 def publish(df: DataFrame, output: str | None, table: str) -> DataFrame:
     """Store ``df`` as the new version of a table in the folder ``output`` and return it as stored."""

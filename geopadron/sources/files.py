@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import posixpath
 import re
 import uuid
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopadron.scaling.lineage import materialize
+from geopadron.session import hadoop_path
 
 # By default a stream skips a file that is copied in with a modification time over a week old.
 ANY_AGE = "36500d"
@@ -42,7 +42,7 @@ def watch_files(spark: SparkSession, folder: str, suffix: str, files_per_batch:
 
 def empty_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame | None:
     """The zero-byte files that Spark's scans pass over in silence; None if there are none."""
-    store, root = _open(folder)
+    store, root = _open(_uri(spark, folder))
     top = store.get_file_info(root)
     listed = [top] if top.is_file else store.get_file_info(fs.FileSelector(root, recursive=True))
     named = ((info.path[len(root) + 1 :] or info.base_name, info.mtime, b"") for info in listed if info.size == 0)
@@ -55,7 +55,7 @@ def empty_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame | No
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
     """Write each row (name, content) as a file under ``folder`` now, and list the names."""
-    folder = make_folder(folder)
+    folder = make_folder(files.sparkSession, folder)
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,7 +68,10 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
 
 
 def write_atomically(folder: str, name: str, write: Callable[[BinaryIO], object]) -> None:
-    """Let ``write`` fill a hidden file, then give it its name, so that a stopped task leaves no half file."""
+    """Let ``write`` fill a hidden file, then give it its name, so that a stopped task leaves no half file.
+
+    ``folder`` is a URI from ``make_folder``.
+    """
     if name.startswith("/") or ".." in name.split("/"):
         raise ValueError(f"file name leads out of the folder: {name}")
     store, root = _open(folder)
@@ -80,23 +83,29 @@ def write_atomically(folder: str, name: str, write: Callable[[BinaryIO], object]
     store.move(unfinished, f"{root}/{name}")
 
 
-def make_folder(folder: str) -> str:
-    """Create a folder if it is missing; return its name in a form that means the same on executors."""
-    store, root = _open(folder)
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder if it is missing, and return the URI by which tasks can write to it."""
+    uri = _uri(spark, folder)
+    store, root = _open(uri)
     store.create_dir(root)
-    return root if isinstance(store, fs.LocalFileSystem) else folder
+    return uri
 
 
-def is_inside(folder: str, other: str) -> bool:
-    """Whether ``folder`` is ``other`` or lies under it."""
-    return f"{_open(folder)[1]}/".startswith(f"{_open(other)[1]}/")
+def are_nested(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two folders are the same, or one lies under the other."""
+    outer, inner = sorted((f"{_uri(spark, folder)}/" for folder in (one, other)), key=len)
+    return inner.startswith(outer)
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    """A plain path or ``file:`` URI is a mounted folder; other stores are named by URI."""
-    if folder.startswith("file:") or "://" not in folder:
-        return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:/*", "/", folder))
-    store, root = fs.FileSystem.from_uri(folder)
+def _uri(spark: SparkSession, folder: str) -> str:
+    return hadoop_path(spark, folder)[0].toString()
+
+
+def _open(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a Hadoop URI."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub("^file:/*", "/", uri)
+    store, root = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
     return store, root.rstrip("/")
 
 
@@ -106,7 +115,7 @@ def _lookup(suffix: str) -> dict[str, str]:
 
 
 def _describe(files: DataFrame, folder: str) -> DataFrame:
-    store, root = _open(folder)
+    store, root = _open(_uri(files.sparkSession, folder))
     parent = posixpath.dirname(root) if store.get_file_info(root).is_file else root
     return files.select(
         F.regexp_replace("path", f"^.*?{re.escape(parent)}/", "").alias("file_path"),

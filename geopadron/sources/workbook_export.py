@@ -66,7 +66,7 @@ def write_sheets(
     Without a common ``header``, the first row of each file is its header. The result has a row per
     file: file_name, data_rows, and the tags of its first and last row, which may be of any type.
     """
-    folder = make_folder(folder)
+    folder = make_folder(rows.sparkSession, folder)
     tag_type = rows.schema["tag"].dataType
     listing = T.StructType().add("file_name", "string").add("data_rows", "long")
     listing = listing.add("first_tag", tag_type).add("last_tag", tag_type).toNullable()

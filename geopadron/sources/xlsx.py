@@ -18,6 +18,8 @@ MAX_COLUMNS = 16_384
 
 Cells = Sequence[str | None]
 
+_ZIP64_FROM_BYTES = 128 << 20
+
 _EPOCH = datetime(1899, 12, 30)
 _DAYS_UNTIL_1904 = 1462
 _BUILT_IN_DATE_FORMATS = ("14", "15", "16", "17", "22")
@@ -90,17 +92,22 @@ def write_sheet(stream: BinaryIO, name: str, header: Cells, rows: Iterable[Cells
         )
         return f'<row r="{row_no}">{"".join(written)}</row>'.encode()
 
+    body = (row_xml(row_no, cells) for row_no, cells in enumerate(rows, start=2))
+    # ZIP64 has to be chosen before writing, and older programs cannot read it, so look ahead first.
+    start = bytearray(f'{_PROLOG}<worksheet xmlns="{_SCHEMAS}/spreadsheetml/2006/main"><sheetData>'.encode())
+    start += row_xml(1, header)
+    while len(start) < _ZIP64_FROM_BYTES and (row := next(body, None)):
+        start += row
+
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         archive.writestr("[Content_Types].xml", _PROLOG + _CONTENT_TYPES)
         archive.writestr("_rels/.rels", _PROLOG + _RELATIONSHIP.format("officeDocument", "xl/workbook.xml"))
         archive.writestr("xl/workbook.xml", _PROLOG + _WORKBOOK.format(quoteattr(name)))
         link = _RELATIONSHIP.format("worksheet", "worksheets/sheet1.xml")
         archive.writestr("xl/_rels/workbook.xml.rels", _PROLOG + link)
-        with archive.open("xl/worksheets/sheet1.xml", "w") as part:
-            part.write(f'{_PROLOG}<worksheet xmlns="{_SCHEMAS}/spreadsheetml/2006/main"><sheetData>'.encode())
-            part.write(row_xml(1, header))
-            for row_no, cells in enumerate(rows, start=2):
-                part.write(row_xml(row_no, cells))
+        with archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=len(start) >= _ZIP64_FROM_BYTES) as part:
+            part.write(start)
+            part.writelines(body)
             part.write(b"</sheetData></worksheet>")
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from geopadron.functions import geometry
 from geopadron.scaling.joins import skew_join
-from geopadron.scaling.windows import top_rows
+from geopadron.scaling.windows import first_rows
 from geopadron.spatial.grid import BoxIndex
+from geopadron.spatial.zones import without_copies
 
 MILLIMETRE = 0.001
 
@@ -20,11 +21,11 @@ def nearest_zone(points: DataFrame, zones: DataFrame, reach_m: float) -> DataFra
 
     Zones within a millimetre of the least distance tie, and the first in the layer wins.
     """
-    shapes = top_rows(zones, ["geometry"], ["zone_pos"], 1, "copy_no")
+    shapes = without_copies(zones)
     distances = _border_distances(points.select("lat", "lon").distinct(), shapes, reach_m)
     least = distances.withColumn("least", F.min("distance").over(Window.partitionBy("lat", "lon")))
     tied = least.where(F.col("distance") <= F.col("least") + MILLIMETRE)
-    nearest = top_rows(tied, ["lat", "lon"], ["zone_pos"], 1, "rank")
+    nearest = first_rows(tied, ["lat", "lon"], ["zone_pos"])
     found = nearest.selectExpr("lat", "lon", "zone_pos", "zone_id", _reported("least"))
     return skew_join(points, found, ["lat", "lon"], "left")
 

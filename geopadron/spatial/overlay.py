@@ -7,12 +7,15 @@ and shared borders or touching corners need no special care.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopadron.functions import geometry
 from geopadron.scaling.joins import skew_join
-from geopadron.scaling.lineage import materialize
+from geopadron.scaling.lineage import materialize, measure
+from geopadron.session import concurrently, task_count
 from geopadron.spatial.grid import pairs_by_size, touching_pairs
 from geopadron.spatial.validation import self_crossings, sound_zones
 
@@ -23,7 +26,7 @@ NO_AREA = 1e-16
 def zone_overlaps(zones: DataFrame, min_share: float = 0.001) -> DataFrame:
     """(pos_a, pos_b, share_a, share_b) for sound zones that share more than ``min_share`` of the smaller one."""
     shapes = _shapes(sound_zones(zones).selectExpr("zone_pos AS shape", "geometry", "array() AS cuts"))
-    common = _common_areas(touching_pairs(_outlines(shapes), "shape"), shapes)
+    common = _common_areas(shapes, lambda: touching_pairs(_outlines(shapes), "shape"))
     return common.where(F.greatest("share_a", "share_b") > min_share).toDF("pos_a", "pos_b", "share_a", "share_b")
 
 
@@ -40,8 +43,8 @@ def area_weights(former: DataFrame, current: DataFrame, min_share: float = 0.007
     new = sound_zones(current).selectExpr("struct(1 AS layer, zone_pos) AS shape", "geometry", "array() AS cuts")
     shapes = _shapes(old.unionByName(new))
     old, new = (_outlines(shapes.where(f"shape.layer = {layer}")) for layer in (0, 1))
-    pairs = pairs_by_size(old, new, if_alike="true").unionByName(pairs_by_size(new, old, if_alike="false"))
-    weights = _common_areas(pairs, shapes).where(F.col("share_a") >= min_share)
+    common = _common_areas(shapes, lambda: pairs_by_size(old, new, "true").union(pairs_by_size(new, old, "false")))
+    weights = common.where(F.col("share_a") >= min_share)
     return weights.selectExpr("a.zone_pos AS former_pos", "b.zone_pos", "share_a AS share")
 
 
@@ -77,12 +80,12 @@ def _trapezoids(shapes: DataFrame) -> DataFrame:
     )
     heights = ", ".join(f"y1 + (y2 - y1) * try_divide({side} - x1, x2 - x1) AS {side}" for side in ("west", "east"))
     crossings = (
-        slabs.join(edges.hint("shuffle_hash"), ["shape", "strip"])
+        slabs.join(edges.hint("merge"), ["shape", "strip"])
         .where("least(x1, x2) <= west AND east <= greatest(x1, x2)")
         .selectExpr("shape", "strip", "last_strip", "west", "east", f"struct({heights}) AS bottom")
     )
     upwards = Window.partitionBy("shape", "west").orderBy(F.expr("bottom.west + bottom.east"))
-    paired = crossings.repartition("shape").withColumns(
+    paired = crossings.repartition(task_count(shapes.sparkSession), "shape").withColumns(
         {"place": F.row_number().over(upwards), "top": F.lead("bottom").over(upwards)}
     )
     return paired.where("place % 2 = 1").selectExpr(
@@ -94,14 +97,18 @@ def _trapezoids(shapes: DataFrame) -> DataFrame:
     )
 
 
-def _common_areas(pairs: DataFrame, shapes: DataFrame) -> DataFrame:
+def _common_areas(shapes: DataFrame, find_pairs: Callable[[], DataFrame]) -> DataFrame:
     """(a, b, share_a, share_b) with a < b for candidate pairs; the smaller shape looks up the larger's strips."""
-    pieces = materialize(_trapezoids(shapes).where(F.col("area") > NO_AREA))
+    pieces, pairs = concurrently(
+        shapes.sparkSession,
+        lambda: materialize(_trapezoids(shapes).where(F.col("area") > NO_AREA)),
+        lambda: measure(find_pairs().selectExpr("small.shape", "large")),
+    )
     west, east = "greatest(piece.west, large.box.west)", "least(piece.east, large.box.east)"
     within_box = f"""{west} < {east} AND least(piece.bottom.west, piece.bottom.east) < large.box.north
         AND greatest(piece.top.west, piece.top.east) > large.box.south"""
     probes = (
-        skew_join(pieces, pairs.selectExpr("small.shape", "large"), "shape")
+        skew_join(pieces, pairs, "shape")
         .where(within_box)
         .selectExpr(
             "struct(shape, area) AS guest",

@@ -26,7 +26,7 @@ from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import materialize, measure
 from geopadron.spatial.grid import touching_pairs
 from geopadron.spatial.validation import crossing_sql
-from geopadron.spatial.zones import ZoneIndex
+from geopadron.spatial.zones import ZoneIndex, without_copies
 
 # Vertices are snapped to a grid of about 0.1 mm, so that all shapes agree on where a crossing lies.
 GRID = 2.0**-30
@@ -44,7 +44,7 @@ def repair_layer(zones: DataFrame) -> DataFrame:
 
     Outlines run anticlockwise and holes clockwise. A shape that keeps no ground is left out.
     """
-    edges = _split_at_contacts(_snapped_edges(zones))
+    edges = _split_at_contacts(_snapped_edges(without_copies(zones)))
     sides = materialize(_fill_gaps(_owned_sides(edges)))
     borders = sides.where("owner IS NOT NULL AND NOT owner <=> neighbour").selectExpr("owner AS zone_pos", "edge.*")
     shapes = borders.groupBy("zone_pos").applyInPandas(_assemble, f"zone_pos bigint, geometry {geometry.GEOMETRY_TYPE}")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from geopadron.functions import geometry
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import measure
-from geopadron.scaling.windows import top_rows
+from geopadron.scaling.windows import first_rows
 from geopadron.schema import quoted, require_columns
 from geopadron.spatial.grid import BoxIndex
 
@@ -46,9 +46,7 @@ class ZoneIndex:
     def of(cls, zones: DataFrame, keep_copies: bool = False) -> ZoneIndex:
         """Index a layer. Of identical shapes only the first can win a point, so the rest go unless kept."""
         require_columns(zones.columns, LAYER_COLUMNS, "the zone layer")
-        shapes = zones.select(*LAYER_COLUMNS)
-        if not keep_copies:
-            shapes = top_rows(shapes, ["geometry"], ["zone_pos"], 1, "copy_no")
+        shapes = (zones if keep_copies else without_copies(zones)).select(*LAYER_COLUMNS)
         described = shapes.withColumns({"box": geometry.bounding_box(), "edge_count": geometry.vertex_count()})
         return cls(described.withColumn("edge", F.explode(geometry.edges())))
 
@@ -63,6 +61,12 @@ class ZoneIndex:
         )
 
 
+def without_copies(zones: DataFrame) -> DataFrame:
+    """The first of each set of identical shapes, told apart by 96 bits of hash rather than vertex by vertex."""
+    ring_sizes = F.expr("transform(flatten(geometry), ring -> size(ring))")
+    return first_rows(zones, [F.xxhash64("geometry", ring_sizes), F.hash("geometry")], ["zone_pos"])
+
+
 def with_point(df: DataFrame, lat: str = "lat", lon: str = "lon", out: str = "point") -> DataFrame:
     """Add ``struct<lon, lat>``; null where the coordinates are missing, NaN or off the globe."""
     point = F.expr(f"struct(double({lon}) AS lon, double({lat}) AS lat)")
@@ -71,7 +75,7 @@ def with_point(df: DataFrame, lat: str = "lat", lon: str = "lon", out: str = "po
 
 def first_zone(matches: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep for each point the match that comes first in the layer."""
-    return top_rows(matches, key, ["zone_pos"], 1, "_rank").drop("_rank")
+    return first_rows(matches, key, ["zone_pos"])
 
 
 def keep_unlocated(located: DataFrame, unlocated: DataFrame) -> DataFrame:

@@ -16,10 +16,6 @@ from geopadron.sources.files import empty_files, watch_files
 from geopadron.sources.workbooks import SUFFIX, Workbooks, identify_uploads
 from geopadron.streaming.batches import commit_each_batch
 
-VERSIONS_TABLE = "versions"
-ROWS_TABLE = "rows"
-QUARANTINE_TABLE = "quarantine"
-
 
 def watch_inbox(
     inbox: str,
@@ -42,19 +38,24 @@ def watch_inbox(
         empty = empty_files(spark, inbox, SUFFIX)
         books = Workbooks.unpack(identify_uploads(files if empty is None else files.unionByName(empty), upload_log))
         records = cleaned(books.rows(), "source_row", "workbook_id", *CLEAN_COLUMNS, rules=rules)
-        commit.write(ROWS_TABLE, with_published_names(records))
-        commit.write(VERSIONS_TABLE, books.accepted().select("file_path", "uploaded_at", "workbook_id", "data_rows"))
-        listed, bad = output.read_all(QUARANTINE_TABLE), books.rejected()
-        commit.write(QUARANTINE_TABLE, bad if listed is None else bad.join(listed, "workbook_id", "left_anti"))
+        listed = output.read_all("quarantine")
+        commit.write_all(
+            rows=with_published_names(records),
+            versions=books.accepted().select("file_path", "uploaded_at", "workbook_id", "data_rows"),
+            quarantine=books.rejected().join(listed, "workbook_id", "left_anti") if listed else books.rejected(),
+        )
 
     return commit_each_batch(watch_files(spark, inbox, SUFFIX, files_per_batch), output, process, every)
 
 
 def current_rows(output: OutputFolder) -> DataFrame:
     """The cleaned rows of the latest accepted workbook of each path."""
+    if not output.commits():
+        cells = ", ".join(f"{name} string" for name in CLEAN_COLUMNS)
+        return output.spark.createDataFrame([], f"file_path string, source_row bigint, workbook_id bigint, {cells}")
     # Versions are listed before rows, so a commit that lands in between adds only rows nobody asks for yet.
-    current = latest_rows(output.read_all(VERSIONS_TABLE), ["file_path"], ["uploaded_at", "workbook_id"])
-    rows = with_working_names(output.read_all(ROWS_TABLE))
+    current = latest_rows(output.read_all("versions"), ["file_path"], ["uploaded_at", "workbook_id"])
+    rows = with_working_names(output.read_all("rows"))
     sizes = current.selectExpr("workbook_id", "data_rows AS records")
     joined = skew_join(rows, current.select("workbook_id", "file_path"), "workbook_id", sizes=sizes)
     return joined.select("file_path", *rows.columns)

@@ -134,7 +134,7 @@ EXAMPLES = {
 
 
 def apply(spark, rule, values):
-    table = frame(spark, list(enumerate(values)), "place int, value string")
+    table = frame(spark, list(enumerate(values)), "place int, value string").repartition(4)
     return table.select("place", rule("value").alias("result")).toArrow().sort_by("place")["result"].to_pylist()
 
 

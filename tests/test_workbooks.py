@@ -123,7 +123,7 @@ def test_a_single_file_can_be_read(spark, inbox):
 
 def test_the_job_writes_one_workbook_per_accepted_file_and_a_rerun_completes_the_folder(spark, inbox, tmp_path):
     with pytest.raises(ZeroDivisionError):
-        write_atomically(str(tmp_path), "shuffled.XLSX", lambda stream: stream.write(b"half") / 0)
+        write_atomically(f"file:{tmp_path}", "shuffled.XLSX", lambda stream: stream.write(b"half") / 0)
     assert not (tmp_path / "shuffled.XLSX").exists()
 
     run = workbook_job(spark, inbox, str(tmp_path))
