@@ -84,6 +84,11 @@ def full_name(first_surname: ColumnOrName, second_surname: ColumnOrName, given_n
     return F.concat(first_surname, space, second_surname, space, given_names)
 
 
+def joined_key_sql(kind: object, pieces: Iterable[str]) -> str:
+    """SQL for one key made of a kind and several SQL expressions; null if any of them is null."""
+    return "concat(" + ", '|', ".join([f"'{kind}'", *pieces]) + ")"
+
+
 def words(text: ColumnOrName) -> Column:
     """The distinct space-separated words of a text."""
     return F.array_distinct(F.array_remove(F.split(text, " "), ""))

@@ -58,7 +58,7 @@ def learn_parser(gazetteer: DataFrame) -> Parser:
     """Learn from a directory. ``parsed`` has gaz_id, match_key, labelled, the pieces and a parsed_ column for each."""
     labels = {piece: null_if_empty(match_key(piece)) for piece in PIECES}
     entries = materialize(_tokenised(gazetteer.withColumns({"labelled": F.coalesce(*PIECES).isNotNull(), **labels})))
-    learner = LogisticRegression(regParam=1e-6, standardization=False, maxIter=40, family="multinomial")
+    learner = LogisticRegression(regParam=1e-4, standardization=False, maxIter=25, family="multinomial")
     fitted = cross_fit(_words(_with_classes(entries)), ["text_hash"], learner, len(PIECES) + 1, HASHED_FEATURES)
     parsed = _with_pieces(entries, fitted.scored)
     read = (f"parsed_{piece}" for piece in PIECES)

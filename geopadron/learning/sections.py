@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geopadron.functions.text import joined_key_sql
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import evaluated_once
 from geopadron.scaling.windows import first_rows
@@ -110,7 +111,7 @@ def _clues(addresses: DataFrame) -> DataFrame:
         )
     )
     kinds = ", ".join(
-        f"struct(concat('{kind}', {', '.join(f'''"|", {part}''' for part in made_of)}) AS clue, {weight}D AS weight)"
+        f"struct({joined_key_sql(kind, made_of)} AS clue, {weight}D AS weight)"
         for kind, (made_of, weight) in enumerate(CLUES)
     )
     clues = evaluated_once(parts).selectExpr("address", "known_section", f"inline(array({kinds}))")

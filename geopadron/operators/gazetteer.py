@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geopadron.functions.addresses import house_number_value, postal_code_word
 from geopadron.functions.geometry import great_circle_m, space_coordinates, usable_point
-from geopadron.functions.text import match_key, null_if_empty, words
+from geopadron.functions.text import joined_key_sql, match_key, null_if_empty, words
 from geopadron.operators.cleaning import clean_street
 from geopadron.operators.word_overlap import best_overlap
 from geopadron.rules import DEFAULT_RULES, Rules
@@ -67,9 +67,8 @@ def match_entries(addresses: DataFrame, entries: DataFrame, min_score: float | N
 
 def geocode_by_level(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Add match_level, entries, lat and lon to cleaned records: the median point of the finest level that matches."""
-    # Keys hold only letters, digits and spaces, so the separator is unambiguous; a missing piece makes a null.
-    places = (f"concat('{level}', {', '.join(f'''"|", {piece}''' for piece in key)})" for level, key in LEVELS.items())
-    by_level = f"posexplode(array({', '.join(places)})) AS (level, place)"
+    places = ", ".join(joined_key_sql(level, pieces) for level, pieces in LEVELS.items())
+    by_level = f"posexplode(array({places})) AS (level, place)"
     columns = list(PIECES.values())
 
     keys = [null_if_empty(match_key(piece)).alias(piece) for piece in PIECES]

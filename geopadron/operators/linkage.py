@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geopadron.functions.fields import well_formed_curp
 from geopadron.operators.cleaning import cleaned
 from geopadron.operators.edit_distance import similar_pairs
+from geopadron.rules import DEFAULT_RULES, Rules
 from geopadron.scaling.components import connected_components
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import materialize
@@ -18,9 +19,9 @@ _NAMING = ("fecha_nacimiento", "nombre_completo", "nombres_de_pila", "ap_paterno
 _FULLY_NAMED = "fecha_nacimiento IS NOT NULL AND nombres_de_pila != '' AND ap_paterno != '' AND ap_materno != ''"
 
 
-def similar_names(registry: DataFrame) -> DataFrame:
+def similar_names(registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Pairs of full names with one birth date that are one or two edits apart, with their record counts."""
-    named = cleaned(registry, *_NAMING).where(_FULLY_NAMED)
+    named = cleaned(registry, *_NAMING, rules=rules).where(_FULLY_NAMED)
     names = materialize(named.groupBy("fecha_nacimiento", F.upper("nombre_completo").alias("name")).count())
     pairs = similar_pairs(names, "fecha_nacimiento", "name")
     for side in "ab":
@@ -28,13 +29,14 @@ def similar_names(registry: DataFrame) -> DataFrame:
     return pairs.selectExpr("fecha_nacimiento", "a AS name_a", "b AS name_b", "distance", "records_a", "records_b")
 
 
-def cluster_persons(registry: DataFrame) -> DataFrame:
+def cluster_persons(registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """(record_id, cluster_id, cluster_size): records linked by person number, CURP, or name and birth date.
 
     The graph has a node per identifier rather than per record, so a person's many enrolments add
     nothing to it. A cluster's id is its lowest record_id.
     """
-    records = cleaned(registry, "record_id", "id_persona", *_NAMING, valid_curp=well_formed_curp("identificador"))
+    valid_curp = well_formed_curp("identificador")
+    records = cleaned(registry, "record_id", "id_persona", *_NAMING, valid_curp=valid_curp, rules=rules)
     identifiers = f"""array_compact(array(
         'number:' || nullif(id_persona, ''),
         'curp:' || valid_curp,
@@ -53,9 +55,9 @@ def cluster_persons(registry: DataFrame) -> DataFrame:
     return skew_join(members, clusters, "component").drop("component").unionByName(alone)
 
 
-def cluster_streets(registry: DataFrame) -> DataFrame:
+def cluster_streets(registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each street of a postal code, the most used of the spellings chained to it by up to two edits each."""
-    used = cleaned(registry, "codigo_postal", "calle").where("codigo_postal != '' AND calle != ''")
+    used = cleaned(registry, "codigo_postal", "calle", rules=rules).where("codigo_postal != '' AND calle != ''")
     streets = materialize(used.groupBy("codigo_postal", "calle").agg(F.count("*").alias("records")))
     pairs = similar_pairs(streets.where(F.length("calle") >= MIN_VARIANT_LENGTH), "codigo_postal", "calle")
     components = connected_components(pairs.selectExpr("codigo_postal || ' ' || a", "codigo_postal || ' ' || b"))

@@ -51,11 +51,15 @@ def _pairs_by_common_words(texts: DataFrame) -> DataFrame:
     subsets and meet on them. Of the entries with a subset only the shortest can win, which makes the
     join many-to-one: a street with a million houses costs no more per house than any other.
     """
+    # A set of words is named by two 64-bit XORs of word hashes, so leaving a word out is one more XOR.
+    left_out = (f"all{n} ^ nvl(get(hashes{n}, i), 0) ^ nvl(get(hashes{n}, j), 0) AS h{n}" for n in (1, 2))
     subsets = (
-        texts.selectExpr("*", "size(words) AS size", "explode(sequence(-1, if(spare > 0, size(words) - 1, -1))) AS i")
+        texts.selectExpr("*", *(f"transform(words, word -> xxhash64({n}, block, word)) AS hashes{n}" for n in (1, 2)))
+        .selectExpr("*", *(f"aggregate(hashes{n}, 0L, (total, hash) -> total ^ hash) AS all{n}" for n in (1, 2)))
+        .selectExpr("*", "size(words) AS size")
+        .selectExpr("*", "explode(sequence(-1, if(spare > 0, size - 1, -1))) AS i")
         .selectExpr("*", "explode(sequence(-1, if(spare > 1 AND i > 0, i - 1, -1))) AS j")
-        .withColumn("kept", F.expr("array_remove(array_remove(words, nvl(get(words, i), '')), nvl(get(words, j), ''))"))
-        .selectExpr("query", "entry", "size", "size(kept) common", "xxhash64(block, kept) h1", "xxhash64(kept) h2")
+        .selectExpr("query", "entry", "size", "size - int(i >= 0) - int(j >= 0) AS common", *left_out)
     )
     listed = subsets.where("entry IS NOT NULL").selectExpr("h1", "h2", "entry", "size AS entry_size")
     shortest = first_rows(listed, ["h1", "h2"], ["entry_size", "entry"])

@@ -83,7 +83,7 @@ def clean_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compose_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each record's canonical address, the text that gets geocoded."""
-    return _step(spark, data_dir, "municipio", "estado", ADDRESS)
+    return cleaned(read_registry(spark, data_dir), "record_id", "municipio", "estado", ADDRESS)
 
 
 def distinct_addresses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -105,4 +105,5 @@ def merge_enrolments(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def _step(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    return cleaned(read_registry(spark, data_dir), "record_id", *names)
+    """One light step: a plain scan of its cells, which is not worth sharing out."""
+    return cleaned(read_table(spark, data_dir, "registry"), "record_id", *names)

@@ -30,12 +30,16 @@ def resolve_addresses(
     output: str | None = None,
     provider: str = DEFAULT_PROVIDER,
     resolver: Resolver | None = None,
-    commit_every: int | None = None,
+    commit_every: int = 10_000,
 ) -> DataFrame:
-    """Ask a provider about each distinct address that has no stored result; by default the call log answers."""
+    """Ask a provider about each distinct address that has no stored result; by default the call log answers.
+
+    The answers of any other resolver are stored after about ``commit_every`` addresses, so a stop loses few.
+    """
     settings = choose_provider(read_table(spark, data_dir, "providers"), provider)
     store = OutputFolder.at(spark, output, RESOLVED_TABLE)
-    resolver = resolver or log_resolver(spark, data_dir)
+    if resolver is None:
+        return resolve_resumably(address_queue(spark, data_dir), log_resolver(spark, data_dir), settings, store)
     return resolve_resumably(address_queue(spark, data_dir), resolver, settings, store, commit_every)
 
 

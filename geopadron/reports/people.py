@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geopadron.functions.fields import serial_to_date, well_formed_curp
 from geopadron.operators.cleaning import cleaned
-from geopadron.rules import BARE_ADDRESS, BENEFICIARY
+from geopadron.rules import BENEFICIARY, DEFAULT_RULES, Rules
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import materialize, measure
 from geopadron.scaling.windows import latest_rows, over_groups
@@ -16,10 +16,10 @@ from geopadron.schema import ADDRESS, ORIGIN_COLUMNS
 MASTER_FIELDS = ("nombre_completo", "fecha_nacimiento", "telefono", "celular", "correo", ADDRESS)
 
 
-def repeated_enrolments(registry: DataFrame) -> DataFrame:
+def repeated_enrolments(registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Records that enrol a CURP again in one programme and year; a row sent again in its file is no repeat."""
     enrolment = ["curp", "nombre_programa", "ano_programa"]
-    records = cleaned(registry, *ORIGIN_COLUMNS, *enrolment[1:], curp=well_formed_curp("identificador"))
+    records = cleaned(registry, *ORIGIN_COLUMNS, *enrolment[1:], curp=well_formed_curp("identificador"), rules=rules)
     current = latest_rows(records, ["source_file", "source_row"], ["uploaded_at", "record_id"])
     keyed = current.where("curp IS NOT NULL AND nombre_programa != '' AND ano_programa != ''")
     keyed = materialize(keyed.drop("source_file", "source_row"))
@@ -30,14 +30,15 @@ def repeated_enrolments(registry: DataFrame) -> DataFrame:
     return repeats.select("record_id", "original_record_id", *enrolment, "group_size")
 
 
-def best_person_records(registry: DataFrame) -> DataFrame:
+def best_person_records(registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per person number with the latest usable value of each field; a later blank erases nothing."""
 
     def latest_usable(name: str) -> Column:
-        usable = (F.trim(name) != "") & (F.col(name) != BARE_ADDRESS)
+        usable = (F.trim(name) != "") & (F.col(name) != rules.bare_address)
         return F.max_by(name, F.when(usable, F.struct("uploaded_at", "record_id"))).alias(name)
 
-    records = cleaned(registry.where("idpersona IS NOT NULL"), "id_persona", "record_id", "uploaded_at", *MASTER_FIELDS)
+    numbered = registry.where("idpersona IS NOT NULL")
+    records = cleaned(numbered, "id_persona", "record_id", "uploaded_at", *MASTER_FIELDS, rules=rules)
     return records.groupBy("id_persona").agg(
         *map(latest_usable, MASTER_FIELDS),
         F.count("*").alias("records"),
@@ -46,14 +47,14 @@ def best_person_records(registry: DataFrame) -> DataFrame:
     )
 
 
-def widely_shared_contacts(registry: DataFrame, min_persons: int = 5) -> DataFrame:
+def widely_shared_contacts(registry: DataFrame, min_persons: int = 5, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Phones and e-mail addresses given for at least ``min_persons`` person numbers."""
     contacts = """inline(array(
         struct('phone' AS kind, telefono AS contact),
         struct('phone' AS kind, nullif(celular, telefono) AS contact),
         struct('email' AS kind, correo AS contact)))"""
-    records = cleaned(registry, "id_persona", "telefono", "celular", "correo", ADDRESS)
-    uses = records.select("id_persona", F.nullif(ADDRESS, F.lit(BARE_ADDRESS)).alias("address"), F.expr(contacts))
+    records = cleaned(registry, "id_persona", "telefono", "celular", "correo", ADDRESS, rules=rules)
+    uses = records.select("id_persona", F.nullif(ADDRESS, F.lit(rules.bare_address)).alias("address"), F.expr(contacts))
     return (
         uses.where("contact != ''")
         .groupBy("kind", "contact")
@@ -66,10 +67,10 @@ def widely_shared_contacts(registry: DataFrame, min_persons: int = 5) -> DataFra
     )
 
 
-def summarise_homes(registry: DataFrame) -> DataFrame:
+def summarise_homes(registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per address with a street and a house number: its people by role, its programmes and enrolment dates."""
     needed = (ADDRESS, "calle", "num_ext", "id_persona", "id_parentesco", "nombre_programa")
-    records = cleaned(registry, *needed, enrolled=serial_to_date("fecharegistro"))
+    records = cleaned(registry, *needed, enrolled=serial_to_date("fecharegistro"), rules=rules)
     persons = F.count_distinct("id_persona")
     beneficiaries = F.count_distinct(F.when(F.col("id_parentesco") == BENEFICIARY, F.col("id_persona")))
     return (
@@ -87,10 +88,11 @@ def summarise_homes(registry: DataFrame) -> DataFrame:
     )
 
 
-def address_stays(registry: DataFrame) -> DataFrame:
+def address_stays(registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each person's runs of consecutive enrolments at one address, with the dates on which they begin and end."""
-    dated = cleaned(registry, "id_persona", "record_id", ADDRESS, valid_from=serial_to_date("fecharegistro"))
-    dated = dated.withColumnRenamed(ADDRESS, "address").dropna().where(F.col("address") != BARE_ADDRESS)
+    enrolled = serial_to_date("fecharegistro")
+    dated = cleaned(registry, "id_persona", "record_id", ADDRESS, valid_from=enrolled, rules=rules)
+    dated = dated.withColumnRenamed(ADDRESS, "address").dropna().where(F.col("address") != rules.bare_address)
     one = F.lit(1)
     numbered = over_groups(
         measure(dated),

@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 from geopadron.functions.fields import serial_to_date
 from geopadron.operators.cleaning import cleaned
 from geopadron.reports.quality import MAX_AGE_DAYS
+from geopadron.rules import DEFAULT_RULES, Rules
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import materialize
 from geopadron.schema import ADDRESS
 from geopadron.session import task_count
 
-# 2 ** 14 registers give distinct counts a standard error below one percent.
-SKETCH_PRECISION = 14
+# A sketch keeps the 2 ** 13 lowest hashes: exact below that count, and off by about one percent above it.
+SKETCH_PRECISION = 13
 
 _PROGRAM_YEAR = ("nombre_programa", "ano_programa")
 _HAS_PROGRAM_YEAR = "nombre_programa != '' AND ano_programa != ''"
 
 
-def rollup(registry: DataFrame) -> DataFrame:
+def rollup(registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Records, people and reachable records by programme, year and role, with all subtotals (``depth`` 0 to 3)."""
     levels = (*_PROGRAM_YEAR, "id_parentesco")
-    records = cleaned(registry, *levels, "id_persona", "telefono", "celular", "correo")
+    records = cleaned(registry, *levels, "id_persona", "telefono", "celular", "correo", rules=rules)
     counted = records.selectExpr(*levels, "id_persona", "concat(telefono, celular, correo) != '' AS has_contact")
     # One row that counts nowhere keeps the grand total in the report when the register is empty.
     padding = registry.sparkSession.range(1, numPartitions=1).select()
@@ -37,13 +38,13 @@ def rollup(registry: DataFrame) -> DataFrame:
     return totals.where("records > 0 OR depth = 0").select("depth", *levels, "records", "persons", "reachable")
 
 
-def overlaps(registry: DataFrame) -> DataFrame:
+def overlaps(registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per year and pair of programmes, the people in both.
 
     People with the same set of programmes are counted together first, so pairs are listed once per
     set, and those of a large set by many tasks. Every pair listed is a line of the report.
     """
-    sets = _memberships(registry).groupBy("id_persona", "ano_programa")
+    sets = _memberships(registry, rules).groupBy("id_persona", "ano_programa")
     sets = sets.agg(F.sort_array(F.collect_set("nombre_programa")).alias("programs"))
     sets = materialize(sets.groupBy("ano_programa", "programs").count())
     members = sets.selectExpr("*", "posexplode(programs) AS (place, program_a)")
@@ -69,9 +70,9 @@ def overlaps(registry: DataFrame) -> DataFrame:
     )
 
 
-def retention(registry: DataFrame) -> DataFrame:
+def retention(registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per programme and year: newcomers, those who continue or are back after a break, and leavers."""
-    years = _memberships(registry).selectExpr("id_persona", "nombre_programa", "int(ano_programa) AS program_year")
+    years = _memberships(registry, rules).withColumn("program_year", F.col("ano_programa").cast("int"))
     # A person has at most one row per four-digit year here, however often they enrolled.
     history = Window.partitionBy("id_persona", "nombre_programa").orderBy("program_year")
     around = {"before": F.lag("program_year").over(history), "after": F.lead("program_year").over(history)}
@@ -89,27 +90,30 @@ def retention(registry: DataFrame) -> DataFrame:
     )
 
 
-def reach_summaries(registry: DataFrame) -> DataFrame:
-    """Per programme and year, the record count and HyperLogLog sketches of its people and addresses."""
-    records = cleaned(registry, *_PROGRAM_YEAR, "id_persona", ADDRESS).where(_HAS_PROGRAM_YEAR)
+def reach_summaries(registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per programme and year, the record count and theta sketches of its people and addresses.
+
+    Unlike Spark's HyperLogLog sketches, their estimates do not depend on the order of the rows.
+    """
+    records = cleaned(registry, *_PROGRAM_YEAR, "id_persona", ADDRESS, rules=rules).where(_HAS_PROGRAM_YEAR)
     # The prefix makes the person number '' count; sketches pass over empty text.
     return records.groupBy(*_PROGRAM_YEAR).agg(
         F.count("*").alias("records"),
-        F.hll_sketch_agg(F.concat(F.lit("#"), "id_persona"), SKETCH_PRECISION).alias("persons"),
-        F.hll_sketch_agg(ADDRESS, SKETCH_PRECISION).alias("addresses"),
+        F.theta_sketch_agg(F.concat(F.lit("#"), "id_persona"), SKETCH_PRECISION).alias("persons"),
+        F.theta_sketch_agg(ADDRESS, SKETCH_PRECISION).alias("addresses"),
     )
 
 
 def estimate_reach(summaries: DataFrame) -> DataFrame:
     """Combine the ``reach_summaries`` of any number of uploads: per programme, per year, for both and overall."""
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("persons", "addresses"))
+    estimates = (F.theta_sketch_estimate(F.theta_union_agg(name)).alias(name) for name in ("persons", "addresses"))
     return summaries.cube(*_PROGRAM_YEAR).agg(F.sum("records").alias("records"), *estimates)
 
 
-def age_quantiles(registry: DataFrame) -> DataFrame:
+def age_quantiles(registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per programme and role, the 10th, 50th and 90th percentile of age at enrolment, within 0.1% in rank."""
     age = F.datediff(serial_to_date("fecharegistro"), serial_to_date("fechanacimiento"))
-    records = cleaned(registry, "nombre_programa", "id_parentesco", age=age)
+    records = cleaned(registry, "nombre_programa", "id_parentesco", age=age, rules=rules)
     quantiles = F.percentile_approx("age", [0.1, 0.5, 0.9], 1_000)
     return (
         records.where(F.col("age").between(0, MAX_AGE_DAYS))
@@ -118,5 +122,6 @@ def age_quantiles(registry: DataFrame) -> DataFrame:
     )
 
 
-def _memberships(registry: DataFrame) -> DataFrame:
-    return cleaned(registry, "id_persona", *_PROGRAM_YEAR).where(f"id_persona != '' AND {_HAS_PROGRAM_YEAR}")
+def _memberships(registry: DataFrame, rules: Rules) -> DataFrame:
+    records = cleaned(registry, "id_persona", *_PROGRAM_YEAR, rules=rules)
+    return records.where(f"id_persona != '' AND {_HAS_PROGRAM_YEAR}")

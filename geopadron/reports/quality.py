@@ -12,7 +12,7 @@ from geopadron import schema
 from geopadron.functions.fields import serial_to_date, well_formed_curp
 from geopadron.functions.text import is_blank
 from geopadron.operators.cleaning import cleaned
-from geopadron.rules import BARE_ADDRESS, DEFAULT_RULES, Rules
+from geopadron.rules import DEFAULT_RULES, Rules
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import evaluated_once, materialize, measure
 from geopadron.scaling.windows import first_rows, over_groups, top_rows
@@ -94,14 +94,14 @@ def check_records(registry: DataFrame) -> DataFrame:
     return listed.where("check_name IS NOT NULL")
 
 
-def score_uploads(registry: DataFrame) -> DataFrame:
+def score_uploads(registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per uploaded file, how many of its rows have each kind of defect."""
     decimals = F.expr(" OR ".join(rf"{name} RLIKE r'^[0-9]++\.0\z'" for name in NUMERIC_FIELDS))
     needed = (ADDRESS, "telefono", "celular", "correo", "nombre_completo", "fecha_nacimiento", "fecha_registro")
-    records = cleaned(registry, "source_file", "uploaded_at", *needed, has_decimals=decimals)
+    records = cleaned(registry, "source_file", "uploaded_at", *needed, has_decimals=decimals, rules=rules)
     return records.groupBy("source_file", "uploaded_at").agg(
         F.expr("count(*) AS records"),
-        F.count_if(F.col(ADDRESS) == BARE_ADDRESS).alias("no_address"),
+        F.count_if(F.col(ADDRESS) == rules.bare_address).alias("no_address"),
         F.expr("count_if(telefono = '' AND celular = '' AND correo = '') AS no_contact"),
         F.expr("count_if(nombre_completo IS NULL) AS no_full_name"),
         F.expr("count_if(fecha_nacimiento IS NULL OR fecha_registro IS NULL) AS no_date"),
@@ -109,9 +109,10 @@ def score_uploads(registry: DataFrame) -> DataFrame:
     )
 
 
-def suggest_postal_codes(registry: DataFrame) -> DataFrame:
+def suggest_postal_codes(registry: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For records with a neighbourhood but no postal code, the commonest code of their street or neighbourhood."""
-    records = materialize(cleaned(registry, "record_id", "colonia", "calle", "codigo_postal").where("colonia != ''"))
+    records = cleaned(registry, "record_id", "colonia", "calle", "codigo_postal", rules=rules)
+    records = materialize(records.where("colonia != ''"))
     # The street '' stands for the whole neighbourhood.
     in_areas = records.withColumn("calle", F.expr("explode(array_distinct(array(calle, '')))"))
     polls = (
@@ -146,14 +147,16 @@ def corrected_cells(registry: DataFrame) -> DataFrame:
     return _differences(later, ["record_id", "previous_record_id"], RAW_COLUMNS)
 
 
-def frequent_values(registry: DataFrame, fields: Sequence[str], min_share: float = 0.0015) -> DataFrame:
+def frequent_values(
+    registry: DataFrame, fields: Sequence[str], min_share: float = 0.0015, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """(field, cleaned_value, records) for the cleaned values held by about ``min_share`` of the records or more.
 
     Each task keeps a frequent-items sketch per field, so no value is shuffled. A count is off by at
     most a quarter of ``min_share`` times the number of records.
     """
     tracked, reported = math.ceil(12 / min_share), math.ceil(1.5 / min_share)
-    records = cleaned(registry, *fields).withColumn("part", F.spark_partition_id() % 256)
+    records = cleaned(registry, *fields, rules=rules).withColumn("part", F.spark_partition_id() % 256)
     cells = records.unpivot("part", list(fields), "field", "value").fillna("", "value")
     sketches = cells.groupBy("field", "part").agg(
         F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.count("*").alias("total")

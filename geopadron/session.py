@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Rows are small but costly to test against shapes, so small shuffles stay spread over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Keeps skewed blocks visible to adaptive execution in shuffles of thousands of partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A job generates a few hundred classes; keeping them spares every stream batch from compiling them again.

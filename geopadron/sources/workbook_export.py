@@ -122,5 +122,5 @@ def _write_file(
     titles = header or next(body)
     write_atomically(folder, name, lambda stream: xlsx.write_sheet(stream, sheet, titles, body, numeric))
     first_tag, last_tag = (batch["tag"].take([place]) for batch, place in (first, last))
-    data_rows = count if header else count - 1
-    return pa.record_batch({"file_name": [name], "data_rows": [data_rows], "first_tag": first_tag, "last_tag": last_tag})
+    written = {"file_name": [name], "data_rows": [count if header else count - 1]}
+    return pa.record_batch({**written, "first_tag": first_tag, "last_tag": last_tag})

@@ -186,7 +186,7 @@ def _unpack_files(batches: Iterator[pa.RecordBatch], sheet: int | str) -> Iterat
 
 def _unpack_file(upload: dict, content: bytes, sheet: int | str) -> list[pa.RecordBatch]:
     """The filled rows of a file, and row 1 with the file's details. Nothing is passed on until all is read."""
-    unpacked, header, last_row = [], [], 1
+    key, unpacked, header, last_row = upload["workbook_id"], [], [], 1
     for rows in batched(xlsx.read_sheet(content, sheet), _BATCH_ROWS):
         filled = []
         for row_no, cells in rows:
@@ -195,7 +195,7 @@ def _unpack_file(upload: dict, content: bytes, sheet: int | str) -> list[pa.Reco
             elif row_no <= last_row:
                 raise ValueError(f"row {row_no} is stored after row {last_row}")
             else:
-                filled.append(dict(workbook_id=upload["workbook_id"], row_no=row_no, previous_row=last_row, cells=cells))
+                filled.append({"workbook_id": key, "row_no": row_no, "previous_row": last_row, "cells": cells})
                 last_row = row_no
         if filled:
             unpacked.append(pa.RecordBatch.from_pylist(filled, _UNPACKED_ARROW))

@@ -27,7 +27,8 @@ ZONES = f"zone_pos bigint, zone_id string, geometry {GEOMETRY_TYPE}"
 def arrow_table(rows, ddl):
     """Rows are dicts or tuples; what they leave out is null."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark, rows, ddl):
@@ -68,7 +69,7 @@ def in_order(rows):
 
 
 def assert_same_rows(actual, expected, tolerance=1e-7):
-    """Compare a DataFrame with tuples in any order; floats may differ by ``tolerance``."""
+    """Compare a table with tuples in any order; floats may differ by ``tolerance``."""
     actual, expected = rows_of(actual), in_order(expected)
 
     def same(one, other):

@@ -18,7 +18,8 @@ def exact(data_dir, sql):
 def test_reach(spark, data_dir):
     truth = exact(
         data_dir,
-        """SELECT nombre_programa, ano_programa, count(*), count(DISTINCT id_persona), count(DISTINCT direccion_homologada)
+        """SELECT nombre_programa, ano_programa, count(*),
+               count(DISTINCT id_persona), count(DISTINCT direccion_homologada)
            FROM cleaned_rows WHERE nombre_programa != '' AND ano_programa != '' GROUP BY CUBE (1, 2)""",
     )
     registry = read_table(spark, data_dir, "registry")
@@ -29,6 +30,17 @@ def test_reach(spark, data_dir):
             assert all(abs(a - b) <= max(0.05 * b, 2) for a, b in zip(found[3:], expected[3:]))
 
 
+def test_repeated_rows_do_not_change_an_estimate(spark):
+    address = (f"'Pino' AS {name}" for name in ("calle", "numext", "numint", "colonia", "codigopostal"))
+    registry = spark.range(30_000).selectExpr("string(id) AS idpersona", "'BECAS 2024' AS nombre_1", *address)
+    once, twice = (
+        set(rows_of(estimate_reach(reach_summaries(rows)).select("persons", "addresses")))
+        for rows in (registry, registry.union(registry).repartition(5))
+    )
+    ((persons, addresses),) = once
+    assert once == twice and abs(persons - 30_000) < 1_500 and addresses == 1
+
+
 def test_frequent_values(spark, data_dir):
     fields = "curp, fecha_nacimiento, calle, telefono, celular, correo, direccion_homologada"
     counted = f"SELECT field, value, count(*) FROM cleaned_rows UNPIVOT (value FOR field IN ({fields})) GROUP BY ALL"

@@ -149,8 +149,8 @@ def test_examples(spark, rule):
 
 
 def test_every_assigned_character_is_normalised_and_trimmed_as_unicode_says(spark):
-    assigned = [char for char in map(chr, range(sys.maxunicode)) if unicodedata.category(char) not in ("Cn", "Cs", "Co")]
-    values = [f"{char}a{char}b{char}" for char in assigned]
+    characters = map(chr, range(sys.maxunicode))
+    values = [f"{char}a{char}b{char}" for char in characters if unicodedata.category(char) not in ("Cn", "Cs", "Co")]
     assert apply(spark, text.normalize_text, values) == [normalized(value) for value in values]
     assert apply(spark, text.squish, values) == [" ".join(value.split()) for value in values]
     assert apply(spark, text.strip, values) == [value.strip() for value in values]
@@ -177,7 +177,7 @@ def test_long_cells_are_cleaned_whole(spark):
 
 
 def test_full_name_needs_all_three_parts(spark):
-    names = frame(spark, [("Pena", "Nunez", "Jose"), ("Pena", "", "Jose"), ("Pena", None, "Jose")], "p string, m string, n string")
+    names = frame(spark, [("Pena", second, "Jose") for second in ("Nunez", "", None)], "p string, m string, n string")
     assert [row[0] for row in names.select(text.full_name("p", "m", "n")).collect()] == [
         "Pena Nunez Jose",
         "Pena  Jose",

@@ -44,7 +44,8 @@ def addresses(spark):
 @pytest.fixture
 def replay(spark):
     scripts = {address: answers for address, (answers, _) in SCRIPTS.items()}
-    return LogResolver(call_log(spark, {"alfa": scripts, "bravo": dict.fromkeys(["AT ONCE", "RUNS OUT"], [(1.0, 2.0)])}))
+    elsewhere = dict.fromkeys(["AT ONCE", "RUNS OUT"], [(1.0, 2.0)])
+    return LogResolver(call_log(spark, {"alfa": scripts, "bravo": elsewhere}))
 
 
 def test_replaying_the_log(addresses, replay):
@@ -73,6 +74,21 @@ def test_a_service_that_cannot_be_reached_does_not_fail_the_run(addresses):
     assert rows_of(resolved.select("status", "calls").distinct()) == [("error", 3)]
 
 
+def test_each_address_is_asked_once_however_often_the_result_is_read(spark, tmp_path):
+    def connect(provider):
+        def geocode(address):
+            with open(tmp_path / address, "a") as tally:
+                tally.write("|")
+            return 1.0, 2.0
+
+        return geocode
+
+    records = frame(spark, [("a",), ("a",), ("b",)], "home string")
+    placed = Locator(ServiceResolver(connect)).georeference(records, "home")
+    assert rows_of(placed) == rows_of(placed) == [("a", 1.0, 2.0), ("a", 1.0, 2.0), ("b", 1.0, 2.0)]
+    assert {tally.name: tally.read_text() for tally in tmp_path.iterdir()} == {"a": "|", "b": "|"}
+
+
 def test_calls_keep_the_providers_delay(addresses):
     def connect(provider):
         started = time.monotonic()

@@ -34,7 +34,7 @@ def test_files_become_one_numbered_layer(spark, any_size, tmp_path):
     with_heights = {"type": "MultiPolygon", "coordinates": [[[[500000, 0, 1800]]], [[]]]}
     files = {
         "b.geojson": b"\xef\xbb\xbf" + collection(*map(feature, ids), crs="urn:ogc:def:crs:OGC:1.3:CRS84"),
-        "a/z.geojson": collection(feature(geometry=None), {"geometry": with_heights}, crs="urn:ogc:def:crs:EPSG::32614"),
+        "a/z.geojson": collection({"geometry": None}, {"geometry": with_heights}, crs="urn:ogc:def:crs:EPSG::32614"),
         "none.geojson": collection(),
     }
     layer = read_zones(spark, fill_folder(tmp_path, files)).zones.orderBy("zone_pos").collect()
@@ -134,7 +134,8 @@ def test_delivered_files_load_as_a_plain_json_parser_reads_them(spark, data_dir)
     expected = []
     for file_id, text in rows_of(duck(data_dir, "SELECT file_id, geojson FROM zone_files WHERE json_valid(geojson)")):
         document = json.loads(text)
-        if any(code in json.dumps(document.get("crs") or "CRS84") for code in ("CRS84", "4326", "3857", "32614", "6372")):
+        crs = document["crs"]["properties"]["name"] if "crs" in document else "CRS84"
+        if crs.endswith(("CRS84", ":4326", ":3857", ":32614", ":6372")):
             for number, shape in enumerate(item["geometry"] for item in document["features"]):
                 if shape and shape["type"].endswith("Polygon"):
                     polygons = shape["coordinates"] if shape["type"] == "MultiPolygon" else [shape["coordinates"]]
@@ -148,7 +149,8 @@ def test_delivered_files_load_as_a_plain_json_parser_reads_them(spark, data_dir)
 def test_the_map_reads_back_as_the_layer_with_its_counts(spark, small_dir, tmp_path):
     sections.export_section_map(spark, small_dir, str(tmp_path))
     assert len(OutputFolder(spark, str(tmp_path)).commits()) == 1
-    features = [item for path in sorted(tmp_path.rglob("*.geojson")) for item in json.loads(path.read_text())["features"]]
+    collections = [json.loads(path.read_text()) for path in sorted(tmp_path.rglob("*.geojson"))]
+    features = [item for written in collections for item in written["features"]]
     counted = """
         SELECT zone_id AS SECCION, count(record_id) AS records,
             count(*) FILTER (id_parentesco = 'BENEFICIARIO') AS beneficiaries, geometry

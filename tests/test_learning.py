@@ -59,9 +59,9 @@ def test_address_matcher(spark, data_dir, store):
     assert_judged(judged, duck(data_dir, f"SELECT review_id, same_place FROM {complete}"), store, 0.9)
 
     registry = registry_of(spark, [{"calle": "Av. Pino", "numext": "12", "colonia": "Centro", "codigopostal": "76900"}])
-    gazetteer = frame(spark, [(12, "Avenida Pino 12, Centro, 76900"), (14, "Avenida Pino 14, Centro, 76900")], GAZETTEER)
-    pairs = matching.address_features(frame(spark, [(1, 12), (1, 14)], "record_id long, gaz_id long"), registry, gazetteer)
-    scored = matching.score_pairs(saved_model(store), pairs)
+    gazetteer = frame(spark, [(house, f"Avenida Pino {house}, Centro, 76900") for house in (12, 14)], GAZETTEER)
+    pairs = frame(spark, [(1, 12), (1, 14)], "record_id long, gaz_id long")
+    scored = matching.score_pairs(saved_model(store), matching.address_features(pairs, registry, gazetteer))
     assert rows_of(scored.select("gaz_id", "predicted")) == [(12, True), (14, False)]
 
 
@@ -73,7 +73,7 @@ def test_person_matcher(spark, data_dir, store):
     # A made-up person, the same with a typo, their twin under the same ids, and an empty record.
     family = {"apellidopaterno": "Paz", "apellidomaterno": "Ríos", "fechanacimiento": "30000", "idpersona": "1"}
     registry = registry_of(spark, [*({**family, "nombre": name} for name in ("Mariana", "MARINA", "Beto")), {}])
-    both_ways = frame(spark, [pair for other in (2, 3, 4) for pair in ((1, other), (other, 1))], "record_a long, record_b long")
+    both_ways = frame(spark, [(1, 2), (2, 1), (1, 3), (3, 1), (1, 4), (4, 1)], "record_a long, record_b long")
     scored = matching.score_pairs(saved_model(store), matching.person_features(both_ways, registry))
     belief = {(row.record_a, row.record_b): row.probability for row in scored.collect()}
     assert all(belief[a, b] == belief[b, a] for a, b in belief)

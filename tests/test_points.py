@@ -29,13 +29,14 @@ def test_nearest_entries_in_crowds_at_the_pole_and_across_the_date_line(spark, a
         places = [(20.5, -100.4, 600), (20.5, -100.4, 0.5), (0, 180, 300), (89.9995, 0, 100)]
         return [point for place in places for point in cloud(chance, count, *place)]
 
-    listed, asked = [*scatter(120), (10.0, 9.999), (10.0, 10.001), (10.0, 9.999)], [*scatter(40), (10.0, 10.0), (5.0, 5.0)]
+    listed = [*scatter(120), (10.0, 9.999), (10.0, 10.001), (10.0, 9.999)]
+    asked = [*scatter(40), (10.0, 10.0), (5.0, 5.0)]
     expected = []
     for point in asked:
         distances = [great_circle(*point, *entry) for entry in listed]
         first = next(number for number, distance in enumerate(distances) if distance <= min(distances) + 1e-6)
         expected.append((*point, first, distances[first]) if min(distances) <= 200 else (*point, None, None))
-    gazetteer = frame(spark, [(-1, "no point"), *((number, None, *point) for number, point in enumerate(listed))], GAZETTEER)
+    gazetteer = frame(spark, [(-1, "no point"), *((n, None, *point) for n, point in enumerate(listed))], GAZETTEER)
     found = nearest_entries(frame(spark, asked, "lat double, lon double"), gazetteer)
     assert_same_rows(found.drop("nearest_address"), expected)
 

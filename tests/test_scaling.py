@@ -82,7 +82,8 @@ def test_top_rows_limits_before_the_shuffle(spark, capsys):
 
 def test_medians_are_exact(spark, any_size):
     chance = random.Random(2)
-    groups = {"one": [5.0], "two": [1.0, 2.0], "ties": [1.0, 3.0, 3.0, 3.0], "hot": [chance.random() for _ in range(300)]}
+    hot = [chance.random() for _ in range(300)]
+    groups = {"one": [5.0], "two": [1.0, 2.0], "ties": [1.0, 3.0, 3.0, 3.0], "hot": hot}
     rows = [(name, value, -value) for name, values in groups.items() for value in values]
     result = medians(frame(spark, rows, "name string, a double, b double"), ["name"], ["a", "b"])
     middle = {name: statistics.median(values) for name, values in groups.items()}
@@ -93,8 +94,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, any_size):
     chain = list(range(300))
     random.Random(3).shuffle(chain)
     links = [*zip(chain, chain[1:]), *((1000, leaf) for leaf in range(1001, 1100)), (2001, 2000), (2000, 2001)]
-    found = {}
-    for node, component in connected_components(frame(spark, [*links, (5000, 5000), (1, None)], "a int, b int")).collect():
+    table, found = frame(spark, [*links, (5000, 5000), (1, None)], "a int, b int"), {}
+    for node, component in connected_components(table).collect():
         found.setdefault(component, []).append(node)
     assert sorted(map(sorted, found.values())) == [list(range(300)), list(range(1000, 1100)), [2000, 2001]]
 

@@ -1,5 +1,6 @@
 """Every query that has a DuckDB statement returns what the statement returns, on tables with odd rows added."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pyarrow as pa
@@ -74,8 +75,17 @@ def odd_dir(small_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def results(spark, odd_dir, request):
+    """The selected queries by name, running a few at a time since each keeps only a core or two busy."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda query: query(spark, odd_dir).toArrow(), QUERIES[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", all_statements())
-def test_query_matches_its_statement(spark, odd_dir, name):
-    result, expected = QUERIES[name](spark, odd_dir), duck(odd_dir, statement(name))
-    assert result.columns == expected.column_names
+def test_query_matches_its_statement(results, odd_dir, name):
+    expected, result = duck(odd_dir, statement(name)), results[name].result()
+    assert result.column_names == expected.column_names
     assert_same_rows(result, rows_of(expected))

@@ -73,7 +73,8 @@ def test_cleaned_rows_are_appended_once(spark, arrive, output):
 
 def test_an_address_is_queued_by_the_batch_that_first_brings_it(spark, arrive, output):
     town = ", corregidora, queretaro"
-    replies = frame(spark, [(1, "x", f"olmo{town}", NOON, "not_found"), (2, "x", f"pino{town}", NOON, "timeout")], REPLIES)
+    logged = [(1, "x", f"olmo{town}", NOON, "not_found"), (2, "x", f"pino{town}", NOON, "timeout")]
+    replies = frame(spark, logged, REPLIES)
     for streets, queued in ((["Pino", "Pino", "Olmo"], "PINO"), (["pino", "Roble"], "ROBLE")):
         rows = arrive(registry_rows({"calle": street} for street in streets), REGISTRY)
         enrolments.queue_new_addresses(rows, replies, output).awaitTermination()

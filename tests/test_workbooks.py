@@ -60,7 +60,7 @@ def test_awkward_text_survives_writing_and_reading():
 @pytest.fixture(scope="module")
 def inbox(tmp_path_factory):
     good = workbook({"Calle": "Av. Pino", "NumExt": "7", "Correo": "N/A"}, {}, {"IdPersona": "NULL"}, {})
-    shuffled = ["Nota", "Estado", None, *(header.upper() if header == "NumExt" else header for header in HEADERS[:2:-1])]
+    shuffled = ["Nota", "Estado", None, *(header.replace("NumExt", "NUMEXT") for header in HEADERS[:2:-1])]
     files = {
         "módulo 1/good.xlsx": good,
         "shuffled.XLSX": workbook({"Nota": " =x ", "Estado": "x", "Calle": "Olmo", "NUMEXT": "8"}, headers=shuffled),
@@ -132,8 +132,8 @@ def test_the_job_writes_one_workbook_per_accepted_file_and_a_rerun_completes_the
     assert read_back(tmp_path / "header only.xlsx") == (["Limpio"], [list(PUBLISHED_COLUMNS)])
 
     _, (_, *rows) = read_back(tmp_path / "módulo 1/good.xlsx")
-    returned = run.records.where("calle IS DISTINCT FROM 'OLMO'").orderBy("source_row").drop("workbook_id", "source_row")
-    assert rows == [list(row) for row in returned.collect()]
+    returned = run.records.where("calle IS DISTINCT FROM 'OLMO'").orderBy("source_row")
+    assert rows == [list(row[2:]) for row in returned.collect()]
     assert [row[-1] for row in rows] == ["AVENIDA PINO, 7, CORREGIDORA, QUERETARO", *["CORREGIDORA, QUERETARO"] * 2]
 
     _, (header, row) = read_back(tmp_path / "shuffled.XLSX")
@@ -171,8 +171,8 @@ def test_the_job_will_not_write_among_its_inputs(spark, inbox):
 def test_a_series_rolls_over_at_the_row_limit(spark, any_size, tmp_path):
     rows = [*(("a/b", n, n / 2) for n in range(25)), (None, 30, float("nan")), ("", 31, None)]
     table = frame(spark, rows, "team string, id int, half double")
-    files = write_workbooks(table, str(tmp_path), ["id"], ["team"], rows_per_file=10).collect()
-    assert in_order((file.team, file.file_no, file.data_rows, file.first_row.id, file.last_row.id) for file in files) == [
+    files = write_workbooks(table, str(tmp_path), ["id"], ["team"], rows_per_file=10)
+    assert rows_of(files.selectExpr("team", "file_no", "data_rows", "first_row.id", "last_row.id AS last")) == [
         ("", 1, 1, 31, 31),
         ("a/b", 1, 10, 0, 9),
         ("a/b", 2, 10, 10, 19),

@@ -51,15 +51,18 @@ def test_borders_and_holes_are_outside_and_the_first_zone_wins(spark):
         "not a number": (3, float("nan"), None),
         "off the globe": (363, 3, None),
     }
-    points = frame(spark, [(*case[:2], name, "stale") for name, case in cases.items()], f"{POINTS}, `a.b` string, s string")
+    rows = [(lon, lat, name, "stale") for name, (lon, lat, _) in cases.items()]
+    points = frame(spark, rows, f"{POINTS}, `a.b` string, s string")
     placed = point_in_zone(points, layer, out="s").select("`a.b`", "s")
     assert rows_of(placed) == sorted((name, case[2]) for name, case in cases.items())
 
 
-def test_no_coordinates_or_no_zones_leave_every_row_unplaced(spark):
-    for points, shapes in (([(None, None)], [[[rectangle(0, 0, 2, 2)]]]), ([(1, 1)], []), ([(1, 1)], [None, [], [[[]]]])):
-        placed = point_in_zone(frame(spark, points, POINTS), layer_of(spark, shapes))
-        assert rows_of(placed.drop("lon", "lat")) == [(None, None)]
+@pytest.mark.parametrize(
+    ("point", "shapes"), [((None, None), [[[rectangle(0, 0, 2, 2)]]]), ((1, 1), []), ((1, 1), [None, [], [[[]]]])]
+)
+def test_without_coordinates_or_zones_a_row_stays_unplaced(spark, point, shapes):
+    placed = point_in_zone(frame(spark, [point], POINTS), layer_of(spark, shapes))
+    assert rows_of(placed.drop("lon", "lat")) == [(None, None)]
 
 
 def test_matches_equal_brute_force_for_shapes_of_any_size(spark, any_size, capsys):
@@ -71,7 +74,7 @@ def test_matches_equal_brute_force_for_shapes_of_any_size(spark, any_size, capsy
     ]
     points = [(x / 2, y / 2) for x, y in product(range(-2, 26), repeat=2)]
     matches = ZoneIndex.of(layer_of(spark, shapes), keep_copies=True).matches(frame(spark, points, POINTS))
-    expected = [(*point, n, str(n)) for point in points for n, shape in enumerate(shapes, 1) if is_inside(*point, shape)]
+    expected = [(x, y, n, str(n)) for x, y in points for n, shape in enumerate(shapes, 1) if is_inside(x, y, shape)]
     assert_same_rows(matches, expected)
     matches.explain()
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(capsys.readouterr().out.split())
