@@ -60,8 +60,8 @@ def workbook_job(
     """
     if are_nested(spark, input_folder, output_folder):
         raise ValueError("the input and output folders must not contain each other")
-    if georeference:
-        settings = checked_provider(provider, providers, resolver=resolver, zone_folder=zone_folder)
+    needed = {"resolver": resolver, "zone_folder": zone_folder}
+    settings = checked_provider(provider, providers, **needed) if georeference else None
     books, delivery = concurrently(
         spark,
         lambda: read_workbooks(spark, input_folder, upload_log=upload_log),

@@ -104,6 +104,8 @@ def _words(entries: DataFrame) -> DataFrame:
     terms = ", ".join(f"concat_ws('|', {number}, {parts})" for number, parts in enumerate(_WORD_FEATURES))
     words = (
         entries.selectExpr("*", f"concat('^^', array_join(transform(words, word -> {shape}), ''), '$$') AS shapes")
+        # Which number a word is says nothing about its class, and leaving that out makes most examples repeat.
+        .withColumn("words", F.expr("split(regexp_replace(match_key, '[0-9][^ ]*', '0'), ' ')"))
         .selectExpr("*", "xxhash64(match_key) AS text_hash", "posexplode(words) AS (place, word)")
         .selectExpr(
             "*",

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopadron.scaling.lineage import measure
+from geopadron.scaling.lineage import materialize, measure
 from geopadron.session import concurrently
 
 FOLDS = 3
@@ -34,18 +34,20 @@ def cross_fit(
 
     Rows that agree in ``held_out_by`` share a fold, and each fold is scored by a model of the others.
     """
-    folded = measure(examples.withColumn("fold", F.pmod(F.xxhash64(*held_out_by), F.lit(FOLDS))))
+    folded = materialize(examples.withColumn("fold", F.pmod(F.xxhash64(*held_out_by), F.lit(FOLDS))))
+    # Most examples repeat, so each pass of the learner sees each distinct one once, with a weight.
+    counted = measure(folded.where("label IS NOT NULL").groupBy("fold", "features", "label").count())
     # One featureless example of each class keeps the fit defined when a class, or all labels, are missing.
     prior = examples.sparkSession.range(classes, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), width)).alias("features"), F.col("id").cast("double").alias("label")
+        array_to_vector(F.array_repeat(F.lit(0.0), width)), F.col("id").cast("double"), F.lit(1)
     )
 
     def fit_without(fold: int) -> LogisticRegressionModel:
-        training = folded.frame.where(f"label IS NOT NULL AND fold != {fold}").select("features", "label")
-        return learner.copy().fit(training.union(prior).coalesce(folded.rows // ROWS_PER_TRAINING_TASK + 2))
+        training = counted.frame.where(f"fold != {fold}").drop("fold").union(prior)
+        return learner.copy().setWeightCol("count").fit(training.coalesce(counted.rows // ROWS_PER_TRAINING_TASK + 2))
 
     *models, final = concurrently(examples.sparkSession, *(partial(fit_without, fold) for fold in range(FOLDS + 1)))
-    scored = (with_chances(model, folded.frame.where(f"fold = {fold}")) for fold, model in enumerate(models))
+    scored = (with_chances(model, folded.where(f"fold = {fold}")) for fold, model in enumerate(models))
     return CrossFit(reduce(DataFrame.union, scored).drop("fold"), final)
 
 

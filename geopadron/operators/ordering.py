@@ -17,11 +17,9 @@ def preview(df: DataFrame, count: int = 10, order: Sequence[str] = SOURCE_ORDER)
     return df.orderBy(*order).limit(count).withColumn("line_no", F.row_number().over(Window.orderBy(*order)))
 
 
-def number_lines(rows: DataFrame | Measured, order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
-    """Add ``line_no``, from 1 without gaps, without passing the table through one task."""
-    return over_groups(rows, [], order, running={"line_no": F.lit(1)})
-
+def restore_order(rows: DataFrame | Measured, order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
+    """Sort for a sink and add ``line_no``, from 1 without gaps, in one shuffle over many tasks.
 
-def restore_order(df: DataFrame, order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
-    """Sort for a sink: the files written from the result, read in name order, follow ``order``."""
-    return df.orderBy(*order)
+    The files written from the result, read in name order, follow the line numbers.
+    """
+    return over_groups(rows, [], order, running={"line_no": F.lit(1)})

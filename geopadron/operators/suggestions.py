@@ -7,16 +7,16 @@ without their house number, by locality-sensitive hashing; then find the closest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geopadron.functions.text import any_of, jaccard, squish, trigrams
+from geopadron.functions.text import any_of, squish, trigrams
 from geopadron.operators.gazetteer import first_entries, match_entries
 from geopadron.rules import DEFAULT_RULES, Rules
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import evaluated_once, materialize
 from geopadron.scaling.windows import first_rows
-from geopadron.session import task_count
+from geopadron.session import concurrently, task_count
 
 MIN_SIMILARITY = 0.6
 
@@ -42,17 +42,20 @@ def suggest_entries(
     """
     entries = first_entries(gazetteer)
     missed = match_entries(addresses, entries).where("status = 'miss'").select("address", "match_key")
-    queries = materialize(_split_off_number(missed, rules))
-    houses = materialize(_split_off_number(entries.select("gaz_id", "match_key"), rules))
+    queries, houses = concurrently(
+        addresses.sparkSession,
+        lambda: materialize(_split_off_number(missed, rules)),
+        lambda: materialize(_split_off_number(entries.select("gaz_id", "match_key"), rules)),
+    )
 
     stems = _similar_stems(queries, houses, min_similarity - NUMBER_WEIGHT)
     asking = _by_number_part(skew_join(queries, stems, "stem")).select("address", "text", "listed_stem", "part")
     # Houses that share a stem and a part of their number overlap a query alike, so the shortest is the best.
     listed = first_rows(_by_number_part(houses), ["stem", "part"], [F.length("text"), "gaz_id"])
-    listed = listed.selectExpr("stem AS listed_stem", "part", "gaz_id", "text AS listed_text")
-    pairs = skew_join(asking, listed, ["listed_stem", "part"]).select("address", "text", "gaz_id", "listed_text")
-    scored = _scored(pairs, "address", "text", "listed_text").where(F.col("score") >= min_similarity)
-    best = first_rows(scored.select("address", "gaz_id", "score"), ["address"], [F.desc("score"), "gaz_id"])
+    listed = listed.select(F.col("stem").alias("listed_stem"), "part", _candidate("text", "gaz_id"))
+    pairs = skew_join(asking, listed, ["listed_stem", "part"]).select("address", "text", "candidate")
+    scored = _scored(pairs, "text").where(F.col("score") >= min_similarity)
+    best = first_rows(scored.select("address", "candidate.gaz_id", "score"), ["address"], [F.desc("score"), "gaz_id"])
     return queries.select("address").join(best, "address", "left")
 
 
@@ -77,15 +80,16 @@ def _similar_stems(queries: DataFrame, houses: DataFrame, min_similarity: float)
     This is an LSH forest (Bawa, Condie and Ganesan, 2005): a bucket that holds too many stems is
     replaced by the deeper buckets into which further trigrams split it.
     """
-    listed = materialize(_in_buckets(houses).withColumnRenamed("stem", "listed_stem"))
+    listed = materialize(_in_buckets(houses))
     sizes = listed.where(F.col("depth") < DEPTHS[-1]).groupBy("bucket").count()
     leaves = skew_join(listed, sizes.where(F.col("count") > MAX_STEMS_PER_BUCKET), "bucket", "left_anti")
-    leaves = leaves.groupBy("listed_stem", "tree").agg(F.min_by("bucket", "depth").alias("bucket")).drop("tree")
-    pairs = skew_join(_in_buckets(queries).select("stem", "bucket"), leaves, "bucket").drop("bucket")
+    leaves = leaves.groupBy("stem", "tree").agg(F.min_by("bucket", "depth").alias("bucket"))
+    asking = _in_buckets(queries).select("stem", "bucket")
+    pairs = skew_join(asking, leaves.select("bucket", _candidate("stem")), "bucket").drop("bucket")
     return (
-        _scored(pairs, "stem", "stem", "listed_stem")
+        _scored(pairs, "stem")
         .where(F.col("score") >= min_similarity)
-        .selectExpr("stem", "listed_stem", "max(score) OVER (PARTITION BY stem) - score AS behind")
+        .selectExpr("stem", "candidate.text AS listed_stem", "max(score) OVER (PARTITION BY stem) - score AS behind")
         .where(F.col("behind") <= NUMBER_WEIGHT)
         .drop("behind")
     )
@@ -103,8 +107,24 @@ def _in_buckets(texts: DataFrame) -> DataFrame:
     )
 
 
-def _scored(pairs: DataFrame, key: str, left: str, right: str) -> DataFrame:
-    """The distinct pairs with their similarity. Each key has few pairs, so they are shared out by it."""
-    distinct = pairs.repartition(task_count(pairs.sparkSession), key).distinct()
-    with_grams = distinct.withColumns({"left_grams": trigrams(left), "right_grams": trigrams(right)})
-    return evaluated_once(with_grams.select(*pairs.columns, jaccard("left_grams", "right_grams").alias("score")))
+def _candidate(text: str, *details: str) -> Column:
+    """A listed text with the number of its trigrams."""
+    return F.struct(F.col(text).alias("text"), F.size(trigrams(text)).alias("size"), *details).alias("candidate")
+
+
+def _scored(pairs: DataFrame, text: str) -> DataFrame:
+    """The distinct pairs of a text and a ``candidate``, with their similarity.
+
+    A text has few candidates. Gathering them first means that it is cut into trigrams only once.
+    """
+    key = [name for name in pairs.columns if name != "candidate"]
+    return (
+        pairs.repartition(task_count(pairs.sparkSession), key[0])
+        .groupBy(*key)
+        .agg(F.collect_set("candidate").alias("candidates"))
+        .select(*key, trigrams(text).alias("grams"), "candidates")
+        .selectExpr(*key, "grams", "explode(candidates) AS candidate")
+        .selectExpr("*", "size(filter(grams, gram -> contains(candidate.text, gram))) AS common")
+        .selectExpr(*key, "candidate", "common / greatest(size(grams) + candidate.size - common, 1) AS score")
+        .transform(evaluated_once)
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geopadron.jobs.registry import REGISTRY_TABLE, process_registry, registry_job
 from geopadron.operators.columns import with_published_names, with_working_names
 from geopadron.operators.geocoding import Locator
-from geopadron.operators.ordering import number_lines, restore_order
+from geopadron.operators.ordering import restore_order
 from geopadron.operators.resolvers import DEFAULT_PROVIDER
 from geopadron.plans.inputs import (
     address_queue,
@@ -55,7 +55,7 @@ def georeference_registry(
 def restore_source_order(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the georeferenced register numbered and sorted in the order in which it was sent."""
     records = measure(process_registry(read_registry(spark, data_dir), locator=log_locator(spark, data_dir)))
-    stored = publish(with_published_names(restore_order(number_lines(records), ["line_no"])), output, REGISTRY_TABLE)
+    stored = publish(with_published_names(restore_order(records)), output, REGISTRY_TABLE)
     return with_working_names(stored).select("record_id", "line_no", "source_file", "source_row", "seccion_electoral")
 
 

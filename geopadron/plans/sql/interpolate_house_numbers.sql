@@ -6,7 +6,8 @@ WITH listed AS (
         arg_min(lat, gaz_id) AS lat, arg_min(lon, gaz_id) AS lon
     FROM listed GROUP BY ALL
 ), gaps AS (
-    SELECT codigo_postal, calle, known AS low, lead(known) OVER (PARTITION BY codigo_postal, calle ORDER BY number) AS high
+    SELECT codigo_postal, calle, known AS low, lead(known)
+        OVER (PARTITION BY codigo_postal, calle ORDER BY number) AS high
     FROM known
 ), wanted AS (
     SELECT DISTINCT codigo_postal, calle, num_ext::BIGINT AS house_number FROM cleaned_rows

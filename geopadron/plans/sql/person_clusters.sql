@@ -6,7 +6,8 @@ WITH RECURSIVE identifiers AS (
 ), links AS MATERIALIZED (
     SELECT record_id, other FROM to_first UNION SELECT other, record_id FROM to_first
 ), reached(record_id, origin) AS (
-    SELECT record_id, record_id FROM registry WHERE record_id NOT IN (SELECT record_id FROM links WHERE other < record_id)
+    SELECT record_id, record_id FROM registry
+    WHERE record_id NOT IN (SELECT record_id FROM links WHERE other < record_id)
     UNION
     SELECT other, origin FROM reached JOIN links USING (record_id) WHERE origin < other
 )

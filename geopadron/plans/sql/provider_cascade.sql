@@ -9,6 +9,7 @@ WITH asked AS (
         PARTITION BY address ORDER BY preference, provider ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 0
 )
 SELECT address,
-    CASE WHEN bool_or(result = 'found') THEN 'found' WHEN bool_or(result = 'error') THEN 'error' ELSE 'miss' END AS status,
+    CASE WHEN bool_or(result = 'found') THEN 'found' WHEN bool_or(result = 'error') THEN 'error'
+        ELSE 'miss' END AS status,
     max(provider) FILTER (result = 'found') AS provider, sum(made)::INTEGER AS calls, max(lat) AS lat, max(lon) AS lon
 FROM tried GROUP BY address

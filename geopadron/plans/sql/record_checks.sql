@@ -8,4 +8,5 @@ WITH checks AS (
         enrolled > uploaded_at::DATE AS enrolled_after_upload
     FROM cleaned_rows
 )
-SELECT record_id, check_name FROM checks UNPIVOT (failed FOR check_name IN (COLUMNS(* EXCLUDE (record_id)))) WHERE failed
+SELECT record_id, check_name FROM checks UNPIVOT (failed FOR check_name IN (COLUMNS(* EXCLUDE (record_id))))
+WHERE failed

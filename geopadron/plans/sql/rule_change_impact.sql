@@ -10,7 +10,8 @@ WITH prepared AS (
 ), compared AS (
     SELECT record_id, unnest(['nombre_programa', 'calle', 'direccion_homologada']) AS field,
         unnest([nombre_programa, calle, direccion_homologada]) AS old_value,
-        unnest([new_program, new_street, canonical_address(new_street, house, unit, colonia, codigo_postal)]) AS new_value
+        unnest([new_program, new_street,
+            canonical_address(new_street, house, unit, colonia, codigo_postal)]) AS new_value
     FROM relaxed
 )
 SELECT * FROM compared WHERE old_value IS DISTINCT FROM new_value

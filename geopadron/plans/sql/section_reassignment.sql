@@ -1,6 +1,7 @@
 WITH edges AS (
     SELECT former_pos, zone_id AS former_id, lon AS x1, lat AS y1,
-        coalesce(lead(lon) OVER ring, first(lon) OVER ring) AS x2, coalesce(lead(lat) OVER ring, first(lat) OVER ring) AS y2
+        coalesce(lead(lon) OVER ring, first(lon) OVER ring) AS x2,
+            coalesce(lead(lat) OVER ring, first(lat) OVER ring) AS y2
     FROM former_vertices WINDOW ring AS (PARTITION BY former_pos, polygon_no, ring_no ORDER BY vertex_no)
 ), formerly AS (
     SELECT address, former_pos, former_id

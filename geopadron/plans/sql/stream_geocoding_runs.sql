@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, epoch_us(requested_at) - lag(epoch_us(requested_at)) OVER (PARTITION BY provider ORDER BY requested_at) AS gap
+    SELECT *, epoch_us(requested_at) - lag(epoch_us(requested_at))
+        OVER (PARTITION BY provider ORDER BY requested_at) AS gap
     FROM logged_calls
 ), runs AS (
     SELECT *, count(*) FILTER (gap > 300000000) OVER (PARTITION BY provider ORDER BY requested_at) AS run FROM gaps

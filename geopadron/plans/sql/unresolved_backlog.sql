@@ -3,6 +3,7 @@ WITH unplaced AS (
         count(*) AS records
     FROM located_rows WHERE seccion_electoral IS NULL GROUP BY ALL
 )
-SELECT codigo_postal, (row_number() OVER (PARTITION BY codigo_postal ORDER BY records DESC, address))::INTEGER AS work_rank,
+SELECT codigo_postal,
+    (row_number() OVER (PARTITION BY codigo_postal ORDER BY records DESC, address))::INTEGER AS work_rank,
     address, reason, records
 FROM unplaced QUALIFY work_rank <= 20

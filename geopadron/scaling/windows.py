@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from geopadron.session import task_count
 
 MIN_CHUNK_ROWS = 2_000
 SAMPLES_PER_CHUNK = 20
+# Spark numbers the files it writes with five digits, and their names must sort as the chunks do.
+MAX_CHUNKS = 50_000
 
 Keys = Sequence[ColumnOrName]
 Columns = Mapping[str, ColumnOrName]
@@ -55,14 +58,14 @@ def over_groups(
     A plain window sorts each group in one task. Here a large group is cut into chunks of
     consecutive rows, the window runs per chunk, and one summary row per chunk carries the sums and
     border values across the cuts. ``order`` must be unique within a group; with no ``by``, the whole
-    table is one group. The input is read more than once, so pass a scan or a checkpoint.
+    table is one group and comes out sorted. The input is read more than once, so pass a scan or a checkpoint.
     """
     running, total, lag, lead = (columns or {} for columns in (running, total, lag, lead))
     df, count = (rows.frame, rows.rows) if isinstance(rows, Measured) else (rows, rows.count())
     group = F.struct(*by or [F.lit(0).alias("everything")])
     position = F.struct(*order)
-    chunk, is_cut = _chunks(df, group, position, count)
-    chunked = df.withColumns({"_group": group, "_chunk": chunk})
+    cuts = _find_cuts(df, group, position, count)
+    chunked = df.withColumns({"_group": group, "_chunk": cuts.chunk if cuts else F.lit(0)})
 
     in_chunk = Window.partitionBy("_group", "_chunk").orderBy(*order)
     so_far = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
@@ -73,7 +76,7 @@ def over_groups(
         **{name: F.lag(value).over(in_chunk) for name, value in lag.items()},
         **{name: F.lead(value).over(in_chunk) for name, value in lead.items()},
     }
-    if is_cut is not None:
+    if cuts:
         across = Window.partitionBy("_group").orderBy("_chunk")
         earlier = across.rowsBetween(Window.unboundedPreceding, -1)
         carry = F.struct(
@@ -82,8 +85,10 @@ def over_groups(
             *(F.lag(F.max_by(value, position)).over(across).alias(name) for name, value in lag.items()),
             *(F.lead(F.min_by(value, position)).over(across).alias(name) for name, value in lead.items()),
         )
-        carries = chunked.where(is_cut).groupBy("_group", "_chunk").agg(carry.alias("_carry"))
+        carries = chunked.where(cuts.is_cut).groupBy("_group", "_chunk").agg(carry.alias("_carry"))
         chunked = skew_join(chunked, carries, ["_group", "_chunk"], "left")
+        if not by:
+            chunked = chunked.repartitionById(cuts.count + 1, "_chunk")
         carried = F.col("_carry")
         is_first, is_last = (step("_chunk").over(in_chunk).isNull() for step in (F.lag, F.lead))
         values = {
@@ -109,15 +114,23 @@ def medians(df: DataFrame, by: Sequence[str], columns: Sequence[str], count: str
     return middle.groupBy(*by).agg(F.max("_size").alias(count), *means)
 
 
-def _chunks(df: DataFrame, group: Column, position: Column, count: int) -> tuple[Column, Column | None]:
-    """A chunk number that never falls along a group, and a test for groups with cuts (None if none has).
+class _Cuts(NamedTuple):
+    """How many cuts there are, whether a row's group has any, and a chunk number that rises along the group."""
+
+    count: int
+    is_cut: Column
+    chunk: Column
+
+
+def _find_cuts(df: DataFrame, group: Column, position: Column, count: int) -> _Cuts | None:
+    """Where to cut the large groups; None if there are none.
 
     The cuts are every twentieth row of a sample, so there are at most about four per task however
     large the table is. They become a literal, which makes the chunk a pure function of the row.
     """
-    chunk_rows = max(count / (4 * task_count(df.sparkSession)), MIN_CHUNK_ROWS)
+    chunk_rows = max(count / min(4 * task_count(df.sparkSession), MAX_CHUNKS), MIN_CHUNK_ROWS)
     if count <= chunk_rows:
-        return F.lit(0), None
+        return None
     key = F.struct(group.alias("group"), position.alias("position"))
     sample = df.select(key.alias("key")).sample(min(SAMPLES_PER_CHUNK / chunk_rows, 1.0), seed=0)
     place = F.row_number().over(Window.partitionBy("key.group").orderBy("key.position"))
@@ -128,7 +141,7 @@ def _chunks(df: DataFrame, group: Column, position: Column, count: int) -> tuple
         .collect()
     )
     if not cuts:
-        return F.lit(0), None
+        return None
 
     listed = F.lit("[" + ",".join(cut.json for cut in cuts) + "]")
     bounds = F.sort_array(F.from_json(listed, T.ArrayType(sample.schema["key"].dataType)))
@@ -138,4 +151,4 @@ def _chunks(df: DataFrame, group: Column, position: Column, count: int) -> tuple
         return F.when(F.try_element_at(bounds, passed + step) <= key, passed + step).otherwise(passed)
 
     is_cut = F.xxhash64(group).isin(*{cut.group_hash for cut in cuts})
-    return F.when(is_cut, F.aggregate(halves, F.lit(0), bisect)).otherwise(0), is_cut
+    return _Cuts(len(cuts), is_cut, F.when(is_cut, F.aggregate(halves, F.lit(0), bisect)).otherwise(0))

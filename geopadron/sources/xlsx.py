@@ -63,18 +63,24 @@ def read_sheet(content: bytes, sheet: int | str = 0) -> Iterator[tuple[int, Cell
         from_1904 = any(setting.get("date1904") in ("1", "true") for setting in book.iter(f"{space}workbookPr"))
         shifted = _date_styles(archive.read(parts["styles"]), space) if from_1904 and "styles" in parts else ()
 
-        row_no = 0
+        row_no, value_tag = 0, f"{space}v"
         for row in _elements(archive, sheet_path, f"{space}row"):
             row_no = int(row.get("r", row_no + 1))
             if not 0 < row_no <= MAX_ROWS:
                 raise ValueError(f"row {row_no} lies outside a sheet")
             cells, column = {}, -1
             for cell in row.findall(f"{space}c"):
-                column = _column_index(place) if (place := cell.get("r")) else column + 1
-                if (value := _value(cell, space, shared, shifted)) != "":
+                place = cell.get("r")
+                column = column + 1 if place is None else _column_index(place.rstrip("0123456789"))
+                kind, stored = cell.get("t", "n"), cell.findtext(value_tag)
+                if kind == "inlineStr":
+                    value = "".join(_text(item, space) for item in cell.findall(f"{space}is"))
+                else:
+                    value = _value(stored, kind, shared, cell.get("s") in shifted) if stored else ""
+                if value != "":
                     cells[column] = value
             if cells:
-                yield row_no, [cells.get(column) for column in range(max(cells) + 1)]
+                yield row_no, list(map(cells.get, range(max(cells) + 1)))
 
 
 def write_sheet(stream: BinaryIO, name: str, header: Cells, rows: Iterable[Cells], numeric: Sequence[str] = ()) -> None:
@@ -83,14 +89,17 @@ def write_sheet(stream: BinaryIO, name: str, header: Cells, rows: Iterable[Cells
     is_number = [title in numeric for title in header]
 
     def row_xml(row_no: int, cells: Cells) -> bytes:
-        written = (
-            f'<c r="{letter}{row_no}"><v>{value}</v></c>'
+        if _UNSAFE.search("".join(filter(None, cells))):
+            cells = [value and _escape(value) for value in cells]
+        row = str(row_no)
+        written = [
+            f'<c r="{letter}{row}"><v>{value}</v></c>'
             if number and row_no > 1
-            else f'<c r="{letter}{row_no}" t="inlineStr"><is><t xml:space="preserve">{_escape(value)}</t></is></c>'
+            else f'<c r="{letter}{row}" t="inlineStr"><is><t xml:space="preserve">{value}</t></is></c>'
             for letter, number, value in zip(letters, is_number, cells)
             if value
-        )
-        return f'<row r="{row_no}">{"".join(written)}</row>'.encode()
+        ]
+        return f'<row r="{row}">{"".join(written)}</row>'.encode()
 
     body = (row_xml(row_no, cells) for row_no, cells in enumerate(rows, start=2))
     # ZIP64 has to be chosen before writing, and older programs cannot read it, so look ahead first.
@@ -132,18 +141,12 @@ def _elements(archive: zipfile.ZipFile, part: str | None, tag: str) -> Iterator[
                 element.clear()
 
 
-def _value(cell: ElementTree.Element, space: str, shared: list[str], shifted: Sequence[str]) -> str | None:
-    """A cell as text: '' if it is empty, None if it holds an error."""
-    kind = cell.get("t", "n")
-    if kind == "inlineStr":
-        return "".join(_text(item, space) for item in cell.findall(f"{space}is"))
-    stored = cell.findtext(f"{space}v")
-    if not stored:
-        return ""
+def _value(stored: str, kind: str, shared: list[str], is_date_from_1904: bool) -> str | None:
+    """The stored value of a cell as text; None if it is an error."""
     if kind == "s":
         return shared[int(stored)]
     if kind == "n":
-        return _plain_number(repr(float(stored) + _DAYS_UNTIL_1904) if cell.get("s") in shifted else stored)
+        return _plain_number(repr(float(stored) + _DAYS_UNTIL_1904) if is_date_from_1904 else stored)
     if kind == "b":
         return str(stored in ("1", "true"))
     if kind == "d":
@@ -153,7 +156,10 @@ def _value(cell: ElementTree.Element, space: str, shared: list[str], shifted: Se
 
 def _text(item: ElementTree.Element, space: str) -> str:
     """A string with its formatted runs joined; phonetic hints are not part of it."""
-    return _unescape("".join(run.findtext(f"{space}t", "") for run in (item, *item.findall(f"{space}r"))))
+    text = item.findtext(f"{space}t", "")
+    for run in item.findall(f"{space}r"):
+        text += run.findtext(f"{space}t", "")
+    return _unescape(text)
 
 
 def _plain_number(stored: str) -> str:
@@ -172,12 +178,12 @@ def _date_styles(styles_xml: bytes, space: str) -> list[str]:
     return [str(number) for number, style in in_use if style.get("numFmtId") in (*_BUILT_IN_DATE_FORMATS, *custom)]
 
 
-def _column_index(place: str) -> int:
+def _column_index(letters: str) -> int:
     number = 0
-    for letter in place.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - 64
     if not 0 < number <= MAX_COLUMNS:
-        raise ValueError(f"cell {place} lies outside a sheet")
+        raise ValueError(f"column {letters} lies outside a sheet")
     return number - 1
 
 

@@ -108,7 +108,7 @@ def _index(edges: DataFrame) -> ZoneIndex:
     """Index rows (zone_pos, zone_id, edge)."""
     box = """struct(min(least(edge.x1, edge.x2)) west, min(least(edge.y1, edge.y2)) south,
                     max(greatest(edge.x1, edge.x2)) east, max(greatest(edge.y1, edge.y2)) north) AS box"""
-    shapes = edges.groupBy("zone_pos").agg(F.expr(box), F.count("*").alias("edge_count"))
+    shapes = edges.groupBy("zone_pos").agg(F.expr(box), F.expr("avg(abs(edge.y2 - edge.y1)) AS mean_rise"))
     return ZoneIndex(skew_join(edges, shapes, "zone_pos"))
 
 

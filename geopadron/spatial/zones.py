@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from geopadron.functions import geometry
 from geopadron.scaling.joins import skew_join
-from geopadron.scaling.lineage import measure
+from geopadron.scaling.lineage import evaluated_once, measure
 from geopadron.scaling.windows import first_rows
 from geopadron.schema import quoted, require_columns
 from geopadron.spatial.grid import BoxIndex
 
 LAYER_COLUMNS = ("zone_pos", "zone_id", "geometry")
-EDGES_PER_BAND = 8
+# A band is as high as this many of its shape's average edges, so the index is barely larger than the layer.
+EDGES_PER_BAND = 4
 
 
 class ZoneIndex:
@@ -30,10 +31,8 @@ class ZoneIndex:
     """
 
     def __init__(self, edges: DataFrame):
-        """Index rows (zone_pos, zone_id, box, edge_count, edge); box and count describe the whole shape."""
-        banded = edges.where("box.north > box.south").withColumn(
-            "band_height", F.expr(f"(box.north - box.south) / ceil(edge_count / {EDGES_PER_BAND})")
-        )
+        """Index rows (zone_pos, zone_id, box, mean_rise, edge); box and mean rise are those of the whole shape."""
+        banded = edges.withColumn("band_height", F.expr(f"greatest({EDGES_PER_BAND} * mean_rise, 1e-12)"))
         reached = f"explode(sequence({_band('least(edge.y1, edge.y2)')}, {_band('greatest(edge.y1, edge.y2)')}))"
         self._bands = measure(
             banded.withColumn("band", F.expr(reached))
@@ -47,8 +46,10 @@ class ZoneIndex:
         """Index a layer. Of identical shapes only the first can win a point, so the rest go unless kept."""
         require_columns(zones.columns, LAYER_COLUMNS, "the zone layer")
         shapes = (zones if keep_copies else without_copies(zones)).select(*LAYER_COLUMNS)
-        described = shapes.withColumns({"box": geometry.bounding_box(), "edge_count": geometry.vertex_count()})
-        return cls(described.withColumn("edge", F.explode(geometry.edges())))
+        described = shapes.withColumns({"box": geometry.bounding_box(), "edges": geometry.edges()})
+        mean_rise = "try_divide(aggregate(edges, 0D, (total, edge) -> total + abs(edge.y2 - edge.y1)), size(edges))"
+        described = evaluated_once(described.drop("geometry")).withColumn("mean_rise", F.expr(mean_rise))
+        return cls(described.withColumn("edge", F.explode("edges")))
 
     def matches(self, points: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
         """Each point with the zone_pos and zone_id of every shape that has it inside."""

@@ -59,7 +59,7 @@ def test_bad_input_is_refused_before_any_call(spark, store):
     assert store.commits() == []
 
 
-def test_sorted_files_follow_the_line_numbers(spark, as_if_large, small_dir, store):
+def test_sorted_files_follow_the_line_numbers(spark, any_size, small_dir, store):
     sections.restore_source_order(spark, small_dir, store.path)
     files = f"read_parquet('{store.latest().path}/registry/**/*.parquet', filename = true, file_row_number = true)"
     lines = duck(small_dir, f"SELECT line_no FROM {files} ORDER BY filename, file_row_number")["line_no"].to_pylist()

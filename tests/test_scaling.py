@@ -73,6 +73,7 @@ def test_numbering_a_whole_table_uses_many_tasks(spark):
         numbered = over_groups(spark.range(100_000), [], ["id"], running={"line": F.lit(1)})
         assert largest_task_share(numbered.where("line = id + 1")) < 0.35
     assert numbered.where("line != id + 1").count() == 0
+    assert numbered.toArrow()["line"].to_pylist() == list(range(1, 100_001))
 
 
 def test_top_rows_limits_before_the_shuffle(spark, capsys):
