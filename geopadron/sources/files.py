@@ -78,8 +78,13 @@ def write_atomically(folder: str, name: str, write: Callable[[BinaryIO], object]
     parent = posixpath.dirname(f"{root}/{name}")
     store.create_dir(parent)
     unfinished = f"{parent}/.unfinished-{uuid.uuid4().hex}"
-    with store.open_output_stream(unfinished, compression=None, buffer_size=1 << 16) as stream:
-        write(stream)
+    stream = store.open_output_stream(unfinished, compression=None, buffer_size=1 << 16)
+    try:
+        with stream:
+            write(stream)
+    except BaseException:
+        store.delete_file(unfinished)
+        raise
     store.move(unfinished, f"{root}/{name}")
 
 

@@ -124,7 +124,7 @@ def test_a_single_file_can_be_read(spark, inbox):
 def test_the_job_writes_one_workbook_per_accepted_file_and_a_rerun_completes_the_folder(spark, inbox, tmp_path):
     with pytest.raises(ZeroDivisionError):
         write_atomically(f"file:{tmp_path}", "shuffled.XLSX", lambda stream: stream.write(b"half") / 0)
-    assert not (tmp_path / "shuffled.XLSX").exists()
+    assert list(tmp_path.iterdir()) == []
 
     run = workbook_job(spark, inbox, str(tmp_path))
     written = {str(path.relative_to(tmp_path)) for path in tmp_path.rglob("*.xlsx", case_sensitive=False)}
