@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopadron.scaling.joins import skew_join
-from geopadron.scaling.lineage import materialize, measure
-
-MAX_LINKS_PER_TASK = 200_000
+from geopadron.scaling.lineage import measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,23 +14,24 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``component`` is an arbitrary label that exactly the nodes of one component share.
 
-    Each pass merges every node into the neighbour with the lowest hash (Łącki, Mirrokni and
-    Włodarczyk, 2018). That about halves even a long chain, and needs only partial aggregates and
-    skew-safe joins, so no component is ever gathered. Once the links left are counted to be at most
-    ``MAX_LINKS_PER_TASK``, one task merges them instead of a dozen more tiny passes.
+    Each pass merges every node into the one with the lowest hash within two steps (Łącki, Mirrokni and
+    Włodarczyk, 2018). One pass finishes a star or a clique of any size and cuts a chain to a third. It
+    needs only partial aggregates and skew-safe joins, so no component is ever gathered in one task.
     """
     graph = measure(_simplified(links))
     merges = []
-    while graph.rows > MAX_LINKS_PER_TASK:
+    while graph.rows:
         around = graph.frame.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
         own, other = (f"struct(xxhash64({end}, {len(merges)}) AS turn, {end} AS id)" for end in ("node", "other"))
-        merge = measure(around.groupBy("node").agg(F.expr(f"min(least({own}, {other})).id AS merged")))
+        lowest = around.groupBy("node").agg(F.expr(f"min(least({own}, {other})) AS lowest"))
+        offered = skew_join(around, lowest, "node").groupBy(F.col("other").alias("node"))
+        merge = measure(offered.agg(F.expr("min(lowest).id AS merged")))
         merges.append(merge.frame)
         half = skew_join(graph.frame.toDF("node", "b"), merge, "node").selectExpr("merged AS a", "b AS node")
-        graph = measure(_simplified(skew_join(materialize(half), merge, "node").select("a", "merged")))
+        ends = graph.frame.selectExpr("b AS node", "1 AS records")
+        graph = measure(_simplified(skew_join(half, merge, "node", sizes=ends).select("a", "merged")))
 
-    remaining = graph.frame.toDF("node", "component")
-    labels = remaining.coalesce(1).mapInArrow(_merge_remaining, remaining.schema) if graph.rows else remaining
+    labels = (merges.pop() if merges else graph.frame).toDF("node", "component")
     for merge in reversed(merges):
         labelled = skew_join(merge, labels.toDF("merged", "component"), "merged", "left")
         labels = labelled.selectExpr("node", "coalesce(component, merged) AS component")
@@ -45,18 +40,3 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _simplified(links: DataFrame) -> DataFrame:
     return links.toDF("a", "b").where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _merge_remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over a bounded number of links."""
-    links = pa.Table.from_batches(batches)
-    ends = pa.concat_arrays([*links.column(0).chunks, *links.column(1).cast(links.schema[0].type).chunks])
-    fields = pa.table({"node": ends}).flatten().to_pandas()
-    numbers = fields.groupby(list(fields.columns), sort=True).ngroup().to_numpy()
-    nodes = ends.take(np.unique(numbers, return_index=True)[1])
-    (a, b), root = numbers.reshape(2, -1), np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch([nodes, nodes.take(root)], names=links.column_names)
