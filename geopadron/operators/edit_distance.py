@@ -65,7 +65,7 @@ def _keyed(texts: DataFrame, segments: int, growths: tuple[tuple[int, int], ...]
 
 
 def _close_pairs(looking: DataFrame, listed: DataFrame) -> DataFrame:
-    pairs = skew_join(looking, listed.withColumnRenamed("text", "partner"), ["block", "key"])
+    pairs = skew_join(looking, listed.withColumnRenamed("text", "partner"), ["block", "key"], many_to_many=True)
     measured = pairs.where("text > partner OR length(text) > length(partner)").selectExpr(
         "block", "least(text, partner) AS a", "greatest(text, partner) AS b", "levenshtein(text, partner, 2) distance"
     )

@@ -85,5 +85,5 @@ def _pairs_by_rare_words(texts: DataFrame) -> DataFrame:
     listed = rare.where("entry IS NOT NULL").selectExpr(
         "entry", "block", "word", "words AS entry_words", "explode(array_distinct(array(true, spare <= 2))) long_query"
     )
-    pairs = skew_join(asking, listed, ["block", "word", "long_query"])
+    pairs = skew_join(asking, listed, ["block", "word", "long_query"], many_to_many=True)
     return pairs.select("query", "entry", jaccard("words", "entry_words").alias("score"))

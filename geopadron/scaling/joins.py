@@ -6,7 +6,7 @@ import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopadron.scaling.lineage import Measured, measure
@@ -25,6 +25,7 @@ def skew_join(
     on: str | Sequence[str],
     how: str = "inner",
     sizes: DataFrame | None = None,
+    many_to_many: bool = False,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to ``table`` (inner, left, left_semi or left_anti).
 
@@ -34,6 +35,7 @@ def skew_join(
 
     Hot keys are estimated from a sample of ``rows``, or read from ``sizes`` (the key columns and a
     count named ``records``) where the caller has one. They steer the layout only, never the result.
+    With ``many_to_many``, a key weighs as much as the pairs it makes rather than as its rows alone.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
@@ -42,18 +44,22 @@ def skew_join(
     if table.bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table.frame), keys, how)
 
-    hot = _salts_by_key_hash(rows, keys, sizes)
+    # All sides must hash a key alike, so keys are hashed in the types of the rows' keys.
+    types = rows.schema.toNullable()
+    key_hash = F.xxhash64(*(F.col(key).cast(types[key].dataType) for key in keys))
+    if sizes is None:
+        sizes = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).withColumn("records", F.lit(1 / SAMPLE_FRACTION))
+    hot = _salts_by_key_hash(key_hash, sizes, table.frame if many_to_many else None)
     if not hot:
         return rows.join(table.frame, keys, how)
 
-    # Both sides must hash a key alike, so the table's keys are hashed in the types of the rows' keys.
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    salt_counts = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in hot.items())})")
-    salts = F.when(key_hash.isin(*hot), salt_counts[key_hash]).otherwise(1)
+    is_hot = key_hash.isin(*hot)
+    salts = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in hot.items())})")[key_hash]
     # A hash of the row, unlike a random number, deals it the same way when a lost task runs again.
     hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*hashable), salts))
-    repeated = table.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*hashable), salts)).otherwise(0))
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    repeated = table.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -64,11 +70,14 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def _salts_by_key_hash(rows: DataFrame, keys: list[str], sizes: DataFrame | None) -> dict[int, int]:
+def _salts_by_key_hash(key_hash: Column, sizes: DataFrame, partners: DataFrame | None) -> dict[int, int]:
     """For each key with more than a quarter of a task's fair share, the number of parts to cut it into."""
-    if sizes is None:
-        sizes = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).withColumn("records", F.lit(1 / SAMPLE_FRACTION))
-    counts = sizes.select(F.xxhash64(*keys).alias("key"), "records").rollup("key").agg(F.sum("records").alias("size"))
+    weights = sizes.select(key_hash.alias("key"), "records")
+    if partners is not None:
+        own = weights.groupBy("key").agg(F.sum("records").alias("own"))
+        paired = own.join(partners.groupBy(key_hash.alias("key")).count(), "key", "left")
+        weights = paired.selectExpr("key", "own * coalesce(count, 1D) AS records")
+    counts = weights.rollup("key").agg(F.sum("records").alias("size"))
     largest = dict(counts.orderBy(F.desc("size")).limit(MAX_HOT_KEYS + 1).collect())
-    per_salt = max(largest.pop(None, 0) / (4 * task_count(rows.sparkSession)), MIN_ROWS_PER_SALT)
+    per_salt = max(largest.pop(None, 0) / (4 * task_count(sizes.sparkSession)), MIN_ROWS_PER_SALT)
     return {key: math.ceil(size / per_salt) for key, size in largest.items() if size > per_salt}

@@ -45,7 +45,8 @@ class BoxIndex:
         # Boxes may share several cells; the one with the south-west corner of their overlap reports them.
         reported = f"""{west} <= least({box}.east, box.east) AND {south} <= least({box}.north, box.north)
             AND {_cell(west)} = _column AND {_cell(south)} = _row AND (_level > _own OR {on_same_level})"""
-        return skew_join(_in_cells(probes, box), self._cells, self._keys).where(reported).drop("_own", *_CELL)
+        met = skew_join(_in_cells(probes, box), self._cells, self._keys, many_to_many=True)
+        return met.where(reported).drop("_own", *_CELL)
 
     def _on_levels(self, df: DataFrame) -> DataFrame:
         return df.selectExpr("*", f"explode(array({', '.join(map(str, self._levels))})) AS _level")
