@@ -183,7 +183,7 @@ def _family_pairs(cells: DataFrame, threshold: Fraction, skip_settled: bool) ->
     A set can overlap another by its shared weight at most, which limits the size of its partners. That keeps
     apart the many pages that have one template and a little text of their own.
     """
-    shared = f"aggregate(weights, 0L, (total, weight) -> total + weight) * {threshold.numerator + threshold.denominator}"
+    shared = f"aggregate(weights, 0L, (total, weight) -> total + weight) * {(1 + threshold).numerator}"
     limits = f"struct(matches, id.size AS smallest, {shared} DIV {threshold.numerator} - id.size AS reach) AS own"
     sets = cells.selectExpr("family", "parts", "inline(sets)").selectExpr("*", limits)
     probes = sets.selectExpr("family", "parts", "own", "inline(slice(arrays_zip(tokens, weights), 1, prefix))")
