@@ -2,13 +2,114 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from geopadron.llm.bpe import decode_tokens, encode_texts, read_ranks
+from geopadron.llm.classifier import QualityModel, fit_quality_model
 from geopadron.llm.jaccard import JaccardJoin
-from geopadron.scaling.lineage import spread
+from geopadron.llm.line_rules import apply_quality_rules
+from geopadron.llm.mixing import Mixture, repeating_weights
+from geopadron.llm.neighbours import BitIndex
+from geopadron.llm.passages import remove_repeats
+from geopadron.llm.sharding import write_shards
+from geopadron.llm.urls import UrlRule, judge_urls
+from geopadron.session import new_folder
 from geopadron.sources.tables import read_table
 
+MIN_QUALITY = 0.7
+RANKS_FILE = "byte_bpe_50k.tiktoken"
+SHARDS = 64
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten nearest other embeddings for every hundredth one."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return BitIndex.build(embeddings).search(embeddings.where("vec_id % 100 = 0"), k=10)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its address."""
+    judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "strict_terms", "soft_terms", "soft_weight")
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document and decode it again, and report digests of its tokens and of the decoded bytes."""
+    ranks = standard_ranks(tokenizer_dir)
+    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    return decode_tokens(encoded.select("doc_id", "token_ids"), ranks).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how many words of each document the standard mix takes."""
+    return standard_mixture(read_table(spark, data_dir, "documents")).allocation()
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and keep it unless it is short, repetitive or mostly its source's boilerplate."""
+    judged = apply_quality_rules(read_table(spark, data_dir, "documents"))
+    measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judged.select("doc_id", *measures, "base_failed", "kept", "removed_lines", "removed_words", "depleted")
+
+
+def sharded_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the documents in evenly filled shards, and return them with their slot and shard."""
+    return write_shards(read_table(spark, data_dir, "documents"), output or new_folder(spark, "shards"), SHARDS)
+
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that a chain of at least 75% shared five-word shingles connects."""
-    return JaccardJoin(spread(read_table(spark, data_dir, "documents"), "doc_id")).components()
+    return JaccardJoin(read_table(spark, data_dir, "documents")).components()
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, and say whether its label was held out of training."""
+    scored = standard_classifier(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from every document the passages of 50 words or more that an earlier one has, exactly or nearly."""
+    return remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def standard_classifier(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality model of a folder's labelled documents, with a quarter of the labels held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return fit_quality_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def standard_mixture(docs: DataFrame) -> Mixture:
+    """One and a half times the corpus, from sources weighted 3, 1, 2 in turn, with no document more than twice."""
+    return Mixture(docs, repeating_weights(3, 1, 2), share=1.5, max_epochs=2)
+
+
+def standard_ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
+    """The vocabulary of 50,256 tokens in a folder, by default the one that TOKENIZER_DIR names."""
+    return read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+
+
+def statement(query: str) -> str:
+    """A query's result stated in plain DuckDB SQL, for those in ``sql/``."""
+    return (Path(__file__).with_name("sql") / f"{query}.sql").read_text(encoding="utf-8")
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
