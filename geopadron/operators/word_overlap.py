@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopadron.functions.text import jaccard
-from geopadron.scaling.joins import skew_join
-from geopadron.scaling.lineage import materialize, measure
+from geopadron.scaling.joins import SAMPLE_FRACTION, skew_join
+from geopadron.scaling.lineage import materialize, measure, spread
 from geopadron.scaling.windows import first_rows
-from geopadron.session import concurrently, task_count
+from geopadron.session import concurrently
 
 
 def best_overlap(queries: DataFrame, entries: DataFrame, min_score: float) -> DataFrame:
@@ -30,8 +30,7 @@ def best_overlap(queries: DataFrame, entries: DataFrame, min_score: float) -> Da
     )
     # ``spare`` is how many of its words a text can leave unmatched and still reach the score.
     texts = measure(
-        sides.where("block IS NOT NULL")
-        .repartition(task_count(queries.sparkSession), "words")
+        spread(sides.where("block IS NOT NULL"), "words")
         .withColumn("words", F.sort_array("words"))
         .withColumn("spare", F.expr(f"int(size(words) * {slack.numerator}BD div {slack.denominator})")),
         shortest_long=F.expr("min(if(spare > 2, size(words), NULL))"),
@@ -39,7 +38,8 @@ def best_overlap(queries: DataFrame, entries: DataFrame, min_score: float) -> Da
     searches = [partial(_pairs_by_common_words, texts.frame.where("spare <= 2"))]
     if shortest_long := texts.metrics["shortest_long"]:
         long_enough = texts.frame.where(F.size("words") >= math.ceil(shortest_long * (1 - slack)))
-        searches.append(partial(_pairs_by_rare_words, long_enough))
+        blocks = texts.frame.where("spare > 2").select("block").distinct()
+        searches.append(lambda: _pairs_by_rare_words(skew_join(long_enough, blocks, "block", "left_semi")))
     scored = reduce(DataFrame.union, concurrently(queries.sparkSession, *searches)).where(F.col("score") >= min_score)
     return first_rows(scored, ["query"], [F.desc("score"), "entry"])
 
@@ -51,9 +51,18 @@ def _pairs_by_common_words(texts: DataFrame) -> DataFrame:
     subsets and meet on them. Of the entries with a subset only the shortest can win, which makes the
     join many-to-one: a street with a million houses costs no more per house than any other.
     """
-    # A set of words is named by two 64-bit XORs of word hashes, so leaving a word out is one more XOR.
+    listed = _subsets(texts.where("entry IS NOT NULL")).selectExpr("h1", "h2", "entry", "size AS entry_size")
+    shortest = first_rows(listed, ["h1", "h2"], ["entry_size", "entry"])
+    asking = texts.where("query IS NOT NULL")
+    sizes = _subsets(asking.sample(SAMPLE_FRACTION, seed=0)).withColumn("records", F.lit(1 / SAMPLE_FRACTION))
+    pairs = skew_join(_subsets(asking).drop("entry"), shortest, ["h1", "h2"], sizes=sizes)
+    return pairs.selectExpr("query", "entry", "common / greatest(size + entry_size - common, 1) AS score")
+
+
+def _subsets(texts: DataFrame) -> DataFrame:
+    """A set of words is named by two 64-bit XORs of word hashes, so leaving a word out is one more XOR."""
     left_out = (f"all{n} ^ nvl(get(hashes{n}, i), 0) ^ nvl(get(hashes{n}, j), 0) AS h{n}" for n in (1, 2))
-    subsets = (
+    return (
         texts.selectExpr("*", *(f"transform(words, word -> xxhash64({n}, block, word)) AS hashes{n}" for n in (1, 2)))
         .selectExpr("*", *(f"aggregate(hashes{n}, 0L, (total, hash) -> total ^ hash) AS all{n}" for n in (1, 2)))
         .selectExpr("*", "size(words) AS size")
@@ -61,10 +70,6 @@ def _pairs_by_common_words(texts: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(-1, if(spare > 1 AND i > 0, i - 1, -1))) AS j")
         .selectExpr("query", "entry", "size", "size - int(i >= 0) - int(j >= 0) AS common", *left_out)
     )
-    listed = subsets.where("entry IS NOT NULL").selectExpr("h1", "h2", "entry", "size AS entry_size")
-    shortest = first_rows(listed, ["h1", "h2"], ["entry_size", "entry"])
-    pairs = skew_join(subsets.where("query IS NOT NULL").drop("entry"), shortest, ["h1", "h2"])
-    return pairs.selectExpr("query", "entry", "common / greatest(size + entry_size - common, 1) AS score")
 
 
 def _pairs_by_rare_words(texts: DataFrame) -> DataFrame:

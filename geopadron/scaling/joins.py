@@ -63,6 +63,16 @@ def skew_join(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def weighed_join(rows: DataFrame, table: DataFrame | Measured, on: str | list[str], how: str = "inner") -> DataFrame:
+    """``skew_join`` without the pass that looks for hot keys, for rows that are costly to compute twice.
+
+    It suits keys that are about distinct; what unevenness is left, adaptive execution splits.
+    """
+    table = table if isinstance(table, Measured) else measure(table)
+    is_small = table.bytes <= broadcast_limit(rows.sparkSession)
+    return rows.join(F.broadcast(table.frame) if is_small else table.frame, on, how)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasting is switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +21,9 @@ SAMPLES_PER_CHUNK = 20
 # Spark numbers the files it writes with five digits, and their names must sort as the chunks do.
 MAX_CHUNKS = 50_000
 
+# JSON keeps only milliseconds by default.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 Keys = Sequence[ColumnOrName]
 Columns = Mapping[str, ColumnOrName]
 
@@ -100,6 +105,25 @@ def over_groups(
     return chunked.withColumns(values).select(*df.columns, *values)
 
 
+def numbered_in_blocks(rows: Measured, by: Sequence[str], order: Sequence[str], block_rows: int) -> DataFrame:
+    """Add ``row_no`` within each group, leaving each ``block_rows`` consecutive rows together and in order.
+
+    The borders are found on the key columns alone, so the other columns are shuffled only once.
+    """
+    df, group, position = rows.frame, F.struct(*by or [F.lit(0).alias("everything")]), F.struct(*order)
+    chunk_rows = block_rows * math.ceil(_chunk_rows(df, rows.rows) / block_rows)
+    cuts = None
+    if rows.rows > chunk_rows:
+        narrow = replace(rows, frame=df.select(*dict.fromkeys([*by, *order])))
+        keys = over_groups(narrow, by, order, running={"_number": F.lit(1)})
+        firsts = keys.where(f"_number > 1 AND (_number - 1) % {chunk_rows} = 0").select(_key(group, position))
+        cuts = _cuts_at(firsts, group, position)
+    chunked = df.withColumns({"_group": group, "_chunk": cuts.chunk - cuts.in_earlier_groups if cuts else F.lit(0)})
+    dealt = chunked.repartition(task_count(df.sparkSession), "_group", "_chunk")
+    in_chunk = F.row_number().over(Window.partitionBy("_group", "_chunk").orderBy(*order))
+    return dealt.withColumn("row_no", F.col("_chunk").cast("long") * chunk_rows + in_chunk).drop("_group", "_chunk")
+
+
 def medians(df: DataFrame, by: Sequence[str], columns: Sequence[str], count: str = "records") -> DataFrame:
     """Per group, its row count and the exact median of each non-null column.
 
@@ -115,40 +139,52 @@ def medians(df: DataFrame, by: Sequence[str], columns: Sequence[str], count: str
 
 
 class _Cuts(NamedTuple):
-    """How many cuts there are, whether a row's group has any, and a chunk number that rises along the group."""
+    """How many cuts there are, whether a row's group has any, and how many lie before the row and its group."""
 
     count: int
     is_cut: Column
     chunk: Column
+    in_earlier_groups: Column
+
+
+def _chunk_rows(df: DataFrame, count: int) -> float:
+    return max(count / min(4 * task_count(df.sparkSession), MAX_CHUNKS), MIN_CHUNK_ROWS)
 
 
 def _find_cuts(df: DataFrame, group: Column, position: Column, count: int) -> _Cuts | None:
     """Where to cut the large groups; None if there are none.
 
     The cuts are every twentieth row of a sample, so there are at most about four per task however
-    large the table is. They become a literal, which makes the chunk a pure function of the row.
+    large the table is.
     """
-    chunk_rows = max(count / min(4 * task_count(df.sparkSession), MAX_CHUNKS), MIN_CHUNK_ROWS)
+    chunk_rows = _chunk_rows(df, count)
     if count <= chunk_rows:
         return None
-    key = F.struct(group.alias("group"), position.alias("position"))
-    sample = df.select(key.alias("key")).sample(min(SAMPLES_PER_CHUNK / chunk_rows, 1.0), seed=0)
-    place = F.row_number().over(Window.partitionBy("key.group").orderBy("key.position"))
-    cuts = (
-        sample.withColumn("place", place)
-        .where(F.col("place") % SAMPLES_PER_CHUNK == 0)
-        .select(F.to_json("key").alias("json"), F.xxhash64("key.group").alias("group_hash"))
-        .collect()
-    )
+    sample = df.select(_key(group, position)).sample(min(SAMPLES_PER_CHUNK / chunk_rows, 1.0), seed=0)
+    placed = sample.withColumn("place", F.row_number().over(Window.partitionBy("key.group").orderBy("key.position")))
+    return _cuts_at(placed.where(F.col("place") % SAMPLES_PER_CHUNK == 0), group, position)
+
+
+def _key(group: Column, position: Column) -> Column:
+    return F.struct(group.alias("group"), position.alias("position")).alias("key")
+
+
+def _cuts_at(firsts: DataFrame, group: Column, position: Column) -> _Cuts | None:
+    """Cuts before the few rows with these keys. They become a literal, so a chunk is a pure function of the row."""
+    cuts = firsts.select(F.to_json("key", _EXACT_TIMES), F.xxhash64("key.group")).toDF("json", "group_hash").collect()
     if not cuts:
         return None
 
     listed = F.lit("[" + ",".join(cut.json for cut in cuts) + "]")
-    bounds = F.sort_array(F.from_json(listed, T.ArrayType(sample.schema["key"].dataType)))
+    bounds = F.sort_array(F.from_json(listed, T.ArrayType(firsts.schema["key"].dataType), _EXACT_TIMES))
     halves = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+    is_cut = F.xxhash64(group).isin(*{cut.group_hash for cut in cuts})
 
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(bounds, passed + step) <= key, passed + step).otherwise(passed)
+    def count_while(holds: Callable[[Column], Column]) -> Column:
+        def bisect(passed: Column, step: Column) -> Column:
+            return F.when(holds(F.try_element_at(bounds, passed + step)), passed + step).otherwise(passed)
 
-    is_cut = F.xxhash64(group).isin(*{cut.group_hash for cut in cuts})
-    return _Cuts(len(cuts), is_cut, F.when(is_cut, F.aggregate(halves, F.lit(0), bisect)).otherwise(0))
+        return F.when(is_cut, F.aggregate(halves, F.lit(0), bisect)).otherwise(0)
+
+    before_row = count_while(lambda bound: bound <= _key(group, position))
+    return _Cuts(len(cuts), is_cut, before_row, count_while(lambda bound: bound["group"] < group))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopadron.functions import geometry
-from geopadron.scaling.joins import skew_join
+from geopadron.scaling.joins import skew_join, weighed_join
 from geopadron.scaling.lineage import evaluated_once, measure
 from geopadron.scaling.windows import first_rows
 from geopadron.schema import quoted, require_columns
@@ -56,11 +56,16 @@ class ZoneIndex:
         candidates = self._boxes.containing(points, lon, lat).selectExpr(
             *points.columns, "zone_pos", f"{_band(lat)} AS band"
         )
-        tested = skew_join(candidates, self._bands, ["zone_pos", "band"])
+        tested = weighed_join(candidates, self._bands, ["zone_pos", "band"])
         return tested.where(geometry.strictly_inside("edges", lon, lat)).select(
             *points.columns, "zone_pos", "shape.zone_id"
         )
 
+    def place(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """``point_in_zone`` for checkpointed rows with a unique ``key``, which need no join back to their points."""
+        matches = self.matches(rows.where(geometry.usable_point())).withColumnRenamed("zone_id", "seccion_electoral")
+        return first_zone(keep_unlocated(matches, rows), key)
+
 
 def without_copies(zones: DataFrame) -> DataFrame:
     """The first of each set of identical shapes, told apart by 96 bits of hash rather than vertex by vertex."""
@@ -75,8 +80,8 @@ def with_point(df: DataFrame, lat: str = "lat", lon: str = "lon", out: str = "po
 
 
 def first_zone(matches: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep for each point the match that comes first in the layer."""
-    return first_rows(matches, key, ["zone_pos"])
+    """Keep for each point the match that comes first in the layer, or failing that its row without a zone."""
+    return first_rows(matches, key, [F.asc_nulls_last("zone_pos")])
 
 
 def keep_unlocated(located: DataFrame, unlocated: DataFrame) -> DataFrame:

@@ -40,6 +40,12 @@ def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark):
         assert largest_task_share(skew_join(rows, table, "key")) < 0.25
 
 
+def test_a_key_with_few_rows_but_many_pairs_is_spread(spark):
+    rows = spark.range(100_000).selectExpr("id", "if(id < 1000, 0, id) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **NO_COALESCING}):
+        assert largest_task_share(skew_join(rows, rows.toDF("other", "key"), "key", many_to_many=True)) < 0.35
+
+
 def test_measure_counts_rows_bytes_and_metrics(spark):
     table = frame(spark, [("x" * 1000, [[1.0] * 500]), (None, None)], "text string, nested array<array<double>>")
     measured = measure(table, longest=F.max(F.length("text")))
