@@ -1,8 +1,9 @@
 """Suggestions of similar directory entries for addresses that strict matching misses.
 
 Similarity is the share of common three-character substrings. The houses of one street all resemble
-each other, so the search has two steps that each stay linear: first find similar *stems*, texts
-without their house number, by locality-sensitive hashing; then find the closest number under them.
+each other, under whatever postal code, so the search has two steps: first find similar *stems*, texts
+without house number and postal code, by locality-sensitive hashing; then find the closest number and
+code under them. The chance of finding a stem does not depend on how many others there are.
 """
 
 from __future__ import annotations
@@ -14,23 +15,24 @@ from geopadron.functions.text import any_of, squish, trigrams
 from geopadron.operators.gazetteer import first_entries, match_entries
 from geopadron.rules import DEFAULT_RULES, Rules
 from geopadron.scaling.joins import skew_join
-from geopadron.scaling.lineage import evaluated_once, materialize
+from geopadron.scaling.lineage import evaluated_once, materialize, measure
 from geopadron.scaling.windows import first_rows
 from geopadron.session import concurrently, task_count
 
 MIN_SIMILARITY = 0.6
 
-# Each tree orders trigrams by its own hash; a bucket is named by a stem's first so many trigrams.
-TREES = 12
-DEPTHS = (3, 5, 8, 16, 32)
-MAX_STEMS_PER_BUCKET = 12
-# About the most that an equal house number can make up for a less similar stem.
-NUMBER_WEIGHT = 0.2
+# Stems meet if they agree in all min-hashes of any band: at similarity 0.6 with a chance of 96%, at 0.7 of 99.9%.
+BANDS = 40
+HASHES_PER_BAND = 5
+# The trigrams that an equal house number and postal code add to what two stems share.
+DIGIT_TRIGRAMS = 12
 
 # The first later word that starts with a digit and is not a postal code; and a unit number after it.
 _HOUSE_NUMBER = r" (?![0-9]{5}\b)([0-9]\w*)(?: INT\w*[0-9]\w*)?(.*)"
-# How many leading and trailing characters two house numbers may have in common.
+_POSTAL_CODE = r"^(.+) ([0-9]{5})\b"
+# How many leading and trailing characters two house numbers, or two postal codes, may have in common.
 _NUMBER_PARTS = ((0, 0), (1, 0), (2, 0), (3, 0), (0, 1), (0, 2), (1, 1))
+_CODE_PARTS = ((0, 0), (2, 0), (3, 0), (4, 0), (0, 3), (0, 4))
 
 
 def suggest_entries(
@@ -44,14 +46,17 @@ def suggest_entries(
     missed = match_entries(addresses, entries).where("status = 'miss'").select("address", "match_key")
     queries, houses = concurrently(
         addresses.sparkSession,
-        lambda: materialize(_split_off_number(missed, rules)),
-        lambda: materialize(_split_off_number(entries.select("gaz_id", "match_key"), rules)),
+        lambda: materialize(_split_off_digits(missed, rules)),
+        lambda: materialize(_split_off_digits(entries.select("gaz_id", "match_key"), rules)),
     )
 
-    stems = _similar_stems(queries, houses, min_similarity - NUMBER_WEIGHT)
-    asking = _by_number_part(skew_join(queries, stems, "stem")).select("address", "text", "listed_stem", "part")
-    # Houses that share a stem and a part of their number overlap a query alike, so the shortest is the best.
-    listed = first_rows(_by_number_part(houses), ["stem", "part"], [F.length("text"), "gaz_id"])
+    varies = F.expr("min(code) != max(code) AS code_varies")
+    listed_stems = measure(houses.groupBy("stem").agg(varies, F.count("*").alias("records")))
+    stems = _similar_stems(queries.select("stem").distinct(), listed_stems.frame, min_similarity)
+    asking = _by_parts(skew_join(queries, stems, "stem", many_to_many=True))
+    # Houses that share a stem and these parts overlap a query alike, so the shortest is the best.
+    listed = _by_parts(skew_join(houses, listed_stems, "stem", sizes=listed_stems.frame))
+    listed = first_rows(listed, ["stem", "part"], [F.length("text"), "gaz_id"])
     listed = listed.select(F.col("stem").alias("listed_stem"), "part", _candidate("text", "gaz_id"))
     pairs = skew_join(asking, listed, ["listed_stem", "part"]).select("address", "text", "candidate")
     scored = _scored(pairs, "text").where(F.col("score") >= min_similarity)
@@ -59,51 +64,51 @@ def suggest_entries(
     return queries.select("address").join(best, "address", "left")
 
 
-def _split_off_number(keyed: DataFrame, rules: Rules) -> DataFrame:
-    """Replace match_key by text (the key without the words that every address ends in), number and stem."""
+def _split_off_digits(keyed: DataFrame, rules: Rules) -> DataFrame:
+    """Replace match_key by text (the key without the words that every address ends in), number, code and stem."""
     town = any_of(f"{rules.municipality} {rules.state}".split())
     texts = keyed.withColumn("text", squish(F.regexp_replace("match_key", rf"\b{town}\b", ""))).drop("match_key")
     return texts.withColumns(
         {"number": F.regexp_extract("text", _HOUSE_NUMBER, 1), "stem": F.regexp_replace("text", _HOUSE_NUMBER, "$2")}
+    ).withColumns(
+        {"code": F.regexp_extract("stem", _POSTAL_CODE, 2), "stem": F.regexp_replace("stem", _POSTAL_CODE, "$1")}
     )
 
 
-def _by_number_part(texts: DataFrame) -> DataFrame:
-    """List each text under its whole number, its beginnings, its endings, and under no part of it."""
-    parts = [f"concat(left(number, {start}), '*', right(number, {end}))" for start, end in _NUMBER_PARTS]
-    return texts.selectExpr("*", f"explode(array_distinct(array(number, {', '.join(parts)}))) AS part")
+def _by_parts(texts: DataFrame) -> DataFrame:
+    """List each text under its whole number, its beginnings, its endings, and under no part of it.
 
+    Where the listed stem has several postal codes, each of those is combined with the same parts of the code.
+    """
 
-def _similar_stems(queries: DataFrame, houses: DataFrame, min_similarity: float) -> DataFrame:
-    """(stem, listed_stem) for the listed stems that come close to the best one found for each query stem.
+    def parts(digits: str, cuts: tuple[tuple[int, int], ...]) -> str:
+        partial = (f"concat(left({digits}, {start}), '*', right({digits}, {end}))" for start, end in cuts)
+        return f"array_distinct(array({digits}, {', '.join(partial)}))"
 
-    This is an LSH forest (Bawa, Condie and Ganesan, 2005): a bucket that holds too many stems is
-    replaced by the deeper buckets into which further trigrams split it.
-    """
-    listed = materialize(_in_buckets(houses))
-    sizes = listed.where(F.col("depth") < DEPTHS[-1]).groupBy("bucket").count()
-    leaves = skew_join(listed, sizes.where(F.col("count") > MAX_STEMS_PER_BUCKET), "bucket", "left_anti")
-    leaves = leaves.groupBy("stem", "tree").agg(F.min_by("bucket", "depth").alias("bucket"))
-    asking = _in_buckets(queries).select("stem", "bucket")
-    pairs = skew_join(asking, leaves.select("bucket", _candidate("stem")), "bucket").drop("bucket")
     return (
-        _scored(pairs, "stem")
-        .where(F.col("score") >= min_similarity)
-        .selectExpr("stem", "candidate.text AS listed_stem", "max(score) OVER (PARTITION BY stem) - score AS behind")
-        .where(F.col("behind") <= NUMBER_WEIGHT)
-        .drop("behind")
+        texts.selectExpr("*", f"explode({parts('number', _NUMBER_PARTS)}) AS of_number")
+        .selectExpr("*", f"explode(if(code_varies, {parts('code', _CODE_PARTS)}, array('*'))) AS of_code")
+        .selectExpr("* EXCEPT (of_number, of_code)", "concat(of_number, ' ', of_code) AS part")
     )
 
 
-def _in_buckets(texts: DataFrame) -> DataFrame:
-    """(stem, tree, depth, bucket) for each distinct stem."""
-    stems = texts.select("stem").distinct().repartition(task_count(texts.sparkSession), F.xxhash64("stem"))
+def _similar_stems(asked: DataFrame, listed: DataFrame, min_similarity: float) -> DataFrame:
+    """(stem, listed_stem, code_varies) for the listed stems under which a house could be similar enough."""
+    offered = _in_buckets(listed.select("stem", _candidate("stem", "code_varies"))).drop("stem")
+    pairs = skew_join(materialize(_in_buckets(asked)), offered, "bucket", many_to_many=True).drop("bucket")
+    at_best = F.expr(f"(common + {DIGIT_TRIGRAMS}) / (in_either + {DIGIT_TRIGRAMS})")
+    hopeful = _scored(pairs, "stem").where(at_best >= min_similarity)
+    return hopeful.selectExpr("stem", "candidate.text AS listed_stem", "candidate.code_varies")
+
+
+def _in_buckets(stems: DataFrame) -> DataFrame:
+    """Add one ``bucket`` per band. A band orders trigrams by its own hash and takes a stem's first few."""
+    lowest = f"slice(sort_array(transform(grams, gram -> xxhash64(band, gram))), 1, {HASHES_PER_BAND})"
     return (
-        stems.withColumn("grams", trigrams("stem"))
-        .selectExpr("stem", "grams", f"explode(sequence(1, {TREES})) AS tree")
-        .selectExpr("stem", "tree", "sort_array(transform(grams, gram -> xxhash64(tree, gram))) AS path")
-        .selectExpr("*", f"explode(array{DEPTHS}) AS depth")
-        .selectExpr("stem", "tree", "depth", "xxhash64(depth, slice(path, 1, depth)) AS bucket")
+        stems.repartition(task_count(stems.sparkSession), F.xxhash64("stem"))
+        .withColumn("grams", trigrams("stem"))
+        .selectExpr("*", f"explode(sequence(1, {BANDS})) AS band")
+        .selectExpr(*stems.columns, f"xxhash64(band, {lowest}) AS bucket")
     )
 
 
@@ -125,6 +130,7 @@ def _scored(pairs: DataFrame, text: str) -> DataFrame:
         .select(*key, trigrams(text).alias("grams"), "candidates")
         .selectExpr(*key, "grams", "explode(candidates) AS candidate")
         .selectExpr("*", "size(filter(grams, gram -> contains(candidate.text, gram))) AS common")
-        .selectExpr(*key, "candidate", "common / greatest(size(grams) + candidate.size - common, 1) AS score")
+        .selectExpr(*key, "candidate", "common", "size(grams) + candidate.size - common AS in_either")
+        .selectExpr("*", "common / greatest(in_either, 1) AS score")
         .transform(evaluated_once)
     )

@@ -9,6 +9,7 @@ import pytest
 from geopadron.operators.edit_distance import similar_pairs
 from geopadron.operators.gazetteer import match_gazetteer
 from geopadron.operators.linkage import cluster_persons
+from geopadron.operators.suggestions import suggest_entries
 from geopadron.plans.geocoding import approx_gazetteer_match
 from geopadron.plans.statements import with_parts
 from tests.support import GAZETTEER, assert_same_rows, duck, frame, registry_of, rows_of
@@ -83,6 +84,30 @@ def test_suggestions_come_close_to_the_best_entry(spark, data_dir):
     assert sum(close_enough) >= 0.95 * len(close_enough) > 0
 
 
+@pytest.mark.parametrize(("streets", "codes"), [(60, 200), (6, 2_000)])
+def test_suggestions_where_each_street_is_listed_under_many_postal_codes(spark, streets, codes):
+    chance = random.Random(3)
+
+    def grams(text):
+        return {text[start : start + 3] for start in range(len(text) - 2)}
+
+    def word():
+        return "".join(chance.choice("BCDLMNPRST") + chance.choice("AEIOU") for _ in range(4))
+
+    names = [(f"AVENIDA {word()}", word()) for _ in range(streets)]
+    places = [(name, code) for name in names for code in chance.sample(range(70_000, 80_000), codes)]
+    listed = [f"{street} {chance.randint(1, 300)} {area} {code}" for (street, area), code in places]
+    endings = ["", *(f" {chance.randint(70_000, 89_999)}" for _ in range(120 // streets - 1))]
+    asked = [f"{street} {chance.randint(1, 300)} {area}S{ending}" for street, area in names for ending in endings]
+    gazetteer = frame(spark, [(number, text, 0.0, 0.0) for number, text in enumerate(listed)], GAZETTEER)
+    entries, close_enough = [grams(text) for text in listed], []
+    for address, _, score in suggest_entries(frame(spark, zip(asked), "address string"), gazetteer).collect():
+        own = grams(address)
+        if (best := max(len(own & other) / len(own | other) for other in entries)) >= 0.7:
+            close_enough.append((score or 0) >= best - 0.05)
+    assert sum(close_enough) >= 0.95 * len(close_enough) > 20
+
+
 def edit_distance(one, other):
     costs = list(range(len(other) + 1))
     for row, char in enumerate(one, 1):
