@@ -78,8 +78,7 @@ def _placeholders(records: Measured, listed: DataFrame) -> DataFrame:
     scattered = (
         records.frame.selectExpr(f"inline(array({cells}))")
         .where("value != '' AND place != ''")
-        # The end of a name is the part that abbreviations and most typos leave alone.
-        .groupBy("field", "value", F.expr("right(place, 5)"))
+        .groupBy("field", "value", "place")
         .count()
         .groupBy("field", "value")
         .agg(F.expr("sum(count) AS support"), F.expr("sum(count * (count - 1D)) AS together"))
@@ -99,14 +98,20 @@ def _placeholders(records: Measured, listed: DataFrame) -> DataFrame:
 
 
 def _abbreviations(records: DataFrame, listed: DataFrame, reviews: DataFrame) -> DataFrame:
-    """First words that the directory spells out, or ('' as replacement) does without, before the same name.
+    """Words that the directory spells out, or ('' as replacement) does without, in an otherwise equal name.
 
     A record is held against the entries of its postal code, and against those a clerk matched it with.
     """
-    first, rest = "substring_index(name, ' ', 1)", "substr(name, instr(name, ' ') + 1)"
+
+    def readings(length: int) -> str:
+        """Each run of so many words, with a hash of the words before it and the words after it."""
+        rest = f"xxhash64(at, slice(words, 1, at), slice(words, at + {length + 1}, size(words))) AS rest"
+        word = f"array_join(slice(words, at + 1, {length}), '') AS word"
+        return f"transform(sequence(0, size(words) - {length}), at -> struct({word}, {rest}))"
+
     sources = "explode(array('code ' || postal_code, 'entry ' || gaz_id)) AS source"
-    readings = f"inline(array(struct('' AS word, name AS rest), struct({first} AS word, {rest} AS rest)))"
-    spellings = listed.selectExpr("field", "name", sources).selectExpr("field", "source", readings).distinct()
+    names = listed.where("name != ''").selectExpr("field", "split(name, ' ') AS words", sources).distinct()
+    spellings = names.selectExpr("field", "source", f"inline(concat({readings(0)}, {readings(1)}))").distinct()
 
     confirmed = reviews.groupBy("record_id", "gaz_id").agg(F.bool_and("same_place").alias("agreed")).where("agreed")
     matched = skew_join(materialize(confirmed), records.select("record_id", "calle", "colonia"), "record_id")
@@ -114,9 +119,12 @@ def _abbreviations(records: DataFrame, listed: DataFrame, reviews: DataFrame) ->
         records.selectExpr("'code ' || codigo_postal AS source", "calle", "colonia")
         .union(matched.selectExpr("'entry ' || gaz_id", "calle", "colonia"))
         .unpivot("source", ["calle", "colonia"], "field", "name")
-        .where("name RLIKE '^[A-Z]+ '")
-        .groupBy("field", "source", F.expr(f"{first} AS value"), F.expr(f"{rest} AS rest"))
+        .where("contains(name, ' ')")
+        .groupBy("field", "source", "name")
         .count()
+        .withColumn("words", F.split("name", " "))
+        .selectExpr("field", "source", "count", f"inline({readings(1)}) AS (value, rest)")
+        .where("value RLIKE '^[A-Z]+$'")
     )
     # An abbreviation keeps the first letter and the order of the others, and saves at least two.
     spelled_out = "word LIKE array_join(split(value, ''), '%') || '%' AND length(word) > length(value) + 1"

@@ -2,7 +2,7 @@
 
 An address gives clues of many kinds, from its stretch of street to its postal code. The model is a
 table of which sections each clue was seen with, and the clues of an address vote. It is learned by
-one aggregation and applied by one join, so it can hold any number of sections.
+one aggregation and applied by joins, so it can hold any number of sections.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from geopadron.functions.text import joined_key_sql
 from geopadron.scaling.joins import skew_join
-from geopadron.scaling.lineage import evaluated_once
+from geopadron.scaling.lineage import evaluated_once, materialize
 from geopadron.scaling.windows import first_rows
 
-SECTIONS_PER_CLUE = 2
+# A clue stays out of the vote where one that is more than this many times as narrow is known.
+BACK_OFF = 32
 
 # What each kind of clue is made of, and the weight of its vote: the narrower the place, the more it counts.
 CLUES = (
@@ -43,20 +44,9 @@ CLUES = (
 
 
 def learn_section_model(addresses: DataFrame) -> DataFrame:
-    """From rows (address, known_section): (clue, seen, sections), with the commonest sections and their counts.
-
-    One section more than can vote is kept, so that an address's own part can be taken out exactly.
-    """
-    counts = _clues(addresses.where("known_section IS NOT NULL")).groupBy("clue", "known_section").count()
-    by_clue = Window.partitionBy("clue")
-    ranked = counts.withColumns(
-        {
-            "seen": F.sum("count").over(by_clue),
-            "rank": F.row_number().over(by_clue.orderBy(F.desc("count"), F.desc("known_section"))),
-        }
-    )
-    kept = ranked.where(F.col("rank") <= SECTIONS_PER_CLUE + 1).groupBy("clue", "seen")
-    return kept.agg(F.expr("collect_list(struct(count, known_section AS section)) AS sections"))
+    """From rows (address, known_section): (clue, section, count) for every section that a clue was seen with."""
+    known = _clues(addresses.where("known_section IS NOT NULL"))
+    return known.groupBy("clue", F.col("known_section").alias("section")).count()
 
 
 def guess_sections(addresses: DataFrame, model: DataFrame) -> DataFrame:
@@ -65,15 +55,15 @@ def guess_sections(addresses: DataFrame, model: DataFrame) -> DataFrame:
     A known section means that the model learned from this address. Its own counts are subtracted
     first, which gives the guess of a model learned from all the others (leave-one-out).
     """
-    others = "transform(sections, s -> struct(s.count - int(s.section <=> known_section) AS count, s.section))"
+    totals = model.groupBy("clue").agg(F.sum("count").alias("seen"))
+    others = F.expr("seen - int(known_section IS NOT NULL)")
+    known = skew_join(_clues(addresses), totals, "clue").withColumn("seen", others).where("seen > 0")
+    # Broad clues have the most sections and say the least, so leaving them for last keeps the join small.
+    narrowest = F.max("weight").over(Window.partitionBy("address"))
+    voting = materialize(known.withColumn("narrowest", narrowest).where(f"weight * {BACK_OFF} >= narrowest"))
     votes = (
-        skew_join(_clues(addresses), model, "clue")
-        .selectExpr(
-            "address",
-            "weight",
-            "seen - int(known_section IS NOT NULL) AS seen",
-            f"inline(slice(sort_array({others}, false), 1, {SECTIONS_PER_CLUE}))",
-        )
+        skew_join(voting, model, "clue", many_to_many=True)
+        .withColumn("count", F.expr("count - int(section <=> known_section)"))
         .where("count > 0")
         .groupBy("address", "section")
         .agg(F.expr("sum(bigint(1e6 * weight * count / (seen + 0.5))) AS votes"))

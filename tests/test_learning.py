@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from geopadron.learning import matching
 from geopadron.learning.address_parser import PIECES, parse_addresses
 from geopadron.learning.cross_fitting import cross_fit
-from geopadron.learning.rule_mining import extend_rules
+from geopadron.learning.rule_mining import extend_rules, propose_rules
 from geopadron.learning.sections import guess_sections, learn_section_model
 from geopadron.operators.cleaning import cleaned
 from geopadron.plans import models
@@ -126,6 +126,24 @@ def test_a_known_address_is_guessed_as_if_the_model_had_never_seen_it(spark):
         assert rows_of(guess) == [with_own_part[place]]
 
 
+def test_every_section_of_a_clue_has_its_vote(spark):
+    rows = [(f"{street}, 76900, CORREGIDORA, QUERETARO", street[0]) for street in ("ALBA", "BOJ", "CEDRO", "DALIA")]
+    model = learn_section_model(frame(spark, rows, "address string, known_section string"))
+    unknown = frame(spark, [("OLMO, 76900, CORREGIDORA, QUERETARO",)], "address string, known_section string")
+    vote = 0.05 / 4.5
+    assert guess_sections(unknown, model).first()[2:] == ("A", pytest.approx(vote / (4 * vote + 0.5), rel=1e-3))
+
+
+def test_rules_are_mined_from_whole_names_and_all_their_words(spark):
+    areas = ["El Mirador", "Lomas del Mirador", "Real Mirador", "Alto Mirador"] * 2
+    typed = [{"calle": "Ignorada", "colonia": area, "codigopostal": "76901"} for area in areas]
+    typed += [{"calle": "Paseo Gral Paz", "colonia": "Centro", "codigopostal": "76900"}] * 3
+    gazetteer = frame(spark, [(1, "", 0.0, 0.0, "Paseo General Paz", "1", "Centro", "76900")], GAZETTEER)
+    reviews = frame(spark, [], "record_id long, gaz_id long, same_place boolean")
+    proposals = propose_rules(registry_of(spark, typed), gazetteer, reviews).select("rule", "value", "replacement")
+    assert rows_of(proposals) == [("abbreviation", "GRAL", "GENERAL"), ("placeholder", "IGNORADA", "")]
+
+
 def test_mined_rules_improve_cleaning_and_spare_real_names(spark, data_dir):
     proposals = models.learn_cleaning_rules(spark, data_dir)
     listed = "SELECT upper(unnest([normalized(street), normalized(neighbourhood)])) FROM gazetteer"
