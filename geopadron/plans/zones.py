@@ -94,13 +94,14 @@ def section_crosswalk(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def repair_zone_layer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the layer rebuilt without overlaps, gaps or broken rings, and each zone's area before and after."""
+    """Store the layer rebuilt so that each point of the territory has one section, and what became of each zone."""
     zones = _layer(spark, data_dir)
+    layer = repair_layer(zones, read_table(spark, data_dir, "territory"))
     with OutputFolder.at(spark, output, "zones").commit() as commit:
-        repaired = commit.write("zones", repair_layer(zones))
+        repaired = commit.write("zones", layer.zones)
         before = zones.select("zone_pos", "zone_id", geometry.ground_area_km2().alias("km2_before"))
         after = repaired.select("zone_pos", geometry.ground_area_km2().alias("km2_after"))
-        commit.write("changes", before.join(after, "zone_pos", "left"))
+        commit.write("changes", before.join(after, "zone_pos", "left").join(layer.dropped, "zone_pos", "left"))
     return repaired
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import measure
 
-# Cells are 4 ** level degrees wide, from about a metre to the whole globe: at most 14 levels.
-FINEST_LEVEL = -8
+# Cells are 4 ** level degrees wide, from about two millimetres to the whole globe: at most 19 levels.
+FINEST_LEVEL = -13
 _CELL = ["_level", "_column", "_row"]
 
 

@@ -8,6 +8,7 @@ and shared borders or touching corners need no special care.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,7 +65,7 @@ def _strip(x: str, outline: str = "") -> str:
 
 
 def _trapezoids(shapes: DataFrame) -> DataFrame:
-    """(shape, area, first_strip, last_strip, piece): trapezoids that tile the even-odd region of each shape.
+    """(shape, first_strip, last_strip, piece): trapezoids that tile the even-odd region of each shape.
 
     Between two neighbouring cuts no edges end or cross, so sorted by height they bound the region in pairs.
     """
@@ -84,16 +85,12 @@ def _trapezoids(shapes: DataFrame) -> DataFrame:
         .where("least(x1, x2) <= west AND east <= greatest(x1, x2)")
         .selectExpr("shape", "strip", "last_strip", "west", "east", f"struct({heights}) AS bottom")
     )
-    upwards = Window.partitionBy("shape", "west").orderBy(F.expr("bottom.west + bottom.east"))
-    paired = crossings.repartition(task_count(shapes.sparkSession), "shape").withColumns(
+    upwards = Window.partitionBy("shape", "strip", "west").orderBy(F.expr("bottom.west + bottom.east"))
+    paired = crossings.repartition(task_count(shapes.sparkSession), "shape", "strip").withColumns(
         {"place": F.row_number().over(upwards), "top": F.lead("bottom").over(upwards)}
     )
     return paired.where("place % 2 = 1").selectExpr(
-        "shape",
-        "sum((east - west) * (top.west - bottom.west + (top.east - bottom.east)) / 2) OVER (PARTITION BY shape) area",
-        "strip AS first_strip",
-        "last_strip",
-        "struct(west, east, bottom, top) AS piece",
+        "shape", "strip AS first_strip", "last_strip", "struct(west, east, bottom, top) AS piece"
     )
 
 
@@ -101,7 +98,7 @@ def _common_areas(shapes: DataFrame, find_pairs: Callable[[], DataFrame]) -> Dat
     """(a, b, share_a, share_b) with a < b for candidate pairs; the smaller shape looks up the larger's strips."""
     pieces, pairs = concurrently(
         shapes.sparkSession,
-        lambda: materialize(_trapezoids(shapes).where(F.col("area") > NO_AREA)),
+        lambda: materialize(_trapezoids(shapes)),
         lambda: measure(find_pairs().selectExpr("small.shape", "large")),
     )
     west, east = "greatest(piece.west, large.box.west)", "least(piece.east, large.box.east)"
@@ -111,7 +108,7 @@ def _common_areas(shapes: DataFrame, find_pairs: Callable[[], DataFrame]) -> Dat
         skew_join(pieces, pairs, "shape")
         .where(within_box)
         .selectExpr(
-            "struct(shape, area) AS guest",
+            "shape AS guest",
             "piece AS p",
             "large.shape",
             f"{_strip(west, 'large.')} AS entry_strip",
@@ -119,17 +116,20 @@ def _common_areas(shapes: DataFrame, find_pairs: Callable[[], DataFrame]) -> Dat
         )
     )
     strips = pieces.selectExpr(
-        "shape", "area", "piece AS q", "first_strip", "explode(sequence(first_strip, last_strip)) AS strip"
+        "shape", "piece AS q", "first_strip", "explode(sequence(first_strip, last_strip)) AS strip"
     )
     meetings = (
-        skew_join(probes, strips, ["shape", "strip"])
+        skew_join(probes, strips, ["shape", "strip"], many_to_many=True)
         .selectExpr("*", "greatest(p.west, q.west) AS west", "least(p.east, q.east) AS east")
         .where("strip = greatest(entry_strip, first_strip) AND west < east")
     )
-    common = _with_common_area(meetings).groupBy("guest", F.struct("shape", "area").alias("host")).sum("common")
-    ordered = common.selectExpr("least(guest, host) AS a", "greatest(guest, host) AS b", "`sum(common)` AS common")
-    shares = (f"least(common / {side}.area, 1) AS share_{side}" for side in "ab")
-    return ordered.selectExpr("a.shape AS a", "b.shape AS b", *shares)
+    ends = F.least("guest", "shape").alias("a"), F.greatest("guest", "shape").alias("b")
+    common = materialize(_with_common_area(meetings).groupBy(*ends).agg(F.sum("common").alias("common")))
+    area = F.expr("sum((east - west) * (top.west - bottom.west + (top.east - bottom.east)) / 2) AS area")
+    areas = measure(pieces.select("shape", "piece.*").groupBy("shape").agg(area).where(F.col("area") > NO_AREA))
+    for side in "ab":
+        common = skew_join(common, replace(areas, frame=areas.frame.toDF(side, f"area_{side}")), side)
+    return common.selectExpr("a", "b", *(f"least(common / area_{side}, 1) AS share_{side}" for side in "ab"))
 
 
 def _with_common_area(meetings: DataFrame) -> DataFrame:

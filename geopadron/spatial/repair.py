@@ -2,17 +2,19 @@
 
 1. All edges are split wherever they cross or touch, which leaves segments that meet only at their ends.
 2. A probe just beside each segment, on either side, finds the zone that holds the ground there.
-   As in the point-in-polygon join the first zone wins, so no point that had a zone changes it.
-3. Enclosed ground without a zone goes to the neighbour that has the longest border with it.
+   The first zone with a section number wins, so no point that had a section changes it.
+3. Vacant ground goes to the zone that has the longest border with it, and a vacant island to the nearest.
 4. The segments between different owners are chained into each zone's new rings.
 
-The territory is all ground that the layer covers or encloses.
+Ground is vacant if only the territory or a shape without a section number covers it. Where no outline of
+the territory is given, it is all ground that the layer covers or encloses.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -25,13 +27,15 @@ from geopadron.scaling.components import connected_components
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import materialize, measure
 from geopadron.spatial.grid import touching_pairs
+from geopadron.spatial.neighbours import nearest_within
 from geopadron.spatial.validation import crossing_sql
 from geopadron.spatial.zones import ZoneIndex, without_copies
 
 # Vertices are snapped to a grid of about 0.1 mm, so that all shapes agree on where a crossing lies.
 GRID = 2.0**-30
 PROBE_OFFSET = GRID / 256
-MAX_SPLITTING_PASSES = 12
+# The owner of vacant ground, which comes after every zone.
+VACANT = 2**63 - 1
 
 Point = tuple[float, float]
 
@@ -39,16 +43,38 @@ _LENGTH = "hypot(edge.x2 - edge.x1, edge.y2 - edge.y1)"
 _REVERSED = "struct(edge.x2 AS x1, edge.y2 AS y1, edge.x1 AS x2, edge.y1 AS y2)"
 
 
-def repair_layer(zones: DataFrame) -> DataFrame:
-    """(zone_pos, zone_id, geometry) without overlaps, enclosed gaps or broken rings.
+@dataclass(frozen=True)
+class RepairedLayer:
+    """``zones`` has zone_pos, zone_id and geometry; ``dropped`` has zone_pos and reason for all other shapes."""
 
-    Outlines run anticlockwise and holes clockwise. A shape that keeps no ground is left out.
+    zones: DataFrame
+    dropped: DataFrame
+
+
+def repair_layer(zones: DataFrame, territory: DataFrame | None = None) -> RepairedLayer:
+    """The layer without overlaps, gaps, broken rings or unnumbered shapes.
+
+    ``territory`` is a table of shapes. Zones are not cut off where they reach beyond it, and its holes, such
+    as lakes, are not filled. Outlines run anticlockwise and holes clockwise.
     """
-    edges = _split_at_contacts(_snapped_edges(without_copies(zones)))
-    sides = materialize(_fill_gaps(_owned_sides(edges)))
+    # The rank keeps apart the positions of numbered zones, other shapes and pieces of the territory.
+    shapes = without_copies(zones.where("zone_id != ''")).selectExpr("struct(0 AS rank, zone_pos)", "geometry")
+    unnumbered = zones.where("coalesce(zone_id, '') = ''")
+    shapes = shapes.union(unnumbered.selectExpr("struct(1 AS rank, zone_pos)", "geometry"))
+    if territory is not None:
+        pieces = territory.selectExpr("struct(2 AS rank, xxhash64(to_json(geometry)) AS zone_pos) AS piece", "geometry")
+        shapes = shapes.union(pieces.dropDuplicates(["piece"]))
+    edges, tangled = _split_at_contacts(_snapped_edges(shapes.toDF("zone_pos", "geometry")))
+
+    sides = _owned_sides(edges)
+    sides = materialize(_hand_out(sides if territory is not None else _with_enclosed_gaps(sides)))
     borders = sides.where("owner IS NOT NULL AND NOT owner <=> neighbour").selectExpr("owner AS zone_pos", "edge.*")
-    shapes = borders.groupBy("zone_pos").applyInPandas(_assemble, f"zone_pos bigint, geometry {geometry.GEOMETRY_TYPE}")
-    return zones.select("zone_pos", "zone_id").join(shapes, "zone_pos")
+    rebuilt = borders.groupBy("zone_pos").applyInPandas(_assemble, f"zone_pos long, geometry {geometry.GEOMETRY_TYPE}")
+    outcomes = materialize(zones.select("zone_pos", "zone_id").join(rebuilt, "zone_pos", "left"))
+    knots = tangled.where("zone_pos.rank = 0").selectExpr("zone_pos.zone_pos", "'edges cannot be untangled' AS knot")
+    reason = "coalesce(knot, if(zone_id != '', 'keeps no ground', 'no section number')) AS reason"
+    dropped = outcomes.where("geometry IS NULL").join(knots, "zone_pos", "left").selectExpr("zone_pos", reason)
+    return RepairedLayer(outcomes.where("geometry IS NOT NULL"), dropped)
 
 
 def _snap(coordinate: str) -> str:
@@ -60,23 +86,29 @@ def _snapped_edges(zones: DataFrame) -> DataFrame:
     return zones.select("zone_pos", F.inline(geometry.edges())).selectExpr("zone_pos", f"struct({snapped}) AS edge")
 
 
-def _split_at_contacts(edges: DataFrame) -> DataFrame:
+def _split_at_contacts(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rows (zone_pos, edge) until no edge crosses another or passes through another's end.
 
-    Snapping a crossing bends its edges a little, which can make new contacts, hence the repetition.
+    Snapping a crossing bends its edges a little, which can make new contacts, hence the repetition. If the
+    very same contacts come up again, the shapes that have them are given up; they are the second result.
     """
-    for _ in range(MAX_SPLITTING_PASSES):
+    tangled, met_before = edges.select("zone_pos").limit(0), set()
+    while True:
         edges = materialize(edges.where(f"{_LENGTH} > 0").selectExpr("zone_pos", f"least(edge, {_REVERSED}) AS edge"))
-        stops = measure(_contacts(edges.select("edge").distinct()))
+        stops = measure(_contacts(edges.select("edge").distinct()), checksum=F.expr("bit_xor(xxhash64(edge, stops))"))
         if not stops.rows:
-            return edges
+            return edges, tangled
+        if stops.metrics["checksum"] in met_before:
+            stuck = measure(skew_join(edges, stops, "edge", "left_semi").select("zone_pos").distinct())
+            edges, tangled = skew_join(edges, stuck, "zone_pos", "left_anti"), tangled.union(stuck.frame)
+            continue
+        met_before.add(stops.metrics["checksum"])
         stops_along = "coalesce(transform(stops, stop -> struct(stop.x, stop.y)), array())"
         path = f"concat(array(struct(edge.x1 x, edge.y1 y)), {stops_along}, array(struct(edge.x2 x, edge.y2 y)))"
         steps = """transform(slice(path, 2, size(path)), (next, i) ->
             struct(path[i].x AS x1, path[i].y AS y1, next.x AS x2, next.y AS y2))"""
         paths = skew_join(edges, stops, "edge", "left").selectExpr("zone_pos", f"{path} AS path")
         edges = paths.selectExpr("zone_pos", f"explode({steps}) AS edge")
-    raise ValueError("the layer has a tangle of edges less than a millimetre wide that cannot be resolved")
 
 
 def _contacts(edges: DataFrame) -> DataFrame:
@@ -133,30 +165,48 @@ def _owned_sides(edges: DataFrame) -> DataFrame:
     """(edge, owner, neighbour): the zones that hold the ground left and right of each directed edge."""
     sides = edges.select("edge").distinct().selectExpr(f"explode(array(edge, {_REVERSED})) AS edge")
     matches = _index(edges.withColumn("zone_id", F.col("zone_pos"))).matches(materialize(_probes(sides)))
-    return materialize(_both_sides(matches.selectExpr("edge", "zone_pos AS owner")))
+    claims = matches.selectExpr("edge", f"if(zone_pos.rank = 0, zone_pos.zone_pos, {VACANT}) AS owner")
+    return materialize(_both_sides(claims))
 
 
-def _fill_gaps(sides: DataFrame) -> DataFrame:
-    """Give an owner to the sides that face enclosed ground without one."""
-    shore = sides.where("owner IS NULL")
-    # Taking the sharpest left turn at each vertex keeps apart gaps that touch only there.
+def _patches(shore: DataFrame) -> DataFrame:
+    """(edge, neighbour, patch) for those directed edges around unowned ground whose ground is enclosed."""
+    # Taking the sharpest left turn at each vertex keeps apart patches that touch only there.
     turn = "pmod(atan2(edge.y1 - edge.y2, edge.x1 - edge.x2) - atan2(next.y2 - next.y1, next.x2 - next.x1), 2 * pi())"
     arriving = shore.selectExpr("edge.x2 AS x", "edge.y2 AS y", "edge")
     leaving = shore.selectExpr("edge.x1 AS x", "edge.y1 AS y", "edge AS next")
     links = skew_join(arriving, leaving, ["x", "y"]).groupBy("edge").agg(F.expr(f"min_by(next, {turn})"))
-    rings = materialize(skew_join(shore, connected_components(links).toDF("edge", "ring"), "edge"))
-
-    # An anticlockwise ring has the empty ground inside it; a clockwise one is the coast of an island.
-    gaps = (
-        rings.groupBy("ring", "neighbour")
-        .agg(F.expr(f"sum({side_sql('edge', 'ring.x1', 'ring.y1')}) area"), F.expr(f"sum({_snap(_LENGTH)}) length"))
-        .groupBy("ring")
-        .agg(F.expr("struct(sum(area) AS area, min(struct(-length, neighbour)).neighbour AS heir) AS zone_id"))
-        .where("zone_id.area > 0")
-    )
-    index = _index(materialize(skew_join(rings, gaps, "ring").selectExpr("ring AS zone_pos", "zone_id", "edge")))
-    inherited = index.matches(_probes(shore)).groupBy("edge").agg(F.expr("min(zone_id).heir AS owner"))
-    return _both_sides(sides.where("owner IS NOT NULL").select("edge", "owner").union(inherited))
+    rings = materialize(connected_components(links).toDF("edge", "ring"))
+
+    # An anticlockwise ring has the ground inside it; a clockwise one is the coast of an island in it.
+    area = F.expr(f"struct(sum({side_sql('edge', 'ring.x1', 'ring.y1')}) AS area, ring) AS zone_id")
+    outlines = rings.groupBy("ring").agg(area).where("zone_id.area > 0")
+    index = _index(materialize(skew_join(rings, outlines, "ring").selectExpr("ring AS zone_pos", "zone_id", "edge")))
+    innermost = index.matches(_probes(shore)).groupBy("edge").agg(F.expr("min(zone_id).ring AS patch"))
+    return materialize(innermost.join(shore.select("edge", "neighbour"), "edge"))
+
+
+def _with_enclosed_gaps(sides: DataFrame) -> DataFrame:
+    """Declare vacant the ground that no shape covers but some enclose."""
+    gaps = _patches(sides.where("owner IS NULL")).selectExpr("edge", f"{VACANT} AS owner")
+    return materialize(_both_sides(sides.where("owner IS NOT NULL").select("edge", "owner").union(gaps)))
+
+
+def _hand_out(sides: DataFrame) -> DataFrame:
+    """Give each patch of vacant ground to a zone."""
+    owned = sides.where(f"owner < {VACANT}").select("edge", "owner")
+    shore = _patches(sides.where(f"owner = {VACANT} AND NOT owner <=> neighbour"))
+    lengths = shore.groupBy("patch", "neighbour").agg(F.expr(f"sum({_snap(_LENGTH)}) AS length"))
+    longest = F.expr("(min(struct(-length, neighbour)) FILTER (WHERE neighbour IS NOT NULL)).neighbour AS owner")
+    heirs = measure(lengths.groupBy("patch").agg(longest), islands=F.expr("count_if(owner IS NULL)"))
+    if heirs.metrics["islands"]:
+        corner = geometry.space_coordinates("edge.y1", "edge.x1")
+        coasts = skew_join(shore, heirs, "patch").where("owner IS NULL").groupBy("patch").agg(F.min("edge"))
+        posts = owned.groupBy(F.struct("edge.x1", "edge.y1").alias("edge")).agg(F.min("owner").alias("target"))
+        queries, targets = (materialize(rows.withColumns(corner)) for rows in (coasts.toDF("query", "edge"), posts))
+        nearest = nearest_within(queries, targets, math.pi * geometry.EARTH_RADIUS_M).groupBy("query").min("target")
+        heirs = heirs.frame.where("owner IS NOT NULL").union(nearest)
+    return _both_sides(owned.union(skew_join(shore, heirs, "patch").select("edge", "owner")))
 
 
 def _assemble(borders: pd.DataFrame) -> pd.DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geopadron.functions import geometry
 from geopadron.functions.geometry import side_sql
 from geopadron.scaling.joins import skew_join
-from geopadron.scaling.lineage import evaluated_once
+from geopadron.spatial.grid import touching_pairs
 
 DEFECTS = ("missing_id", "repeated_id", "no_geometry", "open_ring", "short_ring", "self_crossing")
 
@@ -28,33 +28,19 @@ def crossing_sql(one: str, other: str) -> str:
     return f"if({straddle}, try_divide({start}, {start} - {end}), NULL)"
 
 
-def self_crossings(zones: DataFrame) -> DataFrame:
-    """(zone_pos, x) for the places where two edges of one shape cross; a place may be listed twice.
+def nearby_edges(zones: DataFrame) -> DataFrame:
+    """(zone_pos, edge, other) for every two edges of one shape whose bounding boxes touch.
 
-    Each shape gets a grid whose cells are two of its average edges wide, and only edges that pass
-    through a common cell are compared. That is a few cells per edge, however many vertices there are.
+    Each edge lies on a grid of its own size, so fine detail in a vast shape is as cheap as anywhere else.
     """
-    perimeter = "aggregate(edges, 0D, (total, edge) -> total + hypot(edge.x2 - edge.x1, edge.y2 - edge.y1))"
-    sized = zones.select("zone_pos", geometry.edges().alias("edges")).selectExpr("*", f"{perimeter} AS perimeter")
-    edges = evaluated_once(sized).selectExpr(
-        "zone_pos", "try_divide(2 * perimeter, size(edges)) AS side", "posexplode(edges) AS (edge_no, edge)"
-    )
-    in_cell_units = edges.where("edge.x1 != edge.x2 OR edge.y1 != edge.y2").selectExpr(
-        "*", *(f"edge.{name} / side AS {name}" for name in ("x1", "y1", "x2", "y2"))
-    )
-    # The heights at which an edge enters and leaves a column; an upright edge spans it from end to end.
-    enter, leave = (
-        f"y1 + (y2 - y1) * least(greatest(coalesce(try_divide(column + {end} - x1, x2 - x1), {end}), 0), 1)"
-        for end in (0, 1)
-    )
-    cells = (
-        in_cell_units.selectExpr("*", "explode(sequence(floor(x1), floor(x2))) AS column")
-        .selectExpr("*", f"least({enter}, {leave}) - 1e-3 AS low", f"greatest({enter}, {leave}) + 1e-3 AS high")
-        .selectExpr("zone_pos", "column", "explode(sequence(floor(low), floor(high))) AS row", "edge_no", "edge")
-    )
-    key = ["zone_pos", "column", "row"]
-    pairs = cells.join(cells.toDF(*key, "other_no", "other").hint("merge"), key).where("edge_no < other_no")
-    crossed = pairs.selectExpr("zone_pos", "edge", f"{crossing_sql('edge', 'other')} AS share")
+    edges = zones.select("zone_pos", F.explode(geometry.edges()).alias("edge")).select("*", "edge.*")
+    boxed = edges.where("x1 != x2 OR y1 != y2").select("zone_pos", "edge", geometry.edge_box().alias("box"))
+    return touching_pairs(boxed, "edge", by=["zone_pos"]).selectExpr("zone_pos", "small.edge", "large.edge AS other")
+
+
+def self_crossings(zones: DataFrame) -> DataFrame:
+    """(zone_pos, x) for the places where two edges of one shape cross; a place may be listed twice."""
+    crossed = nearby_edges(zones).selectExpr("zone_pos", "edge", f"{crossing_sql('edge', 'other')} AS share")
     return crossed.where("share IS NOT NULL").selectExpr("zone_pos", "edge.x1 + share * (edge.x2 - edge.x1) AS x")
 
 

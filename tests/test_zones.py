@@ -1,11 +1,13 @@
 """Points in polygons, defects of shapes, common areas and the repair of a layer."""
 
+import math
 import random
 from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
+from geopadron.functions.geometry import GEOMETRY_TYPE
 from geopadron.plans import zones as plans
 from geopadron.plans.inputs import former_layer
 from geopadron.plans.statements import with_parts
@@ -13,10 +15,10 @@ from geopadron.sources.tables import read_table
 from geopadron.spatial.borders import nearest_zone
 from geopadron.spatial.overlay import area_weights, zone_overlaps
 from geopadron.spatial.repair import repair_layer
-from geopadron.spatial.validation import defective_zones, validate_zones
+from geopadron.spatial.validation import defective_zones, nearby_edges, validate_zones
 from geopadron.spatial.zones import ZoneIndex, point_in_zone
 from tests.shapes import common_area, is_inside, scribble, star
-from tests.support import assert_same_rows, duck, frame, layer_of, rectangle, rows_of
+from tests.support import ZONES, assert_same_rows, duck, frame, layer_of, rectangle, rows_of
 
 POINTS = "lon double, lat double"
 BOW_TIE = [[0, 0], [2, 2], [2, 0], [0, 2]]
@@ -102,6 +104,14 @@ def test_defects(spark):
     assert rows_of(defective.select("zone_pos", "reasons")) == list(enumerate(shapes, 1))[1:]
 
 
+def test_fine_detail_in_a_vast_shape_makes_few_pairs_of_edges(spark):
+    angles = [math.tau * n / 32_000 for n in range(32_000)]
+    hole = [[1 + 9e-5 * math.cos(angle), 1 + 9e-5 * math.sin(angle)] for angle in angles]
+    layer = layer_of(spark, [[[rectangle(0, 0, 2, 2), hole]]])
+    assert nearby_edges(layer).count() < 2 * len(hole)
+    assert validate_zones(layer).first().sound
+
+
 def test_overlaps_of_known_size(spark):
     shapes = [
         [[rectangle(0, 0, 4, 4), rectangle(1, 1, 3, 3)]],
@@ -166,7 +176,7 @@ def test_repair_settles_overlaps_fills_gaps_and_mends_rings(spark):
         [[[[0, 0], [9, 9]]]],
         None,
     ]
-    repaired = {row.zone_pos: row.geometry for row in repair_layer(layer_of(spark, shapes)).collect()}
+    repaired = {row.zone_pos: row.geometry for row in repair_layer(layer_of(spark, shapes)).zones.collect()}
     areas = {position: common_area(shape) for position, shape in repaired.items()}
     assert areas == pytest.approx({1: 15.75, 2: 0.25, 3: 16, 5: 2}, abs=1e-3)
     assert {position: [len(polygon) for polygon in shape] for position, shape in repaired.items()} == {
@@ -178,11 +188,12 @@ def test_repair_settles_overlaps_fills_gaps_and_mends_rings(spark):
 
 
 def assert_repaired(layer, repaired, points):
-    """Sound closed shapes, no point in two of them, and every point that had a zone still in it."""
+    """Sound closed shapes, no point in two of them, and every point that had a section still in it."""
     assert validate_zones(repaired).where("NOT sound OR open_ring").count() == 0
     matches = ZoneIndex.of(repaired, keep_copies=True).matches(points).collect()
     after = {(row.lon, row.lat): row.zone_pos for row in matches}
-    before = {(row.lon, row.lat): row.zone_pos for row in point_in_zone(points, layer).collect() if row.zone_pos}
+    placed = point_in_zone(points, layer).collect()
+    before = {(row.lon, row.lat): row.zone_pos for row in placed if row.seccion_electoral}
     assert len(after) == len(matches)
     assert before.items() < after.items()
 
@@ -191,10 +202,40 @@ def test_repair_of_a_tangle(spark):
     chance = random.Random(4)
     layer = layer_of(spark, [[[scribble(chance, 12, 6)]] for _ in range(6)])
     points = frame(spark, [(chance.uniform(0, 12), chance.uniform(0, 12)) for _ in range(3_000)], POINTS)
-    assert_repaired(layer, repair_layer(layer).checkpoint(), points)
+    assert_repaired(layer, repair_layer(layer).zones, points)
 
 
 def test_repair_of_the_stored_layer(spark, data_dir):
     points = spark.range(20_000).select((F.rand(1) / 20 - 100.5).alias("lon"), (F.rand(2) / 25 + 20.5).alias("lat"))
     layer = read_table(spark, data_dir, "zones")
-    assert_repaired(layer, plans.repair_zone_layer(spark, data_dir), points.checkpoint())
+    repaired, points = plans.repair_zone_layer(spark, data_dir), points.checkpoint()
+    assert_repaired(layer, repaired, points)
+    territory = read_table(spark, data_dir, "territory").selectExpr("territory_id zone_pos", "'' zone_id", "geometry")
+    on_land = point_in_zone(points, territory).where("zone_pos IS NOT NULL").select("lon", "lat").checkpoint()
+    assert rows_of(point_in_zone(on_land, repaired).selectExpr("seccion_electoral != ''").distinct()) == [(True,)]
+
+
+def test_repair_covers_the_territory_with_numbered_zones_and_spares_its_lakes(spark):
+    lake = rectangle(1, 1, 2, 2)
+    shapes = [
+        (1, None, [[rectangle(3, 0, 5, 4)]]),
+        (2, "a", [[rectangle(0, 0, 4, 4), lake]]),
+        (3, "b", [[rectangle(6, 0, 7, 1)]]),
+        (4, "c", [[rectangle(6, 0, 7, 1)]]),
+    ]
+    land = [([[rectangle(-1, -1, 8, 5), lake]],), ([[rectangle(20, 0, 22, 1)]],)]
+    repaired = repair_layer(frame(spark, shapes, ZONES), frame(spark, land, f"geometry {GEOMETRY_TYPE}"))
+    areas = {row.zone_id: common_area(row.geometry) for row in repaired.zones.collect()}
+    assert areas == pytest.approx({"a": 9 * 6 - 1 - 1, "b": 1 + 2}, abs=1e-2)
+    assert rows_of(repaired.dropped) == [(1, "no section number"), (4, "keeps no ground")]
+
+
+def test_only_a_shape_that_cannot_be_untangled_is_given_up(spark, monkeypatch):
+    def endless_contacts(edges):
+        return edges.where("edge.x1 = 5").selectExpr("edge", "array(struct(0D along, edge.x1 x, edge.y1 y)) AS stops")
+
+    monkeypatch.setattr("geopadron.spatial.repair._contacts", endless_contacts)
+    layer = layer_of(spark, [[[rectangle(0, 0, 1, 1)]], [[rectangle(5, 0, 6, 1)]]])
+    repaired = repair_layer(layer, territory=layer.limit(0))
+    assert rows_of(repaired.zones.select("zone_pos")) == [(1,)]
+    assert rows_of(repaired.dropped) == [(2, "edges cannot be untangled")]
