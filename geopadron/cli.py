@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from geopadron.functions.projections import COORDINATE_SYSTEMS, Projection, TransverseMercator
 from geopadron.jobs.registry import registry_job
 from geopadron.jobs.workbooks import workbook_job
 from geopadron.operators.ordering import preview
@@ -19,8 +21,12 @@ from geopadron.plans.catalog import QUERIES
 from geopadron.rules import DEFAULT_RULES, Rules
 from geopadron.session import build_session
 from geopadron.sources.commits import OutputFolder, publish
+from geopadron.sources.geojson import read_zones
+from geopadron.sources.workbooks import preview_workbooks
 from geopadron.streaming.inbox import watch_inbox
 
+MAX_ROWS_SHOWN = 200
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Input that a job refuses ends the program with its reason."""
@@ -30,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("geopadron").setLevel(logging.INFO)
     try:
         arguments.run(arguments)
-    except ValueError as refusal:
+    except (ValueError, FileNotFoundError) as refusal:
         parser.exit(2, f"{parser.prog}: {refusal}\n")
 
 
@@ -42,8 +48,9 @@ def _parser() -> argparse.ArgumentParser:
 
     geo = argparse.ArgumentParser(add_help=False)
     geo.add_argument("--georeference", action="store_true", help="add coordinates and electoral sections")
-    geo.add_argument("--zones", help="the section layer: GeoJSON for workbooks, a Parquet table for registry")
-    geo.add_argument("--providers", help="Parquet table of the providers that may be used")
+    geo.add_argument("--zones", help="the section layer: a GeoJSON file or folder, or for registry a .parquet table")
+    geo.add_argument("--utm-zone", type=int, action="append", default=[], help="also accept this northern UTM zone")
+    geo.add_argument("--providers", help="Parquet table of the providers that may be used, and of their limits")
     geo.add_argument("--provider", default=DEFAULT_PROVIDER)
     source = geo.add_mutually_exclusive_group()
     source.add_argument("--replies", help="geocode by replaying this Parquet call log")
@@ -61,6 +68,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_workbooks, job, geo)
     command(_registry, job, geo)
     command(_inbox, job).add_argument("--every", help='keep watching at this interval, such as "1 minute"')
+    shown = command(_preview)
+    shown.add_argument("input")
+    shown.add_argument("--rows", type=int, default=10)
     command(_list)
     query = command(_query)
     query.add_argument("name", choices=QUERIES, metavar="name")
@@ -72,15 +82,24 @@ def _parser() -> argparse.ArgumentParser:
 def _workbooks(arguments: argparse.Namespace) -> None:
     """Turn a folder of XLSX files into a folder of cleaned ones."""
     spark = build_session()
-    run = workbook_job(spark, arguments.input, arguments.output, zone_folder=arguments.zones, **_job(spark, arguments))
+    layer = {"zone_folder": arguments.zones, "systems": _systems(arguments)}
+    run = workbook_job(spark, arguments.input, arguments.output, **layer, **_job(spark, arguments))
     run.rejected.show(truncate=False)
     preview(run.records, order=["workbook_id", "source_row"]).show()
+    print(f"The cleaned workbooks are in {run.folder}")
 
 
 def _registry(arguments: argparse.Namespace) -> None:
     """Clean a register that is stored as a Parquet table."""
     spark = build_session()
-    zones = spark.read.parquet(arguments.zones) if arguments.zones else None
+    zones = None
+    if arguments.zones and arguments.zones.rstrip("/").endswith(".parquet"):
+        zones = spark.read.parquet(arguments.zones)
+    elif arguments.zones:
+        delivery = read_zones(spark, arguments.zones, systems=_systems(arguments))
+        delivery.rejected.show(truncate=False)
+        if (zones := delivery.zones).isEmpty():
+            raise ValueError(f"there are no GeoJSON sections in {arguments.zones}")
     run = registry_job(spark.read.parquet(arguments.input), arguments.output, zones=zones, **_job(spark, arguments))
     run.records.show(10)
 
@@ -91,6 +110,15 @@ def _inbox(arguments: argparse.Namespace) -> None:
     watch_inbox(arguments.input, output, rules=arguments.rules, every=arguments.every).awaitTermination()
 
 
+def _preview(arguments: argparse.Namespace) -> None:
+    """Show the first rows of an XLSX file, or of those in a folder, as they were sent."""
+    cells, unreadable = preview_workbooks(build_session(), arguments.input, arguments.rows)
+    in_order = "sort_array(collect_list(struct(column_no, coalesce(header, '') || ': ' || cell_text AS shown))).shown"
+    rows = cells.groupBy("file_path", "source_row").agg(F.expr(f"array_join({in_order}, ' | ') AS cells"))
+    rows.orderBy("file_path", "source_row").show(MAX_ROWS_SHOWN, truncate=False)
+    unreadable.show(truncate=False)
+
+
 def _list(arguments: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in QUERIES.items():
@@ -127,5 +155,10 @@ def _resolver(spark: SparkSession, arguments: argparse.Namespace) -> Resolver |
     return ServiceResolver(pkgutil.resolve_name(arguments.service)) if arguments.service else None
 
 
+def _systems(arguments: argparse.Namespace) -> dict[str, Projection]:
+    utm = {f"EPSG:{32_600 + zone}": TransverseMercator(6.0 * zone - 183) for zone in arguments.utm_zone}
+    return COORDINATE_SYSTEMS | utm
+
+
 def _rules_file(path: str) -> Rules:
     return Rules.from_json(Path(path).read_text(encoding="utf-8"))

@@ -1,7 +1,8 @@
 """Stored tables that are kept current by merging in batches.
 
 Each key keeps the row that ranks highest, so batches may come in any order or twice. A batch is
-one commit: it is applied whole or not at all, and a run goes on from whatever is stored.
+one commit: it is applied whole or not at all, and a run goes on from whatever is stored. It reads
+and rewrites only the buckets that its keys fall into.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from geopadron.rules import DEFAULT_RULES, Rules
 from geopadron.scaling.lineage import materialize
 from geopadron.scaling.windows import latest_rows
 from geopadron.schema import CLEAN_COLUMNS
+from geopadron.session import concurrently
+from geopadron.sources.buckets import BucketedTable
 from geopadron.sources.commits import OutputFolder
 
 ENROLMENTS_TABLE = "enrolments"
@@ -27,19 +30,37 @@ QUARANTINE_TABLE = "quarantine"
 _ENROLMENT_KEY = ("ID_PERSONA", "NOMBRE_PROGRAMA", "ANO_PROGRAMA")
 
 
+def enrolments(store: OutputFolder) -> BucketedTable:
+    """The table that ``merge_enrolments`` keeps."""
+    return BucketedTable(store, ENROLMENTS_TABLE, _ENROLMENT_KEY)
+
+
+def geocode_cache(store: OutputFolder) -> BucketedTable:
+    """The table that ``merge_replies`` keeps."""
+    return BucketedTable(store, CACHE_TABLE, ["provider", "query_text"])
+
+
+def quarantine(store: OutputFolder, key: str) -> BucketedTable:
+    """The rows that were set aside, each once by its ``key`` (record_id or reply_id), with their reason."""
+    return BucketedTable(store, QUARANTINE_TABLE, [key])
+
+
 def merge_enrolments(store: OutputFolder, batch: DataFrame, label: str = "run", rules: Rules = DEFAULT_RULES) -> None:
     """Clean raw records and keep the latest per person, programme and year; set aside those without all three."""
     records = with_published_names(cleaned(batch, "record_id", "uploaded_at", *CLEAN_COLUMNS, rules=rules))
     reason = F.coalesce(*(F.expr(f"if({name} != '', NULL, 'no {name}')") for name in _ENROLMENT_KEY))
-    _merge(store, ENROLMENTS_TABLE, label, materialize(records), reason, _ENROLMENT_KEY, ["uploaded_at", "record_id"])
+    judged = materialize(records.withColumn("reason", reason))
+    complete = judged.where("reason IS NULL").drop("reason")
+    _merge(store, label, enrolments(store), complete, ["uploaded_at", "record_id"], judged, "record_id")
 
 
 def merge_replies(store: OutputFolder, batch: DataFrame, providers: Sequence[Provider], label: str = "run") -> None:
     """Keep per provider and text the latest hit, else the latest miss. Failed calls change nothing."""
     listed = F.col("provider").isin([provider.name for provider in providers])
     reason = F.when(~listed, "unknown provider").otherwise(F.expr("if(trim(query_text) != '', NULL, 'no text')"))
-    replies = batch.withColumn("status", reply_status()).where(reason.isNotNull() | (F.col("status") != "error"))
-    entries = replies.selectExpr(
+    judged = batch.withColumn("reason", reason)
+    answered = judged.withColumn("status", reply_status()).where("reason IS NULL AND status != 'error'")
+    entries = answered.selectExpr(
         "provider",
         "query_text",
         "status",
@@ -49,7 +70,7 @@ def merge_replies(store: OutputFolder, batch: DataFrame, providers: Sequence[Pro
         "requested_at",
     )
     rank = [F.col("status") == "found", "requested_at", "reply_id"]
-    _merge(store, CACHE_TABLE, label, entries, reason, ["provider", "query_text"], rank)
+    _merge(store, label, geocode_cache(store), entries, rank, judged, "reply_id")
 
 
 def pending_years(store: OutputFolder, rows: DataFrame, time: str, key: str) -> Iterator[tuple[str, DataFrame]]:
@@ -69,16 +90,24 @@ def pending_years(store: OutputFolder, rows: DataFrame, time: str, key: str) ->
 
 def _merge(
     store: OutputFolder,
-    table: str,
     label: str,
-    batch: DataFrame,
-    reason: Column,
-    key: Sequence[str],
+    table: BucketedTable,
+    accepted: DataFrame,
     rank: Sequence[Column | str],
+    judged: DataFrame,
+    row_id: str,
 ) -> None:
-    """Commit the stored table with the batch merged in, together with the rows set aside for a ``reason``."""
-    accepted = batch.where(reason.isNull())
-    merged = store.read(table).unionByName(accepted) if store.commits() else accepted
-    set_aside = batch.withColumn("reason", reason).where("reason IS NOT NULL")
+    """Commit the accepted rows merged into their buckets, and the judged rows that newly have a reason."""
     with store.commit(label) as commit:
-        commit.write_all(**{table: latest_rows(merged, key, rank), QUARANTINE_TABLE: set_aside})
+
+        def merge() -> None:
+            batch, buckets = table.locate(accepted)
+            stored = table.read(buckets)
+            rivals = batch if stored is None else batch.unionByName(stored)
+            table.replace(commit, buckets, latest_rows(rivals, table.key, rank))
+
+        def set_aside() -> None:
+            rejected = quarantine(store, row_id)
+            rejected.add(commit, rejected.unseen(judged.where("reason IS NOT NULL").distinct()))
+
+        concurrently(store.spark, merge, set_aside)

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geopadron.functions.projections import COORDINATE_SYSTEMS, Projection
 from geopadron.operators.cleaning import clean_registry, cleaned
 from geopadron.operators.columns import with_published_names, with_working_names
 from geopadron.operators.geocoding import Locator, distinct_addresses
-from geopadron.operators.resolvers import DEFAULT_PROVIDER, Provider, Resolver, choose_provider
+from geopadron.operators.resolvers import DEFAULT_PROVIDER, GazetteerResolver, Provider, Resolver, choose_provider
 from geopadron.reports.coverage import coverage_report
 from geopadron.rules import DEFAULT_RULES, Rules
-from geopadron.schema import ADDRESS
+from geopadron.schema import ADDRESS, REQUIRED_HEADERS, raw_name, require_columns
 from geopadron.sources.commits import Commit, OutputFolder
+from geopadron.sources.geojson import read_zones
 
 log = logging.getLogger(__name__)
 
@@ -65,30 +68,70 @@ def registry_job(
 ) -> RegistryRun:
     """Store the processed register under its published names, all or nothing; a rerun replaces it.
 
-    ``georeference`` needs a resolver, the table of allowed providers and a zone layer. An unknown
-    provider or a missing column is refused before any work.
+    ``georeference`` needs a resolver and a zone layer. A provider that is not in the table ``providers``,
+    if there is one, or a missing column is refused before any work. After a stop, a rerun asks a
+    service only about the addresses that it has not answered yet.
     """
-    locator = None
+    store, locator = OutputFolder.at(registry.sparkSession, output, REGISTRY_TABLE), None
     if georeference:
-        locator = Locator(resolver, zones, checked_provider(provider, providers, resolver=resolver, zones=zones))
-    records = with_published_names(process_registry(registry, rules, locator))
-    with OutputFolder.at(registry.sparkSession, output, REGISTRY_TABLE).commit() as commit:
-        stored = with_working_names(commit.write(REGISTRY_TABLE, records))
+        settings = checked_provider(provider, providers, resolver=resolver, zones=zones)
+        locator = Locator(resolver, zones, settings, answers_of_next_run(store))
+    records = process_registry(registry, rules, locator)
+    with store.commit() as commit:
+        stored = store_records(records, commit)
         return RegistryRun(stored, report_coverage(stored, commit) if georeference else None)
 
 
+def offline_job(
+    registry: DataFrame,
+    gazetteer: DataFrame,
+    zone_path: str,
+    output: str | None = None,
+    *,
+    rules: Rules = DEFAULT_RULES,
+    systems: Mapping[str, Projection] = COORDINATE_SYSTEMS,
+    zone_log: DataFrame | None = None,
+) -> RegistryRun:
+    """``registry_job`` with no service: coordinates from an address directory, sections from a GeoJSON file or folder.
+
+    The files may be in any of the coordinate ``systems``. Those that cannot be used are listed in ``rejected_zones``.
+    """
+    spark = registry.sparkSession
+    require_columns(registry.columns, map(raw_name, REQUIRED_HEADERS), "the register")
+    require_columns(gazetteer.columns, ("gaz_id", "address", "lat", "lon"), "the gazetteer")
+    delivery = read_zones(spark, zone_path, delivery_log=zone_log, systems=systems)
+    records = process_registry(registry, rules, Locator(GazetteerResolver(gazetteer), delivery.zones))
+    with OutputFolder.at(spark, output, REGISTRY_TABLE).commit() as commit:
+        commit.write("rejected_zones", delivery.rejected)
+        stored = store_records(records, commit)
+        return RegistryRun(stored, report_coverage(stored, commit))
+
+
 def checked_provider(name: str, providers: DataFrame | None, **needed: object) -> Provider:
-    """The chosen provider's settings, once it is clear that nothing georeferencing needs is missing."""
-    missing = [argument for argument, value in {"providers": providers, **needed}.items() if value is None]
+    """The chosen provider's settings, once it is clear that nothing georeferencing needs is missing.
+
+    Without a table of providers, any name is taken and gets one call at a time.
+    """
+    missing = [argument for argument, value in needed.items() if value is None]
     if missing:
         raise ValueError(f"georeferencing needs: {', '.join(missing)}")
-    return choose_provider(providers, name)
+    return Provider(name) if providers is None else choose_provider(providers, name)
+
+
+def answers_of_next_run(store: OutputFolder) -> OutputFolder:
+    """Where a service's answers are kept until a run has finished; the run after that one asks afresh."""
+    return OutputFolder(store.spark, f"{store.path}/answers/{len(store.commits()) + 1:08d}")
+
+
+def store_records(records: DataFrame, commit: Commit) -> DataFrame:
+    """Write cleaned records under their published names, and return them as stored under their working names."""
+    return with_working_names(commit.write(REGISTRY_TABLE, with_published_names(records)))
 
 
-def report_coverage(records: DataFrame, commit: Commit) -> Coverage:
+def report_coverage(records: DataFrame, commit: Commit, table: str = COVERAGE_TABLE) -> Coverage:
     """Count, log and store the coverage of georeferenced records."""
     counts = coverage_report(records.select("latitud", "seccion_electoral")).first().asDict()
     log.info("%(geocoded)d of %(total)d records geocoded, %(with_zone)d with an electoral section", counts)
     one_row = records.sparkSession.range(1, numPartitions=1)
-    commit.write(COVERAGE_TABLE, one_row.select(*(F.lit(n).cast("bigint").alias(name) for name, n in counts.items())))
+    commit.write(table, one_row.select(*(F.lit(n).cast("bigint").alias(name) for name, n in counts.items())))
     return Coverage(**counts)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopadron import schema
-from geopadron.jobs.registry import Coverage, checked_provider, report_coverage
+from geopadron.functions.projections import COORDINATE_SYSTEMS, Projection
+from geopadron.jobs.registry import Coverage, answers_of_next_run, checked_provider, report_coverage
 from geopadron.operators.cleaning import cleaned
 from geopadron.operators.geocoding import Locator
 from geopadron.operators.resolvers import DEFAULT_PROVIDER, Resolver
@@ -22,14 +23,15 @@ from geopadron.sources.geojson import read_zones
 from geopadron.sources.workbook_export import text_cells, write_sheets
 from geopadron.sources.workbooks import read_workbooks
 
-REPORTS_FOLDER = "reports"
+WORKBOOKS_FOLDER = "workbooks"
 _NUMBER_COLUMNS = ("LATITUD", "LONGITUD")
 
 
 @dataclass(frozen=True)
 class WorkbookRun:
-    """The standard columns of the exported rows (empty cells are null), the rejected files and the coverage."""
+    """Where the workbooks are, the standard columns of their rows (empty is null), rejected files and coverage."""
 
+    folder: str
     records: DataFrame
     rejected: DataFrame
     coverage: Coverage | None
@@ -46,17 +48,20 @@ def workbook_job(
     provider: str = DEFAULT_PROVIDER,
     providers: DataFrame | None = None,
     zone_folder: str | None = None,
+    systems: Mapping[str, Projection] = COORDINATE_SYSTEMS,
     upload_log: DataFrame | None = None,
     zone_log: DataFrame | None = None,
 ) -> WorkbookRun:
     """Write one cleaned workbook for each acceptable XLSX file under ``input_folder``.
 
-    A result has the path of its input, its rows in order and its columns in order, unknown ones
-    included. With an upload log, which may list a path many times, it is named ``<workbook_id>.xlsx``.
-    ``georeference`` appends coordinates and the section from the GeoJSON files in ``zone_folder``.
+    A result has the path of its input, its rows in order and its columns in order. Cells of unknown
+    columns keep their value and kind, though not their formatting. With an upload log, which may list
+    a path many times, a result is named ``<workbook_id>.xlsx``. ``georeference`` appends coordinates
+    and the section from the GeoJSON files in ``zone_folder``, which may be in any of the ``systems``.
 
-    A workbook appears only when complete, so after a stop a rerun finishes the folder. Last of all
-    the subfolder ``reports`` gets the lists of exported and rejected files, and the coverage.
+    Each run is one commit to ``output_folder``, with the subfolder ``workbooks`` and the tables exported,
+    rejected and coverage. So a run shows whole or not at all, and never holds the result of a file that has
+    since been withdrawn or broken. After a stop, a rerun repeats no call that a service has answered.
     """
     if are_nested(spark, input_folder, output_folder):
         raise ValueError("the input and output folders must not contain each other")
@@ -65,41 +70,58 @@ def workbook_job(
     books, delivery = concurrently(
         spark,
         lambda: read_workbooks(spark, input_folder, upload_log=upload_log),
-        lambda: read_zones(spark, zone_folder, delivery_log=zone_log) if georeference else None,
+        lambda: read_zones(spark, zone_folder, delivery_log=zone_log, systems=systems) if georeference else None,
     )
 
     published = (*schema.PUBLISHED_COLUMNS, *(schema.APPENDED_BY_GEOREFERENCING if georeference else ()))
     columns = [schema.working_name(name) for name in published]
     file_name = F.col("file_path") if upload_log is None else F.format_string("%d.xlsx", "workbook_id")
     books = replace(books, files=_plan_columns(books.files.withColumn("file_name", file_name), published))
-    passed = ("workbook_id", "source_row", "cells", "file_name", "sources")
-    records = materialize(cleaned(books.rows("file_name", "sources"), *passed, *schema.CLEAN_COLUMNS, rules=rules))
-    reports = {"rejected": books.rejected()}
+    extras = {
+        "extra_cells": F.expr("transform(extras, place -> get(cells, place))"),
+        "extra_kinds": F.expr("array_join(transform(extras, place -> rpad(substr(kinds, place + 1, 1), 1, 's')), '')"),
+    }
+    rows, passed = books.rows("file_name", "sources", "extras"), ("workbook_id", "source_row", "file_name", "sources")
+    records = materialize(cleaned(rows, *passed, *schema.CLEAN_COLUMNS, rules=rules, **extras))
+    store, reports = OutputFolder.at(spark, output_folder, WORKBOOKS_FOLDER), {"rejected": books.rejected()}
     if georeference:
-        records = materialize(Locator(resolver, delivery.zones, settings).georeference(records))
+        records = Locator(resolver, delivery.zones, settings, answers_of_next_run(store)).georeference(records)
         reports["rejected_zones"] = delivery.rejected
 
-    sheet_rows = _sheet_rows(books.accepted(), records, columns)
-    exported = write_sheets(sheet_rows, output_folder, numeric=_NUMBER_COLUMNS if georeference else ())
-    with OutputFolder(spark, f"{output_folder}/{REPORTS_FOLDER}").commit() as commit:
+    with store.commit() as commit:
+        folder, numeric = f"{commit.path}/{WORKBOOKS_FOLDER}", _NUMBER_COLUMNS if georeference else ()
+        exported = write_sheets(_sheet_rows(books.accepted(), records, columns), folder, numeric=numeric)
         commit.write_all(exported=exported.selectExpr("first_tag AS workbook_id", "file_name", "data_rows"), **reports)
         coverage = report_coverage(records, commit) if georeference else None
     as_exported = records.select("workbook_id", "source_row", *columns).replace("", None)
-    return WorkbookRun(as_exported, books.rejected(), coverage)
+    return WorkbookRun(folder, as_exported, books.rejected(), coverage)
 
 
 def _plan_columns(files: DataFrame, published: Sequence[str]) -> DataFrame:
-    """Add each file's output ``header``, and ``sources``: where each column lies in (cleaned values, raw cells)."""
-    appended = (*schema.APPENDED_BY_CLEANING, *schema.APPENDED_BY_GEOREFERENCING)
-    header = f"array_union(array_compact(output_names), array{tuple(name for name in published if name in appended)})"
-    cleaned_place = f"nullif(array_position(array{tuple(published)}, name), 0)"
-    source = f"int(coalesce({cleaned_place}, {len(published)} + array_position(output_names, name))) - 1"
-    return files.selectExpr("*", f"{header} AS header").selectExpr("*", f"transform(header, name -> {source}) sources")
+    """Add each file's output ``header``, the places of its ``extras``, and ``sources``.
+
+    Those say where each output column lies in the cleaned values followed by the extra cells.
+    """
+    standard = tuple(schema.published_name(header) or "" for header in schema.SHEET_HEADERS)
+    appended = tuple(name for name in published if name not in standard)
+    # A column shows a cleaned value if it is the place of a standard header, or is named like an appended column.
+    shown = f"if(name IN {appended}, name, get(array{standard}, int(array_position(places, place + 1)) - 1))"
+    own = f"transform(output_names, (name, place) -> struct(name, place, {shown} AS shown))"
+    added = f"transform(array_except(array{appended}, output_names), name -> struct(name, -1 AS place, name AS shown))"
+    source = f"""int(coalesce(array_position(array{tuple(published)}, one.shown),
+                              {len(published)} + array_position(extras, one.place))) - 1"""
+    return (
+        files.selectExpr("*", f"concat(filter({own}, one -> one.name IS NOT NULL), {added}) AS planned")
+        .selectExpr("*", "planned.name AS header", "filter(planned, one -> one.shown IS NULL).place AS extras")
+        .selectExpr("*", f"transform(planned, one -> {source}) AS sources")
+    )
 
 
 def _sheet_rows(accepted: DataFrame, records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows of all output sheets, each file's header first."""
-    headers = accepted.selectExpr("file_name", "1L AS row_no", "header AS cells", "workbook_id AS tag")
-    pooled = records.withColumn("pool", F.concat(text_cells(columns), F.expr("coalesce(cells, array())")))
+    headers = accepted.selectExpr("file_name", "1L AS row_no", "header AS cells", "NULL AS kinds", "workbook_id AS tag")
+    pooled = records.withColumn("pool", F.concat(text_cells(columns), "extra_cells"))
     cells = "transform(sources, source -> if(source < size(pool), pool[source], NULL)) AS cells"
-    return headers.unionByName(pooled.selectExpr("file_name", "source_row AS row_no", cells, "workbook_id AS tag"))
+    kind = f"if(source < {len(columns)}, 's', substr(extra_kinds, source - {len(columns)} + 1, 1))"
+    kinds = f"if(extra_kinds RLIKE '[^s]', array_join(transform(sources, source -> {kind}), ''), NULL) AS kinds"
+    return headers.union(pooled.selectExpr("file_name", "source_row", cells, kinds, "workbook_id"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
@@ -15,11 +15,12 @@ from geopadron.operators.resolvers import Provider, Resolver
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import evaluated_once, materialize, measure
 from geopadron.schema import ADDRESS, quoted, require_columns
-from geopadron.session import concurrently
+from geopadron.session import concurrently, new_folder
 from geopadron.sources.commits import OutputFolder
-from geopadron.spatial.zones import LAYER_COLUMNS, ZoneIndex, point_in_zone
+from geopadron.spatial.zones import LAYER_COLUMNS, ZoneIndex
 
 RESOLVED_TABLE = "resolved"
+ADDRESSES_PER_COMMIT = 10_000
 
 _COORDINATES = {"latitud": "lat", "longitud": "lon"}
 
@@ -53,11 +54,15 @@ def attach_coordinates(
 
 @dataclass(frozen=True)
 class Locator:
-    """Places addresses with a resolver and, if it has a zone layer, in their electoral sections."""
+    """Places addresses with a resolver and, if it has a zone layer, in their electoral sections.
+
+    With a folder for ``answers``, those of a service are stored as they come and never asked for again.
+    """
 
     resolver: Resolver
     zones: DataFrame | None = None
     provider: Provider = field(default_factory=Provider)
+    answers: OutputFolder | None = None
 
     def __post_init__(self) -> None:
         if self.zones is not None:
@@ -70,14 +75,17 @@ class Locator:
 
     def resolve(self, addresses: DataFrame) -> DataFrame:
         """Add status, calls, lat and lon to distinct addresses. Reading the result makes no new calls."""
-        return materialize(self.resolver(addresses, self.provider))
+        if self.answers is None or _is_lookup(self.resolver):
+            return materialize(self.resolver(addresses, self.provider))
+        asked = materialize(addresses)
+        return materialize(asked.join(resolve_resumably(asked, self.resolver, self.provider, self.answers), "address"))
 
     def locate(self, addresses: DataFrame) -> DataFrame:
         """Resolve distinct addresses and, given a layer, add zone_pos and seccion_electoral."""
         if self.zones is None:
             return self.resolve(addresses)
         resolved, index = concurrently(addresses.sparkSession, lambda: self.resolve(addresses), lambda: self.index)
-        return point_in_zone(resolved, index)
+        return index.place(resolved, ["address"])
 
     def georeference(self, df: DataFrame, address: str = ADDRESS, extra: Sequence[str] = ()) -> DataFrame:
         """Add latitud, longitud, given a layer seccion_electoral, and ``extra`` columns of ``locate``.
@@ -95,23 +103,20 @@ class Locator:
 def resolve_resumably(
     addresses: DataFrame, resolver: Resolver, provider: Provider, store: OutputFolder, commit_every: int | None = None
 ) -> DataFrame:
-    """Resolve the addresses that ``store`` has no result for, and return the results for all of them.
+    """Resolve the addresses that ``store`` has no result of this provider for, and return the results for all.
 
-    Answers are committed in portions of about ``commit_every`` addresses (by default all at once),
-    so a stopped run loses at most one portion of calls.
+    A service's answers are committed in portions of about ``commit_every`` addresses, by default
+    ``ADDRESSES_PER_COMMIT``, so a stopped run loses at most one portion of calls.
     """
-    wanted = addresses.select("address")
-    stored = store.read_all(RESOLVED_TABLE)
-    pending = wanted if stored is None else wanted.join(stored, "address", "left_anti")
-    portions = [pending]
-    if commit_every:
-        counted = measure(pending)
-        count = max(math.ceil(counted.rows / commit_every), 1)
-        portions = [counted.frame.where(f"pmod(xxhash64(address), {count}) = {part}") for part in range(count)]
-    for portion in portions:
-        store.publish(RESOLVED_TABLE, resolver(portion, provider))
-    results = store.read_all(RESOLVED_TABLE)
-    return results if stored is None else results.join(wanted, "address", "left_semi")
+
+    def stored() -> DataFrame:
+        return store.read_all(RESOLVED_TABLE).where(F.col("provider") == provider.name).drop("provider")
+
+    wanted, is_new = addresses.select("address"), not store.commits()
+    pending = wanted if is_new else wanted.join(stored(), "address", "left_anti")
+    for portion in [pending] if _is_lookup(resolver) else _portions(pending, commit_every or ADDRESSES_PER_COMMIT):
+        store.publish(RESOLVED_TABLE, resolver(portion, provider).withColumn("provider", F.lit(provider.name)))
+    return stored() if is_new else stored().join(wanted, "address", "left_semi")
 
 
 def resolve_in_cascade(addresses: DataFrame, resolver: Resolver, providers: Sequence[Provider]) -> DataFrame:
@@ -134,3 +139,20 @@ def resolve_in_cascade(addresses: DataFrame, resolver: Resolver, providers: Sequ
         "double(NULL) AS lon",
     )
     return reduce(DataFrame.unionByName, placed, unplaced)
+
+
+def _is_lookup(resolver: Resolver) -> bool:
+    return getattr(resolver, "is_lookup", False)
+
+
+def _portions(addresses: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The addresses in portions of about ``size``. They are laid out once, so a portion reads only its own file."""
+    spark, counted = addresses.sparkSession, measure(addresses)
+    if counted.rows <= size:
+        yield counted.frame
+        return
+    dealt = counted.frame.withColumn("portion", F.pmod(F.xxhash64("address"), F.lit(math.ceil(counted.rows / size))))
+    folder = new_folder(spark, "pending")
+    dealt.repartition("portion").write.partitionBy("portion").parquet(folder)
+    for (portion,) in dealt.select("portion").distinct().toLocalIterator():
+        yield spark.read.schema(addresses.schema).parquet(f"{folder}/portion={portion}")

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geopadron.functions.geometry import usable_point
 from geopadron.operators.gazetteer import MIN_SCORE, match_gazetteer
+from geopadron.scaling.lineage import materialize
 from geopadron.scaling.windows import top_rows
 
 log = logging.getLogger(__name__)
@@ -54,7 +57,8 @@ def choose_provider(providers: DataFrame, name: str) -> Provider:
 class Resolver(Protocol):
     """Adds status, calls, lat and lon to a table with a unique column ``address``, keeping its rows.
 
-    ``status`` is found, miss or error, and the coordinates are null unless it is found.
+    ``status`` is found, miss or error, and the coordinates are null unless it is found. Jobs store the
+    answers as they come, unless the resolver has a true attribute ``is_lookup`` because asking again is free.
     """
 
     def __call__(self, addresses: DataFrame, provider: Provider) -> DataFrame: ...
@@ -70,20 +74,20 @@ def reply_status() -> Column:
 class LogResolver:
     """Replays a call log as a join: the n-th call for an address gets its n-th logged reply.
 
-    Once the replies for an address are used up, it counts as not found.
+    Once the replies for an address are used up, it counts as not found. With ``reused``, as in a stream,
+    a provider's log is reduced to its answers once and those are kept for all later questions.
     """
 
     replies: DataFrame
     retries: int = RETRIES
+    reused: bool = False
+    _reduced: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
+    is_lookup = True
 
     def __call__(self, addresses: DataFrame, provider: Provider) -> DataFrame:
-        replies = self.replies.where(F.col("provider") == provider.name).withColumn("status", reply_status())
-        distinct = replies.select("query_text", "requested_at", "reply_id", "status", "lat", "lon").distinct()
-        attempts = top_rows(distinct, ["query_text"], ["requested_at", "reply_id"], self.retries + 1, "calls")
-        answers = attempts.groupBy(F.col("query_text").alias("_asked")).agg(
-            F.expr("min(struct(calls, status, lat, lon)) FILTER (WHERE status != 'error') AS _final"),
-            F.expr("max(calls) AS _logged"),
-        )
+        if self.reused and provider.name not in self._reduced:
+            self._reduced[provider.name] = materialize(self._answers(provider))
+        answers = self._reduced[provider.name] if self.reused else self._answers(provider)
         return addresses.join(answers, F.expr("lower(address) = _asked"), "left").selectExpr(
             *addresses.columns,
             f"coalesce(_final.status, if(_logged > {self.retries}, 'error', 'miss')) AS status",
@@ -92,6 +96,15 @@ class LogResolver:
             "if(_final.status = 'found', _final.lon, NULL) AS lon",
         )
 
+    def _answers(self, provider: Provider) -> DataFrame:
+        replies = self.replies.where(F.col("provider") == provider.name).withColumn("status", reply_status())
+        distinct = replies.select("query_text", "requested_at", "reply_id", "status", "lat", "lon").distinct()
+        attempts = top_rows(distinct, ["query_text"], ["requested_at", "reply_id"], self.retries + 1, "calls")
+        return attempts.groupBy(F.col("query_text").alias("_asked")).agg(
+            F.expr("min(struct(calls, status, lat, lon)) FILTER (WHERE status != 'error') AS _final"),
+            F.expr("max(calls) AS _logged"),
+        )
+
 
 @dataclass(frozen=True)
 class GazetteerResolver:
@@ -99,6 +112,7 @@ class GazetteerResolver:
 
     gazetteer: DataFrame
     min_score: float | None = MIN_SCORE
+    is_lookup = True
 
     def __call__(self, addresses: DataFrame, provider: Provider) -> DataFrame:
         return match_gazetteer(addresses, self.gazetteer, self.min_score).selectExpr(
@@ -127,14 +141,16 @@ class ServiceResolver:
 def _ask_service(
     batches: Iterator[pa.RecordBatch], connect: Callable[[Provider], Geocode], provider: Provider, retries: int
 ) -> Iterator[pa.RecordBatch]:
-    geocode, next_call = None, 0.0
+    geocode, worker = None, TaskContext.get().partitionId()
 
     def paced(address: str) -> tuple[float, float] | None:
-        nonlocal geocode, next_call
-        # There are as many tasks as workers, so together they keep the provider's delay on average.
-        time.sleep(max(next_call - time.monotonic(), 0.0))
-        next_call = time.monotonic() + provider.workers * provider.delay_seconds
+        nonlocal geocode
         geocode = geocode or connect(provider)
+        if provider.delay_seconds > 0:
+            # The clock is cut into slots of one delay, which the workers own in turn, whenever each has started.
+            slot = math.floor(time.time() / provider.delay_seconds) + 1
+            slot += (worker - slot) % provider.workers
+            time.sleep(max(slot * provider.delay_seconds - time.time(), 0.0))
         return geocode(address)
 
     for batch in batches:

@@ -101,7 +101,7 @@ def merge_enrolments(spark: SparkSession, data_dir: str, output: str | None = No
     store = OutputFolder.at(spark, output, merging.ENROLMENTS_TABLE)
     for label, batch in merging.pending_years(store, read_registry(spark, data_dir), "uploaded_at", "record_id"):
         merging.merge_enrolments(store, batch, label)
-    return columns.with_working_names(store.read(merging.ENROLMENTS_TABLE))
+    return columns.with_working_names(merging.enrolments(store).read())
 
 
 def _step(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:

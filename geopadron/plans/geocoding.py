@@ -30,7 +30,7 @@ def resolve_addresses(
     output: str | None = None,
     provider: str = DEFAULT_PROVIDER,
     resolver: Resolver | None = None,
-    commit_every: int = 10_000,
+    commit_every: int | None = None,
 ) -> DataFrame:
     """Ask a provider about each distinct address that has no stored result; by default the call log answers.
 
@@ -38,8 +38,7 @@ def resolve_addresses(
     """
     settings = choose_provider(read_table(spark, data_dir, "providers"), provider)
     store = OutputFolder.at(spark, output, RESOLVED_TABLE)
-    if resolver is None:
-        return resolve_resumably(address_queue(spark, data_dir), log_resolver(spark, data_dir), settings, store)
+    resolver = resolver or log_resolver(spark, data_dir)
     return resolve_resumably(address_queue(spark, data_dir), resolver, settings, store, commit_every)
 
 
@@ -56,7 +55,7 @@ def upsert_geocode_cache(spark: SparkSession, data_dir: str, output: str | None
     providers = list_providers(read_table(spark, data_dir, "providers"))
     for label, batch in merging.pending_years(store, _replies(spark, data_dir), "requested_at", "reply_id"):
         merging.merge_replies(store, batch, providers, label)
-    return store.read(merging.CACHE_TABLE)
+    return merging.geocode_cache(store).read()
 
 
 def match_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,14 +20,14 @@ def address_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_addresses(cleaned(read_registry(spark, data_dir), ADDRESS))
 
 
-def log_resolver(spark: SparkSession, data_dir: str) -> LogResolver:
+def log_resolver(spark: SparkSession, data_dir: str, reused: bool = False) -> LogResolver:
     """The resolver that replays the folder's call log."""
-    return LogResolver(read_table(spark, data_dir, "geocoder_replies"))
+    return LogResolver(read_table(spark, data_dir, "geocoder_replies"), reused=reused)
 
 
-def log_locator(spark: SparkSession, data_dir: str) -> Locator:
+def log_locator(spark: SparkSession, data_dir: str, reused: bool = False) -> Locator:
     """Places addresses by the default provider's logged answers and the current section layer."""
-    return Locator(log_resolver(spark, data_dir), read_table(spark, data_dir, "zones"))
+    return Locator(log_resolver(spark, data_dir, reused), read_table(spark, data_dir, "zones"))
 
 
 def records_with(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geopadron.jobs.registry import REGISTRY_TABLE, process_registry, registry_job
+from geopadron.jobs.registry import REGISTRY_TABLE, offline_job, process_registry, registry_job
+from geopadron.jobs.reviews import review_job
 from geopadron.operators.columns import with_published_names, with_working_names
 from geopadron.operators.geocoding import Locator
 from geopadron.operators.ordering import restore_order
@@ -22,9 +23,10 @@ from geopadron.reports import coverage
 from geopadron.rules import DEFAULT_RULES, Rules
 from geopadron.scaling.lineage import materialize, measure
 from geopadron.schema import ADDRESS, CLEAN_COLUMNS, LOCATION_COLUMNS
+from geopadron.sources.archives import restore_zone_files
 from geopadron.sources.commits import OutputFolder, publish
 from geopadron.sources.geojson import write_feature_collections
-from geopadron.sources.tables import read_registry, read_table
+from geopadron.sources.tables import read_gazetteer, read_registry, read_table
 from geopadron.spatial.borders import near_own_border
 from geopadron.spatial.settlements import find_settlements
 from geopadron.spatial.sites import place_sites
@@ -52,6 +54,22 @@ def georeference_registry(
     return run.records.select("record_id", *CLEAN_COLUMNS, *LOCATION_COLUMNS)
 
 
+def georeference_offline_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Georeference the register with no service, by the address directory and the delivered GeoJSON, and store it."""
+    layer = restore_zone_files(read_table(spark, data_dir, "zone_files"))
+    registry, gazetteer = read_registry(spark, data_dir), read_gazetteer(spark, data_dir)
+    run = offline_job(registry, gazetteer, layer.path, output, zone_log=layer.log)
+    return run.records.select("record_id", *CLEAN_COLUMNS, *LOCATION_COLUMNS)
+
+
+def apply_address_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Move the records that clerks have confirmed to their buildings, assign their sections anew and store all."""
+    locator, reviews = log_locator(spark, data_dir), read_table(spark, data_dir, "address_reviews")
+    placed = process_registry(read_registry(spark, data_dir), locator=locator)
+    run = review_job(placed, reviews, read_table(spark, data_dir, "gazetteer"), locator.index, output)
+    return run.records.select("record_id", "placed_by", "gaz_id", *LOCATION_COLUMNS, "previous_section")
+
+
 def restore_source_order(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the georeferenced register numbered and sorted in the order in which it was sent."""
     records = measure(process_registry(read_registry(spark, data_dir), locator=log_locator(spark, data_dir)))

@@ -36,7 +36,7 @@ def stream_georeference(spark: SparkSession, data_dir: str, output: str | None =
     """Give arriving enrolments coordinates and a section, reusing the answers of earlier batches."""
     store = OutputFolder.at(spark, output, "georeferenced_stream")
     rows = replay_table(table_path(data_dir, "registry"), store)
-    enrolments.georeference_stream(rows, log_locator(spark, data_dir), store).awaitTermination()
+    enrolments.georeference_stream(rows, log_locator(spark, data_dir, reused=True), store).awaitTermination()
     return store.read_all(enrolments.RECORDS_TABLE)
 
 
@@ -44,7 +44,7 @@ def stream_daily_coverage(spark: SparkSession, data_dir: str, output: str | None
     """Keep the coverage counts of each upload day current, late records included."""
     store = OutputFolder.at(spark, output, "daily_coverage")
     rows = replay_table(table_path(data_dir, "registry"), store)
-    enrolments.track_daily_coverage(rows, log_locator(spark, data_dir), store).awaitTermination()
+    enrolments.track_daily_coverage(rows, log_locator(spark, data_dir, reused=True), store).awaitTermination()
     return store.read(enrolments.COVERAGE_TABLE)
 
 

@@ -36,10 +36,18 @@ def read_workbooks(spark: SparkSession, data_dir: str, output: str | None = None
     uploads = restore_workbooks(_archive(spark, data_dir))
     books = workbooks.read_workbooks(spark, uploads.path, upload_log=uploads.log)
     with OutputFolder.at(spark, output, "raw_rows").commit() as commit:
-        rows, _ = commit.write_all(raw_rows=books.rows("file_path").drop("cells"), rejected=books.rejected())
+        rows, _ = commit.write_all(raw_rows=books.rows("file_path").drop("cells", "kinds"), rejected=books.rejected())
     return rows.drop("file_path")
 
 
+def preview_workbooks(spark: SparkSession, data_dir: str, output: str | None = None, rows: int = 10) -> DataFrame:
+    """Show the first rows of every upload cell by cell, before any check, and store the list of unreadable ones."""
+    uploads = restore_workbooks(_archive(spark, data_dir))
+    cells, unreadable = workbooks.preview_workbooks(spark, uploads.path, rows, uploads.log)
+    publish(unreadable, output, "unreadable")
+    return cells.drop("file_path")
+
+
 def clean_workbooks_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the uploads, as a folder of XLSX files, into a folder of cleaned workbooks."""
     uploads = restore_workbooks(_archive(spark, data_dir))

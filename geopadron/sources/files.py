@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import batched
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -13,44 +16,68 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopadron.scaling.lineage import materialize
-from geopadron.session import hadoop_path
+from geopadron.scaling.lineage import Measured, materialize, measure
+from geopadron.session import hadoop_path, task_count
 
-# By default a stream skips a file that is copied in with a modification time over a week old.
-ANY_AGE = "36500d"
+BYTES_PER_TASK = 32 << 20
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTED_AT_ONCE = 10_000
+_LISTING = pa.schema({"file_path": pa.string(), "modified_ns": pa.int64(), "size": pa.int64()})
 
 
 def read_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """Every file under ``folder`` that ends in ``suffix``, in any case, as (file_path, uploaded_at, file_bytes).
+    """Every file under ``folder`` that ends in ``suffix``, with its content: ``open_files`` on ``list_files``."""
+    return open_files(list_files(spark, folder, suffix), folder)
 
-    ``file_path`` is relative to the folder, and ``uploaded_at`` is the modification time. As
-    everywhere in Spark, names that start with ``.`` or ``_`` are hidden.
-    """
-    files = _describe(spark.read.format("binaryFile").options(**_lookup(suffix)).load(folder), folder)
-    empty = empty_files(spark, folder, suffix)
-    return files if empty is None else files.unionByName(empty)
 
+def list_files(spark: SparkSession, folder: str, suffix: str) -> Measured:
+    """(file_path, modified_ns, size) of one file, or of all under a folder that end in ``suffix`` in any case.
 
-def watch_files(spark: SparkSession, folder: str, suffix: str, files_per_batch: int) -> DataFrame:
-    """The non-empty files of ``read_files`` as a stream. A path is picked up once."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    options = {**_lookup(suffix), "maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_AGE}
-    return _describe(reader.options(**options).load(folder), folder)
+    ``file_path`` is relative to the folder, and the metric ``size`` is the total. Tasks list the subfolders, one
+    level at a time. Spark's own listing would hide empty files and names that start with ``_`` or ``.``.
+    """
+    uri, is_file = _uri(spark, folder), _is_file(spark, folder)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = _open(uri)
+        for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
+            found = store.get_file_info([root] if is_file else fs.FileSelector(f"{root}/{name}".rstrip("/")))
+            wanted = (info for info in found if is_file or _is_folder(info) or info.path.lower().endswith(suffix))
+            for some in batched(wanted, _LISTED_AT_ONCE):
+                names = [info.path[len(root) + 1 :] or info.base_name for info in some]
+                sizes = [None if _is_folder(info) else info.size or 0 for info in some]
+                yield pa.record_batch([names, [info.mtime_ns or 0 for info in some], sizes], schema=_LISTING)
+
+    folders, levels = spark.range(1, numPartitions=1).selectExpr("'' AS file_path"), []
+    while folders is not None:
+        listed = folders.mapInArrow(list_folders, "file_path string, modified_ns bigint, size bigint")
+        levels.append(level := measure(listed, files=F.count("size"), size=F.sum("size")))
+        tasks = min(level.rows - level.metrics["files"], task_count(spark))
+        folders = level.frame.where("size IS NULL").repartition(tasks, "file_path") if tasks else None
+    files = reduce(DataFrame.union, (level.frame for level in levels)).where("size IS NOT NULL")
+    count, size = (sum(level.metrics[name] or 0 for level in levels) for name in ("files", "size"))
+    return Measured(files, count, sum(level.bytes for level in levels), {"size": size})
+
+
+def open_files(listing: Measured, folder: str) -> DataFrame:
+    """(file_path, uploaded_at, file_bytes) for listed files, read by as many tasks as their total ``size`` needs.
+
+    ``uploaded_at`` is the modification time in UTC. A file that has gone or may not be read comes out empty.
+    """
+    spark = listing.frame.sparkSession
+    uri, is_file = _uri(spark, folder), _is_file(spark, folder)
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = _open(uri)
+        for batch in batches:
+            contents = [_content(store, root if is_file else f"{root}/{name}") for name in batch[0].to_pylist()]
+            yield batch.append_column("file_bytes", pa.array(contents, pa.binary()))
 
-def empty_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame | None:
-    """The zero-byte files that Spark's scans pass over in silence; None if there are none."""
-    store, root = _open(_uri(spark, folder))
-    top = store.get_file_info(root)
-    listed = [top] if top.is_file else store.get_file_info(fs.FileSelector(root, recursive=True))
-    named = ((info.path[len(root) + 1 :] or info.base_name, info.mtime, b"") for info in listed if info.size == 0)
-    rows = [row for row in named if row[0].lower().endswith(suffix) and not re.search(r"(^|/)[._]", row[0])]
-    if not rows:
-        return None
-    files = spark.createDataFrame(pa.table(list(map(list, zip(*rows))), ["file_path", "uploaded_at", "file_bytes"]))
-    return files.withColumn("uploaded_at", F.col("uploaded_at").cast("timestamp_ntz"))
+    busy = min(listing.rows, spark.sparkContext.defaultParallelism)
+    tasks = max(math.ceil((listing.metrics["size"] or 0) / BYTES_PER_TASK), busy, 1)
+    modified = "TIMESTAMP_NTZ'1970-01-01' + INTERVAL 1 MICROSECOND * (modified_ns DIV 1000) AS uploaded_at"
+    dealt = listing.frame.repartition(tasks, "file_path").selectExpr("file_path", modified)
+    return dealt.mapInArrow(read, "file_path string, uploaded_at timestamp_ntz, file_bytes binary")
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
@@ -114,16 +141,21 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return store, root.rstrip("/")
 
 
-def _lookup(suffix: str) -> dict[str, str]:
-    any_case = "".join(f"[{char}{char.upper()}]" if char.isalpha() else char for char in suffix)
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{any_case}"}
+def _is_file(spark: SparkSession, path: str) -> bool:
+    store, root = _open(_uri(spark, path))
+    info = store.get_file_info(root)
+    if info.type == fs.FileType.NotFound:
+        raise FileNotFoundError(f"there is no file or folder {path}")
+    return info.is_file
 
 
-def _describe(files: DataFrame, folder: str) -> DataFrame:
-    store, root = _open(_uri(files.sparkSession, folder))
-    parent = posixpath.dirname(root) if store.get_file_info(root).is_file else root
-    return files.select(
-        F.regexp_replace("path", f"^.*?{re.escape(parent)}/", "").alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
-        F.col("content").alias("file_bytes"),
-    )
+def _is_folder(info: fs.FileInfo) -> bool:
+    return info.type == fs.FileType.Directory
+
+
+def _content(store: fs.FileSystem, path: str) -> bytes:
+    try:
+        with store.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+    except (FileNotFoundError, PermissionError):
+        return b""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -67,12 +68,14 @@ def parse_zone_files(
     systems: Mapping[str, Projection] = COORDINATE_SYSTEMS,
 ) -> ZoneDelivery:
     """Load a table of (file_id, file_path, geojson). Zones are numbered by path, file and place in the file."""
-    # Spark's parser stops after one value; inside brackets, anything that follows it is an error too.
-    bracketed = r"concat('[', trim(LEADING '\uFEFF' FROM geojson), ']')"
-    parsed = evaluated_once(
-        texts.selectExpr("file_id", "file_path", f"from_json({bracketed}, 'array<{_COLLECTION}>') AS documents")
-    )
-    files = parsed.selectExpr("file_id", "file_path", "if(size(documents) = 1, documents[0], NULL) AS document")
+    # Spark's parser ignores whatever follows the first value. It has read a whole text only if it reaches the
+    # marker that is put after it.
+    marker = uuid.uuid4().hex
+    listed = F.expr(rf"""concat('[', trim(LEADING '\uFEFF' FROM geojson), ', {{"type": "{marker}"}}]')""")
+    documents = F.from_json(listed, f"array<{_COLLECTION}>", {"allowSingleQuotes": "false"})
+    parsed = evaluated_once(texts.select("file_id", "file_path", documents.alias("documents")))
+    whole = f"if(get(documents, 1).type = '{marker}', documents[0], NULL) AS document"
+    files = parsed.selectExpr("file_id", "file_path", whole)
     name = F.get_json_object("document.crs", "$.properties.name")
     code = F.concat(F.lit("EPSG:"), F.regexp_extract(name, r"(?i)EPSG\b.*?[:/](\d+)\z", 1))
     files = files.withColumn("crs", F.when(name.isNull(), crs).when(name.endswith("CRS84"), WGS84).otherwise(code))

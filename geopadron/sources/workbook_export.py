@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geopadron.scaling.lineage import materialize, measure
-from geopadron.scaling.windows import over_groups
+from geopadron.scaling.windows import numbered_in_blocks
 from geopadron.schema import quoted
 from geopadron.session import task_count
 from geopadron.sources import xlsx
@@ -44,12 +44,12 @@ def write_workbooks(
     numeric = [name for name in header if isinstance(df.schema[name].dataType, T.NumericType)]
     rows = measure(df.select(*dict.fromkeys([*by, *order]), text_cells(header, numeric).alias("cells")))
     placed = (
-        over_groups(rows, by, order, running={"row_no": F.lit(1)})
+        numbered_in_blocks(rows, by, order, rows_per_file)
         .withColumn("file_no", F.expr(f"int((row_no - 1) div {rows_per_file} + 1)"))
         .withColumn("file_name", F.format_string("%s_%06d.xlsx", _series_name(by), "file_no"))
         .withColumn("tag", F.struct(F.struct(*by, "file_no").alias("file"), F.struct(*order).alias("row")))
     )
-    return write_sheets(placed, folder, sheet, header, numeric).selectExpr(
+    return _write_in_order(placed, folder, sheet, header, numeric).selectExpr(
         "first_tag.file.*", "file_name", "data_rows", "first_tag.row AS first_row", "last_tag.row AS last_row"
     )
 
@@ -63,9 +63,18 @@ def write_sheets(
 ) -> DataFrame:
     """Write rows (file_name, row_no, cells, tag) now, as one workbook per file name, in row order.
 
-    Without a common ``header``, the first row of each file is its header. The result has a row per
-    file: file_name, data_rows, and the tags of its first and last row, which may be of any type.
+    Without a common ``header``, the first row of each file is its header. A column ``kinds`` may give a
+    letter of ``xlsx.KINDS`` for each cell. The result has a row per file: file_name, data_rows, and the
+    tags of its first and last row, which may be of any type.
     """
+    by_file = rows.repartition(task_count(rows.sparkSession), "file_name").sortWithinPartitions("file_name", "row_no")
+    return _write_in_order(by_file, folder, sheet, header, numeric, "kinds" if "kinds" in rows.columns else "NULL")
+
+
+def _write_in_order(
+    rows: DataFrame, folder: str, sheet: str, header: Sequence[str] | None, numeric: Sequence[str], kinds: str = "NULL"
+) -> DataFrame:
+    """Write rows that already lie together and in order for each file."""
     folder = make_folder(rows.sparkSession, folder)
     tag_type = rows.schema["tag"].dataType
     listing = T.StructType().add("file_name", "string").add("data_rows", "long")
@@ -80,8 +89,8 @@ def write_sheets(
         for name, file_rows in groupby(located, key=itemgetter(0)):
             yield _write_file(folder, name, sheet, header, numeric, file_rows)
 
-    by_file = rows.repartition(task_count(rows.sparkSession), "file_name").sortWithinPartitions("file_name", "row_no")
-    return materialize(by_file.select("file_name", "cells", "tag").mapInArrow(write_partition, listing))
+    contents = rows.selectExpr("file_name", "cells", f"string({kinds}) AS kinds", "tag")
+    return materialize(contents.mapInArrow(write_partition, listing))
 
 
 def text_cells(columns: Sequence[str], numeric: Sequence[str] = ()) -> Column:
@@ -102,9 +111,10 @@ def _series_name(by: Sequence[str]) -> Column:
     return F.concat_ws("_", F.lit(FILE_STEM), readable, digest)
 
 
-def _cell_rows(batch: pa.RecordBatch) -> Sequence[xlsx.Cells]:
+def _cell_rows(batch: pa.RecordBatch) -> Iterator[xlsx.Cells]:
     # Going through NumPy is several times faster than to_pylist() for lists of strings.
-    return batch["cells"].to_numpy(zero_copy_only=False)
+    for cells, kinds in zip(batch["cells"].to_numpy(zero_copy_only=False), batch["kinds"].to_pylist()):
+        yield cells if kinds is None else [cell and xlsx.KINDS[kind](cell) for cell, kind in zip(cells, kinds)]
 
 
 def _write_file(

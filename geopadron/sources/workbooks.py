@@ -13,11 +13,11 @@ from functools import partial
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopadron import schema
-from geopadron.scaling.joins import skew_join
+from geopadron.scaling.joins import skew_join, weighed_join
 from geopadron.scaling.lineage import materialize
 from geopadron.sources import xlsx
 from geopadron.sources.files import read_files
@@ -28,8 +28,8 @@ SUFFIX = ".xlsx"
 NULL_TEXTS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
 _BATCH_ROWS = 5_000
-_UNPACKED_SCHEMA = """workbook_id bigint, file_path string, uploaded_at timestamp_ntz, error string,
-                      last_row bigint, row_no bigint, previous_row bigint, cells array<string>"""
+_UNPACKED_SCHEMA = """workbook_id bigint, file_path string, uploaded_at timestamp_ntz, error string, last_row bigint,
+                      last_column int, row_no bigint, previous_row bigint, cells array<string>, kinds string"""
 _UNPACKED_ARROW = pa.schema(
     {
         "workbook_id": pa.int64(),
@@ -37,9 +37,11 @@ _UNPACKED_ARROW = pa.schema(
         "uploaded_at": pa.timestamp("us"),
         "error": pa.string(),
         "last_row": pa.int64(),
+        "last_column": pa.int32(),
         "row_no": pa.int64(),
         "previous_row": pa.int64(),
         "cells": pa.list_(pa.string()),
+        "kinds": pa.string(),
     }
 )
 
@@ -48,8 +50,9 @@ _UNPACKED_ARROW = pa.schema(
 class Workbooks:
     """A set of unpacked and checked workbooks.
 
-    ``files`` has one row per file: workbook_id, file_path, uploaded_at, status, missing_headers,
-    data_rows, reason, and the arrays headers and output_names, which are aligned with the sheet's columns.
+    ``files`` has one row per file: workbook_id, file_path, uploaded_at, status, missing_headers, data_rows,
+    reason, last_row, last_column, the arrays headers and output_names, which are aligned with the sheet's
+    columns, and places, the column of each standard header counted from 1, or 0.
     """
 
     files: DataFrame
@@ -57,11 +60,21 @@ class Workbooks:
     null_texts: Sequence[str] = NULL_TEXTS
 
     @classmethod
-    def unpack(cls, uploads: DataFrame, sheet: int | str = 0, null_texts: Sequence[str] = NULL_TEXTS) -> Workbooks:
-        """Unpack a table of (workbook_id, file_path, uploaded_at, file_bytes). A bad file is never fatal."""
+    def unpack(
+        cls,
+        uploads: DataFrame,
+        sheet: int | str = 0,
+        null_texts: Sequence[str] = NULL_TEXTS,
+        through_row: int = xlsx.MAX_ROWS,
+    ) -> Workbooks:
+        """Unpack a table of (workbook_id, file_path, uploaded_at, file_bytes). A bad file is never fatal.
+
+        Files are always checked whole, but a preview needs their cells only ``through_row``.
+        """
         contents = uploads.select("workbook_id", "file_path", "uploaded_at", "file_bytes")
-        unpacked = materialize(contents.mapInArrow(partial(_unpack_files, sheet=sheet), _UNPACKED_SCHEMA))
-        filled_rows = unpacked.where("row_no > 1").select("workbook_id", "row_no", "previous_row", "cells")
+        unpack = partial(_unpack_files, sheet=sheet, through_row=through_row)
+        unpacked = materialize(contents.mapInArrow(unpack, _UNPACKED_SCHEMA))
+        filled_rows = unpacked.where("row_no > 1").select("workbook_id", "row_no", "previous_row", "cells", "kinds")
         return cls(materialize(_check_headers(unpacked.where("row_no = 1"))), filled_rows, null_texts)
 
     def accepted(self) -> DataFrame:
@@ -80,25 +93,37 @@ class Workbooks:
         )
 
     def rows(self, *file_columns: str) -> DataFrame:
-        """The data rows of accepted files as one raw register, aligned by header.
+        """The data rows of accepted files as one raw register, aligned by header whatever its case.
 
-        The columns are workbook_id, source_row, the 21 raw columns, the array ``cells`` with the
-        whole row in sheet order, and the given columns of ``files``. Empty rows before a filled one stay.
+        The columns are workbook_id, source_row, the 21 raw columns, the whole row as ``cells`` in sheet order
+        with a letter for each in ``kinds``, and the given columns of ``files``. Empty rows before a filled one stay.
         """
-        places = ", ".join(
-            f"int(array_position(headers, '{header}'))"
-            if header in schema.DROPPED_HEADERS
-            else f"int(array_position(output_names, '{schema.published_name(header)}'))"
-            for header in schema.SHEET_HEADERS
-        )
-        layouts = self.accepted().selectExpr("workbook_id", f"array({places}) AS places", *file_columns)
-        values = F.transform("cells", lambda cell: F.when(~cell.isin(*self.null_texts), cell))
+        layouts = self.accepted().select("workbook_id", "places", *file_columns)
         all_rows = self.filled_rows.withColumn("source_row", F.expr("explode(sequence(previous_row + 1, row_no))"))
-        all_rows = all_rows.withColumn("cells", F.when(F.expr("source_row = row_no"), values))
-        aligned = (f"get(cells, places[{place}] - 1) AS {name}" for place, name in enumerate(schema.RAW_COLUMNS))
+        all_rows = all_rows.withColumn("cells", F.expr("if(source_row = row_no, cells, NULL)"))
+        aligned = (self._text_in(F.col("places")[n]).alias(name) for n, name in enumerate(schema.RAW_COLUMNS))
         sizes = self.accepted().selectExpr("workbook_id", "data_rows AS records")
         joined = skew_join(all_rows, layouts, "workbook_id", sizes=sizes)
-        return joined.selectExpr("workbook_id", "source_row", *aligned, "cells", *file_columns)
+        return joined.select("workbook_id", "source_row", *aligned, "cells", "kinds", *file_columns)
+
+    def first_cells(self, rows: int = 10) -> DataFrame:
+        """(workbook_id, file_path, source_row, column_no, header, cell_text) for each readable file's first rows.
+
+        Empty cells are listed too, up to the sheet's last filled row and column.
+        """
+        shown = f"explode(sequence(2L, least(last_row, {rows + 1}))) AS row_no"
+        with_rows = self.files.where(f"last_row > 1 AND {rows} > 0")
+        lines = with_rows.selectExpr("workbook_id", "file_path", "headers", "last_column", shown)
+        filled = lines.join(self.filled_rows.where(F.col("row_no") <= rows + 1), ["workbook_id", "row_no"], "left")
+        cells = filled.withColumn("column_no", F.expr("explode(sequence(1, last_column))"))
+        header, text = F.expr("get(headers, column_no - 1)"), self._text_in(F.col("column_no"))
+        place = "workbook_id", "file_path", F.col("row_no").alias("source_row"), "column_no"
+        return cells.select(*place, header.alias("header"), text.alias("cell_text"))
+
+    def _text_in(self, column: Column) -> Column:
+        """A row's cell in a column counted from 1; null for an error and for a text that means "no value"."""
+        cell = F.get("cells", column - 1)
+        return F.when(~cell.isin(*self.null_texts) & (F.substr("kinds", column, F.lit(1)) != "e"), cell)
 
 
 def identify_uploads(files: DataFrame, upload_log: DataFrame | None = None) -> DataFrame:
@@ -106,14 +131,14 @@ def identify_uploads(files: DataFrame, upload_log: DataFrame | None = None) -> D
 
     An upload log (stored_as, workbook_id, file_path, uploaded_at) tells, for the name a file has in
     the folder, its id and the path and time it was sent with. Any other file is known by its own
-    path and modification time, and its id is a hash of the path.
+    path and modification time, and its id is a hash of those and its size.
     """
-    own = files.withColumn("workbook_id", F.xxhash64("file_path"))
+    own = files.withColumn("workbook_id", F.xxhash64("file_path", "uploaded_at", F.length("file_bytes")))
     if upload_log is None:
         return own
     names = ("workbook_id", "file_path", "uploaded_at")
     logged = upload_log.select(F.col("stored_as").alias("file_path"), F.struct(*names).alias("logged"))
-    joined = skew_join(own, logged, "file_path", "left")
+    joined = weighed_join(own, logged, "file_path", "left")
     return joined.select(*(F.coalesce(f"logged.{name}", name).alias(name) for name in names), "file_bytes")
 
 
@@ -128,6 +153,14 @@ def read_workbooks(
     return Workbooks.unpack(identify_uploads(read_files(spark, path, SUFFIX), upload_log), sheet, null_texts)
 
 
+def preview_workbooks(
+    spark: SparkSession, path: str, rows: int = 10, upload_log: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The ``first_cells`` of every XLSX file under a folder, whatever its headers, and the unreadable files."""
+    books = Workbooks.unpack(identify_uploads(read_files(spark, path, SUFFIX), upload_log), through_row=rows + 1)
+    return books.first_cells(rows), books.rejected().where("status = 'unreadable'")
+
+
 def _check_headers(first_rows: DataFrame) -> DataFrame:
     """From row 1 of each file, name its columns and judge whether it can be cleaned."""
     repeats = "size(filter(slice(cells, 1, place), earlier -> earlier = cell))"
@@ -138,6 +171,9 @@ def _check_headers(first_rows: DataFrame) -> DataFrame:
     missing = f"""filter(array{tuple(sorted(schema.REQUIRED_HEADERS))}, wanted -> NOT exists(headers, header ->
         header <=> wanted OR wanted IN {schema.ANY_CASE_HEADERS} AND upper(header) <=> upper(wanted)))"""
     clashing = "array_distinct(filter(output_names, (name, place) -> array_position(output_names, name) <= place))"
+    any_case = "array_position(transform(headers, header -> upper(header)), upper(wanted))"
+    places = f"""transform(array{schema.SHEET_HEADERS}, wanted ->
+        int(coalesce(nullif(array_position(headers, wanted), 0), {any_case})))"""
     verdict = """CASE
         WHEN error IS NOT NULL THEN array('unreadable', error)
         WHEN missing_headers != '' THEN array('missing_columns', 'missing headers: ' || missing_headers)
@@ -160,8 +196,11 @@ def _check_headers(first_rows: DataFrame) -> DataFrame:
             "missing_headers",
             "if(verdict[0] = 'ok', last_row - 1, NULL) AS data_rows",
             "verdict[1] AS reason",
+            "last_row",
+            "last_column",
             "headers",
             "output_names",
+            f"{places} AS places",
         )
     )
 
@@ -171,11 +210,11 @@ def _case_sql(value: str, renames: dict[str, str]) -> str:
     return f"CASE {value} {branches} ELSE {value} END"
 
 
-def _unpack_files(batches: Iterator[pa.RecordBatch], sheet: int | str) -> Iterator[pa.RecordBatch]:
+def _unpack_files(batches: Iterator[pa.RecordBatch], sheet: int | str, through_row: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for upload, content in zip(batch.drop_columns("file_bytes").to_pylist(), batch["file_bytes"]):
             try:
-                unpacked = _unpack_file(upload, content.as_py(), sheet)
+                unpacked = _unpack_file(upload, content.as_py(), sheet, through_row)
             except MemoryError:
                 raise
             except Exception as error:
@@ -184,20 +223,22 @@ def _unpack_files(batches: Iterator[pa.RecordBatch], sheet: int | str) -> Iterat
             yield from unpacked
 
 
-def _unpack_file(upload: dict, content: bytes, sheet: int | str) -> list[pa.RecordBatch]:
+def _unpack_file(upload: dict, content: bytes, sheet: int | str, through_row: int) -> list[pa.RecordBatch]:
     """The filled rows of a file, and row 1 with the file's details. Nothing is passed on until all is read."""
-    key, unpacked, header, last_row = upload["workbook_id"], [], [], 1
+    key, unpacked, header, last_row, last_column = upload["workbook_id"], [], [], 1, 0
+    letters = {**xlsx.LETTERS, type(None): "s"}
     for rows in batched(xlsx.read_sheet(content, sheet), _BATCH_ROWS):
         filled = []
         for row_no, cells in rows:
             if row_no == 1:
-                header = cells
+                header = [None if isinstance(cell, xlsx.Error) else cell for cell in cells]
             elif row_no <= last_row:
                 raise ValueError(f"row {row_no} is stored after row {last_row}")
-            else:
-                filled.append({"workbook_id": key, "row_no": row_no, "previous_row": last_row, "cells": cells})
-                last_row = row_no
+            elif row_no <= through_row:
+                place = {"workbook_id": key, "row_no": row_no, "previous_row": last_row}
+                filled.append({**place, "cells": cells, "kinds": "".join(map(letters.get, map(type, cells)))})
+            last_row, last_column = max(last_row, row_no), max(last_column, len(cells))
         if filled:
             unpacked.append(pa.RecordBatch.from_pylist(filled, _UNPACKED_ARROW))
-    first_row = {**upload, "row_no": 1, "last_row": last_row, "cells": header}
+    first_row = {**upload, "row_no": 1, "last_row": last_row, "last_column": last_column, "cells": header}
     return [*unpacked, pa.RecordBatch.from_pylist([first_row], _UNPACKED_ARROW)]

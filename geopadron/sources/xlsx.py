@@ -47,10 +47,27 @@ _WORKBOOK = (
 )
 
 
+class Number(str):
+    """The text of a number cell."""
+
+
+class Boolean(str):
+    """The text, True or False, of a truth cell."""
+
+
+class Error(str):
+    """The text of an error cell, such as ``#REF!``."""
+
+
+# The format's letters for the kinds of cell.
+KINDS = {"s": str, "n": Number, "b": Boolean, "e": Error}
+LETTERS = {kind: letter for letter, kind in KINDS.items()}
+
+
 def read_sheet(content: bytes, sheet: int | str = 0) -> Iterator[tuple[int, Cells]]:
     """Yield (row number, cells from column A) for each row that has a non-empty cell.
 
-    ``sheet`` is a place in tab order or a name. Empty and error cells are None.
+    ``sheet`` is a place in tab order or a name. Empty cells are None, and the others one of ``KINDS``.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book_path = _related_parts(archive, "")["officeDocument"]
@@ -84,17 +101,17 @@ def read_sheet(content: bytes, sheet: int | str = 0) -> Iterator[tuple[int, Cell
 
 
 def write_sheet(stream: BinaryIO, name: str, header: Cells, rows: Iterable[Cells], numeric: Sequence[str] = ()) -> None:
-    """Stream a one-sheet workbook. Cells are text, except under the headers named in ``numeric``."""
+    """Stream a one-sheet workbook. Cells keep their kind, and are numbers under the headers in ``numeric``."""
     letters = [_column_letters(column) for column in range(len(header))]
     is_number = [title in numeric for title in header]
 
     def row_xml(row_no: int, cells: Cells) -> bytes:
         if _UNSAFE.search("".join(filter(None, cells))):
-            cells = [value and _escape(value) for value in cells]
+            cells = [value and type(value)(_escape(value)) for value in cells]
         row = str(row_no)
         written = [
-            f'<c r="{letter}{row}"><v>{value}</v></c>'
-            if number and row_no > 1
+            _typed_cell(letter + row, value)
+            if number and row_no > 1 or type(value) is not str
             else f'<c r="{letter}{row}" t="inlineStr"><is><t xml:space="preserve">{value}</t></is></c>'
             for letter, number, value in zip(letters, is_number, cells)
             if value
@@ -141,17 +158,23 @@ def _elements(archive: zipfile.ZipFile, part: str | None, tag: str) -> Iterator[
                 element.clear()
 
 
-def _value(stored: str, kind: str, shared: list[str], is_date_from_1904: bool) -> str | None:
-    """The stored value of a cell as text; None if it is an error."""
+def _value(stored: str, kind: str, shared: list[str], is_date_from_1904: bool) -> str:
+    """The stored value of a cell as text."""
     if kind == "s":
         return shared[int(stored)]
     if kind == "n":
         return _plain_number(repr(float(stored) + _DAYS_UNTIL_1904) if is_date_from_1904 else stored)
     if kind == "b":
-        return str(stored in ("1", "true"))
+        return Boolean(stored in ("1", "true"))
     if kind == "d":
         return _plain_number(repr((datetime.fromisoformat(stored).replace(tzinfo=None) - _EPOCH) / timedelta(days=1)))
-    return None if kind == "e" else _unescape(stored)
+    return Error(stored) if kind == "e" else _unescape(stored)
+
+
+def _typed_cell(place: str, value: str) -> str:
+    if isinstance(value, Boolean):
+        return f'<c r="{place}" t="b"><v>{int(value == "True")}</v></c>'
+    return f'<c r="{place}" t="{"e" if isinstance(value, Error) else "n"}"><v>{value}</v></c>'
 
 
 def _text(item: ElementTree.Element, space: str) -> str:
@@ -162,11 +185,11 @@ def _text(item: ElementTree.Element, space: str) -> str:
     return _unescape(text)
 
 
-def _plain_number(stored: str) -> str:
+def _plain_number(stored: str) -> Number:
     """The shortest decimal for a stored number, without an exponent or a trailing ``.0``."""
     if stored.isdigit():
-        return stored.lstrip("0") or "0"
-    return format(Decimal(repr(float(stored) + 0.0)).normalize(), "f")
+        return Number(stored.lstrip("0") or "0")
+    return Number(format(Decimal(repr(float(stored) + 0.0)).normalize(), "f"))
 
 
 def _date_styles(styles_xml: bytes, space: str) -> list[str]:

@@ -7,34 +7,42 @@ its output tables, where batch operators can use it with their protection agains
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from geopadron.session import task_count
 from geopadron.sources.commits import Commit, OutputFolder
-from geopadron.sources.files import ANY_AGE
 
 REPLAY_BATCHES = 3
+MAX_ROWS_PER_FILE = 1_000_000
+# By default a stream skips a file that is copied in with a modification time over a week old.
+ANY_AGE = "36500d"
 
 
 def replay_table(path: str, output: OutputFolder, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored Parquet table as a stream of several batches, to backfill the job that writes to ``output``.
+    """A stored Parquet table as a stream of bounded batches, to backfill the job that writes to ``output``.
 
-    The files of a large table are streamed where they lie. A table of very few is cut up once, into
-    the output folder, where a restarted job finds the same files again.
+    A stream cannot split a file, and the table's files may be of any size. So each call first copies those that
+    no earlier call has seen into the output folder, as files of even size. Those make at least ``batches``
+    batches, and a batch has at most one file per task, however large the table is.
     """
     spark = output.spark
-    table = spark.read.parquet(path)
-    files = len(table.inputFiles())
+    table, tasks = spark.read.parquet(path), task_count(spark)
+    rows = table.count()
+    rows_per_file = min(max(math.ceil(rows / (batches * tasks)), 1), MAX_ROWS_PER_FILE)
+    files_per_batch = min(max(math.ceil(rows / rows_per_file / batches), 1), tasks)
+
+    # As a pattern, the path may also be that of a single file.
+    pattern = re.sub(r"(\w)/*$", r"[\1]", path)
+    arrivals = spark.readStream.schema(table.schema).option("maxFileAge", ANY_AGE).parquet(pattern)
     copy = OutputFolder(spark, f"{output.path}/replayed")
-    if files < batches and not copy.commits():
-        copy.publish("rows", table.repartition(batches * spark.sparkContext.defaultParallelism))
-    if copy.commits():
-        path = f"{copy.latest().path}/rows"
-        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    options = {"maxFilesPerTrigger": math.ceil(files / batches), "maxFileAge": ANY_AGE}
-    return spark.readStream.schema(table.schema).options(**options).parquet(path)
+    writer = arrivals.writeStream.format("parquet").options(path=f"{copy.path}/rows", maxRecordsPerFile=rows_per_file)
+    start(writer, copy, every=None).awaitTermination()
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_AGE}
+    return spark.readStream.schema(table.schema).options(**options).parquet(f"{copy.path}/rows")
 
 
 def start(writer: DataStreamWriter, output: OutputFolder, every: str | None) -> StreamingQuery:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geopadron.scaling.lineage import measure
+from geopadron.sources.buckets import BucketedTable
 from geopadron.sources.commits import Commit, OutputFolder
 from geopadron.streaming.batches import commit_each_batch
 
@@ -25,13 +26,16 @@ def track_runs(
     """Keep in ``runs`` each provider's stretches of calls; a late call may join two of them.
 
     A batch is first summed up per time slot as long as the gap, since calls in one slot always share
-    a run. Merging slots and stored runs then takes one row per slot at most, however busy a provider is.
+    a run. Merging them with the stored runs of the batch's own time span then takes one row per slot at
+    most, however busy a provider is.
     """
     gap = f"INTERVAL {max_gap_seconds} SECONDS"
     lasted = "double(CAST(ended_at - started_at AS decimal(18, 6)))"
+    reach = {"first": f"min(started_at) - {gap}", "last": f"max(ended_at) + {gap}"}
 
     def process(batch: DataFrame, commit: Commit) -> None:
-        calls = commit.write(CALLS_TABLE, _unseen_calls(batch, output))
+        history = BucketedTable(output, CALLS_TABLE, ["reply_id"])
+        calls = history.add(commit, _unseen_calls(batch, history))
         slot = F.expr(f"(requested_at - TIMESTAMP_NTZ'0001-01-01') div {gap} AS slot")
         stretches = calls.groupBy("provider", slot).agg(
             F.min("requested_at").alias("started_at"),
@@ -39,26 +43,23 @@ def track_runs(
             F.count("*").alias("calls"),
             F.count_if("failed").alias("failures"),
         )
+        stretches = measure(stretches.drop("slot"), **{end: F.expr(f"string({time})") for end, time in reach.items()})
+        runs = _join_stretches(stretches.frame, gap)
         if output.commits():
-            stretches = stretches.unionByName(output.read(RUNS_TABLE), allowMissingColumns=True)
-        runs = _join_stretches(stretches, gap)
+            stored = output.read(RUNS_TABLE).select(*runs.columns)
+            first, last = (F.lit(stretches.metrics[end]).cast("timestamp_ntz") for end in reach)
+            is_near = F.coalesce((F.col("ended_at") >= first) & (F.col("started_at") <= last), F.lit(False))
+            runs = _join_stretches(stretches.frame.union(stored.where(is_near)), gap).union(stored.where(~is_near))
         limited = runs.join(providers.select("provider", "delay_seconds"), "provider", "left")
         commit.write(RUNS_TABLE, limited.selectExpr(*runs.columns, f"{lasted} < delay_seconds * (calls - 1) too_fast"))
 
     return commit_each_batch(replies, output, process, every)
 
 
-def _unseen_calls(batch: DataFrame, output: OutputFolder) -> DataFrame:
+def _unseen_calls(batch: DataFrame, history: BucketedTable) -> DataFrame:
     """The calls of a batch, once each, without those of earlier batches."""
     failed = "outcome NOT IN ('found', 'not_found') AS failed"
-    distinct = batch.selectExpr("reply_id", "provider", "requested_at", failed).distinct()
-    seen = output.read_all(CALLS_TABLE)
-    if seen is None:
-        return distinct
-    # A copy has the time of its original, so only that stretch of the history has to be read.
-    calls = measure(distinct, first=F.expr("string(min(requested_at))"), last=F.expr("string(max(requested_at))"))
-    first, last = (F.lit(calls.metrics[end]).cast("timestamp_ntz") for end in ("first", "last"))
-    return calls.frame.join(seen.where(F.col("requested_at").between(first, last)), "reply_id", "left_anti")
+    return history.unseen(batch.selectExpr("reply_id", "provider", "requested_at", failed).distinct())
 
 
 def _join_stretches(stretches: DataFrame, gap: str) -> DataFrame:

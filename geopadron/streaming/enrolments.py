@@ -13,6 +13,7 @@ from geopadron.reports.coverage import coverage_report
 from geopadron.rules import DEFAULT_RULES, Rules
 from geopadron.scaling.lineage import materialize
 from geopadron.schema import ADDRESS
+from geopadron.sources.buckets import BucketedTable
 from geopadron.sources.commits import Commit, OutputFolder
 from geopadron.streaming.batches import commit_each_batch, start
 
@@ -38,8 +39,8 @@ def queue_new_addresses(
 
     def process(batch: DataFrame, commit: Commit) -> None:
         addresses = distinct_addresses(cleaned(batch, ADDRESS, rules=rules)).select("address")
-        queued = output.read_all(QUEUE_TABLE)
-        new = addresses if queued is None else addresses.join(queued, "address", "left_anti")
+        seen = BucketedTable(output, ADDRESSES_TABLE, ["address"])
+        new = seen.add(commit, seen.unseen(addresses))
         commit.write(QUEUE_TABLE, new.join(answered, F.expr("lower(address) = query_text"), "left_anti"))
 
     return commit_each_batch(rows, output, process, every)
@@ -76,10 +77,10 @@ def track_daily_coverage(
 
 def _georeference_remembering(records: DataFrame, locator: Locator, output: OutputFolder, commit: Commit) -> DataFrame:
     """Locate only the addresses that no earlier batch has, and add those to the table ``addresses``."""
-    wanted = distinct_addresses(records)
-    known = output.read_all(ADDRESSES_TABLE)
-    if known is None:
-        return locator.attach(records, commit.write(ADDRESSES_TABLE, locator.locate(wanted)))
+    history = BucketedTable(output, ADDRESSES_TABLE, ["address"])
+    wanted, buckets = history.locate(distinct_addresses(records))
+    if (known := history.read(buckets)) is None:
+        return locator.attach(records, history.add(commit, locator.locate(wanted)))
     looked_up = materialize(wanted.join(known.drop("records"), "address", "left"))
-    new = commit.write(ADDRESSES_TABLE, locator.locate(looked_up.where("status IS NULL").select(*wanted.columns)))
+    new = history.add(commit, locator.locate(looked_up.where("status IS NULL").select(*wanted.columns)))
     return locator.attach(records, looked_up.where("status IS NOT NULL").unionByName(new))

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geopadron.operators.cleaning import cleaned
 from geopadron.operators.columns import with_published_names, with_working_names
 from geopadron.rules import DEFAULT_RULES, Rules
 from geopadron.scaling.joins import skew_join
+from geopadron.scaling.lineage import measure
 from geopadron.scaling.windows import latest_rows
 from geopadron.schema import CLEAN_COLUMNS
-from geopadron.sources.commits import Commit, OutputFolder
-from geopadron.sources.files import empty_files, watch_files
+from geopadron.sources.buckets import BucketedTable
+from geopadron.sources.commits import OutputFolder
+from geopadron.sources.files import list_files, open_files
 from geopadron.sources.workbooks import SUFFIX, Workbooks, identify_uploads
-from geopadron.streaming.batches import commit_each_batch
+from geopadron.streaming.batches import start
 
 
 def watch_inbox(
@@ -25,27 +30,36 @@ def watch_inbox(
     rules: Rules = DEFAULT_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Clean the XLSX files that arrive under ``inbox``; read the result with ``current_rows``.
+    """Clean the XLSX files that arrive, or are overwritten, under ``inbox``; read the result with ``current_rows``.
+
+    A version of a file is known by its path, modification time and size. Spark's file source would take a path
+    only once, so the stream is a clock, and each tick takes in the versions that no commit lists yet.
 
     A batch only appends: its rows, its rejected files, and a line per accepted version. The commit
     that adds a newer version thereby replaces all rows of its path at once, and nothing is rewritten.
-    Since a stream reads each name once, a path sent again must arrive under a new name that the
-    upload log explains (see ``identify_uploads``).
     """
     spark = output.spark
 
-    def process(files: DataFrame, commit: Commit) -> None:
-        empty = empty_files(spark, inbox, SUFFIX)
-        books = Workbooks.unpack(identify_uploads(files if empty is None else files.unionByName(empty), upload_log))
+    def taken() -> BucketedTable:
+        return BucketedTable(output, "taken", ["file_path", "modified_ns", "size"])
+
+    def take_in(versions: DataFrame) -> None:
+        listing = measure(versions, size=F.sum("size"))
+        books = Workbooks.unpack(identify_uploads(open_files(listing, inbox), upload_log))
         records = cleaned(books.rows(), "source_row", "workbook_id", *CLEAN_COLUMNS, rules=rules)
-        listed = output.read_all("quarantine")
-        commit.write_all(
-            rows=with_published_names(records),
-            versions=books.accepted().select("file_path", "uploaded_at", "workbook_id", "data_rows"),
-            quarantine=books.rejected().join(listed, "workbook_id", "left_anti") if listed else books.rejected(),
-        )
-
-    return commit_each_batch(watch_files(spark, inbox, SUFFIX, files_per_batch), output, process, every)
+        accepted = books.accepted().select("file_path", "uploaded_at", "workbook_id", "data_rows")
+        with output.commit("batch") as commit:
+            taken().add(commit, listing.frame)
+            commit.write_all(rows=with_published_names(records), versions=accepted, quarantine=books.rejected())
+
+    def tick(*_: object) -> None:
+        new = measure(taken().unseen(list_files(spark, inbox, SUFFIX).frame))
+        batches = math.ceil(new.rows / files_per_batch)
+        for batch in range(batches):
+            take_in(new.frame.where(f"pmod(xxhash64(file_path), {batches}) = {batch}"))
+
+    clock = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return start(clock.writeStream.foreachBatch(tick), OutputFolder.at(spark, None, "clock"), every)
 
 
 def current_rows(output: OutputFolder) -> DataFrame:

@@ -98,6 +98,31 @@ def test_calls_keep_the_providers_delay(addresses):
     assert last_call > 0.05 * (len(SCRIPTS) - 2)
 
 
+def test_workers_take_turns(addresses):
+    clock = ServiceResolver(lambda provider: lambda address: (time.time() % 80, 0.0))
+    times = sorted(row.lat for row in clock(addresses, Provider("shared", 4, 0.4)).collect())
+    assert min(later - earlier for earlier, later in zip(times, times[1:])) > 0.2
+
+
+def test_stored_answers_belong_to_their_provider(spark, addresses, replay, tmp_path):
+    store = OutputFolder(spark, str(tmp_path))
+    for provider in (Provider("alfa"), Provider("bravo"), Provider("alfa")):
+        assert rows_of(resolve_resumably(addresses, replay, provider, store)) == rows_of(replay(addresses, provider))
+
+
+def test_a_reused_log_is_read_once(spark, addresses, replay):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    reused = LogResolver(replay.replies.mapInArrow(counted, REPLIES), reused=True)
+    assert rows_of(reused(addresses, Provider())) == rows_of(reused(addresses, Provider())) == ENDINGS
+    assert reads.value == replay.replies.count()
+
+
 def test_after_a_stop_only_the_rest_is_asked(spark, addresses, replay, tmp_path):
     store, asked, portions_left = OutputFolder(spark, str(tmp_path)), [], [1]
 

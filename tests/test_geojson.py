@@ -58,6 +58,8 @@ def test_what_cannot_be_used_is_listed_with_its_reason(spark, tmp_path):
         "doubled.geojson": collection(feature()) * 2,
         "empty.geojson": b"",
         "feature.geojson": json.dumps(feature()).encode(),
+        "junk.geojson": collection(feature()) + b"] junk",
+        "lax.geojson": collection(feature()).replace(b'"', b"'"),
         "local.geojson": collection(feature(), crs="LOCAL:4326"),
         "mixed.geojson": collection(*(feature(geometry=shape) for shape in odd), feature()),
     }
@@ -65,7 +67,7 @@ def test_what_cannot_be_used_is_listed_with_its_reason(spark, tmp_path):
     incomplete = "not a complete GeoJSON FeatureCollection"
     reasons = ["not a polygon: Point", "no geometry", "no vertices", "malformed coordinates", "malformed coordinates"]
     assert rows_of(delivery.rejected.drop("file_id")) == [
-        *((f"{name}.geojson", None, incomplete) for name in ("cut", "doubled", "empty", "feature")),
+        *((f"{name}.geojson", None, incomplete) for name in ("cut", "doubled", "empty", "feature", "junk", "lax")),
         ("local.geojson", None, "unsupported coordinate system: LOCAL:4326"),
         *(("mixed.geojson", number, reason) for number, reason in enumerate(reasons)),
     ]

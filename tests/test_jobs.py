@@ -1,20 +1,40 @@
 """Stored output: all or nothing, reruns, merges and the command line."""
 
+import json
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from geopadron import cli
+from geopadron.functions.projections import TransverseMercator
 from geopadron.jobs import merging
-from geopadron.jobs.registry import registry_job
+from geopadron.jobs.registry import Coverage, offline_job, registry_job
+from geopadron.jobs.reviews import review_job
 from geopadron.operators.resolvers import Provider
 from geopadron.plans import sections
 from geopadron.plans.catalog import QUERIES
 from geopadron.plans.statements import statement
 from geopadron.schema import ORIGIN_COLUMNS, PUBLISHED_COLUMNS, SchemaError
+from geopadron.sources.buckets import BucketedTable
 from geopadron.sources.commits import OutputFolder
+from geopadron.spatial.zones import ZoneIndex
 from tests.sheets import fill_folder, read_back, workbook
-from tests.support import PROVIDERS, REPLIES, duck, frame, layer_of, registry_of, rows_of
+from tests.support import (
+    GAZETTEER,
+    PROVIDERS,
+    REGISTRY,
+    REPLIES,
+    arrow_table,
+    duck,
+    frame,
+    layer_of,
+    rectangle,
+    registry_of,
+    registry_rows,
+    rows_of,
+)
 
 
 @pytest.fixture
@@ -80,9 +100,27 @@ def test_merging_enrolments_in_any_order_or_twice(spark, store):
     merging.merge_enrolments(store, new, new_label)
     assert [label for label, _ in merging.pending_years(store, registry, "uploaded_at", "record_id")] == [old_label]
     merging.merge_enrolments(store, old, old_label)
-    merging.merge_enrolments(store, new)
-    assert rows_of(store.read("enrolments").select("record_id", "CALLE")) == [(1, "")]
-    assert rows_of(store.read_all("quarantine").select("record_id", "reason")) == [(3, "no ANO_PROGRAMA")]
+    merging.merge_enrolments(store, registry)
+    assert rows_of(merging.enrolments(store).read().select("record_id", "CALLE")) == [(1, "")]
+    set_aside = merging.quarantine(store, "record_id").read()
+    assert rows_of(set_aside.select("record_id", "reason")) == [(3, "no ANO_PROGRAMA")]
+
+
+def test_a_batch_of_one_row_rewrites_one_bucket(spark, store):
+    replies = [(n, "alfa", f"text {n}", datetime(2024, 1, 1), "not_found") for n in range(200)]
+    for batch in (replies, [(200, "alfa", "text 7", datetime(2024, 1, 2), "found", 1.0, 2.0)]):
+        merging.merge_replies(store, frame(spark, batch, REPLIES), [Provider("alfa")])
+    assert len(list(Path(store.latest().path, "geocode_cache").glob("bucket=*"))) == 1
+    assert rows_of(merging.geocode_cache(store).read().groupBy("status").count()) == [("found", 1), ("miss", 199)]
+
+
+def test_the_parts_of_a_growing_table_stay_few(spark, store, monkeypatch):
+    monkeypatch.setattr("geopadron.sources.buckets.MAX_PARTS", 2)
+    for batch in range(5):
+        with store.commit() as commit:
+            BucketedTable(store, "log", ["key"]).add(commit, frame(spark, [(0, batch)], "key int, batch int"))
+    stored = BucketedTable(store, "log", ["key"]).read()
+    assert rows_of(stored) == [(0, batch) for batch in range(5)] and len(stored.inputFiles()) <= 2
 
 
 def test_a_later_miss_or_failure_never_erases_a_cached_hit(spark, store):
@@ -93,9 +131,74 @@ def test_a_later_miss_or_failure_never_erases_a_cached_hit(spark, store):
     ]
     for batch in batches:
         merging.merge_replies(store, frame(spark, batch, REPLIES), [Provider("alfa")])
-    cache = store.read("geocode_cache").select("query_text", "status", "lat", "reply_id")
+    cache = merging.geocode_cache(store).read().select("query_text", "status", "lat", "reply_id")
     assert rows_of(cache) == [("a", "found", 1.0, 1), ("b", "miss", None, 2)]
-    assert rows_of(store.read_all("quarantine").select("reply_id", "reason")) == [(5, "unknown provider")]
+    set_aside = merging.quarantine(store, "reply_id").read()
+    assert rows_of(set_aside.select("reply_id", "outcome", "reason")) == [(5, "timeout", "unknown provider")]
+
+
+@pytest.fixture
+def offline_input(tmp_path):
+    """A register, a directory with its first address, and a section around that in UTM zone 13."""
+    shape = {"type": "Polygon", "coordinates": [rectangle(490_000, 2_200_000, 510_000, 2_300_000)]}
+    features = [{"properties": {"SECCION": 12}, "geometry": shape}]
+    layer = {"type": "FeatureCollection", "crs": {"properties": {"name": "EPSG:32613"}}, "features": features}
+    folder = fill_folder(tmp_path / "in", {"zones/a.geojson": json.dumps(layer).encode(), "zones/b.geojson": b"{"})
+    entry = (1, "Pino, Corregidora, Queretaro", 20.5, -105.0)
+    pq.write_table(arrow_table(registry_rows([{"calle": "Pino"}, {}]), REGISTRY), f"{folder}/registry.parquet")
+    pq.write_table(arrow_table([entry], GAZETTEER), f"{folder}/gazetteer.parquet")
+    return folder
+
+
+def test_the_offline_job_needs_no_providers_and_takes_other_systems(spark, offline_input, store):
+    registry, gazetteer = (spark.read.parquet(f"{offline_input}/{name}.parquet") for name in ("registry", "gazetteer"))
+    with pytest.raises(SchemaError, match="lat"):
+        offline_job(registry, gazetteer.drop("lat"), "nowhere", store.path)
+    systems = {"EPSG:32613": TransverseMercator(-105)}
+    run = offline_job(registry, gazetteer, f"{offline_input}/zones", store.path, systems=systems)
+    assert rows_of(run.records.select("latitud", "seccion_electoral")) == [(20.5, "12"), (None, None)]
+    assert (run.coverage, store.read("rejected_zones").first().file_path) == (Coverage(2, 1, 1), "b.geojson")
+
+
+def test_the_command_line_takes_geojson_sections(offline_input, store):
+    options = f"--gazetteer={offline_input}/gazetteer.parquet", f"--zones={offline_input}/zones", "--utm-zone=13"
+    cli.main(["registry", f"{offline_input}/registry.parquet", store.path, "--georeference", *options])
+    assert rows_of(store.read("coverage")) == [(2, 1, 1)]
+
+
+def test_a_stopped_job_repeats_no_answered_call(spark, store, monkeypatch):
+    monkeypatch.setattr("geopadron.operators.geocoding.ADDRESSES_PER_COMMIT", 4)
+    asked, portions_left = [], [1]
+
+    def service(addresses, provider):
+        portions_left.pop()
+        asked.extend(row.address for row in addresses.collect())
+        return addresses.selectExpr("*", "'found' AS status", "1 AS calls", "1D AS lat", "1D AS lon")
+
+    registry = registry_of(spark, [{"calle": "Pino", "numext": str(n)} for n in range(1, 9)])
+    options = {"georeference": True, "resolver": service, "zones": layer_of(spark, [[[rectangle(0, 0, 2, 2)]]])}
+    with pytest.raises(IndexError):
+        registry_job(registry, store.path, **options)
+    portions_left.extend([1, 1])
+    assert registry_job(registry, store.path, **options).coverage == Coverage(8, 8, 8)
+    assert len(asked) == len(set(asked)) == 8
+
+
+def test_a_lead_in_verdicts_moves_only_its_own_record(spark, store):
+    placed = [(1, 1.0, 1.0, "1"), (2, 1.0, 1.0, "1"), (3,), (4,)]
+    placed = frame(spark, placed, "record_id long, latitud double, longitud double, seccion_electoral string")
+    gazetteer = frame(spark, [(10, "", 95.0, 1.0), (11, "", 9.0, 9.0), (12, "", 1.5, 1.5)], GAZETTEER)
+    verdicts = [(1, gaz_id, True) for gaz_id in (10, 10, 12, 11)]
+    verdicts += [(2, 12, True), (2, 12, False), (3, 12, True), (4, 12, None)]
+    reviews = frame(spark, verdicts, "record_id long, gaz_id long, same_place boolean")
+    run = review_job(placed, reviews, gazetteer, ZoneIndex.of(layer_of(spark, [[[rectangle(0, 0, 2, 2)]]])), store.path)
+    assert rows_of(run.records.drop("longitud", "previous_latitud")) == [
+        (1, 9.0, None, "review", 11, "1"),
+        (2, 1.0, "1", "provider", None, "1"),
+        (3, 1.5, "1", "review", 12, None),
+        (4, None, None, "none", None, None),
+    ]
+    assert (run.before, run.after) == (Coverage(4, 2, 2), Coverage(4, 3, 2))
 
 
 def test_the_command_line_georeferences_a_table(small_dir, store):
@@ -109,10 +212,12 @@ def test_the_command_line_cleans_workbooks_by_other_rules(spark, tmp_path, capsy
     fill_folder(tmp_path, {"in/a.xlsx": workbook({"Calle": "Pino"}), "rules.json": b'{"municipality": "TOLIMAN"}'})
     command = ["workbooks", f"{tmp_path}/in", f"{tmp_path}/out"]
     cli.main([*command, "--rules", f"{tmp_path}/rules.json"])
-    assert read_back(tmp_path / "out/a.xlsx")[1][1][-1] == "PINO, TOLIMAN, QUERETARO"
+    assert read_back(*tmp_path.glob("out/*/workbooks/a.xlsx"))[1][1][-1] == "PINO, TOLIMAN, QUERETARO"
+    cli.main(["preview", f"{tmp_path}/in"])
+    assert "Calle: Pino" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         cli.main([*command, "--georeference"])
-    assert "georeferencing needs: providers, resolver, zone_folder" in capsys.readouterr().err
+    assert "georeferencing needs: resolver, zone_folder" in capsys.readouterr().err
 
 
 def test_the_command_line_lists_and_runs_queries(small_dir, store, capsys):

@@ -69,7 +69,7 @@ def odd_dir(small_dir, tmp_path_factory):
         ),
     }
     folder = tmp_path_factory.mktemp("odd")
-    for name in ("providers", "former_zones", *added):
+    for name in ("providers", "former_zones", "address_reviews", *added):
         parts = [given(name), *([added[name].cast(given(name).schema)] if name in added else [])]
         pq.write_table(pa.concat_tables(parts), folder / f"{name}.parquet")
     return str(folder)

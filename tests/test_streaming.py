@@ -152,3 +152,23 @@ def test_a_finished_backfill_has_nothing_left_to_do(spark, small_dir, output):
     first = rows_of(streams.stream_geocoding_runs(spark, small_dir, output.path))
     assert rows_of(streams.stream_geocoding_runs(spark, small_dir, output.path)) == first
     assert len(output.commits()) == 3
+
+
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_backfill_picks_up_a_file_added_to_a_small_table(spark, output, tmp_path, files):
+    (table := tmp_path / "registry.parquet").mkdir()
+    rows = registry_rows([{}] * 10 * (files + 1))
+    for part in range(files + 1):
+        pq.write_table(arrow_table(rows[10 * part : 10 * part + 10], REGISTRY), table / f"{part}.parquet")
+        if part >= files - 1:
+            stored = streams.stream_clean_registry(spark, str(tmp_path), output.path)
+            assert rows_of(stored.select("record_id")) == [(n + 1,) for n in range(10 * part + 10)]
+
+
+def test_a_file_overwritten_in_the_inbox_replaces_its_rows(spark, output, tmp_path):
+    for streets in (["OLMO", "PINO"], ["ROBLE"]):
+        inbox = fill_folder(tmp_path / "inbox", {"_a.xlsx": workbook(*({"Calle": street} for street in streets))})
+        watch_inbox(inbox, output).awaitTermination()
+        assert rows_of(current_rows(output).select("calle")) == list(zip(streets))
+    watch_inbox(inbox, output).awaitTermination()
+    assert len(output.commits()) == 2

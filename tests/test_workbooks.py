@@ -2,7 +2,8 @@
 
 import io
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -16,7 +17,7 @@ from geopadron.sources import xlsx
 from geopadron.sources.commits import OutputFolder
 from geopadron.sources.files import write_atomically
 from geopadron.sources.workbook_export import write_workbooks
-from geopadron.sources.workbooks import read_workbooks
+from geopadron.sources.workbooks import preview_workbooks, read_workbooks
 from tests.sheets import HEADERS, fill_folder, package, read_back, workbook
 from tests.support import PROVIDERS, REPLIES, duck, frame, in_order, rectangle, rows_of
 
@@ -34,7 +35,7 @@ def test_every_kind_of_cell_is_read_as_text():
         "<c><v>-0</v></c>": "0",
         '<c s="1"><v>45000.75</v></c>': "45000.75",
         '<c t="d"><v>2024-01-01T12:00:00</v></c>': "45292.5",
-        '<c t="e"><v>#REF!</v></c>': None,
+        '<c t="e"><v>#REF!</v></c>': "#REF!",
         '<c s="1"/>': None,
         '<c t="b"><v>0</v></c>': "False",
     }
@@ -127,19 +128,20 @@ def test_the_job_writes_one_workbook_per_accepted_file_and_a_rerun_completes_the
     assert list(tmp_path.iterdir()) == []
 
     run = workbook_job(spark, inbox, str(tmp_path))
-    written = {str(path.relative_to(tmp_path)) for path in tmp_path.rglob("*.xlsx", case_sensitive=False)}
+    folder = Path(run.folder)
+    written = {str(path.relative_to(folder)) for path in tmp_path.rglob("*.xlsx", case_sensitive=False)}
     assert written == {"módulo 1/good.xlsx", "shuffled.XLSX", "header only.xlsx"}
-    assert read_back(tmp_path / "header only.xlsx") == (["Limpio"], [list(PUBLISHED_COLUMNS)])
+    assert read_back(folder / "header only.xlsx") == (["Limpio"], [list(PUBLISHED_COLUMNS)])
 
-    _, (_, *rows) = read_back(tmp_path / "módulo 1/good.xlsx")
+    _, (_, *rows) = read_back(folder / "módulo 1/good.xlsx")
     returned = run.records.where("calle IS DISTINCT FROM 'OLMO'").orderBy("source_row")
     assert rows == [list(row[2:]) for row in returned.collect()]
     assert [row[-1] for row in rows] == ["AVENIDA PINO, 7, CORREGIDORA, QUERETARO", *["CORREGIDORA, QUERETARO"] * 2]
 
-    _, (header, row) = read_back(tmp_path / "shuffled.XLSX")
+    _, (header, row) = read_back(folder / "shuffled.XLSX")
     assert (header[:3], row[:2]) == (["NOTA", "ESTADO", "NOMBRE(S)_DE_PILA"], [" =x ", "QUERETARO"])
     assert header[-4:] == ["NOMBRE_COMPLETO", "MUNICIPIO", "ANO_PROGRAMA", "DIRECCION_HOMOLOGADA"]
-    assert OutputFolder(spark, f"{tmp_path}/reports").read("rejected").count() == 7
+    assert OutputFolder(spark, str(tmp_path)).read("rejected").count() == 7
 
 
 def test_the_job_georeferences_from_geojson(spark, inbox, tmp_path):
@@ -156,11 +158,66 @@ def test_the_job_georeferences_from_geojson(spark, inbox, tmp_path):
         workbook_job(spark, inbox, f"{tmp_path}/out", provider="omega", **options)
     assert not (tmp_path / "out").exists()
 
-    assert workbook_job(spark, inbox, f"{tmp_path}/out", **options).coverage == Coverage(4, 1, 1)
-    _, rows = read_back(tmp_path / "out/módulo 1/good.xlsx")
+    run = workbook_job(spark, inbox, f"{tmp_path}/out", **options)
+    assert run.coverage == Coverage(4, 1, 1)
+    _, rows = read_back(f"{run.folder}/módulo 1/good.xlsx")
     expected = [["LATITUD", "LONGITUD", "SECCION_ELECTORAL"], [20.5, -100.25, "0012"], [None] * 3, [None] * 3]
     assert [row[-3:] for row in rows] == expected
-    assert OutputFolder(spark, f"{tmp_path}/out/reports").read("rejected_zones").first().file_path == "b.geojson"
+    assert OutputFolder(spark, f"{tmp_path}/out").read("rejected_zones").first().file_path == "b.geojson"
+
+
+def test_no_file_is_hidden_by_its_name_and_no_header_by_its_case(spark, tmp_path):
+    shouted = workbook({"IDENTIFICADOR": "X1"}, headers=["IDENTIFICADOR", *HEADERS[3:]])
+    extra = workbook({"Curp": "X2"}, headers=["Curp", *HEADERS[3:]])
+    files = {"_entrega.xlsx": shouted, "_2024/.b/c.xlsx": extra, "_2024/empty.xlsx": b""}
+    books = read_workbooks(spark, fill_folder(tmp_path, files))
+    found = rows_of(books.rows("file_path").select("file_path", "identificador"))
+    assert found == [("_2024/.b/c.xlsx", None), ("_entrega.xlsx", "X1")]
+    assert rows_of(books.rejected().select("file_path")) == [("_2024/empty.xlsx",)]
+    with pytest.raises(FileNotFoundError):
+        read_workbooks(spark, f"{tmp_path}/absent")
+
+
+def text_row(*texts):
+    return "".join(f'<c t="inlineStr"><is><t>{text}</t></is></c>' for text in texts)
+
+
+def test_extra_cells_are_exported_unchanged_and_a_rerun_drops_a_file_that_broke(spark, tmp_path):
+    cells = f'<c><v>12.5</v></c>{text_row("N/A", "12.5")}<c t="b"><v>1</v></c><c t="e"><v>#REF!</v></c>'
+    sheet = package(f'<row>{text_row(*"abcd", "Curp", *HEADERS[3:])}</row><row>{cells}<c t="e"><v>#N/A!</v></c></row>')
+    run = workbook_job(spark, fill_folder(tmp_path / "in", {"a.xlsx": sheet}), f"{tmp_path}/out")
+    (_, header), (_, row) = xlsx.read_sheet(Path(run.folder, "a.xlsx").read_bytes())
+    assert header[:6] == [*"ABCD", "CURP", "NOMBRE(S)_DE_PILA"]
+    assert row[:6] == ["12.5", "N/A", "12.5", "True", "#REF!", None]
+    assert [type(cell) for cell in row[:5]] == [xlsx.Number, str, str, xlsx.Boolean, xlsx.Error]
+
+    rerun = workbook_job(spark, fill_folder(tmp_path / "in", {"a.xlsx": b"broken"}), f"{tmp_path}/out")
+    assert (list(Path(rerun.folder).iterdir()), rerun.rejected.count()) == ([], 1)
+
+
+def test_a_preview_shows_any_readable_sheet_up_to_its_last_row_and_column(spark, tmp_path):
+    far = '<row r="9"><c r="C9" t="e"><v>#REF!</v></c></row>'
+    files = {
+        "long.xlsx": package(f'<row>{text_row("x", "x")}</row><row r="3">{text_row(" a ", "N/A")}</row>{far}'),
+        "short.xlsx": package("<row/><row><c><v>7.0</v></c></row>"),
+        "header only.xlsx": workbook(),
+        "broken.xlsx": b"broken",
+    }
+    cells, unreadable = preview_workbooks(spark, fill_folder(tmp_path, files), rows=2)
+    assert rows_of(cells.drop("workbook_id")) == [
+        *(("long.xlsx", 2, *cell) for cell in [(1, "x", None), (2, "x.1", None), (3, None, None)]),
+        *(("long.xlsx", 3, *cell) for cell in [(1, "x", " a "), (2, "x.1", None), (3, None, None)]),
+        ("short.xlsx", 2, 1, None, "7"),
+    ]
+    assert rows_of(unreadable.select("file_path")) == [("broken.xlsx",)]
+
+
+def test_files_are_cut_exactly_between_rows_microseconds_apart(spark, as_if_large, tmp_path):
+    rows = [(n % 2 or None, datetime(2024, 1, 1) + timedelta(microseconds=n), -n) for n in range(60)]
+    table = frame(spark, rows, "team int, at timestamp_ntz, id int")
+    files = write_workbooks(table, str(tmp_path), ["at", "id"], ["team"], rows_per_file=7)
+    expected = [(team or None, n + 1, min(30 - 7 * n, 7), -14 * n - team) for team in (1, 0) for n in range(5)]
+    assert rows_of(files.select("team", "file_no", "data_rows", "first_row.id")) == expected
 
 
 def test_the_job_will_not_write_among_its_inputs(spark, inbox):
