@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopadron.scaling.lineage import Measured, measure
-from geopadron.schema import quoted
+from geopadron.schema import quoted, spare_name
 from geopadron.session import task_count
 
 SAMPLE_FRACTION = 0.01
@@ -57,10 +57,11 @@ def skew_join(
     salts = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in hot.items())})")[key_hash]
     # A hash of the row, unlike a random number, deals it the same way when a lost task runs again.
     hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*hashable), salts)).otherwise(0))
+    salt = spare_name(rows, "_salt")
+    dealt = rows.withColumn(salt, F.when(is_hot, F.pmod(F.hash(*hashable), salts)).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    repeated = table.frame.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    repeated = table.frame.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
+    return dealt.join(repeated, [*keys, salt], how).drop(salt)
 
 
 def weighed_join(rows: DataFrame, table: DataFrame | Measured, on: str | list[str], how: str = "inner") -> DataFrame:

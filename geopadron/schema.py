@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+
 # Row 1 of an enrolment sheet. "Nombre.1" is its second "Nombre", which holds the programme.
 SHEET_HEADERS = (
     "IdUsuario",
@@ -107,6 +109,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """A column name like ``name`` that the DataFrame does not have."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def require_columns(present: Iterable[str], required: Iterable[str], table: str) -> None:
     """Refuse a table that lacks any of the required columns, naming them all."""
     missing = sorted(set(required) - set(present))
