@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import heapq
-from array import array
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
@@ -16,12 +15,14 @@ from pyspark.sql import functions as F
 
 from geopadron.llm.frames import with_fields
 from geopadron.llm.pretokenize import Pretokenizer
-from geopadron.llm.words import binaries, bytes_of, offsets_of, portions, sums
+from geopadron.llm.words import binaries, bytes_of, offsets_of, portions, run_lengths, run_starts, sums
 
-CACHE_BYTES = 64 << 20
+CACHED_PIECES = 100_000
+# Longer pieces are merged one by one, since merging side by side takes a step per byte of the longest.
+SIDE_BY_SIDE_BYTES = 48
 DECODED_ROWS = 500
 
-_BYTES_PER_ENTRY = 150
+_NO_RANK = np.iinfo(np.int32).max
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -61,32 +62,75 @@ def decode_tokens(docs: DataFrame, ranks: Mapping[bytes, int], ids_col: str = "t
 
 
 class Encoder:
-    """Encodes many texts at once. Each distinct piece is merged once, and remembered within ``CACHE_BYTES``."""
+    """Encodes many texts at once. A distinct piece is merged once, and about ``CACHED_PIECES`` are remembered."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks, self._pretokenizer = ranks, Pretokenizer()
-        self._lengths = pc.binary_length(_tokens_by_rank(ranks)).fill_null(0).to_numpy()
-        self._cache, self._cached_bytes = {}, 0
+        self._tokens = _tokens_by_rank(ranks).cast(pa.binary())
+        self._lengths = pc.binary_length(self._tokens).fill_null(0).to_numpy()
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        self._byte_pair_ranks = np.full((256, 256), _NO_RANK, np.int32)
+        for token in (token for token in ranks if len(token) == 2):
+            self._byte_pair_ranks[*token] = ranks[token]
+        joins = np.fromiter(_joins(ranks), (np.int64, 2))
+        self._pairs, self._pair_ranks = joins[np.argsort(joins[:, 0])].T.copy()
+        self._cached_pieces, self._cached_ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         """(token_ids, token_offsets) for each text."""
         data, text_offsets = bytes_of(texts)
         piece_offsets = self._pretokenizer.piece_offsets(data, text_offsets)
-        pieces = binaries(data, piece_offsets).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        merged = pa.array([self._cache.get(piece) or self._merge(piece) for piece in distinct], pa.large_binary())
-        packed, packed_offsets = bytes_of(merged.take(pieces.indices))
+        packed, packed_offsets = bytes_of(self._packed_ids(binaries(data, piece_offsets)))
         ids, firsts = packed.view(np.int32), packed_offsets[np.searchsorted(piece_offsets, text_offsets)] // 4
         starts = offsets_of(self._lengths.take(ids))[:-1] - text_offsets[:-1].repeat(np.diff(firsts))
         lists = [pa.ListArray.from_arrays(firsts.astype(np.int32), values) for values in (ids, starts.astype(np.int32))]
         return pa.StructArray.from_arrays(lists, ["token_ids", "token_offsets"])
 
-    def _merge(self, piece: bytes) -> bytes:
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        self._cache[piece] = packed = array("i", merge_pairs(piece, self._ranks)).tobytes()
-        self._cached_bytes += _BYTES_PER_ENTRY + len(piece) + len(packed)
-        return packed
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        """Each piece's ids as bytes. When the cache is full it keeps the pieces that these texts have used."""
+        cached = len(self._cached_pieces)
+        numbered = pa.concat_arrays([self._cached_pieces, pieces]).dictionary_encode()
+        distinct, numbers = numbered.dictionary, numbered.indices[cached:]
+        ids = pa.concat_arrays([self._cached_ids, self._merge(distinct[cached:]).cast(pa.large_binary())])
+        kept = numbers.unique()[:CACHED_PIECES] if len(distinct) > CACHED_PIECES else np.arange(len(distinct))
+        self._cached_pieces, self._cached_ids = distinct.take(kept), ids.take(kept)
+        return ids.take(numbers)
+
+    def _merge(self, pieces: pa.Array) -> pa.Array:
+        """``merge_pairs`` for many pieces side by side: in each step, every unfinished one joins its best pair."""
+        is_long = pc.greater(pc.binary_length(pieces), SIDE_BY_SIDE_BYTES)
+        # A piece that is a token stays whole, even if no order of merges leads to it.
+        is_alone = pc.or_(is_long, pc.is_in(pieces, self._tokens))
+        alone = [np.int32(merge_pairs(piece, self._ranks)).tobytes() for piece in pieces.filter(is_alone).to_pylist()]
+
+        data, offsets = bytes_of(pc.if_else(is_alone, b"", pieces))
+        ids, owners = self._byte_ids.take(data), np.arange(len(pieces)).repeat(np.diff(offsets))
+        joined, finished = np.full(len(ids), _NO_RANK), [(owners[:0], ids[:0])]
+        joined[:-1] = np.where(owners[:-1] == owners[1:], self._byte_pair_ranks[data[:-1], data[1:]], _NO_RANK)
+        while len(ids):
+            starts = run_starts(owners)
+            best = np.minimum.reduceat(joined << 32 | np.arange(len(ids)), starts)
+            goes_on = best >> 32 != _NO_RANK
+            lefts, stays = best[goes_on] & 0xFFFFFFFF, goes_on.repeat(run_lengths(starts, len(ids)))
+            finished.append((owners[~stays], ids[~stays]))
+            ids[lefts], stays[lefts + 1] = joined[lefts], False
+            lefts = np.cumsum(stays)[lefts] - 1
+            ids, owners, joined = ids[stays], owners[stays], joined[stays]
+            for changed in (lefts, np.maximum(lefts - 1, 0)):
+                joined[changed] = self._joined(ids, owners, changed)
+
+        owners, ids = (np.concatenate(field) for field in zip(*finished))
+        in_order = ids[np.argsort(owners, kind="stable")].astype(np.int32)
+        merged = binaries(in_order, offsets_of(np.bincount(owners, minlength=len(pieces))))
+        return pc.replace_with_mask(merged, is_alone, pa.array(alone, pa.binary()))
+
+    def _joined(self, ids: np.ndarray, owners: np.ndarray, lefts: np.ndarray) -> np.ndarray:
+        """The rank of the tokens at ``lefts`` joined with the next of their piece, or ``_NO_RANK``."""
+        rights = np.minimum(lefts + 1, len(ids) - 1)
+        pairs = ids[lefts] << 32 | ids[rights]
+        places = np.searchsorted(self._pairs, pairs)
+        is_pair = (self._pairs[places] == pairs) & (owners[lefts] == owners[rights]) & (lefts < rights)
+        return np.where(is_pair, self._pair_ranks[places], _NO_RANK)
 
 
 def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -114,6 +158,15 @@ def merge_pairs(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[piece[start:end]] for start, end in enumerate(ends) if end <= size]
 
 
+def _joins(ranks: Mapping[bytes, int]) -> Iterator[tuple[int, int]]:
+    """Every two tokens that make a third, as one number, with the third's rank; and an entry after all of those."""
+    for token, rank in ranks.items():
+        for at in range(1, len(token)):
+            if token[:at] in ranks and token[at:] in ranks:
+                yield ranks[token[:at]] << 32 | ranks[token[at:]], rank
+    yield _NO_RANK << 32, _NO_RANK
+
+
 def _tokens_by_rank(ranks: Mapping[bytes, int]) -> pa.Array:
     """The token of each rank; null for unused ranks, and after the last one."""
     tokens = {rank: token for token, rank in ranks.items()}

@@ -1,6 +1,7 @@
 """Pre-tokenising and encoding against the regular expression and the tiktoken library."""
 
 import hashlib
+import random
 import sys
 
 import pyarrow as pa
@@ -55,11 +56,19 @@ def test_every_code_point_is_classed_as_the_library_does(pretokenizer, kind):
 
 
 def test_tokens_are_right_even_if_the_cache_keeps_overflowing(ranks, library, monkeypatch):
-    monkeypatch.setattr("geopadron.llm.bpe.CACHE_BYTES", 500)
+    monkeypatch.setattr("geopadron.llm.bpe.CACHED_PIECES", 30)
     texts = ["a" * 5_001, "ab" * 3_000 + " " * 777 + "x", "=" * 999, "'s" * 99]
     texts.append("They'll've <|endoftext|> 12345678 日本語 🏠🏠")
-    encoded = Encoder(ranks).encode(pa.array(texts)).field("token_ids").to_pylist()
-    assert encoded == [library.encode_ordinary(text) for text in texts]
+    chance, encoder = random.Random(1), Encoder(ranks)
+    noise = [["".join(chance.choices("aaabeehnst=0é ", k=200)) for _ in range(count % 4)] for count in range(100)]
+    for batch in (texts, [""], texts[::-1], *noise):
+        encoded = encoder.encode(pa.array(batch, pa.string())).field("token_ids").to_pylist()
+        assert encoded == [library.encode_ordinary(text) for text in batch]
+
+
+def test_a_piece_that_is_a_token_stays_whole_without_merges_that_lead_to_it():
+    own = {**{bytes([byte]): byte for byte in range(256)}, b"abc": 256}
+    assert Encoder(own).encode(pa.array(["abc", "abcd"])).field("token_ids").to_pylist() == [[256], [*b"abcd"]]
 
 
 def test_round_trip_and_offsets(spark, ranks, library):
