@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geopadron.llm.frames import split_by_keys
 from geopadron.llm.words import bytes_of, distinct_per_group, find_words, hash_runs, hash_words, portions, ranks, sums
 from geopadron.scaling.lineage import measure
 from geopadron.session import task_count
@@ -89,10 +90,13 @@ def fit_quality_model(
     out, several labels of one id are averaged, and a repeated document counts each time. With no labelled
     document every score is 0.5.
     """
-    verdicts = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("double").alias("label"))
-    verdicts = verdicts.where("label BETWEEN 0 AND 1").groupBy("doc_id").agg(F.avg("label").alias("label"))
+    doc_id = F.col(id_col).cast("string")
+    verdicts = labels.select(doc_id.alias("doc_id"), F.col(label_col).cast("double").alias("label"))
+    verdicts = verdicts.where("label BETWEEN 0 AND 1")
+    labelled, _ = split_by_keys(docs, doc_id, verdicts.select("doc_id"))
+    verdicts = verdicts.groupBy("doc_id").agg(F.avg("label").alias("label"))
     described = F.arrow_udf(_described, "array<double>")(F.col(text_col).cast("string"))
-    examples = docs.select(F.col(id_col).alias("doc_id"), described.alias("statistics")).join(verdicts, "doc_id")
+    examples = labelled.select(doc_id.alias("doc_id"), described.alias("statistics")).join(verdicts, "doc_id")
     spreads = F.array(*(F.stddev_pop(F.col("statistics")[position]) for position in range(len(STATISTICS))))
     examples = measure(examples.drop("doc_id"), spreads=spreads)
 
