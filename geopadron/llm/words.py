@@ -34,6 +34,17 @@ def portions(batches: Iterable, column: str | None = None, limit: int = PORTION_
         starts = run_starts((np.cumsum(sizes) - sizes) // limit)
         for start, length in zip(starts, run_lengths(starts, len(batch))):
             yield batch.slice(start, length)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A Python worker serves task after task, and Arrow's and NumPy's allocators would each keep the most that any
+    of those tasks has needed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
