@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopadron.llm.words import binaries, bytes_of, run_starts
+from geopadron.llm.words import binaries, bytes_of, release_memory, run_starts
 from geopadron.session import task_count
 
 RECORDS_PER_BUCKET = 2_000_000
@@ -46,15 +46,18 @@ class Blocks:
 
 
 def bucket_count(spark: SparkSession, records: float) -> int:
-    """Enough buckets to bound a task's memory and, unless there is next to nothing to do, to use every core."""
-    busy = min(spark.sparkContext.defaultParallelism, 20 * records / RECORDS_PER_BUCKET)
-    return math.ceil(max(records / RECORDS_PER_BUCKET, busy, 1))
+    """Enough buckets to bound a task's memory, and at least one for each shuffle partition."""
+    return max(math.ceil(records / RECORDS_PER_BUCKET), task_count(spark))
 
 
-def per_bucket(blocks: DataFrame, function: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply a function to all blocks of each bucket."""
-    dealt = blocks.repartitionById(task_count(blocks.sparkSession), "bucket")
-    return dealt.groupBy("bucket").applyInArrow(lambda rows: pa.Table.from_batches([function(rows)]), schema)
+def per_bucket(blocks: DataFrame, buckets: int, work: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    """Let one task work on all blocks of each bucket."""
+
+    def applied(rows: pa.Table) -> pa.Table:
+        release_memory()
+        return pa.Table.from_batches([work(rows)])
+
+    return blocks.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(applied, schema)
 
 
 def sample_rows(rows: DataFrame, count: int, *keys: str) -> tuple[DataFrame, int]:
@@ -83,6 +86,15 @@ def look_up(keys: np.ndarray, listed: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return asked[found], places[found]
 
 
+def first_seen(seen: set[tuple], *columns: np.ndarray) -> np.ndarray:
+    """For each row, whether it is the first with its values, given those ``seen`` so far, to which it is added."""
+    is_new = np.zeros(len(columns[0]), bool)
+    for row, values in enumerate(zip(*(column.tolist() for column in columns))):
+        is_new[row] = values not in seen
+        seen.add(values)
+    return is_new
+
+
 def occurs_again(keys: np.ndarray) -> np.ndarray:
     """For each key, whether it is in the array more than once."""
     order = np.argsort(keys)

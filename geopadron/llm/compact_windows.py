@@ -18,8 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopadron.llm.blocks import Blocks, bucket_count, hot_keys, look_up, occurs_again, per_bucket, sample_rows
-from geopadron.llm.words import hash_shingles, offsets_of, portions, ranks, run_lengths, run_starts, scramble
+from geopadron.llm.blocks import (
+    Blocks,
+    bucket_count,
+    first_seen,
+    hot_keys,
+    look_up,
+    occurs_again,
+    per_bucket,
+    sample_rows,
+)
+from geopadron.llm.words import hash_shingles, offsets_of, portions, ranks, run_lengths, run_starts, scramble, sums
 
 # Multiplying by an odd number permutes 32-bit positions, which breaks ties evenly and can be undone.
 _TIE_BREAKER = 0x9E3779B1
@@ -81,10 +90,14 @@ def wide_nodes(hashes: np.ndarray, counts: np.ndarray, span: int) -> np.ndarray:
 
 
 def text_windows(batches: Iterator[pa.RecordBatch], width: int, span: int, hashes: int) -> Iterator[Windows]:
-    """The compact windows of rows (doc_id, text) under each of several hash functions."""
+    """The compact windows of rows (doc_id, text) under each of several hash functions; of a repeated row once."""
+    seen = set()
     for batch in portions(batches, "text"):
         shingles, counts = hash_shingles(batch["text"], width)
-        origins, ids, found = offsets_of(counts), batch["doc_id"].to_numpy(), []
+        ids = batch["doc_id"].to_numpy()
+        is_new = first_seen(seen, ids, sums(shingles, counts))
+        shingles, counts = shingles[is_new.repeat(counts)], counts * is_new
+        origins, found = offsets_of(counts), []
         for seed in scramble(np.arange(1, hashes + 1, dtype=np.uint64)):
             values = scramble(shingles ^ seed)
             text, left, pivot, right = wide_nodes(values, counts, span)
@@ -131,7 +144,8 @@ def join_windows(
         return combine(Matches(doc, start, start + starts, source, shift, crowded))
 
     match = partial(_match_with_first, anchors=anchors, buckets=buckets)
-    return per_bucket(per_bucket(rows.mapInArrow(dealt, _WINDOWS.schema), match, _MATCHES.schema), combined, schema)
+    matches = per_bucket(rows.mapInArrow(dealt, _WINDOWS.schema), buckets, match, _MATCHES.schema)
+    return per_bucket(matches, buckets, combined, schema)
 
 
 def covered_stretches(matches: Matches, groups: np.ndarray, votes: int, gap: int = 0) -> tuple[Matches, Matches]:

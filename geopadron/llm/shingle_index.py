@@ -19,7 +19,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from geopadron.llm.blocks import Blocks, bucket_count, hot_keys, look_up, occurs_again, per_bucket, sample_rows
+from geopadron.llm.blocks import (
+    Blocks,
+    bucket_count,
+    first_seen,
+    hot_keys,
+    look_up,
+    occurs_again,
+    per_bucket,
+    sample_rows,
+)
 from geopadron.llm.words import distinct_per_group, hash_shingles, portions, run_lengths, run_starts, scramble, sums
 
 MAX_EXTRA_TOKENS = 8
@@ -62,8 +71,8 @@ def prefixed_sets(texts: DataFrame, rows: int, shingles: int, width: int, thresh
 
     post = partial(_postings, width=width, hot=listed, buckets=buckets)
     count = partial(_shared_tokens, hot=listed, hot_frequencies=frequencies, buckets=buckets)
-    tokens = per_bucket(texts.select("text").mapInArrow(post, _POSTINGS.schema), count, _TOKENS.schema)
-    sets = per_bucket(tokens, partial(_ordered_sets, threshold=threshold), _SETS_DDL)
+    tokens = per_bucket(texts.select("text").mapInArrow(post, _POSTINGS.schema), buckets, count, _TOKENS.schema)
+    sets = per_bucket(tokens, buckets, partial(_ordered_sets, threshold=threshold), _SETS_DDL)
     return sets.selectExpr("struct(fingerprint, size) AS id", "* EXCEPT (fingerprint, size)")
 
 
@@ -92,10 +101,7 @@ def _postings(batches: Iterator[pa.RecordBatch], width: int, hot: np.ndarray, bu
     sent = set()
     for batch in portions(batches, "text"):
         shingles, fingerprints, sizes = shingle_sets(batch["text"], width)
-        is_new = np.zeros(len(sizes), bool)
-        for row, identity in enumerate(zip(fingerprints.tolist(), sizes.tolist())):
-            is_new[row] = identity not in sent
-            sent.add(identity)
+        is_new = first_seen(sent, fingerprints, sizes)
         shingles, owners = shingles[np.repeat(is_new, sizes)], np.repeat(fingerprints, sizes * is_new)
         routes, (salted, _) = shingles.copy(), look_up(shingles, hot)
         routes[salted] = owners[salted]
