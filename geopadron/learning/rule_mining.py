@@ -63,6 +63,10 @@ def extend_rules(rules: Rules, approved: DataFrame) -> Rules:
     lists = {name: list(getattr(rules, name)) for name in RULE_LISTS.values()}
     for rule, field, value, replacement in sorted(proposals):
         lists[RULE_LISTS[rule, field]].append(value if rule == "placeholder" else (value, replacement))
+    # Placeholders are looked for after words have been replaced, so they are also listed as they will then read.
+    for field in ("calle", "colonia"):
+        words, placeholders = dict(lists[RULE_LISTS["abbreviation", field]]), lists[RULE_LISTS["placeholder", field]]
+        placeholders += [" ".join(words.get(word, word) for word in text.split()).strip() for text in placeholders]
     return replace(rules, **{name: tuple(dict.fromkeys(items)) for name, items in lists.items()})
 
 
