@@ -13,7 +13,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from geopadron.session import task_count
 from geopadron.sources.commits import Commit, OutputFolder
 
 REPLAY_BATCHES = 3
@@ -27,13 +26,13 @@ def replay_table(path: str, output: OutputFolder, batches: int = REPLAY_BATCHES)
 
     A stream cannot split a file, and the table's files may be of any size. So each call first copies those that
     no earlier call has seen into the output folder, as files of even size. Those make at least ``batches``
-    batches, and a batch has at most one file per task, however large the table is.
+    batches, and a batch has at most one file per core, however large the table is.
     """
     spark = output.spark
-    table, tasks = spark.read.parquet(path), task_count(spark)
+    table, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
     rows = table.count()
-    rows_per_file = min(max(math.ceil(rows / (batches * tasks)), 1), MAX_ROWS_PER_FILE)
-    files_per_batch = min(max(math.ceil(rows / rows_per_file / batches), 1), tasks)
+    rows_per_file = min(max(math.ceil(rows / (batches * cores)), 1), MAX_ROWS_PER_FILE)
+    files_per_batch = min(max(math.ceil(rows / rows_per_file / batches), 1), cores)
 
     # As a pattern, the path may also be that of a single file.
     pattern = re.sub(r"(\w)/*$", r"[\1]", path)

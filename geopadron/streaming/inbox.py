@@ -33,7 +33,8 @@ def watch_inbox(
     """Clean the XLSX files that arrive, or are overwritten, under ``inbox``; read the result with ``current_rows``.
 
     A version of a file is known by its path, modification time and size. Spark's file source would take a path
-    only once, so the stream is a clock, and each tick takes in the versions that no commit lists yet.
+    only once, so the stream is a clock, and each tick takes in the versions that no commit lists yet. A name
+    in the upload log (see ``identify_uploads``) stands for one upload, however often it is written.
 
     A batch only appends: its rows, its rejected files, and a line per accepted version. The commit
     that adds a newer version thereby replaces all rows of its path at once, and nothing is rewritten.
@@ -41,7 +42,7 @@ def watch_inbox(
     spark = output.spark
 
     def taken() -> BucketedTable:
-        return BucketedTable(output, "taken", ["file_path", "modified_ns", "size"])
+        return BucketedTable(output, "taken", ["file_path", "version"])
 
     def take_in(versions: DataFrame) -> None:
         listing = measure(versions, size=F.sum("size"))
@@ -53,7 +54,11 @@ def watch_inbox(
             commit.write_all(rows=with_published_names(records), versions=accepted, quarantine=books.rejected())
 
     def tick(*_: object) -> None:
-        new = measure(taken().unseen(list_files(spark, inbox, SUFFIX).frame))
+        files = list_files(spark, inbox, SUFFIX).frame.withColumn("version", F.concat_ws(" ", "modified_ns", "size"))
+        if upload_log is not None:
+            marked = files.join(upload_log.selectExpr("stored_as AS file_path", "'' AS logged"), "file_path", "left")
+            files = marked.withColumn("version", F.coalesce("logged", "version")).drop("logged")
+        new = measure(taken().unseen(files))
         batches = math.ceil(new.rows / files_per_batch)
         for batch in range(batches):
             take_in(new.frame.where(f"pmod(xxhash64(file_path), {batches}) = {batch}"))

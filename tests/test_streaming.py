@@ -145,6 +145,7 @@ def test_a_backfill_of_the_inbox_equals_the_batch_job(spark, data_dir, output):
     expected = [row for row in rows_of(workbooks.clean_workbooks_job(spark, data_dir)) if row[0] in latest.values()]
     streamed = streams.stream_workbook_inbox(spark, data_dir, output.path).replace("", None)
     assert rows_of(streamed.select("workbook_id", "source_row", *streamed.columns[3:])) == expected
+    assert streams.stream_workbook_inbox(spark, data_dir, output.path).count() == len(expected)
     assert len(output.commits()) == 3
 
 
