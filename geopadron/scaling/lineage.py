@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 from geopadron.schema import quoted
 from geopadron.session import shared_folder
 
+MIN_BYTES_PER_TASK = 8 << 20
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -41,7 +43,10 @@ def measure(df: DataFrame, **metrics: Column) -> Measured:
     # An Observation object would wait for a listener event, and in Spark 4.1 it leaves the session
     # unserialisable, which breaks ML models trained afterwards.
     seen = json.loads(observed._jdf.queryExecution().observedMetrics().apply(name).json())
-    return Measured(frame, seen.pop("_rows"), seen.pop("_bytes") or 0, seen)
+    rows, size = seen.pop("_rows"), seen.pop("_bytes") or 0
+    # A small result of a wide stage would otherwise be read, every time, by as many tasks as wrote it.
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, size // MIN_BYTES_PER_TASK)
+    return Measured(frame.coalesce(tasks), rows, size, seen)
 
 
 def evaluated_once(df: DataFrame) -> DataFrame:
