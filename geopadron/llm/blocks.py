@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ MAX_HOT_KEYS = 200_000
 class Blocks:
     """The names and NumPy types of a record's fields."""
 
-    def __init__(self, **fields: type):
+    def __init__(self, **fields: DTypeLike):
         self.fields = fields
         self.schema = ", ".join(["bucket int", *(f"{name} binary" for name in fields)])
 
@@ -51,13 +52,14 @@ def bucket_count(spark: SparkSession, records: float) -> int:
 
 
 def per_bucket(blocks: DataFrame, buckets: int, work: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
-    """Let one task work on all blocks of each bucket."""
+    """Work on all blocks of each bucket together; beyond four per shuffle partition, a task takes several in turn."""
 
     def applied(rows: pa.Table) -> pa.Table:
         release_memory()
         return pa.Table.from_batches([work(rows)])
 
-    return blocks.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(applied, schema)
+    tasks = min(buckets, 4 * task_count(blocks.sparkSession))
+    return blocks.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(applied, schema)
 
 
 def sample_rows(rows: DataFrame, count: int, *keys: str) -> tuple[DataFrame, int]:

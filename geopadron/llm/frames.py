@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geopadron.scaling.lineage import materialize
+from geopadron.scaling.lineage import measure
+from geopadron.schema import spare_name
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 FILTER_SLOTS = 1 << 20
@@ -28,14 +29,6 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def spare_name(df: DataFrame, name: str) -> str:
-    """A column name like ``name`` that the DataFrame does not have."""
-    taken = {column.lower() for column in df.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add each field of a struct as a column, replacing any column of the same name."""
     name = spare_name(df, "_fields")
@@ -57,7 +50,7 @@ def split_by_keys(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFr
 
     slot, bit = slot_and_bit(F.col("key"))
     slot_name, bits_name = spare_name(rows, "_slot"), spare_name(rows, "_bits")
-    bloom = materialize(keys.toDF("key").groupBy(slot.alias(slot_name)).agg(F.bit_or(bit).alias(bits_name)))
+    bloom = measure(keys.toDF("key").groupBy(slot.alias(slot_name)).agg(F.bit_or(bit).alias(bits_name))).frame
     slot, bit = slot_and_bit(key)
     probed = rows.join(F.broadcast(bloom), slot == F.col(slot_name), "left")
     passes = F.coalesce(F.col(bits_name), F.lit(0)).bitwiseAND(bit) != 0

@@ -20,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geopadron.llm.frames import spare_name, split_by_keys
+from geopadron.llm.frames import split_by_keys
 from geopadron.llm.shingle_index import prefixed_sets, shingle_sets
 from geopadron.llm.words import portions, ranks
 from geopadron.scaling.components import connected_components
 from geopadron.scaling.joins import skew_join
-from geopadron.scaling.lineage import materialize, measure
+from geopadron.scaling.lineage import measure
+from geopadron.schema import spare_name
 
 # One side of a tile holds about this many tokens. A set counts as at least 256, which bounds the sets too.
 TILE_TOKENS = 1 << 17
@@ -55,8 +56,8 @@ class JaccardJoin:
         members = identified.selectExpr("doc_id", "text_hash", "struct(fingerprint, size) AS id")
         members = measure(members, shingles=F.sum("id.size"))
         self._members = members.frame
-        sets = materialize(prefixed_sets(texts, members.rows, members.metrics["shingles"] or 0, width, self._threshold))
-        self._sets = materialize(_with_family(sets, self._threshold))
+        sets = measure(prefixed_sets(texts, members.rows, members.metrics["shingles"] or 0, width, self._threshold))
+        self._sets = measure(_with_family(sets.frame, self._threshold)).frame
 
     def components(self) -> DataFrame:
         """Per row: doc_id, n_shingles, component_id (the smallest id that links lead to) and component_size."""
@@ -90,7 +91,7 @@ class JaccardJoin:
         """
         row = spare_name(self._docs, "_row")
         counted = self._labelled().groupBy(F.struct("doc_id", "text_hash").alias(row), "stays").count()
-        listed = materialize(counted.where("NOT stays OR count > 1"))
+        listed = measure(counted.where("NOT stays OR count > 1")).frame
         touched, untouched = split_by_keys(self._docs, self._row, listed.select(row))
         single = touched.withColumn(row, self._row).dropDuplicates([row])
         return untouched.union(single.join(listed.where("NOT stays"), row, "left_anti").drop(row))
@@ -99,7 +100,7 @@ class JaccardJoin:
         settled = self._sets.where("family.settled").select("id", "family.leader")
         labels = connected_components(settled.union(self._compare(spanning=True).select("a", "b")))
         placed = skew_join(self._members, labels.toDF("id", "component"), "id", "left")
-        placed = materialize(placed.withColumn("component", F.coalesce("component", "id")))
+        placed = measure(placed.withColumn("component", F.coalesce("component", "id"))).frame
         place = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash)"
         totals = F.expr(f"min({place}) AS first"), F.count("*").alias("records")
         groups = measure(placed.where("id.size > 0").groupBy("component").agg(*totals).where("records > 1"))
@@ -117,7 +118,7 @@ class JaccardJoin:
         return filled.groupBy("id").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"))
 
     def _class_links(self) -> DataFrame:
-        links = materialize(self._compare(spanning=False))
+        links = measure(self._compare(spanning=False)).frame
         for end in "ab":
             links = skew_join(links, self._classes().toDF(end, f"class_{end}", f"copies_{end}"), end)
         return links
@@ -155,7 +156,7 @@ def _with_family(sets: DataFrame, threshold: Fraction) -> DataFrame:
     best = F.expr("max(struct(centrality, id)) AS best")
     tokens = measure(probes.groupBy("token").agg(best, F.count("*").alias("records")).where("records > 1"))
     offers = skew_join(probes, tokens, "token", sizes=tokens.frame)
-    choices = materialize(offers.groupBy("id").agg(F.expr("max(best).id AS leader")))
+    choices = measure(offers.groupBy("id").agg(F.expr("max(best).id AS leader"))).frame
 
     weighted = "map_from_arrays(tokens, weights)"
     leaders = sets.selectExpr("id AS leader", f"{weighted} AS leading")
@@ -174,7 +175,7 @@ def _cells(sets: DataFrame) -> DataFrame:
     large = measure(sets.groupBy("family").agg(parts, F.count("*").alias("records")).where("parts > 1"))
     dealt = skew_join(sets, large, "family", "left", large.frame).fillna(1, "parts")
     cells = dealt.groupBy("family", "parts", F.expr("pmod(xxhash64(id), parts) AS part"))
-    return materialize(cells.agg(F.expr("collect_list(struct(id, tokens, weights, prefix, matches)) AS sets")))
+    return measure(cells.agg(F.expr("collect_list(struct(id, tokens, weights, prefix, matches)) AS sets"))).frame
 
 
 def _family_pairs(cells: DataFrame, threshold: Fraction, skip_settled: bool) -> DataFrame:

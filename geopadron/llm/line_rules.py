@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geopadron.llm.frames import WHITE_SPACE, once, spare_name, with_fields, word_count, words_of
+from geopadron.llm.frames import WHITE_SPACE, once, with_fields, word_count, words_of
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import materialize, measure
+from geopadron.schema import spare_name
 
 # The characters that count as symbols.
 SYMBOLS = "#*$%&|<>"

@@ -13,10 +13,11 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopadron.llm.frames import spare_name, word_count
+from geopadron.llm.frames import word_count
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import Measured, measure
 from geopadron.scaling.windows import over_groups
+from geopadron.schema import spare_name
 from geopadron.session import task_count
 
 # Adds the column weight to a table with one row per source and its source_size.

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopadron.llm.compact_windows import Matches, Windows, covered_stretches, join_windows, text_windows
-from geopadron.llm.frames import spare_name, split_by_keys
+from geopadron.llm.frames import split_by_keys
 from geopadron.llm.words import bytes_of, find_words, hash_runs, hash_shingles, offsets_of, portions, ranks
 from geopadron.scaling.joins import skew_join
-from geopadron.scaling.lineage import Measured, materialize, measure
+from geopadron.scaling.lineage import Measured, measure
+from geopadron.schema import spare_name
 
 # Stretches are widened to multiples of this, so that the many copies of a passage ask for the same source stretch.
 STRETCH_STEP = 32
@@ -117,7 +118,7 @@ def remove_repeats(
     """
     key, listed, cut = (spare_name(docs, name) for name in ("_doc_id", "_passages", "_cut"))
     found = find_repeats(docs, rule, id_col, text_col).groupBy(F.col("doc_id").alias(key))
-    found = materialize(found.agg(F.sort_array(F.collect_set(F.struct(*_PASSAGE_FIELDS[1:]))).alias(listed)))
+    found = measure(found.agg(F.sort_array(F.collect_set(F.struct(*_PASSAGE_FIELDS[1:]))).alias(listed))).frame
     none = F.array().cast(found.schema[listed].dataType)
     doc_id, text = F.col(id_col).cast("long"), F.col(text_col).cast("string")
 
@@ -203,7 +204,7 @@ def _fetch_stretches(texts: DataFrame, width: int, **wanted: DataFrame) -> Measu
     """(role, doc_id, start, stop, shingles) for each role's wanted (doc_id, start, stop), as 32-bit hashes."""
     asked = [rows.toDF("doc_id", "start", "stop").withColumn("role", F.lit(role)) for role, rows in wanted.items()]
     by_document = reduce(DataFrame.union, asked).groupBy("doc_id")
-    requests = materialize(by_document.agg(F.expr("collect_set(struct(role, start, stop)) AS wanted")))
+    requests = measure(by_document.agg(F.expr("collect_set(struct(role, start, stop)) AS wanted"))).frame
     needed, _ = split_by_keys(texts, F.col("doc_id"), requests.select("doc_id"))
     agrees = F.expr("min(xxhash64(text)) = max(xxhash64(text)) AS agrees")
     needed = needed.groupBy("doc_id").agg(F.first("text").alias("text"), agrees).where("agrees")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopadron.llm.frames import spare_name
+from geopadron.schema import spare_name
 
 TABLE_SIZE = 65_537
 # The table is broadcast, and this bounds it.
