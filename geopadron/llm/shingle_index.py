@@ -33,7 +33,9 @@ from geopadron.llm.words import distinct_per_group, hash_shingles, portions, run
 
 MAX_EXTRA_TOKENS = 8
 
-_POSTINGS = Blocks(shingle=np.uint64, fingerprint=np.uint64, size=np.int32)
+# As one field, the identity of a set compresses best over the run of its shingles.
+_OWNER = np.dtype([("fingerprint", np.uint64), ("size", np.int32)])
+_POSTINGS = Blocks(shingle=np.uint64, owner=np.dtype((np.void, _OWNER.itemsize)))
 _TOKENS = Blocks(fingerprint=np.uint64, size=np.int32, token=np.uint64, frequency=np.int64, weight=np.int32)
 _SETS = pa.schema(
     {
@@ -105,12 +107,14 @@ def _postings(batches: Iterator[pa.RecordBatch], width: int, hot: np.ndarray, bu
         shingles, owners = shingles[np.repeat(is_new, sizes)], np.repeat(fingerprints, sizes * is_new)
         routes, (salted, _) = shingles.copy(), look_up(shingles, hot)
         routes[salted] = owners[salted]
-        yield _POSTINGS.pack(routes, buckets, shingles, owners, np.repeat(sizes, sizes * is_new))
+        identities = np.rec.fromarrays([fingerprints, sizes], _OWNER).view(_POSTINGS.fields["owner"], np.ndarray)
+        yield _POSTINGS.pack(routes, buckets, shingles, identities.repeat(sizes * is_new))
 
 
 def _shared_tokens(rows: pa.Table, hot: np.ndarray, hot_frequencies: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Count the sets of each shingle and tell them, naming the token after the sets that have it."""
-    shingles, owners, sizes = _POSTINGS.unpack(rows)
+    shingles, identities = _POSTINGS.unpack(rows)
+    owners, sizes = (identities.view(_OWNER)[name] for name in _OWNER.names)
     wanted = occurs_again(shingles)
     wanted[look_up(shingles, hot)[0]] = True
     (shingles, owners, sizes), _ = _grouped(shingles[wanted], owners[wanted], sizes[wanted])
