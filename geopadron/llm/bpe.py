@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopadron.llm.frames import with_fields
+from geopadron.llm.frames import limit_arrow_batches, with_fields
 from geopadron.llm.pretokenize import Pretokenizer
 from geopadron.llm.words import binaries, bytes_of, offsets_of, portions, run_lengths, run_starts, sums
 
@@ -44,6 +44,7 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], text_col: str = "t
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(Encoder(shared.value).encode, portions(batches))
 
+    limit_arrow_batches(docs.sparkSession)
     tokens = F.arrow_udf(encode, "token_ids array<int>, token_offsets array<int>").asNondeterministic()
     return with_fields(docs, tokens(F.make_valid_utf8(F.col(text_col).cast("string"))))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopadron.llm.frames import split_by_keys
+from geopadron.llm.frames import limit_arrow_batches, split_by_keys
 from geopadron.llm.words import bytes_of, distinct_per_group, find_words, hash_runs, hash_words, portions, ranks, sums
 from geopadron.scaling.lineage import measure
 from geopadron.session import task_count
@@ -69,6 +69,7 @@ class QualityModel:
                 raw = (self.features(text_statistics(texts)) * self.weights).sum(axis=1)
                 yield pa.array(np.interp(raw, self.scores, self.probabilities).round(9))
 
+        limit_arrow_batches(docs.sparkSession)
         scored = F.arrow_udf(chance, "double").asNondeterministic()
         return docs.withColumn(score_col, scored(F.col(text_col).cast("string")))
 
@@ -90,6 +91,7 @@ def fit_quality_model(
     out, several labels of one id are averaged, and a repeated document counts each time. With no labelled
     document every score is 0.5.
     """
+    limit_arrow_batches(docs.sparkSession)
     doc_id = F.col(id_col).cast("string")
     verdicts = labels.select(doc_id.alias("doc_id"), F.col(label_col).cast("double").alias("label"))
     verdicts = verdicts.where("label BETWEEN 0 AND 1")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopadron.scaling.lineage import measure
@@ -12,6 +12,17 @@ from geopadron.schema import spare_name
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 FILTER_SLOTS = 1 << 20
+ARROW_BATCH_BYTES = 2 << 20
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python in small batches, unless it has a limit of its own.
+
+    Ten thousand documents, the default, take tens of megabytes outside the heap, several times over per task.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, ARROW_BATCH_BYTES)
 
 
 def words_of(text: Column) -> Column:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geopadron.llm.frames import split_by_keys
+from geopadron.llm.frames import limit_arrow_batches, split_by_keys
 from geopadron.llm.shingle_index import prefixed_sets, shingle_sets
 from geopadron.llm.words import portions, ranks
 from geopadron.scaling.components import connected_components
@@ -46,6 +46,7 @@ class JaccardJoin:
     ):
         if not 0 < threshold <= 1 or width < 1:
             raise ValueError("threshold must be in (0, 1] and width at least 1")
+        limit_arrow_batches(docs.sparkSession)
         self._docs, self._threshold = docs, Fraction(threshold).limit_denominator(1_000_000)
         doc_id, text = F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")
         self._row = F.struct(doc_id, F.xxhash64(text).alias("text_hash"))

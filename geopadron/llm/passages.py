@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopadron.llm.compact_windows import Matches, Windows, covered_stretches, join_windows, text_windows
-from geopadron.llm.frames import split_by_keys
+from geopadron.llm.frames import limit_arrow_batches, split_by_keys
 from geopadron.llm.words import bytes_of, find_words, hash_runs, hash_shingles, offsets_of, portions, ranks
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import Measured, measure
@@ -66,6 +66,7 @@ def find_repeats(
     and so are repeats within one document. Rows that repeat an id and its text are one document. Rows with a null
     id or text, and those whose id stands for different texts, take no part.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     texts = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
     count, size = texts.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
