@@ -112,7 +112,7 @@ def fit_quality_model(
 
     rows = examples.frame.coalesce(task_count(docs.sparkSession))
     equations = _normal_equations(rows, features)
-    inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(dimensions))
+    inverse = ridge_inverse(equations[:, :-1], ridge)
     weights = inverse @ equations[:, -1]
     return QualityModel(features, weights, *isotonic_fit(*_score_histogram(rows, features, weights, inverse)))
 
@@ -145,6 +145,13 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     return np.column_stack([*extents, *np.sqrt(shares)])
 
 
+def ridge_inverse(gram: np.ndarray, ridge: float) -> np.ndarray:
+    """The inverse of a Gram matrix with ``ridge`` added to its diagonal."""
+    # Starting Spark forks this process, after which the threaded LU behind np.linalg.inv deadlocks in OpenBLAS 0.3.30.
+    values, vectors = np.linalg.eigh(gram)
+    return vectors / (values + ridge) @ vectors.T
+
+
 def isotonic_fit(scores: np.ndarray, outcomes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The corners of the rising curve nearest to the outcomes at rising scores, by pooling adjacent violators."""
     pools = []

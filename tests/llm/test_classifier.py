@@ -1,7 +1,10 @@
 """The quality classifier: its parts against direct computation, and its accuracy on held-out labels."""
 
 import random
+import subprocess
+import sys
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,19 @@ def test_violators_are_pooled_by_weight():
     assert (scores.tolist(), chances.tolist()) == ([0, 1, 3, 4], pytest.approx([0, 0.45, 0.45, 1]))
 
 
+def test_the_ridge_inverse_is_found_in_a_process_that_has_forked():
+    script = """
+import subprocess
+import numpy as np
+from geopadron.llm.classifier import ridge_inverse
+
+gram = np.ones((512, 512))
+subprocess.run(["true"], preexec_fn=lambda: None)
+assert np.allclose(ridge_inverse(gram, 0.1) @ (gram + 0.1 * np.eye(512)), np.eye(512))
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], check=True, timeout=60)
+
+
 def test_statistics_of_a_text_do_not_depend_on_its_neighbours():
     texts = [None, "one", "", "a b", "A b c A b c!!\n", " ", "x y z w"]
     together = text_statistics(pa.array(texts))
