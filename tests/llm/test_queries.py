@@ -57,6 +57,34 @@ def test_each_stage_takes_effect_and_a_rerun_repeats_none(spark, tmp_path):
     assert run_stages(spark, str(tmp_path), failing, f"{tmp_path}/out").count() == len(mixed)
 
 
+def test_a_stored_stage_is_reused_only_for_the_same_inputs_and_earlier_stages(spark, tmp_path):
+    def store(table, rows):
+        pq.write_table(arrow_table(rows, "doc_id long, text string"), tmp_path / f"{table}.parquet")
+
+    def run(names):
+        ran = []
+
+        def appending(name):
+            def stage(spark, docs, data_dir):
+                ran.append(name)
+                return docs.selectExpr("doc_id", f"text || '{name}' AS text")
+
+            return name, stage
+
+        result = run_stages(spark, str(tmp_path), [appending(name) for name in names], f"{tmp_path}/out")
+        return result.first().text, "".join(ran)
+
+    store("documents", [(1, "old ")])
+    store("labels", [])
+    assert run("a") == ("old a", "a")
+    assert run("ab") == ("old ab", "b")
+    assert run("cb") == ("old cb", "cb")
+    store("documents", [(1, "corrected ")])
+    assert run("ab") == ("corrected ab", "ab")
+    store("labels", [(1,)])
+    assert run("a") == ("corrected a", "a")
+
+
 def test_an_empty_corpus_passes_every_stage(spark, small_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, frame(spark, [], DOCUMENTS), small_dir).collect() == []
