@@ -47,8 +47,9 @@ class Mixture:
     """A mix of ``budget`` words, or else of ``share`` times all words, using no document over ``max_epochs`` times.
 
     Null is a source like any other. Texts without words, and sources without a positive weight, are never taken.
-    Rows that share both id and source are queued, and taken, together. The same seed gives the same mix however
-    the input is partitioned. No source is ever sorted in one task, and their number is not limited.
+    Ids may be null or shared; only rows that repeat id, source and text are queued, and taken, together. The same
+    seed gives the same mix however the input is partitioned. No source is ever sorted in one task, and their
+    number is not limited.
     """
 
     def __init__(
@@ -67,8 +68,10 @@ class Mixture:
             raise ValueError("max_epochs must be at least 1 and the budget must not be negative")
         # Unlike plain columns, structs that hold null are equal in a join.
         queue = F.struct(F.col(source_col).cast("string").alias("source")).alias("queue")
-        self._docs, self._entry = docs, F.struct(queue, F.col(id_col).alias("doc_id"))
-        sized = docs.select(self._entry.alias("entry"), word_count(F.col(text_col).cast("string")).alias("size"))
+        text = F.col(text_col).cast("string")
+        self._docs = docs
+        self._entry = F.struct(queue, F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_hash"))
+        sized = docs.select(self._entry.alias("entry"), word_count(text).alias("size"))
         sized = measure(sized, words=F.sum("size"))
         self._sized = sized.frame.withColumn("queue", F.col("entry.queue"))
         budget = share * (sized.metrics["words"] or 0) if budget is None else budget

@@ -66,3 +66,10 @@ def test_odd_rows_and_a_budget_beyond_the_supply(spark):
 def test_an_empty_table(spark):
     mixture = standard_mixture(frame(spark, [], DOCUMENTS))
     assert mixture.allocation().collect() == mixture.documents().collect() == []
+
+
+def test_different_texts_with_a_null_or_shared_id_are_taken_one_by_one(spark):
+    rows = [(doc_id, f"text {n}", source) for doc_id, source in ((None, "a"), (7, "b")) for n in range(100)]
+    mix = Mixture(frame(spark, rows, DOCUMENTS), fixed_weights({"a": 3, "b": 1}), budget=160)
+    assert rows_of(mix.allocation().groupBy("source").sum("taken")) == [("a", 120), ("b", 40)]
+    assert rows_of(mix.documents().drop("position").distinct().groupBy("source").count()) == [("a", 60), ("b", 20)]
