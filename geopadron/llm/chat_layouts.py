@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopadron.llm.frames import once, with_fields
+from geopadron.scaling.lineage import measure
+from geopadron.scaling.windows import over_groups
 
 # The names that shared chat logs use for the canonical roles.
 SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
@@ -151,13 +153,43 @@ def gather_turns(
     """(id, turns) from a table with one row per turn. One conversation is one example and has to fit in a row.
 
     Null roles and texts become empty, turns without a number come last, ties are ordered by role and text, and
-    repeated rows stay. Rows without an id belong to no conversation and are left out.
+    repeated rows stay. Rows without an id belong to no conversation and are left out. For logs in which one id
+    may hold a large share of the rows, use ``split_conversations``.
     """
+    entries = _entries(rows, id_col, order_col, role_col, text_col)
+    return entries.groupBy("id").agg(F.expr("sort_array(collect_list(entry)).turn")).toDF(id_col, "turns")
+
+
+def split_conversations(
+    rows: DataFrame,
+    max_turns: int,
+    id_col: str = "conv_id",
+    order_col: str = "turn",
+    role_col: str = "role",
+    text_col: str = "text",
+) -> DataFrame:
+    """(id, part, turns): the turns of ``gather_turns`` in consecutive parts of ``max_turns``, counted from 0.
+
+    A conversation may be of any length. No task sorts or holds a long one whole, and no turn is lost.
+    """
+    if max_turns < 1:
+        raise ValueError("max_turns must be at least 1")
+    distinct = _entries(rows, id_col, order_col, role_col, text_col).groupBy("id", "entry").count()
+    placed = over_groups(measure(distinct), ["id"], ["entry"], running={"stop": "count"})
+    # The copies of a repeated turn fill a stretch of the conversation, which may reach into several parts.
+    reached = f"explode(sequence((stop - count) DIV {max_turns}, (stop - 1) DIV {max_turns})) AS part"
+    copies = f"int(least(stop, (part + 1) * {max_turns}) - greatest(stop - count, part * {max_turns}))"
+    runs = F.expr(f"sort_array(collect_list(struct(stop, entry.turn, {copies} AS copies)))")
+    turns = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["turn"], run["copies"])))
+    return placed.selectExpr("*", reached).groupBy("id", "part").agg(turns).toDF(id_col, "part", "turns")
+
+
+def _entries(rows: DataFrame, id_col: str, order_col: str, role_col: str, text_col: str) -> DataFrame:
+    """(id, entry) for the rows with an id; the entries of a conversation sort in the order of its turns."""
     order = F.col(order_col)
     turn = _turn(F.col(role_col).cast("string"), F.col(text_col).cast("string"))
-    entry = F.struct(order.isNull(), order, turn.alias("_turn"))
-    named = rows.where(F.col(id_col).isNotNull())
-    return named.groupBy(id_col).agg(F.sort_array(F.collect_list(entry))["_turn"].alias("turns"))
+    entry = F.struct(order.isNull().alias("unnumbered"), order.alias("number"), turn.alias("turn"))
+    return rows.select(F.col(id_col).alias("id"), entry.alias("entry")).where("id IS NOT NULL")
 
 
 def _turn(role: Column, text: Column) -> Column:

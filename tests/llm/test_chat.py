@@ -3,11 +3,20 @@
 import json
 import random
 from hashlib import sha256
+from itertools import batched
 
 import pytest
 
 from geopadron.llm.chat import Template, audit_chats, format_chats, render_turns
-from geopadron.llm.chat_layouts import LAYOUTS, Layout, Messages, Turn, canonical_turns, gather_turns
+from geopadron.llm.chat_layouts import (
+    LAYOUTS,
+    Layout,
+    Messages,
+    Turn,
+    canonical_turns,
+    gather_turns,
+    split_conversations,
+)
 from tests.llm.texts import assert_runs_in_jvm, plan_of
 from tests.support import frame, rows_of
 
@@ -95,6 +104,25 @@ def test_rows_are_gathered_in_a_fixed_order(spark):
     assert render_turns(gather_turns(table.limit(0))).collect() == format_chats(records_of(spark, [])).collect() == []
 
 
+def test_a_conversation_with_most_of_the_rows_is_split_without_loss(spark, as_if_large):
+    chance = random.Random(2)
+    rows = [(1, chance.choice([None, n // 3]), chance.choice(["user", None]), f"t{n % 50}") for n in range(900)]
+    rows += [*[(1, 40, *ANSWERED)] * 100, (2, 0, *ASKED), (2, 1, "assistant", None), (3,), (None, 0, *ASKED)]
+    table = frame(spark, rows, "conv_id long, turn long, role string, text string")
+    table = table.selectExpr("*", "1 AS id", "2 AS part", "3 AS count").repartition(3)
+
+    def turns_of(conv_id):
+        own = ((*row[1:], None, None, None)[:3] for row in rows if row[0] == conv_id)
+        ordered = sorted((number is None, number or 0, role or "", text or "") for number, role, text in own)
+        return [entry[2:] for entry in ordered]
+
+    parts = split_conversations(table, max_turns=16)
+    assert_runs_in_jvm(render_turns(parts))
+    expected = [(n, part, turns) for n in (1, 2, 3) for part, turns in enumerate(batched(turns_of(n), 16))]
+    assert sorted((n, part, tuple(map(tuple, turns))) for n, part, turns in parts.collect()) == expected
+    assert split_conversations(table.limit(0), max_turns=16).collect() == []
+
+
 @pytest.mark.parametrize("markers", [{"end": "$"}, {"reserved": ["a\\b"]}, {"start": "<<a>"}, {"end": "<|im_sep|>!"}])
 def test_templates_that_could_not_be_read_back_are_refused(markers):
     with pytest.raises(ValueError, match="control string|markers"):
