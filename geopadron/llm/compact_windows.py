@@ -120,17 +120,10 @@ def join_windows(
     """Match each window with the first one of its signature, then ``combine`` the matches of whole documents.
 
     ``count`` rows with a doc_id give about ``expected`` windows. No task gathers a hot signature: its first
-    window in a sample is known to all tasks, and only the few windows before that one have to meet.
+    window is known to all tasks, so the later ones need not meet.
     """
     buckets = bucket_count(rows.sparkSession, expected)
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for windows in make(batches):
-            yield pa.record_batch({"key": windows.signature.view(np.int64), "doc": windows.doc, "pivot": windows.pivot})
-
-    sampled = sample_rows(rows, count, "doc_id")[0].mapInArrow(listed, "key long, doc long, pivot long")
-    hot = hot_keys(sampled, F.min(F.struct("doc", "pivot")).alias("first")).flatten()
-    anchors = _Anchors(*(hot[name].to_numpy() for name in ("key", "first.doc", "first.pivot")))
+    anchors = _find_anchors(rows, count, make)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for windows in make(batches):
@@ -165,7 +158,7 @@ def covered_stretches(matches: Matches, groups: np.ndarray, votes: int, gap: int
 
 
 class _Anchors(NamedTuple):
-    """The hot signatures in order, each with its first window in the sample."""
+    """The hot signatures in order, each with its first window in all documents."""
 
     signature: np.ndarray
     doc: np.ndarray
@@ -178,6 +171,31 @@ class _Anchors(NamedTuple):
         return hot[later], anchors[later]
 
 
+def _find_anchors(rows: DataFrame, count: int, make: WindowMaker) -> _Anchors:
+    """A sample tells which signatures are hot; their first windows are then looked for in all rows."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows in make(batches):
+            yield pa.record_batch({"key": windows.signature.view(np.int64)})
+
+    hot = hot_keys(sample_rows(rows, count, "doc_id")[0].mapInArrow(listed, "key long"))["key"].to_numpy()
+    if not len(hot):
+        return _Anchors(hot, hot, hot)
+
+    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        firsts = np.zeros((3, 0), np.int64)
+        for windows in make(batches):
+            found, places = look_up(windows.signature, hot)
+            firsts = np.hstack([firsts, [hot[places], windows.doc[found], windows.pivot[found]]])
+            firsts = firsts[:, np.lexsort(firsts[::-1])]
+            firsts = firsts[:, run_starts(firsts[0])]
+        yield pa.record_batch(list(firsts), ["key", "doc", "pivot"])
+
+    by_key = rows.mapInArrow(earliest, "key long, doc long, pivot long").groupBy("key")
+    firsts = by_key.agg(F.min(F.struct("doc", "pivot")).alias("first")).toArrow().sort_by("key").flatten()
+    return _Anchors(*(firsts[name].to_numpy() for name in ("key", "first.doc", "first.pivot")))
+
+
 def _match_with_first(blocks: pa.Table, anchors: _Anchors, buckets: int) -> pa.RecordBatch:
     windows = Windows(*_WINDOWS.unpack(blocks))
     is_hot = np.zeros(len(windows.doc), bool)

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from geopadron.llm.blocks import sample_rows
 from geopadron.llm.compact_windows import wide_nodes
 from geopadron.llm.passages import PassageRule, find_repeats, remove_repeats, similar_stretches
 from tests.llm.texts import documents_of, edited, prose
@@ -78,6 +79,19 @@ def test_edited_passages_are_found_whole(spark):
     assert found <= planted and len(found) >= 0.98 * len(planted)
 
 
+@pytest.mark.parametrize("sampled_rows", [50, 2_000])
+def test_edited_copies_of_a_frequent_passage_are_traced_to_the_original(spark, monkeypatch, sampled_rows):
+    monkeypatch.setattr("geopadron.llm.blocks.SAMPLED_ROWS", sampled_rows)
+    # A made-up passage, and copies of it with one word changed on purpose.
+    passage = prose(random.Random(4), 60)
+    copies = [[*passage[: 10 + number % 40], f"x{number}", *passage[11 + number % 40 :]] for number in range(200)]
+    docs = documents_of(spark, [passage, *copies])
+    assert sample_rows(docs, 201, "doc_id")[0].where("doc_id = 0").isEmpty() == (sampled_rows < 201)
+    found = set(rows_of(find_repeats(docs).drop("similarity")))
+    assert len(found) == len(copies)
+    assert found == {(doc, 0, 60, 0) for doc in range(1, 201)}
+
+
 def test_original_text_between_two_long_repeats_stays():
     source = np.arange(1_000, dtype=np.uint32)
     copy = np.concatenate([source[:500], source[:40] + 5_000, source[500:]])
