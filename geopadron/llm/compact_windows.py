@@ -51,7 +51,7 @@ class Windows(NamedTuple):
 class Matches(NamedTuple):
     """The subsequences that start in [start, stop) have a signature first seen in ``source``, ``shift`` further on.
 
-    The signature is ``crowded`` if there are more than two windows with it. Then the first document's own
+    The signature is ``crowded`` if there are more than two windows with it. The first document's own
     windows are listed too, with themselves as the source.
     """
 
@@ -211,7 +211,6 @@ def _match_with_first(blocks: pa.Table, anchors: _Anchors, buckets: int) -> pa.R
     source[following], source_pivot[following] = anchors.doc[followed], anchors.pivot[followed]
     crowded = is_hot[kept] | (sizes > 2).repeat(sizes)
 
-    told = np.flatnonzero(crowded | (source != doc))
-    told = told[np.argsort(doc[told])]
+    told = np.argsort(doc)
     fields = (field[told] for field in (doc, pivot - early, early - late + 1, source, source_pivot - pivot, crowded))
     return _MATCHES.pack(scramble(doc[told].view(np.uint64)), buckets, *fields)

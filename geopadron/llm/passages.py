@@ -1,9 +1,10 @@
 """Finding and removing passages that repeat, exactly or nearly, a passage of an earlier document.
 
 Compact windows propose a source for each passage, and the shingles of both are then compared. A passage is
-compared only with the first document that has its min-hashes, so a million copies cost a million comparisons.
+compared first with the earliest document that has its min-hashes, so a million copies cost a million comparisons.
 Where a min-hash occurs more than twice, that first document may hold just a part of the passage and hide a
-later one that holds all of it. Such crowded stretches are therefore also matched exactly, start by start.
+later one that holds all of it. Such crowded stretches are therefore also matched exactly, start by start,
+and what is still uncut then is compared with all other earlier stretches that could be its source.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from geopadron.llm.compact_windows import Matches, Windows, covered_stretches, join_windows, text_windows
 from geopadron.llm.frames import limit_arrow_batches, split_by_keys
+from geopadron.llm.other_sources import search_other_sources
 from geopadron.llm.words import bytes_of, find_words, hash_runs, hash_shingles, offsets_of, portions, ranks
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import Measured, measure
@@ -56,6 +58,11 @@ class PassageRule:
         """The number of shingles in the shortest passage."""
         return self.min_words - self.width + 1
 
+    @property
+    def longest_step(self) -> int:
+        """How far apart two successive common shingles of one passage may lie."""
+        return max(self.span // 2, 1)
+
 
 def find_repeats(
     docs: DataFrame, rule: PassageRule = PassageRule(), id_col: str = "doc_id", text_col: str = "text"
@@ -97,15 +104,18 @@ def find_repeats(
     sources = replace(stretches, frame=of_role("source").toDF(*source_key, "source_shingles"))
     copies = pairs.join(of_role("copy"), ["doc_id", "start", "stop"])
     compared = skew_join(copies, sources, source_key, sizes=pairs.withColumn("records", F.lit(1)))
+    crowded_shingles = candidates.metrics["starts"] or 0
     exact = join_windows(
         of_role("crowded"),
         candidates.metrics["crowded"],
-        candidates.metrics["starts"] or 0,
+        crowded_shingles,
         partial(_every_start, span=rule.span),
         partial(_exact_passages, min_words=rule.min_words),
         _PASSAGES,
     )
-    return compared.mapInArrow(partial(_verify, rule=rule), _PASSAGES).union(exact)
+    known = measure(compared.mapInArrow(partial(_verify, rule=rule), _PASSAGES).union(exact)).frame
+    compare = partial(similar_stretches, rule=rule)
+    return search_other_sources(of_role("crowded"), crowded_shingles, known, rule, compare)
 
 
 def remove_repeats(
@@ -140,7 +150,7 @@ def similar_stretches(copy: np.ndarray, source: np.ndarray, shift: int, rule: Pa
     interrupted most, and so is any that would take half a passage of original text with it.
     """
     here, there = _align(copy, source, shift)
-    breaks = [0, *(np.flatnonzero(np.diff(here) > max(rule.span // 2, 1)) + 1), len(here)]
+    breaks = [0, *(np.flatnonzero(np.diff(here) > rule.longest_step) + 1), len(here)]
     pending = list(zip(breaks, breaks[1:])) if len(here) else []
     while pending:
         first, end = pending.pop()
@@ -194,10 +204,14 @@ def _candidates(matches: Matches, rule: PassageRule) -> pa.RecordBatch:
     in_source = widened(opening.start + opening.shift, closing.stop + closing.shift)
     pairs = opening.doc, *in_copy, opening.source, *in_source, opening.shift
 
-    # With fewer crowded min-hashes than this, the others still bring an exact repeat enough votes.
-    crowded = matches.take(matches.crowded)
-    opening, closing = covered_stretches(crowded, crowded.doc, rule.hashes - rule.votes + 1, gap=rule.span)
-    alone = *(opening.doc, opening.start, closing.stop + rule.span - 1) * 2, opening.shift
+    def covered(chosen: Matches, votes: int, gap: int = 0) -> Matches:
+        opening, closing = covered_stretches(chosen, chosen.doc, votes, gap)
+        return opening._replace(stop=closing.stop)
+
+    # Wherever enough min-hashes occur elsewhere, a single crowded one can cost the true source its deciding vote.
+    shared, crowded = covered(matches, rule.votes), covered(matches.take(matches.crowded), 1)
+    both = covered(Matches(*map(np.concatenate, zip(shared, crowded))), 2, gap=3 * rule.span)
+    alone = *(both.doc, np.maximum(both.start - rule.span, 0), both.stop + 2 * rule.span) * 2, both.shift
     return pa.record_batch([np.concatenate(field) for field in zip(pairs, alone)], list(_CANDIDATE_FIELDS))
 
 

@@ -24,6 +24,18 @@ def exactly_repeated(texts, length=50):
     return repeated
 
 
+def nearly_repeated(texts, rule=PassageRule()):
+    """(doc, word) for the words that comparing every text with every earlier one cuts."""
+    numbers, repeated = {}, set()
+    runs = [zip(*(text[step:] for step in range(rule.width))) for text in texts]
+    shingles = [np.array([numbers.setdefault(run, len(numbers)) for run in own], np.uint32) for own in runs]
+    for doc, copy in enumerate(shingles):
+        for source in shingles[:doc]:
+            for start, stop, _ in similar_stretches(copy, source, 0, rule):
+                repeated.update((doc, word) for word in range(start, stop + rule.width - 1))
+    return repeated
+
+
 def covered(passages):
     return {(row.doc_id, word) for row in passages for word in range(row.first_word, row.end_word)}
 
@@ -92,6 +104,25 @@ def test_edited_copies_of_a_frequent_passage_are_traced_to_the_original(spark, m
     assert found == {(doc, 0, 60, 0) for doc in range(1, 201)}
 
 
+def test_earlier_fragments_and_loose_variants_do_not_hide_a_source(spark, any_size):
+    # Made-up passages, shortened or with words changed on purpose.
+    chance, texts, planted = random.Random(5), [], set()
+    for number in range(24):
+        passage = prose(chance, 60)
+        decoys = [
+            [passage[:49]],
+            [passage[:49], passage[11:]] * 12,
+            [[f"other{place}" if place % 12 == 6 else word for place, word in enumerate(passage)]],
+        ][number % 3]
+        for part in (*decoys, passage, [*passage[:29], "changed", *passage[30:]]):
+            texts.append(prose(chance, 20) + part + prose(chance, 30))
+        planted |= {(len(texts) - 1, word) for word in range(20, 80)}
+        texts.append(texts[-1])
+    found, expected = covered(find_repeats(documents_of(spark, texts)).collect()), nearly_repeated(texts)
+    assert (len(found & planted), len(found & expected)) == (len(planted), len(expected))
+    assert found == expected
+
+
 def test_original_text_between_two_long_repeats_stays():
     source = np.arange(1_000, dtype=np.uint32)
     copy = np.concatenate([source[:500], source[:40] + 5_000, source[500:]])
