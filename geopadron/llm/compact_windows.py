@@ -35,7 +35,9 @@ _TIE_BREAKER = 0x9E3779B1
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 _WINDOWS = Blocks(signature=np.uint64, doc=np.int64, pivot=np.int32, early=np.uint16, late=np.uint16)
-_MATCHES = Blocks(doc=np.int64, start=np.int32, starts=np.uint16, source=np.int64, shift=np.int32, crowded=np.bool_)
+_MATCHES = Blocks(
+    doc=np.int64, start=np.int32, starts=np.uint16, source=np.int64, shift=np.int32, crowded=np.bool_, hot=np.int32
+)
 
 
 class Windows(NamedTuple):
@@ -119,26 +121,23 @@ def join_windows(
 ) -> DataFrame:
     """Match each window with the first one of its signature, then ``combine`` the matches of whole documents.
 
-    ``count`` rows with a doc_id give about ``expected`` windows. No task gathers a hot signature: its first
-    window is known to all tasks, so the later ones need not meet.
+    ``count`` rows with a doc_id give about ``expected`` windows, each built once. No task gathers a hot signature:
+    its bucket gets only the earliest windows of each task, and announces the first of those to all buckets.
     """
-    buckets = bucket_count(rows.sparkSession, expected)
-    anchors = _find_anchors(rows, count, make)
+    buckets, hot = bucket_count(rows.sparkSession, expected), _hot_signatures(rows, count, make)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earliest = np.full(len(hot), np.iinfo(np.int64).max)
         for windows in make(batches):
-            routes, (salted, _) = windows.signature.copy(), anchors.followers(windows)
-            routes[salted] = scramble(windows.doc[salted].view(np.uint64))
+            routes, (found, numbers) = windows.signature.copy(), look_up(windows.signature, hot)
+            np.minimum.at(earliest, numbers, windows.doc[found])
+            later = found[windows.doc[found] > earliest[numbers]]
+            routes[later] = scramble(windows.doc[later].view(np.uint64))
             yield _WINDOWS.pack(routes, buckets, *windows)
 
-    def combined(blocks: pa.Table) -> pa.RecordBatch:
-        doc, start, starts, source, shift, crowded = _MATCHES.unpack(blocks)
-        start, shift = start.astype(np.int64), shift.astype(np.int64)
-        return combine(Matches(doc, start, start + starts, source, shift, crowded))
-
-    match = partial(_match_with_first, anchors=anchors, buckets=buckets)
+    match = partial(_match_with_first, hot=hot, buckets=buckets)
     matches = per_bucket(rows.mapInArrow(dealt, _WINDOWS.schema), buckets, match, _MATCHES.schema)
-    return per_bucket(matches, buckets, combined, schema)
+    return per_bucket(matches, buckets, lambda blocks: combine(_completed(blocks, len(hot))), schema)
 
 
 def covered_stretches(matches: Matches, groups: np.ndarray, votes: int, gap: int = 0) -> tuple[Matches, Matches]:
@@ -157,60 +156,46 @@ def covered_stretches(matches: Matches, groups: np.ndarray, votes: int, gap: int
     return matches.take(opening[apart[:-1]]), matches.take(closing[apart[1:]])
 
 
-class _Anchors(NamedTuple):
-    """The hot signatures in order, each with its first window in all documents."""
-
-    signature: np.ndarray
-    doc: np.ndarray
-    pivot: np.ndarray
-
-    def followers(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
-        """The windows that are in a later document than an anchor with their signature, and those anchors."""
-        hot, anchors = look_up(windows.signature, self.signature)
-        later = windows.doc[hot] > self.doc[anchors]
-        return hot[later], anchors[later]
-
-
-def _find_anchors(rows: DataFrame, count: int, make: WindowMaker) -> _Anchors:
-    """A sample tells which signatures are hot; their first windows are then looked for in all rows."""
+def _hot_signatures(rows: DataFrame, count: int, make: WindowMaker) -> np.ndarray:
+    """The signatures that fill a sample, in order. They steer the layout only."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for windows in make(batches):
             yield pa.record_batch({"key": windows.signature.view(np.int64)})
 
-    hot = hot_keys(sample_rows(rows, count, "doc_id")[0].mapInArrow(listed, "key long"))["key"].to_numpy()
-    if not len(hot):
-        return _Anchors(hot, hot, hot)
-
-    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        firsts = np.zeros((3, 0), np.int64)
-        for windows in make(batches):
-            found, places = look_up(windows.signature, hot)
-            firsts = np.hstack([firsts, [hot[places], windows.doc[found], windows.pivot[found]]])
-            firsts = firsts[:, np.lexsort(firsts[::-1])]
-            firsts = firsts[:, run_starts(firsts[0])]
-        yield pa.record_batch(list(firsts), ["key", "doc", "pivot"])
-
-    by_key = rows.mapInArrow(earliest, "key long, doc long, pivot long").groupBy("key")
-    firsts = by_key.agg(F.min(F.struct("doc", "pivot")).alias("first")).toArrow().sort_by("key").flatten()
-    return _Anchors(*(firsts[name].to_numpy() for name in ("key", "first.doc", "first.pivot")))
+    return hot_keys(sample_rows(rows, count, "doc_id")[0].mapInArrow(listed, "key long"))["key"].to_numpy()
 
 
-def _match_with_first(blocks: pa.Table, anchors: _Anchors, buckets: int) -> pa.RecordBatch:
+def _match_with_first(blocks: pa.Table, hot: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """The matches of a bucket. Those of a hot signature still lack their source; an announcement has no starts."""
     windows = Windows(*_WINDOWS.unpack(blocks))
-    is_hot = np.zeros(len(windows.doc), bool)
-    is_hot[look_up(windows.signature, anchors.signature)[0]] = True
-    kept = np.flatnonzero(is_hot | occurs_again(windows.signature))
+    number, (found, numbers) = np.full(len(windows.doc), -1, np.int32), look_up(windows.signature, hot)
+    number[found] = numbers
+    kept = np.flatnonzero((number >= 0) | occurs_again(windows.signature))
     kept = kept[np.lexsort((windows.pivot[kept], windows.doc[kept], windows.signature[kept]))]
-    signature, doc, pivot, early, late = windows = Windows(*(field[kept] for field in windows))
+    signature, doc, pivot, early, late, number = (field[kept] for field in (*windows, number))
 
     firsts = run_starts(signature)
     sizes = run_lengths(firsts, len(signature))
-    source, source_pivot = doc[firsts].repeat(sizes), pivot[firsts].repeat(sizes)
-    following, followed = anchors.followers(windows)
-    source[following], source_pivot[following] = anchors.doc[followed], anchors.pivot[followed]
-    crowded = is_hot[kept] | (sizes > 2).repeat(sizes)
-
-    told = np.argsort(doc)
-    fields = (field[told] for field in (doc, pivot - early, early - late + 1, source, source_pivot - pivot, crowded))
-    return _MATCHES.pack(scramble(doc[told].view(np.uint64)), buckets, *fields)
+    shift = np.where(number < 0, pivot[firsts].repeat(sizes), 0) - pivot
+    crowded = (number >= 0) | (sizes > 2).repeat(sizes)
+
+    owned = firsts[(number[firsts] >= 0) & (signature[firsts] % np.uint64(buckets) == blocks["bucket"][0].as_py())]
+    matched = np.argsort(doc)
+    everywhere = np.tile(np.arange(buckets, dtype=np.uint64), len(owned))
+    told = np.append(matched, owned.repeat(buckets))
+    fields = [field[told] for field in (doc, pivot - early, early - late + 1, doc[firsts].repeat(sizes), shift)]
+    fields[2][len(matched) :] = 0
+    routes = np.append(scramble(doc[matched].view(np.uint64)), everywhere)
+    return _MATCHES.pack(routes, buckets, *fields, crowded[told], number[told])
+
+
+def _completed(blocks: pa.Table, hot_count: int) -> Matches:
+    """The matches of some documents, with the announced first windows as the sources of the hot signatures."""
+    doc, start, starts, source, shift, crowded, number = _MATCHES.unpack(blocks)
+    start, shift, announced = start.astype(np.int64), shift.astype(np.int64), np.flatnonzero(starts == 0)
+    first = np.zeros(hot_count + 1, np.int64)
+    first[number[announced]] = announced
+    is_hot, first = number >= 0, first[number]
+    source, shift = np.where(is_hot, doc[first], source), shift - shift[first] * is_hot
+    return Matches(doc, start, start + starts, source, shift, crowded).take(starts > 0)

@@ -1,318 +1,190 @@
-"""Comparing stretches that still have uncut words with all earlier stretches that could cut them.
+"""Finding the sources that a passage's first holder hides, with no limit on how many are tried.
 
-A repeat begins and ends with a shingle that its source has, so the source is among the earlier holders of the
-rarer of the two, the *probe*. The holders of a probe are taken in tiles, earliest first, until the words are cut
-or no holder is left. Copies of a frequent passage therefore stop after a few comparisons, and none is given up.
+A run (see ``passage_runs``) is *open* while it has an uncut word. Earlier documents have both ends of a run and
+all but a few spare shingles, so loose variants of a passage drop out before a single pair exists.
+
+A source has both ends too, and one of any shingles that outnumber the spare ones. The rarer of those choices are
+the run's *probes*. Their holders are taken in growing tiles, earliest first, until the words are cut or no holder
+is left: frequent text is matched after a few tries, and rare text has few holders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
-from typing import TYPE_CHECKING
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from geopadron.llm.blocks import Blocks, bucket_count, per_bucket
+from geopadron.llm.blocks import Blocks, bucket_count, look_up, per_bucket
 from geopadron.llm.frames import split_by_keys
-from geopadron.llm.words import binaries, bytes_of, portions, ranks, run_lengths, run_starts, scramble
-from geopadron.scaling.joins import weighed_join
+from geopadron.llm.passage_runs import PASSAGES, PIECES, PassageRule, compare_pieces, open_pieces
+from geopadron.llm.words import bytes_of, run_lengths, run_starts, sums
+from geopadron.scaling.joins import skew_join, weighed_join
 from geopadron.scaling.lineage import Measured, measure
-from geopadron.session import task_count
-
-if TYPE_CHECKING:
-    from geopadron.llm.passages import PassageRule
+from geopadron.scaling.windows import over_groups
 
-FIRST_TILE = 8
-TILE_GROWTH = 32
-SHINGLES_AT_ONCE = 1 << 15
+TILE_GROWTH = 8
+HOLDERS_PER_CELL = 4_096
 
-_HELD = Blocks(key=np.uint32, doc=np.int64, start=np.int32, offset=np.int32)
-_COUNTED = Blocks(doc=np.int64, start=np.int32, offset=np.int32, earlier=np.uint32)
-_STRETCH = ["doc_id", "start"]
+_COUNTS = Blocks(key=np.uint64, first=np.int64, holders=np.uint32, home=np.int32)
+_PIECE = ["doc_id", "start"]
 _SOURCE = ["source_id", "source_start"]
-_FOUND = pa.struct(dict(first_word=pa.int64(), end_word=pa.int64(), source_id=pa.int64(), similarity=pa.float64()))
-_STATE = pa.schema(
-    {
-        **dict.fromkeys(_STRETCH, pa.int64()),
-        **dict.fromkeys(("shingles", "earlier", "gone"), pa.binary()),
-        "probes": pa.list_(pa.int32()),
-        "found": pa.list_(_FOUND),
-    }
-)
-
-Comparison = Callable[[np.ndarray, np.ndarray, int], Iterator[tuple]]
 
 
-def search_other_sources(
-    stretches: DataFrame, expected: float, known: DataFrame, rule: PassageRule, compare: Comparison
-) -> DataFrame:
-    """The ``known`` passages, and those that cut further words out of the stretches (doc_id, start, shingles).
+class SourceSearch:
+    """Searches the stretches (doc_id, start, shingles as 64-bit hashes) for runs that the ``known`` passages miss.
 
-    The stretches have about ``expected`` shingles. Their exact repeats must be among the known passages, because
-    of identical stretches only the first takes part.
+    The stretches have about ``expected`` shingles. Afterwards ``passages`` holds the known and the new ones,
+    and ``pairs`` is the number of comparisons that it took.
     """
-    first = F.min(F.struct(*_STRETCH)).alias("first")
-    distinct = stretches.groupBy("shingles").agg(first).select("first.*", "shingles")
-    counted = measure(distinct.join(_count_earlier(distinct, expected).hint("merge"), _STRETCH, "left")).frame
-    cuts = known.groupBy("doc_id").agg(F.collect_set(F.array("first_word", "end_word")).alias("cuts"))
-    schema, is_open = from_arrow_schema(_STATE), F.size("probes") > 0
-    begun = counted.where("earlier IS NOT NULL").join(cuts.hint("merge"), "doc_id", "left")
-    state = measure(begun.mapInArrow(partial(_begin, rule=rule), schema), open=F.count_if(is_open))
-    if not state.rows:
-        return known
-
-    sources = _number_holders(counted, state.frame.select(F.explode("probes")))
-    holders = sources.frame.selectExpr("number >> 6 AS word", "shiftleft(1L, int(number & 63)) AS bits", "inline(held)")
-    sources = replace(sources, frame=sources.frame.drop("held"))
-    merged = F.bit_or("bits").alias("bits")
-
-    low, high = 0, FIRST_TILE
-    while state.metrics["open"]:
-        waiting = state.frame.where(is_open)
-        tile = holders.where(F.col("rank").between(low, high - 1)).groupBy("key", "word").agg(merged)
-        asked = waiting.select(*_STRETCH, F.explode("probes").alias("key")).join(tile.hint("merge"), "key")
-        numbers = F.expr("filter(sequence(word * 64, word * 64 + 63), number -> getbit(bits, int(number & 63)) = 1)")
-        pairs = asked.groupBy(*_STRETCH, "word").agg(merged).select(*_STRETCH, F.explode(numbers).alias("number"))
-        pairs = weighed_join(pairs, sources, "number").where("source_id < doc_id").drop("number")
-        rows = waiting.drop("probes", "found").unionByName(pairs, allowMissingColumns=True)
-        # Nulls come first, so each stretch is followed by its sources, and Python holds only a batch of them.
-        rows = rows.repartition(task_count(rows.sparkSession), *_STRETCH).sortWithinPartitions(*_STRETCH, *_SOURCE)
-        advance = partial(_advance, rule=rule, compare=compare, tried=high)
-        state = measure(rows.mapInArrow(advance, schema), open=F.count_if(is_open))
-        known = known.union(state.frame.select("doc_id", F.inline("found")))
-        low, high = high, high * TILE_GROWTH
-    return known
-
-
-def probe_places(shingles: np.ndarray, earlier: np.ndarray, gone: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """The positions of the shingles that are the rarer end of a possible repeat with a word not yet ``gone``.
-
-    ``earlier`` counts each shingle's earlier holders. A repeat is possible where the shingles that have any lie
-    close enough together and make up the threshold's share; no single source can have more of them.
-    """
-    old, places = np.flatnonzero(earlier), [np.zeros(0, np.int64)]
-    uncut = np.concatenate([[-len(gone)], np.flatnonzero(~gone), [2 * len(gone)]])
-    weights = np.zeros(len(shingles))
-    weights[np.unique(shingles, return_index=True)[1]] = -rule.threshold
-    weights[old] = 1 - rule.threshold
-    after = np.cumsum(weights)
-    before = after - weights - 1e-6
-    for chain in np.split(old, np.flatnonzero(np.diff(old) > rule.longest_step) + 1):
-        if not len(chain) or chain[-1] - chain[0] + 1 < rule.span or gone[chain[0] : chain[-1] + rule.width].all():
-            continue
-        next_uncut = uncut[np.searchsorted(uncut, chain)] - rule.width + 1
-        last_uncut = uncut[np.searchsorted(uncut, chain + rule.width) - 1]
-        ends = np.searchsorted(chain, np.maximum(chain + rule.span - 1, next_uncut))
-        starts = np.searchsorted(chain, np.minimum(chain - rule.span + 1, last_uncut), "right")
-        counts = earlier[chain]
-        opens = (_most_from(counts)[ends] >= counts) & (_most_from(after[chain])[ends] >= before[chain])
-        closes = (_most_before(counts)[starts] > counts) & (_most_before(-before[chain])[starts] >= -after[chain])
-        places.append(chain[opens | closes])
-    return np.concatenate(places)
-
-
-def _most_before(values: np.ndarray) -> np.ndarray:
-    return np.maximum.accumulate(np.append(-np.inf, values))
-
-
-def _most_from(values: np.ndarray) -> np.ndarray:
-    return _most_before(values[::-1])[::-1]
-
-
-def _count_earlier(stretches: DataFrame, expected: float) -> DataFrame:
-    """(doc_id, start, offsets, earlier): which shingles of a stretch earlier documents have, and in how many stretches.
-
-    That count is also the stretch's own rank among the holders of the shingle.
+
+    def __init__(self, stretches: DataFrame, expected: float, known: DataFrame, rule: PassageRule):
+        distinct, copies = _collapse(stretches, rule)
+        self.passages, self.pairs, self._rule = known.union(copies), 0, rule
+        pieces = measure(_open_pieces(distinct, expected, known, rule))
+        if pieces.rows:
+            self._search(distinct, pieces)
+
+    def _search(self, stretches: DataFrame, pieces: Measured) -> None:
+        ranked = _rank_holders(stretches, pieces.frame.select(*_PIECE, F.inline("probes")))
+        holders = ranked.frame.where("holds = 1").selectExpr(
+            "key", "doc_id AS source_id", "start AS source_start", "offset AS source_offset", "earlier AS rank"
+        )
+        holders = holders.withColumn("tile", F.expr(f"if(rank = 0, 0, length(conv(rank, 10, {TILE_GROWTH})))"))
+        tiles = holders.groupBy(*_SOURCE).agg(F.collect_set("tile").alias("tiles"))
+        sources = measure(weighed_join(stretches.toDF(*_SOURCE, "source"), tiles, _SOURCE))
+        pieces = replace(pieces, frame=pieces.frame.drop("probes"))
+
+        probes = ranked.frame.where("holds = 0").drop("holds")
+        for tile in count():
+            pairs = measure(_meet(probes, replace(ranked, frame=holders.where(F.col("tile") == tile)), tile))
+            in_tile = replace(sources, frame=sources.frame.where(F.array_contains("tiles", tile)).drop("tiles"))
+            found = measure(_compare(pairs.frame, pieces, in_tile, self._rule))
+            outermost = found.frame.selectExpr("doc_id", "inline(array_distinct(array(leftmost, rightmost)))")
+            self.passages, self.pairs = self.passages.union(outermost), self.pairs + pairs.rows
+            waiting = measure(_still_open(probes.where(F.col("earlier") > TILE_GROWTH**tile), found))
+            if not waiting.rows:
+                return
+            probes = waiting.frame
+
+
+def _collapse(stretches: DataFrame, rule: PassageRule) -> tuple[DataFrame, DataFrame]:
+    """The stretches that no earlier document has in the same form, and the others as passages."""
+    named = stretches.withColumn("digest", F.expr("struct(xxhash64(shingles) AS hash, length(shingles) DIV 8 AS size)"))
+    totals = F.min("doc_id").alias("source_id"), F.count("*").alias("records")
+    firsts = measure(named.groupBy("digest").agg(*totals).where("records > 1"))
+    placed = skew_join(named, firsts, "digest", "left", firsts.frame)
+    is_copy = F.expr("(source_id < doc_id) IS TRUE")
+    whole = "doc_id", "start", f"start + digest.size + {rule.width - 1}", "source_id", "1D"
+    return placed.where(~is_copy).select(*_PIECE, "shingles"), placed.where(is_copy).selectExpr(*whole)
+
+
+def _open_pieces(stretches: DataFrame, expected: float, known: DataFrame, rule: PassageRule) -> DataFrame:
+    """The ``open_pieces`` of all stretches.
+
+    Each stretch has a home bucket, which asks about each of its distinct shingles once. However many documents
+    have a shingle, the task that counts them thus gets one record per bucket at most.
     """
     buckets = bucket_count(stretches.sparkSession, expected)
-
-    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "shingles"):
+    homed = stretches.withColumn("bucket", F.expr(f"int(pmod(xxhash64(doc_id, start), {buckets}))"))
+
+    def asked(rows: pa.Table) -> pa.RecordBatch:
+        shingles, docs = _shingles_and_docs(rows)
+        order = np.argsort(shingles)
+        starts = run_starts(shingles[order])
+        keys, home = shingles[order[starts]], np.full(len(starts), rows["bucket"][0].as_py())
+        totals = np.minimum.reduceat(docs[order], starts), run_lengths(starts, len(order))
+        return _COUNTS.pack(keys, buckets, keys, *totals, home)
+
+    def answered(rows: pa.Table) -> pa.RecordBatch:
+        fields = _COUNTS.unpack(rows)
+        order = np.argsort(fields[0])
+        keys, first, holders, home = (field[order] for field in fields)
+        starts = run_starts(keys)
+        homes = run_lengths(starts, len(keys))
+        first = np.minimum.reduceat(first, starts).repeat(homes)
+        holders = np.minimum(sums(holders, homes), np.iinfo(np.uint32).max).repeat(homes)
+        shared = [field[holders > 1] for field in (keys, first, holders, home)]
+        return _COUNTS.pack(shared[-1].astype(np.uint64), buckets, *shared)
+
+    def planned(rows: pa.Table) -> pa.RecordBatch:
+        keys, first, holders, _ = _COUNTS.unpack(rows)
+        own = rows.select([*_PIECE, "shingles", "cuts"]).filter(rows["shingles"].is_valid())
+        (shingles, docs), order = _shingles_and_docs(own), np.argsort(keys.view(np.int64))
+        shared, places = look_up(shingles, keys.view(np.int64)[order])
+        frequency = np.zeros(len(shingles), np.uint32)
+        frequency[shared] = holders[order[places]] * (first[order[places]] < docs[shared])
+        return open_pieces(own, frequency, rule)
+
+    cuts = known.groupBy("doc_id").agg(F.expr("collect_set(struct(first_word, end_word)) AS cuts"))
+    end = f"start + length(shingles) DIV 8 + {rule.width - 1}"
+    within = F.expr(f"filter(cuts, cut -> cut.end_word > start AND cut.first_word < {end})")
+    counts = per_bucket(per_bucket(homed, buckets, asked, _COUNTS.schema), buckets, answered, _COUNTS.schema)
+    with_cuts = weighed_join(homed, cuts, "doc_id", "left").withColumn("cuts", within)
+    return per_bucket(with_cuts.unionByName(counts, allowMissingColumns=True), buckets, planned, PIECES)
+
+
+def _shingles_and_docs(stretches: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = bytes_of(stretches["shingles"].combine_chunks())
+    return data.view(np.uint64), stretches["doc_id"].to_numpy().repeat(np.diff(offsets) // 8)
+
+
+def _rank_holders(stretches: DataFrame, probes: DataFrame) -> Measured:
+    """The probes (``holds`` is 0) and their holders (1), each with the number of ``earlier`` holders of its key."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             data, offsets = bytes_of(batch["shingles"])
-            keys, counts = data.view(np.uint32), np.diff(offsets) // 4
-            doc, start = (batch[name].to_numpy().repeat(counts) for name in _STRETCH)
-            yield _HELD.pack(keys, buckets, keys, doc, start, ranks(counts))
-
-    def counted(blocks: pa.Table) -> pa.RecordBatch:
-        fields = _HELD.unpack(blocks)
-        order = np.lexsort(fields[2::-1])
-        key, doc, start, offset = (field[order] for field in fields)
-        holders = run_starts(key, doc, start)
-        own, first = (
-            np.searchsorted(holders, runs).repeat(run_lengths(runs, len(key)))
-            for runs in (run_starts(key, doc), run_starts(key))
-        )
-        told = np.flatnonzero(own > first)
-        # In their original order the records compress well in the shuffle.
-        told = told[np.argsort(order[told])]
-        fields = (field[told] for field in (doc, start, offset, own - first))
-        return _COUNTED.pack(scramble(doc[told].view(np.uint64)), buckets, *fields)
-
-    def gathered(blocks: pa.Table) -> pa.RecordBatch:
-        fields = _COUNTED.unpack(blocks)
-        order = np.lexsort(fields[2::-1])
-        doc, start, offset, earlier = (field[order] for field in fields)
-        firsts = run_starts(doc, start)
-        packed = (binaries(field, np.append(firsts, len(doc))) for field in (offset, earlier))
-        columns = [doc[firsts], start[firsts].astype(np.int64), *packed]
-        return pa.record_batch(columns, [*_STRETCH, "offsets", "earlier"])
-
-    counts = per_bucket(stretches.mapInArrow(dealt, _HELD.schema), buckets, counted, _COUNTED.schema)
-    return per_bucket(counts, buckets, gathered, "doc_id long, start long, offsets binary, earlier binary")
+            keys = pa.ListArray.from_arrays((offsets // 8).astype(np.int32), data.view(np.int64))
+            yield batch.drop_columns("shingles").append_column("keys", keys)
 
+    wanted = measure(probes.groupBy("key").agg(F.max("doc_id").alias("latest")))
+    keyed = stretches.mapInArrow(listed, "doc_id long, start long, keys array<long>")
+    keyed = keyed.select(*_PIECE, F.posexplode("keys").alias("offset", "key"), F.lit(1).alias("holds"))
+    likely, _ = split_by_keys(keyed, F.col("key"), wanted.frame.select("key"))
+    holders = weighed_join(likely, wanted, "key").where("doc_id < latest").drop("latest")
+    both = measure(probes.withColumn("holds", F.lit(0)).unionByName(holders, allowMissingColumns=True))
+    counted = over_groups(both, ["key"], ["doc_id", "holds", "start", "offset"], running={"earlier": "holds"})
+    return measure(counted.withColumn("earlier", F.expr("earlier - holds")))
 
-def _unpack(stretch: dict) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles of a counted stretch, and the number of earlier holders of each."""
-    shingles = np.frombuffer(stretch["shingles"], np.uint32)
-    earlier = np.zeros_like(shingles)
-    earlier[np.frombuffer(stretch["offsets"] or b"", np.int32)] = np.frombuffer(stretch["earlier"] or b"", np.uint32)
-    return shingles, earlier
 
+def _meet(probes: DataFrame, holders: Measured, tile: int) -> DataFrame:
+    """Each piece with each earlier source in a tile, once for every place ``aligned`` at which it would start there.
 
-def _number_holders(counted: DataFrame, probes: DataFrame) -> Measured:
-    """The stretches that may hold a probe, with a ``number`` and the (key, rank) ``held``.
-
-    Similar stretches get adjacent numbers, so that one 64-bit word names many holders of the same probe.
-    """
-    listed = counted.mapInArrow(_list_shingles, "source_id long, source_start long, keys array<int>, ranks array<long>")
-    listed = listed.selectExpr(*_SOURCE, "inline(arrays_zip(keys, ranks)) AS (key, rank)")
-    held = split_by_keys(listed, F.col("key"), probes)[0].groupBy(*_SOURCE)
-    held = held.agg(F.collect_set(F.struct("key", "rank")).alias("held"))
-    sources = counted.select(*_STRETCH, "shingles").toDF(*_SOURCE, "shingles").join(held.hint("merge"), _SOURCE)
-    ordered = measure(sources).frame.sortWithinPartitions(F.array_min("held.key"))
-    return measure(ordered.withColumn("number", F.monotonically_increasing_id()))
-
-
-def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches, "shingles"):
-        data, offsets = bytes_of(batch["shingles"])
-        earlier = np.concatenate([_unpack(stretch)[1] for stretch in batch.to_pylist()], dtype=np.int64)
-        lists = (pa.ListArray.from_arrays(offsets // 4, values) for values in (data.view(np.int32), earlier))
-        yield pa.record_batch([batch["doc_id"], batch["start"], *lists], ["source_id", "source_start", "keys", "ranks"])
-
-
-def _begin(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """The stretches that have a probe once their known passages are gone."""
-    for batch in portions(batches, "shingles"):
-        states = []
-        for stretch in batch.to_pylist():
-            (shingles, earlier), origin = _unpack(stretch), stretch["start"]
-            gone = np.zeros(len(shingles) + rule.width - 1, bool)
-            for first, end in stretch["cuts"] or []:
-                gone[max(first - origin, 0) : max(end - origin, 0)] = True
-            if not gone.all() and len(places := probe_places(shingles, earlier, gone, rule)):
-                probes = np.unique(shingles[places]).view(np.int32)
-                states.append(stretch | {"earlier": earlier.tobytes(), "gone": gone.tobytes(), "probes": probes})
-        yield pa.RecordBatch.from_pylist(states, _STATE)
-
-
-def _advance(
-    batches: Iterator[pa.RecordBatch], rule: PassageRule, compare: Comparison, tried: int
-) -> Iterator[pa.RecordBatch]:
-    """Compare each stretch with the sources after it, and keep the probes with more than ``tried`` earlier holders."""
-    rows = (row for batch in portions(batches, "shingles") for row in batch.to_pylist())
-    for (_, origin), group in groupby(rows, itemgetter(*_STRETCH)):
-        stretch, found = next(group), []
-        shingles, earlier = (np.frombuffer(stretch[name], np.uint32) for name in ("shingles", "earlier"))
-        gone = np.frombuffer(stretch["gone"], bool).copy()
-        for sources in _in_lots(group, len(shingles)):
-            found += _cut_further(shingles, origin, gone, sources, rule, compare)
-        places = probe_places(shingles, earlier, gone, rule)
-        probes = np.unique(shingles[places[earlier[places] > tried]]).view(np.int32)
-        yield pa.RecordBatch.from_pylist([stretch | {"gone": gone.tobytes(), "probes": probes, "found": found}], _STATE)
-
-
-def _in_lots(sources: Iterator[dict], length: int) -> Iterator[list[dict]]:
-    """As many sources at a time as can be held against a stretch of ``length`` shingles in bounded memory."""
-    lot, size = [], 0
-    for source in sources:
-        lot.append(source)
-        size += max(length, len(source["shingles"]) // 4)
-        if size >= SHINGLES_AT_ONCE:
-            yield lot
-            lot, size = [], 0
-    if lot:
-        yield lot
-
-
-def _cut_further(
-    copy: np.ndarray, origin: int, gone: np.ndarray, rows: list[dict], rule: PassageRule, compare: Comparison
-) -> Iterator[tuple]:
-    """The passages with which the sources in ``rows``, one after the other, add words to ``gone``."""
-    sources = [np.frombuffer(row["shingles"], np.uint32) for row in rows]
-    before, after = _surplus(copy, sources, rule)
-    lowest, ends = np.minimum.accumulate(before, axis=1), np.arange(len(copy))
-
-    def latest_starts() -> np.ndarray:
-        last_uncut = np.maximum.accumulate(np.where(gone, -1, np.arange(len(gone))))[rule.width - 1 :]
-        return np.minimum(ends - rule.span + 1, last_uncut)
-
-    def possible_ends(chosen: int | slice) -> np.ndarray:
-        starts = latest_starts()
-        return (starts >= 0) & (lowest[chosen, np.maximum(starts, 0)] <= after[chosen])
-
-    def cut(number: int, low: int, high: int) -> Iterator[tuple]:
-        for shift in _shifts(copy[low:high], sources[number], rule):
-            for start, stop, similarity in compare(copy[low:high], sources[number], shift):
-                first, end = low + start, low + stop + rule.width - 1
-                if not gone[first:end].all():
-                    gone[first:end] = True
-                    yield origin + first, origin + end, rows[number]["source_id"], similarity
-
-    for number in np.flatnonzero(possible_ends(slice(None)).any(axis=1)):
-        if not possible_ends(number).any():
-            continue
-        yield from cut(number, 0, len(copy))
-        # Splitting a stretch where it is interrupted most can pass over a part that is similar enough,
-        # so the shortest possible repeat around each run of uncut words is compared by itself.
-        lasts, starts = np.flatnonzero(possible_ends(number)), latest_starts()
-        for last in lasts[run_starts(np.cumsum(~gone)[lasts + rule.width - 1])][::-1]:
-            first = np.flatnonzero(before[number, : starts[last] + 1] <= after[number, last])[-1]
-            if not gone[first : last + rule.width].all():
-                yield from cut(number, first, last + 1)
-
-
-def _surplus(copy: np.ndarray, sources: list[np.ndarray], rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
-    """Two rows per source such that a repeat from shingle a to shingle b of ``copy`` needs before[a] <= after[b].
-
-    They are running sums: a common shingle adds 1 - threshold, one that only one side has takes the threshold off.
+    A large tile is cut into cells and the many askers of one cell are salted, so neither side piles up.
     """
-    values, firsts, kinds = np.unique(copy, return_index=True, return_inverse=True)
-    held, owner = np.concatenate(sources), np.arange(len(sources)).repeat([len(source) for source in sources])
-    kind = np.minimum(np.searchsorted(values, held), len(values) - 1)
-    is_common = values[kind] == held
-    foreign, extras = np.flatnonzero(~is_common), np.zeros(len(held))
-    extras[foreign[np.unique(owner[foreign] << 32 | held[foreign], return_index=True)[1]]] = 1
-    cells, extras = (owner * len(values) + kind)[is_common], np.cumsum(extras)[is_common]
-    fewest, most = (np.full((len(sources), len(values)), none) for none in (np.inf, -np.inf))
-    np.minimum.at(fewest.ravel(), cells, extras)
-    np.maximum.at(most.ravel(), cells, extras)
-    fewest, most = fewest[:, kinds], most[:, kinds]
-
-    common, places = np.isfinite(fewest), np.arange(len(copy))
-    is_break = places - np.maximum.accumulate(common * places, axis=1) == rule.longest_step
-    union = np.cumsum(common | (firsts[kinds] == places), axis=1)
-    surplus = np.cumsum(common - is_break * (len(copy) + len(held)), axis=1) - rule.threshold * union
-    return surplus - (1 - rule.threshold) - rule.threshold * most - 1e-3, surplus - rule.threshold * fewest
-
-
-def _shifts(copy: np.ndarray, source: np.ndarray, rule: PassageRule) -> list[int]:
-    """The alignments to try: any one if ``source`` has each common shingle once, else the best of each cluster."""
-    values, firsts = np.unique(copy, return_index=True)
-    places = np.minimum(np.searchsorted(values, source), len(values) - 1)
-    there = np.flatnonzero(values[places] == source)
-    if np.bincount(places[there]).max(initial=0) < 2:
-        return [0]
-    shifts, counts = np.unique(there - firsts[places[there]], return_counts=True)
-    clusters = np.split(np.arange(len(shifts)), np.flatnonzero(np.diff(shifts) > rule.longest_step) + 1)
-    # A phrase that merely recurs in the source makes a cluster too, but one far too small to be a passage.
-    enough = min(counts.max(), rule.threshold * rule.longest_step)
-    return [shifts[cluster[counts[cluster].argmax()]] for cluster in clusters if counts[cluster].sum() >= enough]
+    low, high = TILE_GROWTH**tile // TILE_GROWTH, f"least(earlier, {TILE_GROWTH**tile}) - 1"
+    cells = F.expr(f"explode(sequence({low // HOLDERS_PER_CELL}L, ({high}) DIV {HOLDERS_PER_CELL}))")
+    holders = replace(holders, frame=holders.frame.withColumn("cell", F.expr(f"rank DIV {HOLDERS_PER_CELL}")))
+    met = skew_join(probes.withColumn("cell", cells), holders, ["key", "cell"], many_to_many=True)
+    return met.where("rank < earlier").selectExpr(*_PIECE, *_SOURCE, "source_offset - offset AS aligned").distinct()
+
+
+def _compare(pairs: DataFrame, pieces: Measured, sources: Measured, rule: PassageRule) -> DataFrame:
+    """The ``leftmost`` and ``rightmost`` repeated run of each piece that has any; they cover all between them."""
+    sizes = pairs.withColumn("records", F.lit(1))
+    joined = skew_join(skew_join(pairs, pieces, _PIECE, sizes=sizes), sources, _SOURCE, sizes=sizes)
+    low, high = f"greatest(aligned - {2 * rule.drift}, 0)", f"aligned + {rule.piece_length + 2 * rule.drift}"
+    nearby = f"substring(source, 8 * {low} + 1, 8 * ({high} - {low})) AS source", f"aligned - {low} AS aligned"
+    trimmed = joined.selectExpr(*_PIECE, "shingles", "runs", "source_id", *nearby)
+    run = "struct(first_word, end_word, source_id, similarity)"
+    return (
+        trimmed.mapInArrow(partial(compare_pieces, rule=rule), f"start long, {PASSAGES}")
+        .groupBy(*_PIECE)
+        .agg(F.expr(f"min({run}) AS leftmost"), F.expr(f"max({run}) AS rightmost"))
+    )
+
+
+def _still_open(probes: DataFrame, found: Measured) -> DataFrame:
+    """The probes whose words are not all cut; an end of their range that has been reached becomes null."""
+    remaining = {
+        "first_word": F.expr("if(leftmost.first_word <= first_word, NULL, first_word)"),
+        "end_word": F.expr("if(rightmost.end_word >= end_word, NULL, end_word)"),
+    }
+    updated = weighed_join(probes, found, _PIECE, "left").withColumns(remaining)
+    return updated.where("coalesce(first_word, end_word) IS NOT NULL").select(probes.columns)

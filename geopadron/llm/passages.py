@@ -3,14 +3,13 @@
 Compact windows propose a source for each passage, and the shingles of both are then compared. A passage is
 compared first with the earliest document that has its min-hashes, so a million copies cost a million comparisons.
 Where a min-hash occurs more than twice, that first document may hold just a part of the passage and hide a
-later one that holds all of it. Such crowded stretches are therefore also matched exactly, start by start,
-and what is still uncut then is compared with all other earlier stretches that could be its source.
+later one that holds all of it. What stays uncut in such *crowded* stretches is left to ``other_sources``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial, reduce
 
 import numpy as np
@@ -18,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopadron.llm.compact_windows import Matches, Windows, covered_stretches, join_windows, text_windows
+from geopadron.llm.compact_windows import Matches, covered_stretches, join_windows, text_windows
 from geopadron.llm.frames import limit_arrow_batches, split_by_keys
-from geopadron.llm.other_sources import search_other_sources
-from geopadron.llm.words import bytes_of, find_words, hash_runs, hash_shingles, offsets_of, portions, ranks
+from geopadron.llm.other_sources import SourceSearch
+from geopadron.llm.passage_runs import PASSAGES, PassageRule
+from geopadron.llm.words import find_words, hash_shingles, offsets_of, portions
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import Measured, measure
 from geopadron.schema import spare_name
@@ -31,39 +31,9 @@ STRETCH_STEP = 32
 
 _BYTES_PER_WORD = 6
 _PASSAGE_FIELDS = ("doc_id", "first_word", "end_word", "source_id", "similarity")
-_PASSAGES = "doc_id long, first_word long, end_word long, source_id long, similarity double"
 _CANDIDATE_FIELDS = ("doc_id", "start", "stop", "source_id", "source_start", "source_stop", "shift")
 
 
-@dataclass(frozen=True)
-class PassageRule:
-    """Two passages of ``min_words`` or more are alike if their ``width``-word shingles have Jaccard ``threshold``.
-
-    A pair is verified where ``votes`` of ``hashes`` min-hashes agree. With the defaults that holds for every
-    exact repeat, and with a chance of 96% for each 50 words that are only just similar enough.
-    """
-
-    min_words: int = 50
-    threshold: float = 0.75
-    width: int = 5
-    hashes: int = 6
-    votes: int = 3
-
-    def __post_init__(self):
-        if not (1 <= self.width < self.min_words < 1 << 16 and 0 < self.threshold <= 1 <= self.votes <= self.hashes):
-            raise ValueError(f"inconsistent {self}")
-
-    @property
-    def span(self) -> int:
-        """The number of shingles in the shortest passage."""
-        return self.min_words - self.width + 1
-
-    @property
-    def longest_step(self) -> int:
-        """How far apart two successive common shingles of one passage may lie."""
-        return max(self.span // 2, 1)
-
-
 def find_repeats(
     docs: DataFrame, rule: PassageRule = PassageRule(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -71,8 +41,15 @@ def find_repeats(
 
     Words count from 0, the end is exclusive, and passages may overlap. Case of A-Z and white space are ignored,
     and so are repeats within one document. Rows that repeat an id and its text are one document. Rows with a null
-    id or text, and those whose id stands for different texts, take no part.
+    id or text, and those whose id stands for different texts, take no part. An empty table has no passages.
     """
+    return search_repeats(docs, rule, id_col, text_col).passages
+
+
+def search_repeats(
+    docs: DataFrame, rule: PassageRule = PassageRule(), id_col: str = "doc_id", text_col: str = "text"
+) -> SourceSearch:
+    """The finished search behind ``find_repeats``, which also tells how much work the crowded stretches took."""
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     texts = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -104,18 +81,8 @@ def find_repeats(
     sources = replace(stretches, frame=of_role("source").toDF(*source_key, "source_shingles"))
     copies = pairs.join(of_role("copy"), ["doc_id", "start", "stop"])
     compared = skew_join(copies, sources, source_key, sizes=pairs.withColumn("records", F.lit(1)))
-    crowded_shingles = candidates.metrics["starts"] or 0
-    exact = join_windows(
-        of_role("crowded"),
-        candidates.metrics["crowded"],
-        crowded_shingles,
-        partial(_every_start, span=rule.span),
-        partial(_exact_passages, min_words=rule.min_words),
-        _PASSAGES,
-    )
-    known = measure(compared.mapInArrow(partial(_verify, rule=rule), _PASSAGES).union(exact)).frame
-    compare = partial(similar_stretches, rule=rule)
-    return search_other_sources(of_role("crowded"), crowded_shingles, known, rule, compare)
+    known = measure(compared.mapInArrow(partial(_verify, rule=rule), PASSAGES)).frame
+    return SourceSearch(of_role("crowded").drop("stop"), candidates.metrics["starts"] or 0, known, rule)
 
 
 def remove_repeats(
@@ -216,7 +183,10 @@ def _candidates(matches: Matches, rule: PassageRule) -> pa.RecordBatch:
 
 
 def _fetch_stretches(texts: DataFrame, width: int, **wanted: DataFrame) -> Measured:
-    """(role, doc_id, start, stop, shingles) for each role's wanted (doc_id, start, stop), as 32-bit hashes."""
+    """(role, doc_id, start, stop, shingles) for each role's wanted (doc_id, start, stop).
+
+    Hashes of 32 bits are enough to compare two stretches. The crowded ones become join keys and keep all 64.
+    """
     asked = [rows.toDF("doc_id", "start", "stop").withColumn("role", F.lit(role)) for role, rows in wanted.items()]
     by_document = reduce(DataFrame.union, asked).groupBy("doc_id")
     requests = measure(by_document.agg(F.expr("collect_set(struct(role, start, stop)) AS wanted"))).frame
@@ -227,10 +197,13 @@ def _fetch_stretches(texts: DataFrame, width: int, **wanted: DataFrame) -> Measu
     def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text"):
             shingles, counts = hash_shingles(batch["text"], width)
-            of_text = np.split(shingles.astype(np.uint32), offsets_of(counts)[1:-1])
+            of_text = np.split(shingles, offsets_of(counts)[1:-1])
             rows = np.arange(len(batch)).repeat(batch["wanted"].value_lengths().to_numpy())
             role, start, stop = batch["wanted"].flatten().flatten()
-            parts = [of_text[row][low:high].tobytes() for row, low, high in zip(rows, start.tolist(), stop.tolist())]
+            parts = [
+                of_text[row][low:high].astype(np.uint64 if kind == "crowded" else np.uint32).tobytes()
+                for row, kind, low, high in zip(rows, role.tolist(), start.tolist(), stop.tolist())
+            ]
             columns = {"role": role, "doc_id": batch["doc_id"].take(rows), "start": start, "stop": stop}
             yield pa.record_batch({**columns, "shingles": pa.array(parts, pa.binary())})
 
@@ -251,28 +224,6 @@ def _verify(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa
             yield pa.record_batch([np.array(field) for field in zip(*found)], list(_PASSAGE_FIELDS))
 
 
-def _every_start(batches: Iterator[pa.RecordBatch], span: int) -> Iterator[Windows]:
-    """A window for each single subsequence of ``span`` shingles, whose signature is a hash of all of them."""
-    for batch in portions(batches, "shingles"):
-        data, offsets = bytes_of(batch["shingles"])
-        signatures = hash_runs(data.view(np.uint32).astype(np.uint64), span)
-        counts = np.maximum(np.diff(offsets) // 4 - span + 1, 0)
-        within = ranks(counts)
-        doc, start = (batch[name].to_numpy().repeat(counts) for name in ("doc_id", "start"))
-        here = np.zeros_like(within)
-        yield Windows(signatures[(offsets[:-1] // 4).repeat(counts) + within], doc, start + within, here, here)
-
-
-def _exact_passages(matches: Matches, min_words: int) -> pa.RecordBatch:
-    foreign = matches.take(matches.source != matches.doc)
-    foreign = foreign.take(np.lexsort((foreign.source, foreign.doc)))
-    is_new = np.ones(len(foreign.doc), bool)
-    is_new[1:] = (np.diff(foreign.doc) != 0) | (np.diff(foreign.source) != 0)
-    opening, closing = covered_stretches(foreign, np.cumsum(is_new), votes=1)
-    fields = [opening.doc, opening.start, closing.stop - 1 + min_words, opening.source, np.ones(len(opening.doc))]
-    return pa.record_batch(fields, list(_PASSAGE_FIELDS))
-
-
 def _cut_out(texts: pa.Array, passages: pa.Array) -> pa.Array:
     shortened, removed = [], np.zeros(len(texts), np.int64)
     for row, listed in enumerate(passages.to_pylist()):

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from geopadron.llm.blocks import sample_rows
 from geopadron.llm.compact_windows import wide_nodes
-from geopadron.llm.passages import PassageRule, find_repeats, remove_repeats, similar_stretches
+from geopadron.llm.passages import PassageRule, find_repeats, remove_repeats, search_repeats, similar_stretches
 from tests.llm.texts import documents_of, edited, prose
 from tests.support import frame, rows_of
 
@@ -24,18 +24,32 @@ def exactly_repeated(texts, length=50):
     return repeated
 
 
-def nearly_repeated(texts, rule=PassageRule()):
-    """(doc, word) for the words that comparing every text with every earlier one cuts."""
-    numbers, repeated = {}, set()
-    runs = [zip(*(text[step:] for step in range(rule.width))) for text in texts]
-    shingles = [np.array([numbers.setdefault(run, len(numbers)) for run in own], np.uint32) for own in runs]
-    for doc, copy in enumerate(shingles):
-        for source in shingles[:doc]:
-            for start, stop, _ in similar_stretches(copy, source, 0, rule):
-                repeated.update((doc, word) for word in range(start, stop + rule.width - 1))
+def nearly_repeated(texts, longest=10**9):
+    """(doc, word) for the words in any passage of 50 to ``longest`` words that is like one of an earlier text.
+
+    Every pair of common shingles is tried as the two ends. No text may repeat or reorder its shingles.
+    """
+    places = [{tuple(text[at : at + 5]): at for at in range(len(text) - 4)} for text in texts]
+    repeated = set()
+    for doc, copy in enumerate(places):
+        for source in places[:doc]:
+            here, there = np.array([(at, source[key]) for key, at in copy.items() if key in source] or [(0, 0)]).T
+            own, theirs, common = (ends - ends[:, None] + 1 for ends in (here, there, np.arange(len(here))))
+            alike = (own >= 46) & (own + 4 <= longest) & (4 * common >= 3 * (own + np.maximum(theirs, 46) - common))
+            for first in np.flatnonzero(alike.any(axis=1)):
+                repeated.update((doc, word) for word in range(here[first], here[alike[first]].max() + 5))
     return repeated
 
 
+def variant(chance, passage, rate):
+    """A made-up copy in which each word is, at that rate, replaced, dropped or followed by a new one."""
+    copy = []
+    for word in passage:
+        new = f"x{chance.getrandbits(40)}"
+        copy += chance.choice([[new], [], [word, new]]) if chance.random() < rate else [word]
+    return copy
+
+
 def covered(passages):
     return {(row.doc_id, word) for row in passages for word in range(row.first_word, row.end_word)}
 
@@ -123,6 +137,30 @@ def test_earlier_fragments_and_loose_variants_do_not_hide_a_source(spark, any_si
     assert found == expected
 
 
+@pytest.mark.parametrize("rate", [0.01, 0.03, 0.06])
+def test_recall_of_near_repeats_against_brute_force(spark, rate):
+    chance = random.Random(6)
+    passages = [prose(chance, 120) for _ in range(12)]
+    copies = [variant(chance, passage, rate) for size, passage in enumerate(passages, 1) for _ in range(2 * size)]
+    texts = [prose(chance, 20) + copy + prose(chance, 10) for copy in chance.sample(copies, len(copies))]
+    found, expected = covered(find_repeats(documents_of(spark, texts)).collect()), nearly_repeated(texts)
+    shortest = nearly_repeated(texts, longest=50)
+    print(f"found {len(found)} of {len(expected)} words, and {len(found & shortest)} of {len(shortest)} in runs of 50")
+    assert found <= expected and len(found) >= 0.9 * len(expected)
+    assert len(found & shortest) >= 0.98 * len(shortest)
+
+
+def test_the_work_on_loose_variants_grows_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr("geopadron.llm.other_sources.HOLDERS_PER_CELL", 16)
+    chance = random.Random(7)
+    passage = prose(chance, 120)
+    texts = [variant(chance, passage, 0.05) for _ in range(1_200)]
+    few, many = (search_repeats(documents_of(spark, texts[:size])) for size in (300, 1_200))
+    print(f"{few.pairs} and {many.pairs} pairs")
+    assert 0 < many.pairs < 6 * few.pairs
+    assert nearly_repeated(texts[:100], longest=50) <= covered(few.passages.collect())
+
+
 def test_original_text_between_two_long_repeats_stays():
     source = np.arange(1_000, dtype=np.uint32)
     copy = np.concatenate([source[:500], source[:40] + 5_000, source[500:]])
