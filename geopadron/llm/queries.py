@@ -15,6 +15,8 @@ from geopadron.llm.line_rules import apply_quality_rules
 from geopadron.llm.mixing import Mixture, repeating_weights
 from geopadron.llm.neighbours import BitIndex
 from geopadron.llm.passages import remove_repeats
+from geopadron.llm.piece_model import PieceModel
+from geopadron.llm.pieces import decode_pieces, encode_pieces
 from geopadron.llm.sharding import write_shards
 from geopadron.llm.urls import UrlRule, judge_urls
 from geopadron.session import new_folder
@@ -22,6 +24,7 @@ from geopadron.sources.tables import read_table
 
 MIN_QUALITY = 0.7
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+PIECES_FILE = "piece_bpe_32k.model"
 SHARDS = 64
 URL_RULES = (
     UrlRule("allow", "org", "/"),
@@ -56,6 +59,18 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document in pieces, checked by the sentencepiece library, and report digests of ids and text."""
+    model = standard_pieces(tokenizer_dir)
+    encoded = encode_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), model, verify=True)
+    return decode_pieces(encoded.select("doc_id", "piece_ids"), model).selectExpr(
+        "doc_id",
+        "bigint(size(piece_ids)) AS n_tokens",
+        "sha2(array_join(CAST(piece_ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document the standard mix takes."""
     return standard_mixture(read_table(spark, data_dir, "documents")).allocation()
@@ -106,6 +121,11 @@ def standard_ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
     return read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
 
 
+def standard_pieces(tokenizer_dir: str | None = None) -> PieceModel:
+    """The vocabulary of 32,000 pieces in a folder, by default the one that TOKENIZER_DIR names."""
+    return PieceModel.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECES_FILE))
+
+
 def statement(query: str) -> str:
     """A query's result stated in plain DuckDB SQL, for those in ``sql/``."""
     return (Path(__file__).with_name("sql") / f"{query}.sql").read_text(encoding="utf-8")
