@@ -1,15 +1,16 @@
 """Stored tables that are kept current by merging in batches.
 
 Each key keeps the row that ranks highest, so batches may come in any order or twice. A batch is
-one commit: it is applied whole or not at all, and a run goes on from whatever is stored. It reads
-and rewrites only the buckets that its keys fall into.
+one commit: it is applied whole or not at all, and a run goes on from whatever is stored. It writes
+only its own winners; readers and an occasional compaction choose among those of all batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopadron.operators.cleaning import cleaned
@@ -17,7 +18,6 @@ from geopadron.operators.columns import with_published_names
 from geopadron.operators.resolvers import Provider, reply_status
 from geopadron.rules import DEFAULT_RULES, Rules
 from geopadron.scaling.lineage import materialize
-from geopadron.scaling.windows import latest_rows
 from geopadron.schema import CLEAN_COLUMNS
 from geopadron.session import concurrently
 from geopadron.sources.buckets import BucketedTable
@@ -32,12 +32,13 @@ _ENROLMENT_KEY = ("ID_PERSONA", "NOMBRE_PROGRAMA", "ANO_PROGRAMA")
 
 def enrolments(store: OutputFolder) -> BucketedTable:
     """The table that ``merge_enrolments`` keeps."""
-    return BucketedTable(store, ENROLMENTS_TABLE, _ENROLMENT_KEY)
+    return BucketedTable(store, ENROLMENTS_TABLE, _ENROLMENT_KEY, ["uploaded_at", "record_id"])
 
 
 def geocode_cache(store: OutputFolder) -> BucketedTable:
     """The table that ``merge_replies`` keeps."""
-    return BucketedTable(store, CACHE_TABLE, ["provider", "query_text"])
+    rank = [F.col("status") == "found", "requested_at", "reply_id"]
+    return BucketedTable(store, CACHE_TABLE, ["provider", "query_text"], rank)
 
 
 def quarantine(store: OutputFolder, key: str) -> BucketedTable:
@@ -51,7 +52,7 @@ def merge_enrolments(store: OutputFolder, batch: DataFrame, label: str = "run",
     reason = F.coalesce(*(F.expr(f"if({name} != '', NULL, 'no {name}')") for name in _ENROLMENT_KEY))
     judged = materialize(records.withColumn("reason", reason))
     complete = judged.where("reason IS NULL").drop("reason")
-    _merge(store, label, enrolments(store), complete, ["uploaded_at", "record_id"], judged, "record_id")
+    _merge(store, label, enrolments(store), complete, judged, "record_id")
 
 
 def merge_replies(store: OutputFolder, batch: DataFrame, providers: Sequence[Provider], label: str = "run") -> None:
@@ -69,45 +70,39 @@ def merge_replies(store: OutputFolder, batch: DataFrame, providers: Sequence[Pro
         "reply_id",
         "requested_at",
     )
-    rank = [F.col("status") == "found", "requested_at", "reply_id"]
-    _merge(store, label, geocode_cache(store), entries, rank, judged, "reply_id")
+    _merge(store, label, geocode_cache(store), entries, judged, "reply_id")
 
 
-def pending_years(store: OutputFolder, rows: DataFrame, time: str, key: str) -> Iterator[tuple[str, DataFrame]]:
-    """(label, batch) for each calendar year of ``time`` whose rows the store has not merged yet.
+def pending_years(
+    store: OutputFolder, rows: DataFrame, time: str, key: str, cumulative: bool = False
+) -> Iterator[tuple[str, DataFrame]]:
+    """(label, batch) for each calendar year of ``time`` whose rows the store has not taken in yet.
 
-    The label holds a checksum of the year's keys, so a year that has gained rows is merged again.
-    A new store gets one empty batch if there are no rows, so that its table exists.
+    A ``cumulative`` batch has all earlier years too. The label starts with the year and holds a checksum of the
+    batch's keys, so one that has gained rows comes again. A new store gets one empty batch if there are no rows,
+    so that its table exists.
     """
-    years = sorted(rows.groupBy(F.year(time)).agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(key)))).collect())
-    if not years and not store.commits():
+    years = sorted(rows.groupBy(F.year(time)).agg(F.count("*"), F.bit_xor(F.xxhash64(key))).collect())
+    if cumulative:
+        years = list(accumulate(years, lambda earlier, own: (own[0], earlier[1] + own[1], earlier[2] ^ own[2])))
+    done = {commit.label for commit in store.commits()}
+    if not years and not done:
         yield "empty", rows
     for year, count, checksum in years:
-        if not store.has(label := f"{year}_{count}_{checksum}"):
+        if (label := f"{year}_{count}_{checksum % 2**64:X}") not in done:
             # A range, unlike year(), is pushed down to the files.
-            yield label, rows.where(f"{time} >= make_date({year}, 1, 1) AND {time} < make_date({year + 1}, 1, 1)")
+            batch = rows.where(f"{time} < make_date({year + 1}, 1, 1)")
+            yield label, batch if cumulative else batch.where(f"{time} >= make_date({year}, 1, 1)")
 
 
 def _merge(
-    store: OutputFolder,
-    label: str,
-    table: BucketedTable,
-    accepted: DataFrame,
-    rank: Sequence[Column | str],
-    judged: DataFrame,
-    row_id: str,
+    store: OutputFolder, label: str, table: BucketedTable, accepted: DataFrame, judged: DataFrame, row_id: str
 ) -> None:
-    """Commit the accepted rows merged into their buckets, and the judged rows that newly have a reason."""
+    """Commit the accepted rows, and the judged rows that newly have a reason."""
     with store.commit(label) as commit:
 
-        def merge() -> None:
-            batch, buckets = table.locate(accepted)
-            stored = table.read(buckets)
-            rivals = batch if stored is None else batch.unionByName(stored)
-            table.replace(commit, buckets, latest_rows(rivals, table.key, rank))
-
         def set_aside() -> None:
             rejected = quarantine(store, row_id)
             rejected.add(commit, rejected.unseen(judged.where("reason IS NOT NULL").distinct()))
 
-        concurrently(store.spark, merge, set_aside)
+        concurrently(store.spark, lambda: table.add(commit, accepted), set_aside)

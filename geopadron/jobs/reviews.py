@@ -60,8 +60,5 @@ def review_job(
 ) -> ReviewRun:
     """Store the register with its confirmed records moved, all or nothing; a rerun replaces it."""
     with OutputFolder.at(placed.sparkSession, output, REGISTRY_TABLE).commit() as commit:
-        # A record that only a review could place had no coordinates before, which the corrected columns do not show.
-        marked = placed.withColumn("previous_latitud", F.col("latitud"))
-        stored = store_records(move_confirmed(marked, reviews, gazetteer, zones), commit)
-        earlier = stored.selectExpr("previous_latitud AS latitud", "previous_section AS seccion_electoral")
-        return ReviewRun(stored, report_coverage(earlier, commit, "coverage_before"), report_coverage(stored, commit))
+        stored = store_records(move_confirmed(placed, reviews, gazetteer, zones), commit)
+        return ReviewRun(stored, report_coverage(placed, commit, "coverage_before"), report_coverage(stored, commit))

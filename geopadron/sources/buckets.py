@@ -1,79 +1,94 @@
-"""A stored table that batches keep current by touching only the hash buckets of their own keys."""
+"""A stored table to which a batch adds only its own rows, and in which it looks up only its own keys."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from contextlib import closing
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geopadron.scaling.lineage import measure
+from geopadron.scaling.joins import weighed_join
+from geopadron.scaling.lineage import Measured, measure
+from geopadron.scaling.windows import latest_rows
 from geopadron.session import hadoop_path, task_count
 from geopadron.sources.commits import Commit, OutputFolder
 
-# A bucket that has this many parts is written anew as one when it is next added to.
+# This many parts of one generation become one of the next, so a row is rewritten only log(batches) times.
 MAX_PARTS = 8
 
 
 class BucketedTable:
     """The table ``name`` of an output folder, as of the folder's latest commit.
 
-    Every commit to the folder must ``add`` to the table or ``replace`` in it once, and then lists which commits
-    hold the parts of each bucket. The first fixes the number of buckets at the number of shuffle partitions.
+    Every commit to the folder must ``add`` to the table once, and then lists the commit and generation of the
+    parts of each hash bucket. The first fixes the number of buckets at the number of shuffle partitions.
+    With a ``rank``, readers see only the row of each key that ranks highest, and compaction drops the others.
     """
 
-    def __init__(self, store: OutputFolder, name: str, key: Sequence[str]):
-        self._store, self._name, self.key = store, name, list(key)
+    def __init__(self, store: OutputFolder, name: str, key: Sequence[str], rank: Sequence[Column | str] = ()):
+        self._store, self._name, self.key, self._rank = store, name, list(key), rank
         self._count, self._schema, self._parts = task_count(store.spark), None, {}
-        for latest in store.commits()[-1:]:
+        if latest := store.newest():
             path, file_system = hadoop_path(store.spark, f"{latest.path}/{name}.json")
             with closing(file_system.open(path)) as stream:
                 listing = json.loads(stream.readAllBytes())
             self._count, self._schema = listing["buckets"], T.StructType.fromJson(listing["schema"])
-            self._parts = {int(bucket): commits for bucket, commits in listing["parts"].items()}
-
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame | None:
-        """The rows of some buckets or of all; None before the first commit."""
-        paths = [
-            f"{self._store.path}/{commit}/{self._name}/bucket={bucket}"
-            for bucket in (self._parts if buckets is None else buckets)
-            for commit in self._parts.get(bucket, [])
-        ]
-        return None if self._schema is None else self._store.spark.read.schema(self._schema).parquet(*paths)
-
-    def locate(self, batch: DataFrame) -> tuple[DataFrame, set[int]]:
-        """A batch, checkpointed, and the buckets of its keys."""
-        counted = measure(batch, buckets=F.collect_set(self._bucket()))
-        return counted.frame, set(counted.metrics["buckets"])
+            self._parts = {int(bucket): parts for bucket, parts in listing["parts"].items()}
+
+    def read(self) -> DataFrame | None:
+        """All rows; None before the first commit."""
+        return None if self._schema is None else self._winners(self._scan(self._parts))
+
+    def matching(self, batch: DataFrame) -> DataFrame | None:
+        """The stored rows with the keys of a batch; None before the first commit."""
+        return None if self._schema is None else self._winners(self._with_keys(*self._locate(batch.select(self.key))))
 
     def unseen(self, batch: DataFrame) -> DataFrame:
         """The rows of a batch with distinct keys whose key is not stored."""
-        batch, buckets = self.locate(batch)
-        return batch if self._schema is None else batch.join(self.read(buckets), self.key, "left_anti")
+        batch, buckets = self._locate(batch)
+        if self._schema is None:
+            return batch.frame
+        return batch.frame.join(self._with_keys(batch, buckets), self.key, "left_anti")
 
     def add(self, commit: Commit, rows: DataFrame) -> DataFrame:
         """Add rows as a new part of their buckets, and return them checkpointed."""
-        rows, buckets = self.locate(rows)
-        full = {bucket for bucket in buckets if len(self._parts.get(bucket, [])) >= MAX_PARTS}
-        self.replace(commit, full, rows.unionByName(self.read(full)) if full else rows)
-        return rows
-
-    def replace(self, commit: Commit, buckets: Collection[int], rows: DataFrame) -> None:
-        """Let the rows take the place of all that the given buckets held. The other buckets keep their parts."""
-        spark, folder = self._store.spark, f"{commit.path}/{self._name}"
-        dealt = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
-        dealt.write.partitionBy("bucket").parquet(folder)
-        parts = {bucket: commits for bucket, commits in self._parts.items() if bucket not in buckets}
-        path, file_system = hadoop_path(spark, folder)
-        for written in (status for status in file_system.listStatus(path) if status.isDirectory()):
-            bucket = int(written.getPath().getName().removeprefix("bucket="))
-            parts[bucket] = [*parts.get(bucket, []), commit.path.rpartition("/")[2]]
+        added, buckets = self._locate(self._winners(rows))
+        parts, absorbed = dict(self._parts), {}
+        for bucket in buckets:
+            kept, generation = self._parts.get(bucket, []), 0
+            while sum(own == generation for _, own in kept) >= MAX_PARTS - 1:
+                kept, generation = [part for part in kept if part[1] > generation], generation + 1
+            absorbed[bucket] = self._parts.get(bucket, [])[len(kept) :]
+            parts[bucket] = [*kept, (commit.path.rpartition("/")[2], generation)]
+
+        rows = self._winners(added.frame.unionByName(self._scan(absorbed))) if any(absorbed.values()) else added.frame
+        folder, dealt = f"{commit.path}/{self._name}", rows.withColumn("bucket", self._bucket())
+        dealt.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+        path, file_system = hadoop_path(self._store.spark, f"{folder}.json")
         listing = {"buckets": self._count, "schema": rows.schema.jsonValue(), "parts": parts}
-        with closing(file_system.create(path.suffix(".json"), False)) as stream:
+        with closing(file_system.create(path, False)) as stream:
             stream.write(json.dumps(listing).encode())
+        return added.frame
+
+    def _locate(self, batch: DataFrame) -> tuple[Measured, list[int]]:
+        counted = measure(batch, buckets=F.collect_set(self._bucket()))
+        return counted, counted.metrics["buckets"]
+
+    def _with_keys(self, batch: Measured, buckets: Collection[int]) -> DataFrame:
+        """While the batch is small enough to broadcast, its buckets are only scanned and never shuffled."""
+        stored = self._scan({bucket: self._parts.get(bucket, []) for bucket in buckets})
+        return weighed_join(stored, replace(batch, frame=batch.frame.select(self.key)), self.key, "left_semi")
+
+    def _scan(self, parts: Mapping[int, list]) -> DataFrame:
+        folders = (f"{commit}/{self._name}/bucket={bucket}" for bucket in parts for commit, _ in parts[bucket])
+        return self._store.spark.read.schema(self._schema).parquet(*(f"{self._store.path}/{one}" for one in folders))
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, self.key, self._rank) if self._rank else rows
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.key), F.lit(self._count))

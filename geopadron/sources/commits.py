@@ -3,6 +3,7 @@
 Every write goes to a new numbered subfolder and counts only once an empty marker of the same name
 exists in ``_committed``. Creating one file is atomic on every store, so readers see a write whole
 or not at all, and nothing is ever renamed or deleted. A folder has one writer at a time.
+The file ``_newest`` names the last write that was about to finish, which spares most readers the listing.
 """
 
 from __future__ import annotations
@@ -10,10 +11,11 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from geopadron.session import concurrently, hadoop_path, new_folder
@@ -59,23 +61,35 @@ class OutputFolder:
         names = sorted(status.getPath().getName() for status in listed)
         return [self._commit(name) for name in names]
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self.commits())
+    def newest(self) -> Commit | None:
+        """The newest finished write, if there is any."""
+        hint, file_system = hadoop_path(self.spark, f"{self.path}/_newest")
+        with suppress(Py4JJavaError), closing(file_system.open(hint)) as stream:
+            name = stream.readAllBytes().decode(errors="replace")
+            if name and file_system.exists(hadoop_path(self.spark, f"{self.path}/_committed/{name}")[0]):
+                return self._commit(name)
+        return next(reversed(self.commits()), None)
 
     def latest(self) -> Commit:
-        """The newest finished write."""
-        commits = self.commits()
-        if not commits:
+        """The newest finished write; FileNotFoundError if there is none."""
+        if (commit := self.newest()) is None:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        return commits[-1]
+        return commit
+
+    def next_number(self) -> int:
+        """The number that the next write will have."""
+        return commit.number + 1 if (commit := self.newest()) else 1
 
     @contextmanager
     def commit(self, label: str = "run") -> Iterator[Commit]:
         """Open a write that becomes visible if, and only if, the block ends without an error."""
-        number = max((commit.number for commit in self.commits()), default=0) + 1
-        name = f"{number:08d}-{uuid.uuid4().hex[:8]}-{label}"
+        if "/" in label:
+            raise ValueError(f"a label cannot hold a slash: {label}")
+        name = f"{self.next_number():08d}-{uuid.uuid4().hex[:8]}-{label}"
         yield self._commit(name)
+        hint, file_system = hadoop_path(self.spark, f"{self.path}/_newest")
+        with closing(file_system.create(hint, True)) as stream:
+            stream.write(name.encode())
         marker, file_system = hadoop_path(self.spark, f"{self.path}/_committed/{name}")
         file_system.create(marker, False).close()
         log.info("committed %s/%s", self.path, name)

@@ -59,9 +59,9 @@ def commit_each_batch(
     """Let ``process`` write each batch into one commit. A batch that Spark repeats after a stop is skipped."""
 
     def once(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch{batch_id}"
-        if not output.has(label):
-            with output.commit(label) as commit:
+        newest = output.newest()
+        if newest is None or int(newest.label.removeprefix("batch")) < batch_id:
+            with output.commit(f"batch{batch_id}") as commit:
                 process(batch, commit)
 
     return start(stream.writeStream.foreachBatch(once), output, every)

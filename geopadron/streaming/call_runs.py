@@ -45,7 +45,7 @@ def track_runs(
         )
         stretches = measure(stretches.drop("slot"), **{end: F.expr(f"string({time})") for end, time in reach.items()})
         runs = _join_stretches(stretches.frame, gap)
-        if output.commits():
+        if output.newest():
             stored = output.read(RUNS_TABLE).select(*runs.columns)
             first, last = (F.lit(stretches.metrics[end]).cast("timestamp_ntz") for end in reach)
             is_near = F.coalesce((F.col("ended_at") >= first) & (F.col("started_at") <= last), F.lit(False))

@@ -67,7 +67,7 @@ def track_daily_coverage(
         records = cleaned(batch, ADDRESS, rules=rules, upload_day=F.to_date("uploaded_at"))
         counted = materialize(records.groupBy("upload_day", ADDRESS).agg(F.count("*").alias("records")))
         days = coverage_report(_georeference_remembering(counted, locator, output, commit), ["upload_day"])
-        if output.commits():
+        if output.newest():
             sums = (F.sum(name).alias(name) for name in days.columns[1:])
             days = days.unionByName(output.read(COVERAGE_TABLE)).groupBy("upload_day").agg(*sums)
         commit.write(COVERAGE_TABLE, days)
@@ -78,8 +78,8 @@ def track_daily_coverage(
 def _georeference_remembering(records: DataFrame, locator: Locator, output: OutputFolder, commit: Commit) -> DataFrame:
     """Locate only the addresses that no earlier batch has, and add those to the table ``addresses``."""
     history = BucketedTable(output, ADDRESSES_TABLE, ["address"])
-    wanted, buckets = history.locate(distinct_addresses(records))
-    if (known := history.read(buckets)) is None:
+    wanted = materialize(distinct_addresses(records))
+    if (known := history.matching(wanted)) is None:
         return locator.attach(records, history.add(commit, locator.locate(wanted)))
     looked_up = materialize(wanted.join(known.drop("records"), "address", "left"))
     new = history.add(commit, locator.locate(looked_up.where("status IS NULL").select(*wanted.columns)))

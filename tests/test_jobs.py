@@ -114,6 +114,40 @@ def test_a_batch_of_one_row_rewrites_one_bucket(spark, store):
     assert rows_of(merging.geocode_cache(store).read().groupBy("status").count()) == [("found", 1), ("miss", 199)]
 
 
+def test_a_batch_writes_only_its_own_rows_and_neither_lists_nor_shuffles_the_history(spark, store, monkeypatch):
+    def replies(ids, outcome):
+        constants = "'alfa' AS provider", "TIMESTAMP_NTZ'2024-01-01' AS requested_at", "1D AS lat", "2D AS lon"
+        return ids.selectExpr("id AS reply_id", "string(id % 100000) AS query_text", f"'{outcome}' outcome", *constants)
+
+    merging.merge_replies(store, replies(spark.range(100_000), "not_found"), [Provider("alfa")])
+    monkeypatch.setattr(OutputFolder, "commits", lambda _: pytest.fail("all commits were listed"))
+    merging.merge_replies(store, batch := replies(spark.range(100_000, 101_000), "found"), [Provider("alfa")])
+    cache = merging.geocode_cache(store)
+    assert store.read("geocode_cache").count() == 1_000
+    assert rows_of(cache.read().groupBy("status").count()) == [("found", 1_000), ("miss", 99_000)]
+    plan = cache.matching(batch)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[plan.index("BroadcastHashJoin") : plan.index("FileScan")]
+
+
+def test_a_stop_just_before_a_commit_ends_leaves_the_one_before(spark, store):
+    store.publish("numbers", spark.range(1))
+    for hint in ("00000002-stopped0-run", "0000", ""):
+        Path(store.path, "_newest").write_text(hint)
+        assert (store.latest(), store.next_number()) == (store.commits()[0], 2)
+
+
+def test_compaction_keeps_each_keys_highest_row_and_rewrites_rows_rarely(spark, store, monkeypatch):
+    monkeypatch.setattr("geopadron.sources.buckets.MAX_PARTS", 2)
+    written = []
+    for batch, rank in enumerate([3, 9, 1, 2, 5, 4]):
+        with store.commit() as commit:
+            rows = frame(spark, [(0, rank, batch)], "key int, rank int, batch int")
+            BucketedTable(store, "best", ["key"], ["rank"]).add(commit, rows)
+        written += [row.batch for row in store.read("best").collect()]
+    assert written == [0, 1, 2, 1, 4, 4]
+    assert rows_of(BucketedTable(store, "best", ["key"], ["rank"]).read()) == [(0, 9, 1)]
+
+
 def test_the_parts_of_a_growing_table_stay_few(spark, store, monkeypatch):
     monkeypatch.setattr("geopadron.sources.buckets.MAX_PARTS", 2)
     for batch in range(5):
@@ -192,7 +226,7 @@ def test_a_lead_in_verdicts_moves_only_its_own_record(spark, store):
     verdicts += [(2, 12, True), (2, 12, False), (3, 12, True), (4, 12, None)]
     reviews = frame(spark, verdicts, "record_id long, gaz_id long, same_place boolean")
     run = review_job(placed, reviews, gazetteer, ZoneIndex.of(layer_of(spark, [[[rectangle(0, 0, 2, 2)]]])), store.path)
-    assert rows_of(run.records.drop("longitud", "previous_latitud")) == [
+    assert rows_of(run.records.drop("longitud")) == [
         (1, 9.0, None, "review", 11, "1"),
         (2, 1.0, "1", "provider", None, "1"),
         (3, 1.5, "1", "review", 12, None),
