@@ -16,6 +16,11 @@ GEOMETRY_TYPE = "array<array<array<array<double>>>>"
 EARTH_RADIUS_M = 6_371_000.0
 METRES_PER_DEGREE = 111_195.0
 
+# The most that rounding can change ``side_sql`` by, relative to its two products (Shewchuk, 1997).
+_SIDE_ERROR = (3 + 16 * 2.0**-53) * 2.0**-53
+# Multiplying by this splits a double into two halves whose products are exact.
+_SPLITTER = 2**27 + 1
+
 
 def usable_point(lat: str = "lat", lon: str = "lon") -> Column:
     """True if the coordinates lie on the globe; false for null, NaN and out-of-range values."""
@@ -79,19 +84,42 @@ def side_sql(edge: str, x: str, y: str) -> str:
     return f"(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
 
 
+def exact_side_sql(edge: str, x: str, y: str) -> str:
+    """SQL for the true sign of ``side_sql``: 1, -1 or 0.
+
+    Rounded arithmetic decides unless its result lies within its own error bound. Only then is the determinant
+    multiplied out into exact terms, and those are added up without loss as a list of doubles that do not overlap,
+    of which the last has the sign. Coordinates must be zero or between 1e-100 and 1e100 in size.
+    """
+    x1, y1, x2, y2 = (f"{edge}.{name}" for name in ("x1", "y1", "x2", "y2"))
+    factors = (x2, y), (f"-{x2}", y1), (f"-{x1}", y), (f"-{y2}", x), (y2, x1), (y1, x)
+    high = f"({_SPLITTER}D * factor - ({_SPLITTER}D * factor - factor))"
+    halves = f"""transform(array({", ".join(f"array({one}, {other})" for one, other in factors)}),
+        pair -> flatten(transform(pair, factor -> array({high}, factor - {high}))))"""
+    terms = f"flatten(transform({halves}, h -> array(h[0] * h[2], h[0] * h[3], h[1] * h[2], h[1] * h[3])))"
+    taken = "(grown.total + part - grown.total)"
+    lost = f"grown.total - (grown.total + part - {taken}) + (part - {taken})"
+    added = f"""aggregate(parts, named_struct('total', term, 'lost', array(0D)),
+        (grown, part) -> named_struct('total', grown.total + part, 'lost', array_append(grown.lost, {lost})),
+        grown -> filter(array_append(grown.lost, grown.total), part -> part != 0))"""
+    exact = f"aggregate({terms}, array(0D), (parts, term) -> {added}, parts -> coalesce(try_element_at(parts, -1), 0))"
+    bound = f"{_SIDE_ERROR}D * (abs(({x2} - {x1}) * ({y} - {y1})) + abs(({y2} - {y1}) * ({x} - {x1})))"
+    return f"int(signum(if(abs({side_sql(edge, x, y)}) >= {bound}, {side_sql(edge, x, y)}, {exact})))"
+
+
 def strictly_inside(edge_array: str, x: str, y: str) -> Column:
     """True if the point is on none of the edges and a ray to the east crosses an odd number of them.
 
-    The test needs no division (Hormann and Agathos, 2001). Edges that do not reach the point's
-    latitude have no effect and may be left out of the array.
+    The test needs no division (Hormann and Agathos, 2001) and is exact, however close a point lies to an edge.
+    Edges that do not reach the point's latitude have no effect and may be left out of the array.
     """
-    side = side_sql("edge", x, y)
+    downward, upward = f"int(edge.y1 > {y} AND edge.y2 <= {y})", f"int(edge.y1 <= {y} AND edge.y2 > {y})"
     return F.expr(f"""
         (aggregate({edge_array}, 0, (crossings, edge) -> crossings + CASE
             WHEN {y} < least(edge.y1, edge.y2) OR {y} > greatest(edge.y1, edge.y2) THEN 0
-            WHEN {side} = 0 AND {x} >= least(edge.x1, edge.x2) AND {x} <= greatest(edge.x1, edge.x2) THEN NULL
-            WHEN (edge.y1 > {y}) != (edge.y2 > {y}) AND ({side} > 0) = (edge.y2 > edge.y1) THEN 1
-            ELSE 0 END) % 2 = 1) IS TRUE""")
+            WHEN {x} > greatest(edge.x1, edge.x2) THEN 0
+            WHEN {x} < least(edge.x1, edge.x2) THEN {downward} + {upward}
+            ELSE get(array({downward}, NULL, {upward}), {exact_side_sql("edge", x, y)} + 1) END) % 2 = 1) IS TRUE""")
 
 
 def edge_distance_m(lat: str = "lat", lon: str = "lon") -> Column:
