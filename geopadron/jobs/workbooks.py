@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopadron import schema
 from geopadron.functions.projections import COORDINATE_SYSTEMS, Projection
 from geopadron.jobs.registry import Coverage, answers_of_next_run, checked_provider, report_coverage
+from geopadron.operators.calls import DEFAULT_PROVIDER
 from geopadron.operators.cleaning import cleaned
 from geopadron.operators.geocoding import Locator
-from geopadron.operators.resolvers import DEFAULT_PROVIDER, Resolver
+from geopadron.operators.resolvers import Resolver
 from geopadron.rules import DEFAULT_RULES, Rules
 from geopadron.scaling.lineage import materialize
 from geopadron.session import concurrently
@@ -43,6 +44,7 @@ def workbook_job(
     output_folder: str,
     *,
     rules: Rules = DEFAULT_RULES,
+    originals: Sequence[str] = (),
     georeference: bool = False,
     resolver: Resolver | None = None,
     provider: str = DEFAULT_PROVIDER,
@@ -55,7 +57,8 @@ def workbook_job(
     """Write one cleaned workbook for each acceptable XLSX file under ``input_folder``.
 
     A result has the path of its input, its rows in order and its columns in order. Cells of unknown
-    columns keep their value and kind, though not their formatting. With an upload log, which may list
+    columns keep their value and type, so dates show as dates. The headers in ``originals``, in any case, are also
+    appended uncleaned as ``<name>_ORIGINAL``, replacing a column of that name. With an upload log, which may list
     a path many times, a result is named ``<workbook_id>.xlsx``. ``georeference`` appends coordinates
     and the section from the GeoJSON files in ``zone_folder``, which may be in any of the ``systems``.
 
@@ -76,7 +79,7 @@ def workbook_job(
     published = (*schema.PUBLISHED_COLUMNS, *(schema.APPENDED_BY_GEOREFERENCING if georeference else ()))
     columns = [schema.working_name(name) for name in published]
     file_name = F.col("file_path") if upload_log is None else F.format_string("%d.xlsx", "workbook_id")
-    books = replace(books, files=_plan_columns(books.files.withColumn("file_name", file_name), published))
+    books = replace(books, files=_plan_columns(books.files.withColumn("file_name", file_name), published, originals))
     extras = {
         "extra_cells": F.expr("transform(extras, place -> get(cells, place))"),
         "extra_kinds": F.expr("array_join(transform(extras, place -> rpad(substr(kinds, place + 1, 1), 1, 's')), '')"),
@@ -97,26 +100,38 @@ def workbook_job(
     return WorkbookRun(folder, as_exported, books.rejected(), coverage)
 
 
-def _plan_columns(files: DataFrame, published: Sequence[str]) -> DataFrame:
+def _plan_columns(files: DataFrame, published: Sequence[str], originals: Sequence[str]) -> DataFrame:
     """Add each file's output ``header``, the places of its ``extras``, and ``sources``.
 
     Those say where each output column lies in the cleaned values followed by the extra cells.
     """
     standard = tuple(schema.published_name(header) or "" for header in schema.SHEET_HEADERS)
     appended = tuple(name for name in published if name not in standard)
-    # A column shows a cleaned value if it is the place of a standard header, or is named like an appended column.
-    shown = f"if(name IN {appended}, name, get(array{standard}, int(array_position(places, place + 1)) - 1))"
+    # A column shows a cleaned value if it is the standard one of its name, or is named like an appended column.
+    expected = f"get(array{standard}, int(array_position(places, place + 1)) - 1)"
+    shown = f"if(name IN {appended} OR name = {expected}, name, NULL)"
     own = f"transform(output_names, (name, place) -> struct(name, place, {shown} AS shown))"
     added = f"transform(array_except(array{appended}, output_names), name -> struct(name, -1 AS place, name AS shown))"
     source = f"""int(coalesce(array_position(array{tuple(published)}, one.shown),
                               {len(published)} + array_position(extras, one.place))) - 1"""
+    copies = {f"{schema.published_name(header) or header.upper()}_ORIGINAL": header for header in originals}
+    copied = F.array(*(_uncleaned_copy(*copy) for copy in copies.items()))
+    kept = f"filter({own}, one -> one.name IS NOT NULL AND NOT array_contains(copies.name, one.name))"
     return (
-        files.selectExpr("*", f"concat(filter({own}, one -> one.name IS NOT NULL), {added}) AS planned")
+        files.withColumn("copies", F.array_compact(copied.cast("array<struct<name string, place int, shown string>>")))
+        .selectExpr("*", f"concat({kept}, {added}, copies) AS planned")
         .selectExpr("*", "planned.name AS header", "filter(planned, one -> one.shown IS NULL).place AS extras")
         .selectExpr("*", f"transform(planned, one -> {source}) AS sources")
     )
 
 
+def _uncleaned_copy(name: str, header: str) -> Column:
+    """The planned column that repeats a header's cells as they are; null in a file without that header."""
+    in_any_case = F.array_position(F.expr("transform(headers, header -> upper(header))"), header.upper())
+    column = F.coalesce(F.nullifzero(F.array_position("headers", header)), in_any_case)
+    return F.when(column > 0, F.struct(F.lit(name), column - 1, F.lit(None)))
+
+
 def _sheet_rows(accepted: DataFrame, records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows of all output sheets, each file's header first."""
     headers = accepted.selectExpr("file_name", "1L AS row_no", "header AS cells", "NULL AS kinds", "workbook_id AS tag")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from geopadron.jobs.workbooks import workbook_job
+from geopadron.operators.calls import DEFAULT_PROVIDER
 from geopadron.operators.cleaning import cleaned
 from geopadron.operators.columns import with_published_names
-from geopadron.operators.resolvers import DEFAULT_PROVIDER, choose_provider
+from geopadron.operators.resolvers import choose_provider
 from geopadron.plans.inputs import log_resolver
 from geopadron.scaling.lineage import spread
 from geopadron.schema import CLEAN_COLUMNS, PUBLISHED_COLUMNS, SOURCE_ORDER
@@ -18,6 +21,8 @@ from geopadron.sources.commits import OutputFolder, publish
 from geopadron.sources.tables import read_registry, read_table
 from geopadron.sources.workbook_export import write_workbooks
 
+DATE_HEADERS = ("FechaNacimiento", "FechaRegistro")
+
 
 def validate_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Say of each upload whether it can be cleaned, and store the others with their reasons."""
@@ -54,6 +59,17 @@ def clean_workbooks_job(spark: SparkSession, data_dir: str, output: str | None =
     return workbook_job(spark, uploads.path, output or new_folder(spark, "cleaned"), upload_log=uploads.log).records
 
 
+def carry_extra_columns(
+    spark: SparkSession, data_dir: str, output: str | None = None, originals: Sequence[str] = DATE_HEADERS
+) -> DataFrame:
+    """Export the uploads with their unknown columns and uncleaned dates, and list those cells as they were written."""
+    uploads, output = restore_workbooks(_archive(spark, data_dir)), output or new_folder(spark, "cleaned")
+    run = workbook_job(spark, uploads.path, output, originals=originals, upload_log=uploads.log)
+    cells = workbooks.read_workbooks(spark, run.folder).typed_cells(without=PUBLISHED_COLUMNS)
+    upload = f"bigint(replace(file_path, '{workbooks.SUFFIX}')) AS workbook_id"
+    return cells.selectExpr(upload, "source_row", "header AS output_name", "cell_type", "cell_text")
+
+
 def georeference_workbooks_job(
     spark: SparkSession, data_dir: str, output: str | None = None, provider: str = DEFAULT_PROVIDER
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from geopadron.plans.inputs import former_layer
 from geopadron.scaling.lineage import spread
 from geopadron.sources.archives import restore_zone_files
 from geopadron.sources.commits import OutputFolder, publish
-from geopadron.sources.geojson import read_zones
+from geopadron.sources.geojson import locate_features, read_zones
 from geopadron.sources.tables import read_table
 from geopadron.spatial import overlay, reprojection, validation
 from geopadron.spatial.borders import nearest_zone
@@ -39,6 +39,12 @@ def load_zone_files(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
+def locate_zone_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store where in its delivered file each feature lies, reading files of any size in byte ranges."""
+    folder = restore_zone_files(read_table(spark, data_dir, "zone_files"))
+    return publish(locate_features(spark, folder.path, delivery_log=folder.log), output, "feature_catalogue")
+
+
 def reproject_zones(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the previous layer converted to degrees, and list all its vertices."""
     converted = reprojection.reproject_zones(spread(read_table(spark, data_dir, "former_zones"), "former_pos"))

@@ -1,4 +1,4 @@
-"""Whole files, read and written by executors."""
+"""Files, listed, read and written by executors."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import reduce
 from itertools import batched
 from typing import BinaryIO
@@ -15,11 +16,18 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geopadron.scaling.lineage import Measured, materialize, measure
+from geopadron.scaling.windows import over_groups
 from geopadron.session import hadoop_path, task_count
 
 BYTES_PER_TASK = 32 << 20
+# Opening a file costs about as much as working through this many bytes of it.
+OPENING_BYTES = 4 << 10
+
+# Lets a function fill a new staged file, and returns that file's name.
+Stage = Callable[[Callable[[BinaryIO], object]], str]
 
 _LISTED_AT_ONCE = 10_000
 _LISTING = pa.schema({"file_path": pa.string(), "modified_ns": pa.int64(), "size": pa.int64()})
@@ -33,8 +41,8 @@ def read_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
 def list_files(spark: SparkSession, folder: str, suffix: str) -> Measured:
     """(file_path, modified_ns, size) of one file, or of all under a folder that end in ``suffix`` in any case.
 
-    ``file_path`` is relative to the folder, and the metric ``size`` is the total. Tasks list the subfolders, one
-    level at a time. Spark's own listing would hide empty files and names that start with ``_`` or ``.``.
+    ``file_path`` is relative to the folder, and the metrics are the total ``size`` and the ``largest``. Tasks list
+    the subfolders level by level. Spark's own listing would hide empty files and names that start with ``_`` or ``.``.
     """
     uri, is_file = _uri(spark, folder), _is_file(spark, folder)
 
@@ -51,18 +59,20 @@ def list_files(spark: SparkSession, folder: str, suffix: str) -> Measured:
     folders, levels = spark.range(1, numPartitions=1).selectExpr("'' AS file_path"), []
     while folders is not None:
         listed = folders.mapInArrow(list_folders, "file_path string, modified_ns bigint, size bigint")
-        levels.append(level := measure(listed, files=F.count("size"), size=F.sum("size")))
+        levels.append(level := measure(listed, files=F.count("size"), size=F.sum("size"), largest=F.max("size")))
         tasks = min(level.rows - level.metrics["files"], task_count(spark))
         folders = level.frame.where("size IS NULL").repartition(tasks, "file_path") if tasks else None
     files = reduce(DataFrame.union, (level.frame for level in levels)).where("size IS NOT NULL")
     count, size = (sum(level.metrics[name] or 0 for level in levels) for name in ("files", "size"))
-    return Measured(files, count, sum(level.bytes for level in levels), {"size": size})
+    largest = max(level.metrics["largest"] or 0 for level in levels)
+    return Measured(files, count, sum(level.bytes for level in levels), {"size": size, "largest": largest})
 
 
 def open_files(listing: Measured, folder: str) -> DataFrame:
     """(file_path, uploaded_at, file_bytes) for listed files, read by as many tasks as their total ``size`` needs.
 
     ``uploaded_at`` is the modification time in UTC. A file that has gone or may not be read comes out empty.
+    Files are packed by size: a task gets at most one of them beyond its even share, or ``BYTES_PER_TASK``.
     """
     spark = listing.frame.sparkSession
     uri, is_file = _uri(spark, folder), _is_file(spark, folder)
@@ -73,54 +83,91 @@ def open_files(listing: Measured, folder: str) -> DataFrame:
             contents = [_content(store, root if is_file else f"{root}/{name}") for name in batch[0].to_pylist()]
             yield batch.append_column("file_bytes", pa.array(contents, pa.binary()))
 
-    busy = min(listing.rows, spark.sparkContext.defaultParallelism)
-    tasks = max(math.ceil((listing.metrics["size"] or 0) / BYTES_PER_TASK), busy, 1)
+    total = (listing.metrics["size"] or 0) + OPENING_BYTES * listing.rows
+    tasks = max(math.ceil(total / BYTES_PER_TASK), min(listing.rows, spark.sparkContext.defaultParallelism), 1)
+    piled = over_groups(listing, [], ["size", "file_path"], running={"filled": F.col("size") + OPENING_BYTES})
+    dealt = piled.repartitionById(tasks, F.expr(f"int((filled - 1) DIV {total // tasks + 1})"))
     modified = "TIMESTAMP_NTZ'1970-01-01' + INTERVAL 1 MICROSECOND * (modified_ns DIV 1000) AS uploaded_at"
-    dealt = listing.frame.repartition(tasks, "file_path").selectExpr("file_path", modified)
-    return dealt.mapInArrow(read, "file_path string, uploaded_at timestamp_ntz, file_bytes binary")
+    contents = "file_path string, uploaded_at timestamp_ntz, file_bytes binary"
+    return dealt.selectExpr("file_path", modified).mapInArrow(read, contents)
+
+
+def file_opener(spark: SparkSession, folder: str) -> Callable[[str], pa.NativeFile]:
+    """A function by which tasks open a listed file to read parts of it. As in ``open_files``, it may be empty."""
+    uri, is_file = _uri(spark, folder), _is_file(spark, folder)
+
+    def open_file(name: str) -> pa.NativeFile:
+        store, root = _open(uri)
+        try:
+            return store.open_input_file(root if is_file else f"{root}/{name}")
+        except (FileNotFoundError, PermissionError):
+            return pa.BufferReader(b"")
+
+    return open_file
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
     """Write each row (name, content) as a file under ``folder`` now, and list the names."""
-    folder = make_folder(files.sparkSession, folder)
 
-    def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_batches(batches: Iterator[pa.RecordBatch], stage: Stage) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch["name"], batch["content"]):
-                write_atomically(folder, name.as_py(), lambda stream: stream.write(content.as_buffer()))
-            yield batch.select(["name"])
+            staged = [stage(lambda stream: stream.write(content.as_buffer())) for content in batch["content"]]
+            yield pa.record_batch({"file_name": batch["name"], "staged": pa.array(staged, pa.string())})
 
     contents = files.selectExpr("name", "binary(content) AS content")
-    return materialize(contents.mapInArrow(write_batches, "name string"))
+    return write_staged(contents, folder, write_batches, "file_name string, staged string").toDF("name")
 
 
-def write_atomically(folder: str, name: str, write: Callable[[BinaryIO], object]) -> None:
-    """Let ``write`` fill a hidden file, then give it its name, so that a stopped task leaves no half file.
+def write_staged(
+    rows: DataFrame,
+    folder: str,
+    write: Callable[[Iterator[pa.RecordBatch], Stage], Iterator[pa.RecordBatch]],
+    listing: T.StructType | str,
+) -> DataFrame:
+    """Let tasks ``write`` files under ``folder`` now, with commit and abort, and return their listing.
 
-    ``folder`` is a URI from ``make_folder``.
+    A task stages its files under names of its own and lists each as ``staged``, with the ``file_name`` it is to
+    have. Spark keeps the listing of just one attempt per task. Once all tasks have succeeded, a second job gives
+    those files their names; what failed or doubled attempts staged goes with the staging folder, which this call
+    has made. If writing fails, no file appears.
     """
-    if name.startswith("/") or ".." in name.split("/"):
-        raise ValueError(f"file name leads out of the folder: {name}")
-    store, root = _open(folder)
-    parent = posixpath.dirname(f"{root}/{name}")
-    store.create_dir(parent)
-    unfinished = f"{parent}/.unfinished-{uuid.uuid4().hex}"
-    stream = store.open_output_stream(unfinished, compression=None, buffer_size=1 << 16)
-    try:
-        with stream:
-            write(stream)
-    except BaseException:
-        store.delete_file(unfinished)
-        raise
-    store.move(unfinished, f"{root}/{name}")
-
+    uri, staging = _uri(rows.sparkSession, folder), f"_staging-{uuid.uuid4().hex}"
+
+    def stage(fill: Callable[[BinaryIO], object]) -> str:
+        (store, root), name = _open(uri), f"{staging}/{uuid.uuid4().hex}"
+        with store.open_output_stream(f"{root}/{name}", compression=None, buffer_size=1 << 16) as stream:
+            fill(stream)
+        return name
+
+    def staged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in write(batches, stage):
+            for name in batch["file_name"].to_pylist():
+                if name.startswith("/") or ".." in name.split("/"):
+                    raise ValueError(f"file name leads out of the folder: {name}")
+            yield batch
+
+    def commit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = _open(uri)
+        for batch in batches:
+            for source, name in zip(*batch.to_pydict().values()):
+                # An earlier attempt of this task may have moved it already.
+                waiting, placed = store.get_file_info([f"{root}/{source}", f"{root}/{name}"])
+                if waiting.is_file or not placed.is_file:
+                    store.create_dir(posixpath.dirname(placed.path))
+                    store.move(waiting.path, placed.path)
+            yield batch
 
-def make_folder(spark: SparkSession, folder: str) -> str:
-    """Create a folder if it is missing, and return the URI by which tasks can write to it."""
-    uri = _uri(spark, folder)
     store, root = _open(uri)
-    store.create_dir(root)
-    return uri
+    store.create_dir(f"{root}/{staging}")
+    try:
+        written = materialize(rows.mapInArrow(staged, listing))
+        moves = written.select("staged", "file_name")
+        moves.mapInArrow(commit, moves.schema).write.format("noop").mode("append").save()
+        return written.drop("staged")
+    finally:
+        # Tasks that are being cancelled may still stage a file, and that must not hide why writing failed.
+        with suppress(OSError):
+            store.delete_dir(f"{root}/{staging}")
 
 
 def are_nested(spark: SparkSession, one: str, other: str) -> bool:

@@ -4,25 +4,30 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopadron.functions.geometry import GEOMETRY_TYPE
 from geopadron.functions.projections import COORDINATE_SYSTEMS, WGS84, Projection
-from geopadron.scaling.lineage import evaluated_once, materialize
+from geopadron.scaling.joins import skew_join
+from geopadron.scaling.lineage import Measured, evaluated_once, materialize, measure
 from geopadron.scaling.windows import over_groups
 from geopadron.schema import quoted
 from geopadron.session import task_count
-from geopadron.sources.files import read_files, write_files
+from geopadron.sources.files import list_files, open_files, write_files
+from geopadron.sources.json_ranges import outlines, read_segments
 from geopadron.spatial.reprojection import reproject_zones
 
 SUFFIX = ".geojson"
 ID_PROPERTY = "SECCION"
 FEATURES_PER_FILE = 500
+RANGE_BYTES = 16 << 20
 
 _COLLECTION = "struct<type: string, crs: string, features: array<string>>"
+_INCOMPLETE = "not a complete GeoJSON FeatureCollection"
+_STRICT = {"allowSingleQuotes": "false"}
 
 
 @dataclass(frozen=True)
@@ -44,21 +49,44 @@ def read_zones(
     crs: str = WGS84,
     delivery_log: DataFrame | None = None,
     systems: Mapping[str, Projection] = COORDINATE_SYSTEMS,
+    range_bytes: int = RANGE_BYTES,
 ) -> ZoneDelivery:
     """Load one GeoJSON FeatureCollection, or all those under a folder, as a single layer.
 
     ``crs`` is assumed for files that name no coordinate system. A delivery log (stored_as, file_id,
     file_path) tells the id and original path of a stored file; without one its own path is used.
+    A file of more than ``range_bytes`` is read by many tasks, with the same result.
     """
-    texts = read_files(spark, path, SUFFIX).selectExpr(
-        "file_path AS stored_as", "file_path", "xxhash64(file_path) AS file_id", "string(file_bytes) AS geojson"
+
+    def of_whole(files: Measured) -> DataFrame:
+        texts = open_files(files, path).selectExpr("file_path", "string(file_bytes) AS geojson")
+        return _listed_features(_identified(texts, delivery_log), crs, systems)
+
+    files = list_files(spark, path, SUFFIX)
+    if files.metrics["largest"] <= range_bytes:
+        return _load_features(of_whole(files), id_property, systems)
+    is_small = F.col("size") <= range_bytes
+    small, large = (measure(files.frame.where(kind), size=F.sum("size")) for kind in (is_small, ~is_small))
+    ranged = _features_by_ranges(large, path, range_bytes, delivery_log, crs, systems).drop("first_byte", "bytes")
+    return _load_features(of_whole(small).unionByName(ranged), id_property, systems)
+
+
+def locate_features(
+    spark: SparkSession,
+    path: str,
+    id_property: str = ID_PROPERTY,
+    delivery_log: DataFrame | None = None,
+    systems: Mapping[str, Projection] = COORDINATE_SYSTEMS,
+    range_bytes: int = RANGE_BYTES,
+) -> DataFrame:
+    """(file_id, file_path, feature_no, zone_id, shape_type, first_byte, bytes) for all features of usable files.
+
+    With this catalogue, one section can be fetched from a file of any size exactly as it was delivered.
+    """
+    features = _features_by_ranges(list_files(spark, path, SUFFIX), path, range_bytes, delivery_log, WGS84, systems)
+    return _parsed(features.where("reason IS NULL"), id_property).select(
+        "file_id", "file_path", "feature_no", "zone_id", "shape_type", "first_byte", "bytes"
     )
-    if delivery_log is not None:
-        logged = delivery_log.selectExpr("stored_as", "file_id AS logged_id", "file_path AS logged_path")
-        texts = texts.join(logged, "stored_as", "left").withColumns(
-            {"file_id": F.coalesce("logged_id", "file_id"), "file_path": F.coalesce("logged_path", "file_path")}
-        )
-    return parse_zone_files(texts, id_property, crs, systems)
 
 
 def parse_zone_files(
@@ -68,31 +96,7 @@ def parse_zone_files(
     systems: Mapping[str, Projection] = COORDINATE_SYSTEMS,
 ) -> ZoneDelivery:
     """Load a table of (file_id, file_path, geojson). Zones are numbered by path, file and place in the file."""
-    # Spark's parser ignores whatever follows the first value. It has read a whole text only if it reaches the
-    # marker that is put after it.
-    marker = uuid.uuid4().hex
-    listed = F.expr(rf"""concat('[', trim(LEADING '\uFEFF' FROM geojson), ', {{"type": "{marker}"}}]')""")
-    documents = F.from_json(listed, f"array<{_COLLECTION}>", {"allowSingleQuotes": "false"})
-    parsed = evaluated_once(texts.select("file_id", "file_path", documents.alias("documents")))
-    whole = f"if(get(documents, 1).type = '{marker}', documents[0], NULL) AS document"
-    files = parsed.selectExpr("file_id", "file_path", whole)
-    name = F.get_json_object("document.crs", "$.properties.name")
-    code = F.concat(F.lit("EPSG:"), F.regexp_extract(name, r"(?i)EPSG\b.*?[:/](\d+)\z", 1))
-    files = files.withColumn("crs", F.when(name.isNull(), crs).when(name.endswith("CRS84"), WGS84).otherwise(code))
-    fault = F.when(
-        F.expr("NOT document.type <=> 'FeatureCollection' OR document.features IS NULL"),
-        "not a complete GeoJSON FeatureCollection",
-    ).when(~F.col("crs").isin(*systems), F.concat(F.lit("unsupported coordinate system: "), name))
-    features = files.withColumn("reason", fault).selectExpr(
-        "file_id",
-        "file_path",
-        "crs",
-        "reason",
-        "posexplode_outer(if(reason IS NULL, document.features, NULL)) AS (feature_no, feature)",
-    )
-    # One file may hold most of the layer, so the work on features is shared out anew.
-    features = features.repartition(task_count(texts.sparkSession), "file_id", "feature_no")
-    return _load_features(features.where("reason IS NOT NULL OR feature_no IS NOT NULL"), id_property, systems)
+    return _load_features(_listed_features(texts, crs, systems), id_property, systems)
 
 
 def read_zone_lines(
@@ -138,8 +142,89 @@ def write_feature_collections(features: DataFrame, folder: str, per_file: int =
     return write_files(named, folder)
 
 
-def _load_features(features: DataFrame, id_property: str, systems: Mapping[str, Projection]) -> ZoneDelivery:
-    """Turn rows (file_id, file_path, feature_no, crs, reason, feature) into zones and rejects."""
+def _identified(files: DataFrame, delivery_log: DataFrame | None) -> DataFrame:
+    """Give files their file_id and original file_path; the path in the folder becomes stored_as."""
+    own = files.withColumns({"stored_as": F.col("file_path"), "file_id": F.xxhash64("file_path")})
+    if delivery_log is None:
+        return own
+    logged = delivery_log.selectExpr("stored_as", "file_id AS logged_id", "file_path AS logged_path")
+    known = {"file_id": F.coalesce("logged_id", "file_id"), "file_path": F.coalesce("logged_path", "file_path")}
+    return own.join(logged, "stored_as", "left").withColumns(known).drop("logged_id", "logged_path")
+
+
+def _judged(texts: DataFrame, crs: str, systems: Mapping[str, Projection]) -> DataFrame:
+    """Replace each ``geojson`` by its ``document``, its ``crs`` and the ``reason``, if any, why it is unusable."""
+    # Spark's parser ignores whatever follows the first value. It has read a whole text only if it reaches the
+    # marker that is put after it.
+    marker = uuid.uuid4().hex
+    listed = F.expr(rf"""concat('[', trim(LEADING '﻿' FROM geojson), ', {{"type": "{marker}"}}]')""")
+    documents = F.from_json(listed, f"array<{_COLLECTION}>", _STRICT)
+    parsed = evaluated_once(texts.withColumn("documents", documents).drop("geojson"))
+    whole = f"if(get(documents, 1).type = '{marker}', documents[0], NULL) AS document"
+    files = parsed.selectExpr("* EXCEPT (documents)", whole)
+    name = F.get_json_object("document.crs", "$.properties.name")
+    code = F.concat(F.lit("EPSG:"), F.regexp_extract(name, r"(?i)EPSG\b.*?[:/](\d+)\z", 1))
+    files = files.withColumn("crs", F.when(name.isNull(), crs).when(name.endswith("CRS84"), WGS84).otherwise(code))
+    is_incomplete = F.expr("NOT document.type <=> 'FeatureCollection' OR document.features IS NULL")
+    unsupported = F.concat(F.lit("unsupported coordinate system: "), name)
+    reason = F.when(is_incomplete, _INCOMPLETE).when(~F.col("crs").isin(*systems), unsupported)
+    return files.withColumn("reason", reason)
+
+
+def _listed_features(texts: DataFrame, crs: str, systems: Mapping[str, Projection]) -> DataFrame:
+    """(file_id, file_path, crs, reason, feature_no, feature) of whole texts; an unusable one has just its reason."""
+    features = _judged(texts.select("file_id", "file_path", "geojson"), crs, systems).selectExpr(
+        "* EXCEPT (document)", "posexplode_outer(if(reason IS NULL, document.features, NULL)) AS (feature_no, feature)"
+    )
+    # One file may hold most of the layer, so the work on features is shared out anew.
+    features = features.repartition(task_count(texts.sparkSession), "file_id", "feature_no")
+    return features.where("reason IS NOT NULL OR feature_no IS NOT NULL")
+
+
+def _features_by_ranges(
+    files: Measured, path: str, range_bytes: int, log: DataFrame | None, crs: str, systems: Mapping[str, Projection]
+) -> DataFrame:
+    """``_listed_features`` with each one's first_byte and bytes, for files that no task holds whole.
+
+    A file is sound if its outline is a FeatureCollection and every item of its lists is a single JSON value.
+    """
+    marker, blanks, is_item = uuid.uuid4().hex, r"' \t\r\n'", "opener IN ('[', ',')"
+    values = F.from_json(F.expr(f"""concat('[', string(text), ', "{marker}"]')"""), "array<string>", _STRICT)
+    segments = measure(
+        evaluated_once(read_segments(files, path, range_bytes).withColumn("values", values)).selectExpr(
+            "* EXCEPT (text, values)",
+            f"if({is_item}, NULL, text) AS text",
+            f"octet_length(trim({blanks} FROM string(text))) AS bytes",
+            f"offset + length(text) - octet_length(trim(LEADING {blanks} FROM string(text))) AS first_byte",
+            f"get(values, 1) <=> '{marker}' AS is_value",
+            "get(values, 0) AS feature",
+        )
+    )
+    items = segments.frame.where(f"{is_item} AND NOT (opener = '[' AND closer = ']' AND bytes <=> 0)")
+    checks = F.count("*").alias("records"), F.expr("every(is_value) AS sound"), F.expr("any(bytes IS NULL) AS vast")
+    checked = outlines(segments.frame).join(items.groupBy("file_path").agg(*checks), "file_path", "left")
+    texts = checked.selectExpr(
+        "file_path", "records", "vast OR outline IS NULL AS vast", "if(NOT sound, NULL, outline) AS geojson"
+    )
+    judged = measure(
+        _judged(_identified(texts, log), crs, systems).selectExpr(
+            "* EXCEPT (document, reason, vast)",
+            "if(vast, 'holds a single value that is too large to read', reason) AS reason",
+            "try_cast(document.features AS array<long>) AS extent",
+        )
+    )
+
+    kept = "file_path AS stored_as", "first_byte", "bytes", "feature"
+    listed = skew_join(items.selectExpr(*kept), judged, "stored_as", sizes=judged.frame.where("records > 0"))
+    features = listed.where("reason IS NULL AND first_byte BETWEEN get(extent, 0) AND get(extent, 1)")
+    numbered = over_groups(replace(segments, frame=features), ["stored_as"], ["first_byte"], running={"no": F.lit(1)})
+    origin = "file_id", "file_path", "crs", "reason"
+    usable = numbered.selectExpr(*origin, "int(no - 1) AS feature_no", "feature", "first_byte", "bytes")
+    return usable.unionByName(judged.frame.where("reason IS NOT NULL").select(*origin), allowMissingColumns=True)
+
+
+def _parsed(features: DataFrame, id_property: str) -> DataFrame:
+    """Turn each ``feature`` into a struct, and add its zone_id and shape_type."""
     # The id is read as a variant to tell the text "12.0" from the number 12.0. Coordinates stay text
     # until the geometry's type says how deeply they nest.
     layout = f"properties struct<{quoted(id_property)}: variant>, geometry struct<type: string, coordinates: string>"
@@ -148,6 +233,12 @@ def _load_features(features: DataFrame, id_property: str, systems: Mapping[str,
     zone_id = f"""CASE
         WHEN {kind} = 'STRING' THEN string({section})
         WHEN {kind} != 'BOOLEAN' AND {whole} = try_cast({section} AS double) THEN string({whole}) END"""
+    parsed = features.withColumn("feature", F.from_json("feature", layout))
+    return parsed.selectExpr("*", f"{zone_id} AS zone_id", "feature.geometry.type AS shape_type")
+
+
+def _load_features(features: DataFrame, id_property: str, systems: Mapping[str, Projection]) -> ZoneDelivery:
+    """Turn rows (file_id, file_path, feature_no, crs, reason, feature) into zones and rejects."""
     coordinates = """CASE feature.geometry.type
         WHEN 'MultiPolygon' THEN feature.geometry.coordinates
         WHEN 'Polygon' THEN concat('[', feature.geometry.coordinates, ']') END"""
@@ -162,15 +253,8 @@ def _load_features(features: DataFrame, id_property: str, systems: Mapping[str,
 
     origin = ("file_id", "file_path", "feature_no")
     shapes = (
-        features.withColumn("feature", F.from_json("feature", layout))
-        .selectExpr(
-            *origin,
-            "crs",
-            "reason",
-            f"{zone_id} AS zone_id",
-            "feature.geometry.type AS shape_type",
-            f"from_json({coordinates}, '{GEOMETRY_TYPE}') AS shape",
-        )
+        _parsed(features, id_property)
+        .withColumn("shape", F.expr(f"from_json({coordinates}, '{GEOMETRY_TYPE}')"))
         .withColumn("reason", F.expr(fault))
         .selectExpr(*origin, "crs", "reason", "zone_id", f"if(reason IS NULL, {flat}, NULL) AS geometry")
     )

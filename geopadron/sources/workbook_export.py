@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geopadron.scaling.lineage import materialize, measure
+from geopadron.scaling.lineage import measure
 from geopadron.scaling.windows import numbered_in_blocks
 from geopadron.schema import quoted
 from geopadron.session import task_count
 from geopadron.sources import xlsx
-from geopadron.sources.files import make_folder, write_atomically
+from geopadron.sources.files import Stage, write_staged
 
 SHEET_NAME = "Limpio"
 FILE_STEM = "base_limpia"
@@ -75,22 +75,21 @@ def _write_in_order(
     rows: DataFrame, folder: str, sheet: str, header: Sequence[str] | None, numeric: Sequence[str], kinds: str = "NULL"
 ) -> DataFrame:
     """Write rows that already lie together and in order for each file."""
-    folder = make_folder(rows.sparkSession, folder)
     tag_type = rows.schema["tag"].dataType
-    listing = T.StructType().add("file_name", "string").add("data_rows", "long")
+    listing = T.StructType().add("file_name", "string").add("staged", "string").add("data_rows", "long")
     listing = listing.add("first_tag", tag_type).add("last_tag", tag_type).toNullable()
 
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_partition(batches: Iterator[pa.RecordBatch], stage: Stage) -> Iterator[pa.RecordBatch]:
         located = (
             (name, cells, batch, place)
             for batch in batches
             for place, (name, cells) in enumerate(zip(batch["file_name"].to_pylist(), _cell_rows(batch)))
         )
         for name, file_rows in groupby(located, key=itemgetter(0)):
-            yield _write_file(folder, name, sheet, header, numeric, file_rows)
+            yield _write_file(stage, name, sheet, header, numeric, file_rows)
 
     contents = rows.selectExpr("file_name", "cells", f"string({kinds}) AS kinds", "tag")
-    return materialize(contents.mapInArrow(write_partition, listing))
+    return write_staged(contents, folder, write_partition, listing)
 
 
 def text_cells(columns: Sequence[str], numeric: Sequence[str] = ()) -> Column:
@@ -118,7 +117,7 @@ def _cell_rows(batch: pa.RecordBatch) -> Iterator[xlsx.Cells]:
 
 
 def _write_file(
-    folder: str, name: str, sheet: str, header: Sequence[str] | None, numeric: Sequence[str], rows: Iterator[tuple]
+    stage: Stage, name: str, sheet: str, header: Sequence[str] | None, numeric: Sequence[str], rows: Iterator[tuple]
 ) -> pa.RecordBatch:
     count, first, last = 0, None, None
 
@@ -130,7 +129,7 @@ def _write_file(
 
     body = counted()
     titles = header or next(body)
-    write_atomically(folder, name, lambda stream: xlsx.write_sheet(stream, sheet, titles, body, numeric))
+    staged = stage(lambda stream: xlsx.write_sheet(stream, sheet, titles, body, numeric))
     first_tag, last_tag = (batch["tag"].take([place]) for batch, place in (first, last))
-    written = {"file_name": [name], "data_rows": [count if header else count - 1]}
+    written = {"file_name": [name], "staged": [staged], "data_rows": [count if header else count - 1]}
     return pa.record_batch({**written, "first_tag": first_tag, "last_tag": last_tag})

@@ -2,7 +2,8 @@
 
 Tasks only unpack each file into rows of cells, one file at a time because a zipped sheet cannot be
 split. Naming headers, checking them and aligning the cells of differently laid out files is done
-by Spark over all files at once.
+by Spark over all files at once. Rows are passed on as they are read, and a closing row per file says
+whether it was read to its end; the rows of a file that broke are left out by the joins with those.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ SUFFIX = ".xlsx"
 # Cell texts that mean "no value".
 NULL_TEXTS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
-_BATCH_ROWS = 5_000
+CELL_TYPES = {"s": "text", "n": "number", "d": "date", "b": "boolean"}
+
+_BATCH_ROWS = 2_000
 _UNPACKED_SCHEMA = """workbook_id bigint, file_path string, uploaded_at timestamp_ntz, error string, last_row bigint,
                       last_column int, row_no bigint, previous_row bigint, cells array<string>, kinds string"""
 _UNPACKED_ARROW = pa.schema(
@@ -120,6 +123,26 @@ class Workbooks:
         place = "workbook_id", "file_path", F.col("row_no").alias("source_row"), "column_no"
         return cells.select(*place, header.alias("header"), text.alias("cell_text"))
 
+    def typed_cells(self, without: Sequence[str] = ()) -> DataFrame:
+        """(workbook_id, file_path, source_row, header, cell_type, cell_text) for all filled rows of readable files.
+
+        The columns headed ``without`` are left out. The type is one of ``CELL_TYPES``, or empty if the text is null.
+        """
+        numbered = F.expr("transform(headers, (header, place) -> struct(header, place + 1 AS column_no))")
+        wanted = F.filter(numbered, lambda one: one["header"].isNotNull() & ~one["header"].isin(list(without)))
+        layouts = self.files.select("workbook_id", "file_path", wanted.alias("wanted")).where(F.size("wanted") > 0)
+        sizes = self.files.selectExpr("workbook_id", "last_row AS records").where("records > 0")
+        cells = skew_join(self.filled_rows, layouts, "workbook_id", sizes=sizes).select("*", F.inline("wanted"))
+        text, kind = self._text_in(F.col("column_no")), _case_sql("substr(kinds, column_no, 1)", CELL_TYPES)
+        return cells.withColumn("cell_text", text).selectExpr(
+            "workbook_id",
+            "file_path",
+            "row_no AS source_row",
+            "header",
+            f"nvl2(cell_text, {kind}, 'empty') AS cell_type",
+            "cell_text",
+        )
+
     def _text_in(self, column: Column) -> Column:
         """A row's cell in a column counted from 1; null for an error and for a text that means "no value"."""
         cell = F.get("cells", column - 1)
@@ -214,18 +237,17 @@ def _unpack_files(batches: Iterator[pa.RecordBatch], sheet: int | str, through_r
     for batch in batches:
         for upload, content in zip(batch.drop_columns("file_bytes").to_pylist(), batch["file_bytes"]):
             try:
-                unpacked = _unpack_file(upload, content.as_py(), sheet, through_row)
+                yield from _unpack_file(upload, content.as_py(), sheet, through_row)
             except MemoryError:
                 raise
             except Exception as error:
                 failed = {**upload, "row_no": 1, "error": f"{type(error).__name__}: {error}"}
-                unpacked = [pa.RecordBatch.from_pylist([failed], _UNPACKED_ARROW)]
-            yield from unpacked
+                yield pa.RecordBatch.from_pylist([failed], _UNPACKED_ARROW)
 
 
-def _unpack_file(upload: dict, content: bytes, sheet: int | str, through_row: int) -> list[pa.RecordBatch]:
-    """The filled rows of a file, and row 1 with the file's details. Nothing is passed on until all is read."""
-    key, unpacked, header, last_row, last_column = upload["workbook_id"], [], [], 1, 0
+def _unpack_file(upload: dict, content: bytes, sheet: int | str, through_row: int) -> Iterator[pa.RecordBatch]:
+    """The filled rows of a file, a batch at a time, and last of all row 1 with the file's details."""
+    key, header, last_row, last_column = upload["workbook_id"], [], 1, 0
     letters = {**xlsx.LETTERS, type(None): "s"}
     for rows in batched(xlsx.read_sheet(content, sheet), _BATCH_ROWS):
         filled = []
@@ -239,6 +261,6 @@ def _unpack_file(upload: dict, content: bytes, sheet: int | str, through_row: in
                 filled.append({**place, "cells": cells, "kinds": "".join(map(letters.get, map(type, cells)))})
             last_row, last_column = max(last_row, row_no), max(last_column, len(cells))
         if filled:
-            unpacked.append(pa.RecordBatch.from_pylist(filled, _UNPACKED_ARROW))
+            yield pa.RecordBatch.from_pylist(filled, _UNPACKED_ARROW)
     first_row = {**upload, "row_no": 1, "last_row": last_row, "last_column": last_column, "cells": header}
-    return [*unpacked, pa.RecordBatch.from_pylist([first_row], _UNPACKED_ARROW)]
+    yield pa.RecordBatch.from_pylist([first_row], _UNPACKED_ARROW)

@@ -6,9 +6,11 @@ import io
 import posixpath
 import re
 import zipfile
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import islice
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.sax.saxutils import quoteattr
@@ -19,10 +21,14 @@ MAX_COLUMNS = 16_384
 Cells = Sequence[str | None]
 
 _ZIP64_FROM_BYTES = 128 << 20
+_PARSED_AT_ONCE = 1 << 16
+_STRINGS_AS_OBJECTS = 50_000
 
 _EPOCH = datetime(1899, 12, 30)
 _DAYS_UNTIL_1904 = 1462
-_BUILT_IN_DATE_FORMATS = ("14", "15", "16", "17", "22")
+# The standard's built-in number formats that show a day, and all that show a date or time in some language.
+_DAY_FORMATS = (14, 15, 16, 17, 22)
+_DATE_FORMATS = (*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59), *range(71, 82))
 
 _ESCAPED = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 _UNSAFE = re.compile(r"[&<>\x00-\x08\x0b-\x1f\uFFFE\uFFFF]|_(?=x[0-9A-Fa-f]{4})")
@@ -35,11 +41,16 @@ _CONTENT_TYPES = (
     f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
     '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
     f'<Override PartName="/xl/workbook.xml" ContentType="{_CONTENT_TYPE}.sheet.main+xml"/>'
+    f'<Override PartName="/xl/styles.xml" ContentType="{_CONTENT_TYPE}.styles+xml"/>'
     f'<Override PartName="/xl/worksheets/sheet1.xml" ContentType="{_CONTENT_TYPE}.worksheet+xml"/></Types>'
 )
-_RELATIONSHIP = (
-    f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships"><Relationship Id="rId1" '
-    f'Type="{_SCHEMAS}/officeDocument/2006/relationships/{{}}" Target="{{}}"/></Relationships>'
+# Cell styles 1 to 3 show a day, a day with its time, and a time alone.
+_STYLES = (
+    f'<styleSheet xmlns="{_SCHEMAS}/spreadsheetml/2006/main"><fonts><font><sz val="11"/><name val="Calibri"/></font>'
+    '</fonts><fills><fill><patternFill patternType="none"/></fill><fill><patternFill patternType="gray125"/></fill>'
+    "</fills><borders><border/></borders><cellStyleXfs><xf/></cellStyleXfs><cellXfs><xf/>"
+    + "".join(f'<xf numFmtId="{number}" applyNumberFormat="1"/>' for number in (14, 22, 21))
+    + "</cellXfs></styleSheet>"
 )
 _WORKBOOK = (
     f'<workbook xmlns="{_SCHEMAS}/spreadsheetml/2006/main" xmlns:r="{_SCHEMAS}/officeDocument/2006/relationships">'
@@ -51,6 +62,10 @@ class Number(str):
     """The text of a number cell."""
 
 
+class Date(Number):
+    """The day serial of a number cell that shows a date or a time."""
+
+
 class Boolean(str):
     """The text, True or False, of a truth cell."""
 
@@ -60,7 +75,7 @@ class Error(str):
 
 
 # The format's letters for the kinds of cell.
-KINDS = {"s": str, "n": Number, "b": Boolean, "e": Error}
+KINDS = {"s": str, "n": Number, "d": Date, "b": Boolean, "e": Error}
 LETTERS = {kind: letter for letter, kind in KINDS.items()}
 
 
@@ -68,6 +83,7 @@ def read_sheet(content: bytes, sheet: int | str = 0) -> Iterator[tuple[int, Cell
     """Yield (row number, cells from column A) for each row that has a non-empty cell.
 
     ``sheet`` is a place in tab order or a name. Empty cells are None, and the others one of ``KINDS``.
+    The sheet is parsed as it is unzipped, so only the file and its shared strings are held in memory.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book_path = _related_parts(archive, "")["officeDocument"]
@@ -76,12 +92,13 @@ def read_sheet(content: bytes, sheet: int | str = 0) -> Iterator[tuple[int, Cell
         tabs = book.findall(f"{space}sheets/{space}sheet")
         tab = tabs[sheet] if isinstance(sheet, int) else {tab.get("name"): tab for tab in tabs}[sheet]
         (sheet_path,) = (parts[value] for key, value in tab.items() if key.endswith("}id"))
-        shared = [_text(item, space) for item in _elements(archive, parts.get("sharedStrings"), f"{space}si")]
+        items = _elements(archive, parts.get("sharedStrings"), f"{space}sst", f"{space}si")
+        shared = _SharedStrings(_text(item, space) for item in items)
         from_1904 = any(setting.get("date1904") in ("1", "true") for setting in book.iter(f"{space}workbookPr"))
-        shifted = _date_styles(archive.read(parts["styles"]), space) if from_1904 and "styles" in parts else ()
+        date_shifts = _date_styles(archive, parts.get("styles"), space, _DAYS_UNTIL_1904 * from_1904)
 
         row_no, value_tag = 0, f"{space}v"
-        for row in _elements(archive, sheet_path, f"{space}row"):
+        for row in _elements(archive, sheet_path, f"*/{space}sheetData", f"{space}row"):
             row_no = int(row.get("r", row_no + 1))
             if not 0 < row_no <= MAX_ROWS:
                 raise ValueError(f"row {row_no} lies outside a sheet")
@@ -93,7 +110,7 @@ def read_sheet(content: bytes, sheet: int | str = 0) -> Iterator[tuple[int, Cell
                 if kind == "inlineStr":
                     value = "".join(_text(item, space) for item in cell.findall(f"{space}is"))
                 else:
-                    value = _value(stored, kind, shared, cell.get("s") in shifted) if stored else ""
+                    value = _value(stored, kind, shared, date_shifts.get(cell.get("s", "0"))) if stored else ""
                 if value != "":
                     cells[column] = value
             if cells:
@@ -127,16 +144,42 @@ def write_sheet(stream: BinaryIO, name: str, header: Cells, rows: Iterable[Cells
 
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         archive.writestr("[Content_Types].xml", _PROLOG + _CONTENT_TYPES)
-        archive.writestr("_rels/.rels", _PROLOG + _RELATIONSHIP.format("officeDocument", "xl/workbook.xml"))
+        archive.writestr("_rels/.rels", _relationships(officeDocument="xl/workbook.xml"))
         archive.writestr("xl/workbook.xml", _PROLOG + _WORKBOOK.format(quoteattr(name)))
-        link = _RELATIONSHIP.format("worksheet", "worksheets/sheet1.xml")
-        archive.writestr("xl/_rels/workbook.xml.rels", _PROLOG + link)
+        links = _relationships(worksheet="worksheets/sheet1.xml", styles="styles.xml")
+        archive.writestr("xl/_rels/workbook.xml.rels", links)
+        archive.writestr("xl/styles.xml", _PROLOG + _STYLES)
         with archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=len(start) >= _ZIP64_FROM_BYTES) as part:
             part.write(start)
             part.writelines(body)
             part.write(b"</sheetData></worksheet>")
 
 
+class _SharedStrings:
+    """A workbook's table of strings. A long one is packed into one buffer, at a fraction of the size of objects."""
+
+    def __init__(self, texts: Iterator[str]):
+        self._first = list(islice(texts, _STRINGS_AS_OBJECTS))
+        self._packed, self._offsets = bytearray(), array("q", [0])
+        for text in texts:
+            self._packed += text.encode()
+            self._offsets.append(len(self._packed))
+
+    def __getitem__(self, number: int) -> str:
+        if (later := number - len(self._first)) < 0:
+            return self._first[number]
+        return self._packed[self._offsets[later] : self._offsets[later + 1]].decode()
+
+
+def _relationships(**targets: str) -> str:
+    kinds = f"{_SCHEMAS}/officeDocument/2006/relationships"
+    links = (
+        f'<Relationship Id="rId{number}" Type="{kinds}/{kind}" Target="{path}"/>'
+        for number, (kind, path) in enumerate(targets.items(), 1)
+    )
+    return f'{_PROLOG}<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{"".join(links)}</Relationships>'
+
+
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     """The paths of the parts that ``part`` points to, by relationship id and by kind."""
     folder, name = posixpath.split(part)
@@ -147,33 +190,46 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return paths
 
 
-def _elements(archive: zipfile.ZipFile, part: str | None, tag: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements of one tag, freeing each after use."""
+def _elements(archive: zipfile.ZipFile, part: str | None, parent_path: str, tag: str) -> Iterator[ElementTree.Element]:
+    """Stream the children of one tag, taking each out of the tree once it is complete."""
     if part is None:
         return
+    builder = ElementTree.TreeBuilder()
+    document, parser, is_open = builder.start("document", {}), ElementTree.XMLParser(target=builder), True
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == tag:
-                yield element
-                element.clear()
-
-
-def _value(stored: str, kind: str, shared: list[str], is_date_from_1904: bool) -> str:
-    """The stored value of a cell as text."""
+        while is_open:
+            if is_open := bool(chunk := stream.read(_PARSED_AT_ONCE)):
+                parser.feed(chunk)
+            else:
+                parser.close()
+            for parent in document.iterfind(parent_path):
+                complete = parent[: len(parent) - is_open]
+                del parent[: len(complete)]
+                yield from (element for element in complete if element.tag == tag)
+
+
+def _value(stored: str, kind: str, shared: _SharedStrings, date_shift: int | None) -> str:
+    """The stored value of a cell as text. A number whose style has a ``date_shift`` is a date."""
     if kind == "s":
         return shared[int(stored)]
+    if kind == "n" and date_shift is None:
+        return _plain_number(stored)
     if kind == "n":
-        return _plain_number(repr(float(stored) + _DAYS_UNTIL_1904) if is_date_from_1904 else stored)
+        return Date(_plain_number(repr(float(stored) + date_shift) if date_shift else stored))
     if kind == "b":
         return Boolean(stored in ("1", "true"))
     if kind == "d":
-        return _plain_number(repr((datetime.fromisoformat(stored).replace(tzinfo=None) - _EPOCH) / timedelta(days=1)))
+        days = (datetime.fromisoformat(stored).replace(tzinfo=None) - _EPOCH) / timedelta(days=1)
+        return Date(_plain_number(repr(days)))
     return Error(stored) if kind == "e" else _unescape(stored)
 
 
 def _typed_cell(place: str, value: str) -> str:
     if isinstance(value, Boolean):
         return f'<c r="{place}" t="b"><v>{int(value == "True")}</v></c>'
+    if isinstance(value, Date):
+        style = 1 if "." not in value else 3 if value.startswith("0.") else 2
+        return f'<c r="{place}" s="{style}"><v>{value}</v></c>'
     return f'<c r="{place}" t="{"e" if isinstance(value, Error) else "n"}"><v>{value}</v></c>'
 
 
@@ -192,13 +248,22 @@ def _plain_number(stored: str) -> Number:
     return Number(format(Decimal(repr(float(stored) + 0.0)).normalize(), "f"))
 
 
-def _date_styles(styles_xml: bytes, space: str) -> list[str]:
-    """The numbers of the cell styles that show a date."""
-    styles = ElementTree.fromstring(styles_xml)
-    formats = {item.get("numFmtId"): item.get("formatCode") for item in styles.iter(f"{space}numFmt")}
-    custom = [key for key, code in formats.items() if re.search("[dDyY]", re.sub(r'"[^"]*"|\[.*?]|\\.', "", code))]
-    in_use = enumerate(styles.iterfind(f"{space}cellXfs/{space}xf"))
-    return [str(number) for number, style in in_use if style.get("numFmtId") in (*_BUILT_IN_DATE_FORMATS, *custom)]
+def _date_styles(archive: zipfile.ZipFile, part: str | None, space: str, shift: int) -> dict[str, int]:
+    """The numbers of the cell styles that show a date or time, each with ``shift`` if it shows a day and else 0.
+
+    Styles only tell dates from numbers, so a sheet whose styles are missing or broken is still read.
+    """
+    try:
+        styles = ElementTree.fromstring(archive.read(part))
+    except (KeyError, ElementTree.ParseError):
+        return {}
+    shifts = {str(number): shift * (number in _DAY_FORMATS) for number in _DATE_FORMATS}
+    for custom in styles.iterfind(f"{space}numFmts/{space}numFmt"):
+        # Quoted and escaped text, padding, colours and conditions show nothing of the value; [h] is elapsed time.
+        fields = set(re.sub(r'"[^"]*"|\[(?![hms]+])[^]]*]|[\\_*].', "", custom.get("formatCode", "").lower()))
+        shifts[custom.get("numFmtId")] = shift if fields & set("dy") else 0 if fields & set("hms") else None
+    in_use = (shifts.get(style.get("numFmtId")) for style in styles.iterfind(f"{space}cellXfs/{space}xf"))
+    return {str(number): days for number, days in enumerate(in_use) if days is not None}
 
 
 def _column_index(letters: str) -> int:

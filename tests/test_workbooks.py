@@ -15,7 +15,6 @@ from geopadron.plans.statements import with_parts
 from geopadron.schema import PUBLISHED_COLUMNS
 from geopadron.sources import xlsx
 from geopadron.sources.commits import OutputFolder
-from geopadron.sources.files import write_atomically
 from geopadron.sources.workbook_export import write_workbooks
 from geopadron.sources.workbooks import preview_workbooks, read_workbooks
 from tests.sheets import HEADERS, fill_folder, package, read_back, workbook
@@ -122,11 +121,7 @@ def test_a_single_file_can_be_read(spark, inbox):
     assert rows_of(read_workbooks(spark, f"{inbox}/shuffled.XLSX").files.select("file_path")) == [("shuffled.XLSX",)]
 
 
-def test_the_job_writes_one_workbook_per_accepted_file_and_a_rerun_completes_the_folder(spark, inbox, tmp_path):
-    with pytest.raises(ZeroDivisionError):
-        write_atomically(f"file:{tmp_path}", "shuffled.XLSX", lambda stream: stream.write(b"half") / 0)
-    assert list(tmp_path.iterdir()) == []
-
+def test_the_job_writes_one_workbook_per_accepted_file(spark, inbox, tmp_path):
     run = workbook_job(spark, inbox, str(tmp_path))
     folder = Path(run.folder)
     written = {str(path.relative_to(folder)) for path in tmp_path.rglob("*.xlsx", case_sensitive=False)}
