@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopadron.functions.projections import COORDINATE_SYSTEMS, Projection
+from geopadron.operators.calls import DEFAULT_PROVIDER
 from geopadron.operators.cleaning import clean_registry, cleaned
 from geopadron.operators.columns import with_published_names, with_working_names
 from geopadron.operators.geocoding import Locator, distinct_addresses
-from geopadron.operators.resolvers import DEFAULT_PROVIDER, GazetteerResolver, Provider, Resolver, choose_provider
+from geopadron.operators.resolvers import GazetteerResolver, Provider, Resolver, choose_provider
 from geopadron.reports.coverage import coverage_report
 from geopadron.rules import DEFAULT_RULES, Rules
 from geopadron.schema import ADDRESS, REQUIRED_HEADERS, raw_name, require_columns
@@ -43,8 +44,10 @@ class RegistryRun:
     coverage: Coverage | None
 
 
-def process_registry(registry: DataFrame, rules: Rules = DEFAULT_RULES, locator: Locator | None = None) -> DataFrame:
-    """The cleaned register, with coordinates and sections if there is a locator. Nothing is stored.
+def process_registry(
+    registry: DataFrame, rules: Rules = DEFAULT_RULES, locator: Locator | None = None, extra: Sequence[str] = ()
+) -> DataFrame:
+    """The cleaned register, with a locator's coordinates, sections and ``extra`` columns. Nothing is stored.
 
     The distinct addresses come from a scan of the five address columns alone, so the wide table is
     read once and, while the answers are few enough to broadcast, never shuffled.
@@ -52,7 +55,8 @@ def process_registry(registry: DataFrame, rules: Rules = DEFAULT_RULES, locator:
     records = clean_registry(registry, rules)
     if locator is None:
         return records
-    return locator.attach(records, locator.locate(distinct_addresses(cleaned(registry, ADDRESS, rules=rules))))
+    located = locator.locate(distinct_addresses(cleaned(registry, ADDRESS, rules=rules)))
+    return locator.attach(records, located, extra=extra)
 
 
 def registry_job(
@@ -119,8 +123,8 @@ def checked_provider(name: str, providers: DataFrame | None, **needed: object) -
 
 
 def answers_of_next_run(store: OutputFolder) -> OutputFolder:
-    """Where a service's answers are kept until a run has finished; the run after that one asks afresh."""
-    return OutputFolder(store.spark, f"{store.path}/answers/{len(store.commits()) + 1:08d}")
+    """Where a service's answers are kept until a run has finished; a ``RememberingResolver`` keeps them for good."""
+    return OutputFolder(store.spark, f"{store.path}/answers/{store.next_number():08d}")
 
 
 def store_records(records: DataFrame, commit: Commit) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from geopadron.spatial.neighbours import nearest_within
 
 MIN_SCORE = 0.8
 
+Lookup = Callable[[DataFrame], DataFrame]
+
 # From the most to the least precise, with the pieces that must be equal at each level.
 LEVELS = {
     "house": ("postal_code", "street", "house_number"),
@@ -53,13 +58,24 @@ def match_gazetteer(addresses: DataFrame, gazetteer: DataFrame, min_score: float
 def match_entries(addresses: DataFrame, entries: DataFrame, min_score: float | None = MIN_SCORE) -> DataFrame:
     """``match_gazetteer`` against the result of ``first_entries``; also adds each address's match_key."""
     winners = entries.selectExpr("match_key", "struct(gaz_id, lat, lon) AS entry")
-    looked_up = materialize(addresses.withColumn("match_key", match_key("address")).join(winners, "match_key", "left"))
+    similar = None if min_score is None else partial(best_overlap, entries=described(winners), min_score=min_score)
+    return match_by_steps(addresses, lambda _: winners, similar)
+
+
+def described(keyed: DataFrame) -> DataFrame:
+    """Add the ``words`` of each match_key, and its postal code as ``block``."""
+    return keyed.withColumns({"block": postal_code_word("match_key"), "words": words("match_key")})
+
+
+def match_by_steps(addresses: DataFrame, equal: Lookup, similar: Lookup | None) -> DataFrame:
+    """Match with the (match_key, entry) that ``equal`` has for the keys, and the rest with their ``similar`` entry."""
+    keyed = addresses.withColumn("match_key", match_key("address"))
+    looked_up = materialize(keyed.join(equal(keyed), "match_key", "left"))
     matched = looked_up.selectExpr("*", "nvl2(entry, 1D, NULL) AS score", "nvl2(entry, 'exact', 'miss') AS status")
-    if min_score is not None:
-        described = {"block": postal_code_word("match_key"), "words": words("match_key")}
+    if similar is not None:
         missed = looked_up.where("entry IS NULL").drop("entry")
-        queries = missed.selectExpr("address AS query", "match_key").withColumns(described)
-        best = best_overlap(queries, winners.withColumns(described), min_score).withColumnRenamed("query", "address")
+        queries = described(missed.selectExpr("address AS query", "match_key"))
+        best = similar(queries).withColumnRenamed("query", "address")
         retried = missed.join(best, "address", "left").selectExpr("*", "nvl2(entry, 'approximate', 'miss') AS status")
         matched = matched.where("entry IS NOT NULL").unionByName(retried)
     return matched.select(*addresses.columns, "match_key", "status", "entry.gaz_id", "score", "entry.lat", "entry.lon")

@@ -21,6 +21,7 @@ from geopadron.spatial.zones import LAYER_COLUMNS, ZoneIndex
 
 RESOLVED_TABLE = "resolved"
 ADDRESSES_PER_COMMIT = 10_000
+UNASKED = {"status": "error", "calls": 0}
 
 _COORDINATES = {"latitud": "lat", "longitud": "lon"}
 
@@ -75,7 +76,7 @@ class Locator:
 
     def resolve(self, addresses: DataFrame) -> DataFrame:
         """Add status, calls, lat and lon to distinct addresses. Reading the result makes no new calls."""
-        if self.answers is None or _is_lookup(self.resolver):
+        if self.answers is None or is_lookup(self.resolver):
             return materialize(self.resolver(addresses, self.provider))
         asked = materialize(addresses)
         return materialize(asked.join(resolve_resumably(asked, self.resolver, self.provider, self.answers), "address"))
@@ -106,16 +107,20 @@ def resolve_resumably(
     """Resolve the addresses that ``store`` has no result of this provider for, and return the results for all.
 
     A service's answers are committed in portions of about ``commit_every`` addresses, by default
-    ``ADDRESSES_PER_COMMIT``, so a stopped run loses at most one portion of calls.
+    ``ADDRESSES_PER_COMMIT``, so a stopped run loses at most one portion of calls. Once an outage leaves addresses
+    unasked, no further portion is begun; they all end as errors of no calls, and a rerun asks for them.
     """
 
     def stored() -> DataFrame:
-        return store.read_all(RESOLVED_TABLE).where(F.col("provider") == provider.name).drop("provider")
+        own = (F.col("provider") == provider.name) & ~is_unasked()
+        return store.read_all(RESOLVED_TABLE).where(own).drop("provider")
 
-    wanted, is_new = addresses.select("address"), not store.commits()
+    wanted, is_new = addresses.select("address"), store.newest() is None
     pending = wanted if is_new else wanted.join(stored(), "address", "left_anti")
-    for portion in [pending] if _is_lookup(resolver) else _portions(pending, commit_every or ADDRESSES_PER_COMMIT):
-        store.publish(RESOLVED_TABLE, resolver(portion, provider).withColumn("provider", F.lit(provider.name)))
+    for portion in [pending] if is_lookup(resolver) else portions(pending, commit_every):
+        added = store.publish(RESOLVED_TABLE, resolver(portion, provider).withColumn("provider", F.lit(provider.name)))
+        if not added.where(is_unasked()).isEmpty():
+            return wanted.join(stored(), "address", "left").fillna(UNASKED)
     return stored() if is_new else stored().join(wanted, "address", "left_semi")
 
 
@@ -141,13 +146,19 @@ def resolve_in_cascade(addresses: DataFrame, resolver: Resolver, providers: Sequ
     return reduce(DataFrame.unionByName, placed, unplaced)
 
 
-def _is_lookup(resolver: Resolver) -> bool:
+def is_unasked() -> Column:
+    """Whether an answer only says that an outage kept its address from being asked."""
+    return F.expr("status = 'error' AND calls = 0")
+
+
+def is_lookup(resolver: Resolver) -> bool:
+    """Whether asking a resolver again is free, so that its answers need not be stored as they come."""
     return getattr(resolver, "is_lookup", False)
 
 
-def _portions(addresses: DataFrame, size: int) -> Iterator[DataFrame]:
+def portions(addresses: DataFrame, size: int | None = None) -> Iterator[DataFrame]:
     """The addresses in portions of about ``size``. They are laid out once, so a portion reads only its own file."""
-    spark, counted = addresses.sparkSession, measure(addresses)
+    spark, counted, size = addresses.sparkSession, measure(addresses), size or ADDRESSES_PER_COMMIT
     if counted.rows <= size:
         yield counted.frame
         return

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import logging
-import math
-import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
-from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
@@ -17,29 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geopadron.functions.geometry import usable_point
+from geopadron.operators.calls import Breaker, Caller, Geocode, Provider
 from geopadron.operators.gazetteer import MIN_SCORE, match_gazetteer
 from geopadron.scaling.lineage import materialize
 from geopadron.scaling.windows import top_rows
 
-log = logging.getLogger(__name__)
-
-DEFAULT_PROVIDER = "alfa"
 RETRIES = 2
 
-Geocode = Callable[[str], tuple[float, float] | None]
-
 _ANSWER = pa.schema({"status": pa.string(), "calls": pa.int32(), "lat": pa.float64(), "lon": pa.float64()})
 
 
-@dataclass(frozen=True)
-class Provider:
-    """A geocoding service and its limits: calls allowed at once, and the least time between any two."""
-
-    name: str = DEFAULT_PROVIDER
-    workers: int = 1
-    delay_seconds: float = 0.0
-
-
 def list_providers(providers: DataFrame) -> list[Provider]:
     """The rows of the providers table, a handful of settings, in the order in which they are tried."""
     rows = sorted(providers.select("preference", "provider", "workers", "delay_seconds").collect())
@@ -59,6 +43,7 @@ class Resolver(Protocol):
 
     ``status`` is found, miss or error, and the coordinates are null unless it is found. Jobs store the
     answers as they come, unless the resolver has a true attribute ``is_lookup`` because asking again is free.
+    The table may have a column ``asked_before``, the number of calls that earlier runs made for an address.
     """
 
     def __call__(self, addresses: DataFrame, provider: Provider) -> DataFrame: ...
@@ -74,32 +59,43 @@ def reply_status() -> Column:
 class LogResolver:
     """Replays a call log as a join: the n-th call for an address gets its n-th logged reply.
 
-    Once the replies for an address are used up, it counts as not found. With ``reused``, as in a stream,
-    a provider's log is reduced to its answers once and those are kept for all later questions.
+    Once the replies for an address are used up, it counts as not found. If ``timed``, a reply that took longer
+    than the provider's timeout is a failure, whatever it said. With ``reused``, as in a stream, a provider's log
+    is reduced to its answers once and those are kept for all later questions.
     """
 
     replies: DataFrame
     retries: int = RETRIES
     reused: bool = False
-    _reduced: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
+    timed: bool = False
+    _reduced: dict[tuple, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
     is_lookup = True
 
     def __call__(self, addresses: DataFrame, provider: Provider) -> DataFrame:
-        if self.reused and provider.name not in self._reduced:
-            self._reduced[provider.name] = materialize(self._answers(provider))
-        answers = self._reduced[provider.name] if self.reused else self._answers(provider)
+        allowed, before, most_before = self.retries + 1, "0", 0
+        if "asked_before" in addresses.columns:
+            before, most_before = "asked_before", addresses.agg(F.max("asked_before")).first()[0] or 0
+        replayed = provider, most_before + allowed
+        if self.reused and replayed not in self._reduced:
+            self._reduced[replayed] = materialize(self._answers(*replayed))
+        answers = self._reduced[replayed] if self.reused else self._answers(*replayed)
+        # All earlier calls have failed, so asking ends with the first reply that has not, or after the last one.
+        needed = f"greatest(coalesce(_final.calls, _logged + 1, 1) - {before}, 1)"
+        status = f"if({needed} > {allowed}, 'error', coalesce(_final.status, 'miss'))"
         return addresses.join(answers, F.expr("lower(address) = _asked"), "left").selectExpr(
             *addresses.columns,
-            f"coalesce(_final.status, if(_logged > {self.retries}, 'error', 'miss')) AS status",
-            f"coalesce(_final.calls, least(coalesce(_logged, 0), {self.retries}) + 1) AS calls",
-            "if(_final.status = 'found', _final.lat, NULL) AS lat",
-            "if(_final.status = 'found', _final.lon, NULL) AS lon",
+            f"{status} AS status",
+            f"least({needed}, {allowed}) AS calls",
+            *(f"if({status} = 'found', _final.{axis}, NULL) AS {axis}" for axis in ("lat", "lon")),
         )
 
-    def _answers(self, provider: Provider) -> DataFrame:
-        replies = self.replies.where(F.col("provider") == provider.name).withColumn("status", reply_status())
+    def _answers(self, provider: Provider, calls: int) -> DataFrame:
+        status = reply_status()
+        if self.timed:
+            status = F.when(F.col("latency_ms") > 1_000 * provider.timeout_seconds, "error").otherwise(status)
+        replies = self.replies.where(F.col("provider") == provider.name).withColumn("status", status)
         distinct = replies.select("query_text", "requested_at", "reply_id", "status", "lat", "lon").distinct()
-        attempts = top_rows(distinct, ["query_text"], ["requested_at", "reply_id"], self.retries + 1, "calls")
+        attempts = top_rows(distinct, ["query_text"], ["requested_at", "reply_id"], calls, "calls")
         return attempts.groupBy(F.col("query_text").alias("_asked")).agg(
             F.expr("min(struct(calls, status, lat, lon)) FILTER (WHERE status != 'error') AS _final"),
             F.expr("max(calls) AS _logged"),
@@ -108,67 +104,43 @@ class LogResolver:
 
 @dataclass(frozen=True)
 class GazetteerResolver:
-    """Looks addresses up in an address directory, without any calls."""
+    """Looks addresses up in an address directory, without any calls. For many batches, use a ``GazetteerIndex``."""
 
     gazetteer: DataFrame
     min_score: float | None = MIN_SCORE
     is_lookup = True
 
     def __call__(self, addresses: DataFrame, provider: Provider) -> DataFrame:
-        return match_gazetteer(addresses, self.gazetteer, self.min_score).selectExpr(
-            *addresses.columns, "if(status = 'miss', 'miss', 'found') AS status", "0 AS calls", "lat", "lon"
-        )
+        return as_answers(match_gazetteer(addresses, self.gazetteer, self.min_score), addresses.columns)
+
+
+def as_answers(matches: DataFrame, asked: Sequence[str]) -> DataFrame:
+    """Matches in an address directory as a resolver returns them, after the ``asked`` columns."""
+    return matches.selectExpr(*asked, "if(status = 'miss', 'miss', 'found') AS status", "0 AS calls", "lat", "lon")
 
 
 @dataclass(frozen=True)
 class ServiceResolver:
     """Asks a live service from the executors, within the provider's limits.
 
-    ``connect`` runs once per task and returns a function from an address to (lat, lon), or to None
-    if the service does not know it. Whatever that function raises counts as a failed call.
+    ``connect`` returns a function from an address to (lat, lon), or to None if the service does not know it.
+    A call fails if that function raises, crashes its process or outlasts the provider's timeout, which for the
+    first call includes connecting. A task connects once, and again after a crash or a timeout.
     """
 
     connect: Callable[[Provider], Geocode]
     retries: int = RETRIES
+    breaker: Breaker = Breaker()
 
     def __call__(self, addresses: DataFrame, provider: Provider) -> DataFrame:
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            worker = TaskContext.get().partitionId()
+            with closing(Caller(self.connect, provider, worker, self.retries, self.breaker)) as caller:
+                for batch in batches:
+                    answers = list(map(caller.answer, batch["address"].to_pylist()))
+                    columns = [*batch.columns, *pa.RecordBatch.from_pylist(answers, _ANSWER).columns]
+                    yield pa.record_batch(columns, schema=pa.schema([*batch.schema, *_ANSWER]))
+
         answer = T.StructType.fromDDL("status string, calls int, lat double, lon double")
-        ask = partial(_ask_service, connect=self.connect, provider=provider, retries=self.retries)
         shared_out = addresses.repartition(provider.workers, "address")
         return shared_out.mapInArrow(ask, T.StructType([*addresses.schema, *answer]))
-
-
-def _ask_service(
-    batches: Iterator[pa.RecordBatch], connect: Callable[[Provider], Geocode], provider: Provider, retries: int
-) -> Iterator[pa.RecordBatch]:
-    geocode, worker = None, TaskContext.get().partitionId()
-
-    def paced(address: str) -> tuple[float, float] | None:
-        nonlocal geocode
-        geocode = geocode or connect(provider)
-        if provider.delay_seconds > 0:
-            # The clock is cut into slots of one delay, which the workers own in turn, whenever each has started.
-            slot = math.floor(time.time() / provider.delay_seconds) + 1
-            slot += (worker - slot) % provider.workers
-            time.sleep(max(slot * provider.delay_seconds - time.time(), 0.0))
-        return geocode(address)
-
-    for batch in batches:
-        answers = [_answer(paced, address, retries) for address in batch["address"].to_pylist()]
-        columns = [*batch.columns, *pa.RecordBatch.from_pylist(answers, _ANSWER).columns]
-        yield pa.record_batch(columns, schema=pa.schema([*batch.schema, *_ANSWER]))
-
-
-def _answer(geocode: Geocode, address: str, retries: int) -> dict:
-    for calls in range(1, retries + 2):
-        try:
-            point = geocode(address)
-            lat, lon = (float("nan" if value is None else value) for value in point or (None, None))
-        except Exception as error:
-            # The message may quote the address, which is personal data.
-            log.warning("geocoding call %d failed with %s", calls, type(error).__name__)
-            continue
-        if abs(lat) <= 90 and abs(lon) <= 180:
-            return {"status": "found", "calls": calls, "lat": lat, "lon": lon}
-        return {"status": "miss", "calls": calls}
-    return {"status": "error", "calls": retries + 1}

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geopadron.functions.text import jaccard
 from geopadron.scaling.joins import SAMPLE_FRACTION, skew_join
-from geopadron.scaling.lineage import materialize, measure, spread
+from geopadron.scaling.lineage import Measured, materialize, measure, spread
 from geopadron.scaling.windows import first_rows
 from geopadron.session import concurrently
 
@@ -22,48 +22,78 @@ def best_overlap(queries: DataFrame, entries: DataFrame, min_score: float) -> Da
     Queries are rows (query, block, words), entries (entry, block, words); words are distinct and a
     null block matches nothing. Ties go to the lowest ``entry``.
     """
-    if not 0 < min_score <= 1:
-        raise ValueError("min_score must be above 0 and at most 1")
-    slack = 1 - Fraction(str(min_score))
     sides = queries.select("query", "block", "words").unionByName(
         entries.select("entry", "block", "words"), allowMissingColumns=True
     )
-    # ``spare`` is how many of its words a text can leave unmatched and still reach the score.
-    texts = measure(
-        spread(sides.where("block IS NOT NULL"), "words")
+    texts = measured_texts(sides, min_score)
+
+    def among_short() -> DataFrame:
+        return subset_pairs(texts.frame, shortest_entries(texts.frame))
+
+    def among_long() -> DataFrame:
+        blocks = texts.frame.where("spare > 2").select("block").distinct()
+        long = skew_join(long_enough(texts.frame, shortest_long, min_score), blocks, "block", "left_semi")
+        rare = rare_words(long, word_counts(long))
+        return rare_word_pairs(rare, rare)
+
+    searches = [among_short, among_long] if (shortest_long := texts.metrics["shortest_long"]) else [among_short]
+    return best_pairs(reduce(DataFrame.union, concurrently(queries.sparkSession, *searches)), min_score)
+
+
+def measured_texts(texts: DataFrame, min_score: float) -> Measured:
+    """Add to rows (query, entry, block, words) how many words each can ``spare`` and still reach the score.
+
+    A text that can spare more than two is *long*; the metric ``shortest_long`` is the fewest words that one has.
+    """
+    if not 0 < min_score <= 1:
+        raise ValueError("min_score must be above 0 and at most 1")
+    slack = 1 - Fraction(str(min_score))
+    return measure(
+        spread(texts.where("block IS NOT NULL"), "words")
         .withColumn("words", F.sort_array("words"))
         .withColumn("spare", F.expr(f"int(size(words) * {slack.numerator}BD div {slack.denominator})")),
         shortest_long=F.expr("min(if(spare > 2, size(words), NULL))"),
     )
-    searches = [partial(_pairs_by_common_words, texts.frame.where("spare <= 2"))]
-    if shortest_long := texts.metrics["shortest_long"]:
-        long_enough = texts.frame.where(F.size("words") >= math.ceil(shortest_long * (1 - slack)))
-        blocks = texts.frame.where("spare > 2").select("block").distinct()
-        searches.append(lambda: _pairs_by_rare_words(skew_join(long_enough, blocks, "block", "left_semi")))
-    scored = reduce(DataFrame.union, concurrently(queries.sparkSession, *searches)).where(F.col("score") >= min_score)
-    return first_rows(scored, ["query"], [F.desc("score"), "entry"])
 
 
-def _pairs_by_common_words(texts: DataFrame) -> DataFrame:
+def long_enough(texts: DataFrame, length: int, min_score: float) -> DataFrame:
+    """The texts that can match one of at least ``length`` words."""
+    return texts.where(F.size("words") >= math.ceil(length * Fraction(str(min_score))))
+
+
+def best_pairs(pairs: DataFrame, min_score: float) -> DataFrame:
+    """Each query's pair with the highest score and then the lowest entry, if it reaches ``min_score``."""
+    return first_rows(pairs.where(F.col("score") >= min_score), ["query"], [F.desc("score"), "entry"])
+
+
+def shortest_entries(texts: DataFrame) -> DataFrame:
+    """For each of the entries' ``subsets`` the shortest entry that has it, since no other can win by it."""
+    listed = subsets(texts.where("entry IS NOT NULL")).selectExpr("h1", "h2", "entry", "size AS entry_size")
+    return first_rows(listed, ["h1", "h2"], ["entry_size", "entry"])
+
+
+def subset_pairs(texts: DataFrame, shortest: DataFrame) -> DataFrame:
     """Candidates among texts with at most two spare words, which is nearly all addresses.
 
     The words two matching texts share are each text less its spare words, so both sides list those
-    subsets and meet on them. Of the entries with a subset only the shortest can win, which makes the
-    join many-to-one: a street with a million houses costs no more per house than any other.
+    subsets and meet on them. The join with the ``shortest_entries`` is many-to-one: a street with a
+    million houses costs no more per house than any other.
     """
-    listed = _subsets(texts.where("entry IS NOT NULL")).selectExpr("h1", "h2", "entry", "size AS entry_size")
-    shortest = first_rows(listed, ["h1", "h2"], ["entry_size", "entry"])
     asking = texts.where("query IS NOT NULL")
-    sizes = _subsets(asking.sample(SAMPLE_FRACTION, seed=0)).withColumn("records", F.lit(1 / SAMPLE_FRACTION))
-    pairs = skew_join(_subsets(asking).drop("entry"), shortest, ["h1", "h2"], sizes=sizes)
+    sizes = subsets(asking.sample(SAMPLE_FRACTION, seed=0)).withColumn("records", F.lit(1 / SAMPLE_FRACTION))
+    pairs = skew_join(subsets(asking).drop("entry"), shortest, ["h1", "h2"], sizes=sizes)
     return pairs.selectExpr("query", "entry", "common / greatest(size + entry_size - common, 1) AS score")
 
 
-def _subsets(texts: DataFrame) -> DataFrame:
-    """A set of words is named by two 64-bit XORs of word hashes, so leaving a word out is one more XOR."""
+def subsets(texts: DataFrame) -> DataFrame:
+    """The texts that are not long, less any of their spare words.
+
+    A set of words is named by two 64-bit XORs of word hashes, so leaving a word out is one more XOR.
+    """
     left_out = (f"all{n} ^ nvl(get(hashes{n}, i), 0) ^ nvl(get(hashes{n}, j), 0) AS h{n}" for n in (1, 2))
     return (
-        texts.selectExpr("*", *(f"transform(words, word -> xxhash64({n}, block, word)) AS hashes{n}" for n in (1, 2)))
+        texts.where("spare <= 2")
+        .selectExpr("*", *(f"transform(words, word -> xxhash64({n}, block, word)) AS hashes{n}" for n in (1, 2)))
         .selectExpr("*", *(f"aggregate(hashes{n}, 0L, (total, hash) -> total ^ hash) AS all{n}" for n in (1, 2)))
         .selectExpr("*", "size(words) AS size")
         .selectExpr("*", "explode(sequence(-1, if(spare > 0, size - 1, -1))) AS i")
@@ -72,22 +102,31 @@ def _subsets(texts: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_by_rare_words(texts: DataFrame) -> DataFrame:
-    """Candidates where a text is too long to list its subsets: prefix filtering (Vernica, Carey and Li, 2010).
+def word_counts(texts: DataFrame) -> DataFrame:
+    """(block, word, count) for the words of all texts."""
+    return texts.select("block", F.explode("words").alias("word")).groupBy("block", "word").count()
 
-    With words ordered by rarity, two matching texts share one of each text's first ``spare + 1``.
-    """
+
+def rare_words(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each text once for every ``word`` among its ``spare + 1`` rarest; words without a count come first."""
     uses = texts.selectExpr("query", "entry", "block", "spare", "explode(words) AS word")
-    rated = skew_join(uses, uses.groupBy("block", "word").count(), ["block", "word"])
+    rated = skew_join(uses, counts, ["block", "word"], "left")
     ordered = materialize(
         rated.groupBy("query", "entry", "block", "spare").agg(
             F.expr("sort_array(collect_list(struct(count, word))).word AS words")
         )
     )
-    rare = ordered.withColumn("word", F.expr("explode(slice(words, 1, spare + 1))"))
+    return ordered.withColumn("word", F.expr("explode(slice(words, 1, spare + 1))"))
+
+
+def rare_word_pairs(queries: DataFrame, entries: DataFrame) -> DataFrame:
+    """Candidates where a text is too long to list its subsets: prefix filtering (Vernica, Carey and Li, 2010).
+
+    Two matching texts share one of their ``rare_words``, if both were ordered by the same counts.
+    """
     # Two short texts have met already, so a short query looks only among long entries.
-    asking = rare.where("query IS NOT NULL").selectExpr("query", "block", "word", "words", "spare > 2 AS long_query")
-    listed = rare.where("entry IS NOT NULL").selectExpr(
+    asking = queries.where("query IS NOT NULL").selectExpr("query", "block", "word", "words", "spare > 2 AS long_query")
+    listed = entries.where("entry IS NOT NULL").selectExpr(
         "entry", "block", "word", "words AS entry_words", "explode(array_distinct(array(true, spare <= 2))) long_query"
     )
     pairs = skew_join(asking, listed, ["block", "word", "long_query"], many_to_many=True)

@@ -6,16 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geopadron.jobs import merging
 from geopadron.operators import gazetteer
+from geopadron.operators.calls import DEFAULT_PROVIDER
 from geopadron.operators.cleaning import cleaned
 from geopadron.operators.geocoding import RESOLVED_TABLE, Locator, resolve_in_cascade, resolve_resumably
-from geopadron.operators.resolvers import (
-    DEFAULT_PROVIDER,
-    GazetteerResolver,
-    Resolver,
-    choose_provider,
-    list_providers,
-    reply_status,
-)
+from geopadron.operators.resolvers import GazetteerResolver, Resolver, choose_provider, list_providers, reply_status
 from geopadron.operators.suggestions import suggest_entries
 from geopadron.plans.inputs import address_queue, log_resolver, records_with
 from geopadron.reports import geocoders

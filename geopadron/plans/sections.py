@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geopadron.jobs.merging import pending_years
+from geopadron.jobs.recovery import ALREADY_PLACED, recovery_job
+from geopadron.jobs.refresh import refresh_job
 from geopadron.jobs.registry import REGISTRY_TABLE, offline_job, process_registry, registry_job
 from geopadron.jobs.reviews import review_job
+from geopadron.operators.answers import AnswerStore
+from geopadron.operators.calls import DEFAULT_PROVIDER, TIMEOUT_SECONDS
 from geopadron.operators.columns import with_published_names, with_working_names
 from geopadron.operators.geocoding import Locator
 from geopadron.operators.ordering import restore_order
-from geopadron.operators.resolvers import DEFAULT_PROVIDER
+from geopadron.operators.resolvers import LogResolver, choose_provider
 from geopadron.plans.inputs import (
     address_queue,
     former_layer,
@@ -62,6 +67,36 @@ def georeference_offline_job(spark: SparkSession, data_dir: str, output: str | N
     return run.records.select("record_id", *CLEAN_COLUMNS, *LOCATION_COLUMNS)
 
 
+def refresh_georeference_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    provider: str = DEFAULT_PROVIDER,
+    timeout_seconds: float = TIMEOUT_SECONDS,
+) -> DataFrame:
+    """Georeference the register as it stood after each year, asking only about new addresses and failed ones."""
+    providers, zones = read_table(spark, data_dir, "providers"), read_table(spark, data_dir, "zones")
+    choose_provider(providers, provider)
+    store, registry = OutputFolder.at(spark, output, REGISTRY_TABLE), read_registry(spark, data_dir)
+    resolver = LogResolver(read_table(spark, data_dir, "geocoder_replies"), timed=True)
+    answers = AnswerStore(OutputFolder(spark, f"{store.path}/answers"))
+    options = {"provider": provider, "timeout_seconds": timeout_seconds}
+    for run, rows in pending_years(store, registry, "uploaded_at", "record_id", cumulative=True):
+        refresh_job(rows, resolver, providers, zones, answers, store.path, run=run, **options)
+    asked_year = "int(substring_index(asked_in, '_', 1)) AS asked_year"
+    stored = with_working_names(store.read(REGISTRY_TABLE))
+    return stored.selectExpr("record_id", ADDRESS, "status", "calls", asked_year, *LOCATION_COLUMNS)
+
+
+def recover_unplaced_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Place the records without a section by other providers and the directory, and say how each was placed."""
+    locator, providers = log_locator(spark, data_dir), read_table(spark, data_dir, "providers")
+    placed = materialize(process_registry(read_registry(spark, data_dir), locator=locator))
+    run = recovery_job(placed, locator.resolver, providers, read_gazetteer(spark, data_dir), locator.index, output)
+    location = (f"nvl2(seccion_electoral, {name}, NULL) AS {name}" for name in LOCATION_COLUMNS)
+    return run.records.where(f"placed_by != '{ALREADY_PLACED}'").selectExpr("record_id", "placed_by", *location)
+
+
 def apply_address_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Move the records that clerks have confirmed to their buildings, assign their sections anew and store all."""
     locator, reviews = log_locator(spark, data_dir), read_table(spark, data_dir, "address_reviews")

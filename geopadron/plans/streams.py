@@ -7,11 +7,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from geopadron.operators.columns import with_working_names
+from geopadron.operators.gazetteer_index import GazetteerIndex
+from geopadron.operators.geocoding import Locator
 from geopadron.plans.inputs import log_locator
 from geopadron.schema import CLEAN_COLUMNS
 from geopadron.sources.archives import restore_workbooks
 from geopadron.sources.commits import OutputFolder
-from geopadron.sources.tables import read_table, table_path
+from geopadron.sources.tables import read_gazetteer, read_table, table_path
 from geopadron.streaming import call_runs, enrolments, inbox
 from geopadron.streaming.batches import REPLAY_BATCHES, replay_table
 
@@ -40,6 +42,16 @@ def stream_georeference(spark: SparkSession, data_dir: str, output: str | None =
     return store.read_all(enrolments.RECORDS_TABLE)
 
 
+def stream_georeference_offline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Place arriving enrolments without any service, by a stored index of the directory that is built only once."""
+    store = OutputFolder.at(spark, output, "offline_stream")
+    kept = OutputFolder(spark, f"{store.path}/gazetteer_index")
+    index = GazetteerIndex(kept) if kept.newest() else GazetteerIndex.build(read_gazetteer(spark, data_dir), kept.path)
+    rows = replay_table(table_path(data_dir, "registry"), store)
+    enrolments.georeference_stream(rows, Locator(index, read_table(spark, data_dir, "zones")), store).awaitTermination()
+    return store.read_all(enrolments.RECORDS_TABLE)
+
+
 def stream_daily_coverage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the coverage counts of each upload day current, late records included."""
     store = OutputFolder.at(spark, output, "daily_coverage")
