@@ -7,10 +7,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geopadron.jobs.recleaning import recleaning_job
 from geopadron.learning import address_parser, matching, sections
 from geopadron.learning.rule_mining import propose_rules
+from geopadron.operators.cleaning import clean_registry
 from geopadron.plans.inputs import address_queue, log_locator, without_bare_address
+from geopadron.plans.quality import street_variant_clusters
 from geopadron.scaling.lineage import materialize, spread
+from geopadron.schema import ADDRESS
 from geopadron.session import concurrently
 from geopadron.sources.commits import Commit, OutputFolder, publish
 from geopadron.sources.tables import read_gazetteer, read_registry, read_table
@@ -60,6 +64,13 @@ def learn_cleaning_rules(spark: SparkSession, data_dir: str, output: str | None
     return publish(proposals, output, "proposals")
 
 
+def apply_cleaning_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rewrite the cleaned register by all mined rules and street spellings, rebuild its addresses and store it."""
+    mining = (partial(mine, spark, data_dir) for mine in (learn_cleaning_rules, street_variant_clusters))
+    stored = recleaning_job(clean_registry(read_registry(spark, data_dir)), concurrently(spark, *mining), output)
+    return stored.select("record_id", "calle", "colonia", "nombre_programa", ADDRESS, "changed")
+
+
 def _save(learned: matching.Matcher | address_parser.Parser, store: OutputFolder) -> None:
     with store.commit() as commit:
         save_model = partial(learned.model.save, f"{commit.path}/model")
