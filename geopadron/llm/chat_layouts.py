@@ -21,6 +21,9 @@ from geopadron.scaling.windows import over_groups
 # The names that shared chat logs use for the canonical roles.
 SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
+# Spark's JSON parser refuses a string of more characters than this.
+MAX_JSON_STRING = 20_000_000
+
 
 @dataclass(frozen=True)
 class Turn:
@@ -103,6 +106,8 @@ def canonical_turns(records: DataFrame, record_col: str = "record", layouts: Seq
 
     A null role or text becomes empty. A record that is null, is not JSON or fits no layout keeps its row, with
     null for layout and turns; counting those by ``field_paths`` shows which layouts are still to be declared.
+    JSON text that may have failed only for its size fails the job instead; variants and structs take texts beyond
+    ``MAX_JSON_STRING``, up to Spark's 128 MB for a variant. An empty table stays empty.
     """
     named = {}
     for layout in layouts:
@@ -120,15 +125,19 @@ def canonical_turns(records: DataFrame, record_col: str = "record", layouts: Seq
             turns = (F.when(name == one.name, F.concat(*(part.turns(record) for part in one.parts))) for one in layouts)
             return F.struct(fingerprint.alias("fingerprint"), name.alias("layout"), F.coalesce(*turns).alias("turns"))
 
-        return once(F.xxhash64(F.array_intersect(F.lit(known), field_paths(record, depth))), mapped)
+        return once(F.xxhash64(F.array_intersect(F.lit(known), field_paths(record, depth, is_typed))), mapped)
 
     given, kind = F.col(record_col), records.select(record_col).dtypes[0][1]
-    parsed = given if kind == "variant" else F.try_parse_json(given if kind in ("string", "void") else F.to_json(given))
+    is_typed = kind not in ("variant", "string", "void")
+    parsed = F.to_variant_object(given) if is_typed else given if kind == "variant" else _parse_json(given)
     return with_fields(records, once(parsed, converted))
 
 
-def field_paths(record: Column, depth: int) -> Column:
-    """The distinct paths, like ``messages[].role``, to the leaves of a variant, followed down ``depth`` steps."""
+def field_paths(record: Column, depth: int, skip_nulls: bool = False) -> Column:
+    """The distinct paths, like ``messages[].role``, to the leaves of a variant, followed down ``depth`` steps.
+
+    A struct has the fields of all its table's layouts, so for one of those ``skip_nulls``.
+    """
 
     def node(path: Column, value: Column) -> Column:
         return F.struct(path.alias("path"), value.alias("value"))
@@ -144,6 +153,8 @@ def field_paths(record: Column, depth: int) -> Column:
 
     root = F.array(node(F.lit(None), record)).cast("array<struct<path: string, value: variant>>")
     leaves = F.aggregate(F.lit([0] * depth), root, lambda nodes, _: F.flatten(F.transform(nodes, children)))
+    if skip_nulls:
+        leaves = F.filter(leaves, lambda leaf: leaf["value"].isNotNull() & ~F.is_variant_null(leaf["value"]))
     return F.array_distinct(F.array_compact(leaves["path"]))
 
 
@@ -192,6 +203,11 @@ def _entries(rows: DataFrame, id_col: str, order_col: str, role_col: str, text_c
     return rows.select(F.col(id_col).alias("id"), entry.alias("entry")).where("id IS NOT NULL")
 
 
+def _parse_json(text: Column) -> Column:
+    refusal = F.raise_error("a record is not JSON, or too long for the parser; pass it as a struct or variant")
+    return F.coalesce(F.try_parse_json(text), F.when(F.length(text) > MAX_JSON_STRING, refusal))
+
+
 def _turn(role: Column, text: Column) -> Column:
     return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 

@@ -6,6 +6,8 @@ from hashlib import sha256
 from itertools import batched
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from geopadron.llm.chat import Template, audit_chats, format_chats, render_turns
 from geopadron.llm.chat_layouts import (
@@ -127,3 +129,14 @@ def test_a_conversation_with_most_of_the_rows_is_split_without_loss(spark, as_if
 def test_templates_that_could_not_be_read_back_are_refused(markers):
     with pytest.raises(ValueError, match="control string|markers"):
         Template(**markers)
+
+
+def test_structs_of_mixed_layouts_hold_a_turn_that_json_text_cannot(spark):
+    reply = F.repeat(F.lit("long "), F.expr("if(id = 0, 5000000, 1)"))
+    fields = {"prompt": (0, "Q"), "completion": (0, reply), "question": (1, "Q"), "answer": (1, reply)}
+    record = F.struct(*(F.when(F.col("id") == own, value).alias(name) for name, (own, value) in fields.items()))
+    records = spark.range(2).select(F.col("id").alias("conv_id"), record.alias("record"))
+    expected = [(2, 5 * count, sha256(b"long " * count).hexdigest()) for count in (1, 5_000_000)]
+    assert rows_of(audit_chats(format_chats(records)).select("n_turns", "loss_chars", "loss_sha256")) == expected
+    with pytest.raises(PySparkException, match="too long"):
+        format_chats(records.withColumn("record", F.to_json("record"))).select("layout").collect()
