@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from geopadron.scaling.windows import top_rows
 # What a task holds of the index, and of the queries, is about this large each.
 BLOCK_BYTES = 32 << 20
 MIN_BLOCK_ROWS = 2_000
-ESTIMATES_PER_STEP = 1 << 20
+# A rotated query is rounded to this many bits per coordinate.
+QUERY_BITS = 4
 
 
 @dataclass(frozen=True)
@@ -60,13 +62,14 @@ class BitIndex:
     ) -> BitIndex:
         """Index every usable vector, with one bit per dimension or ``min_bits`` if that is more.
 
-        Rows with a null id take no part, nor do vectors that are null or zero, hold a null or non-finite number,
-        or have another length than most. Ids are integers.
+        Rows with a null id take no part, nor do vectors that are null or zero or hold a null or non-finite number.
+        Ids are integers. Vectors of several lengths raise ValueError; ``nearest_neighbours`` takes those.
         """
-        usable = _usable(table, id_col, vector_col)
-        lengths = usable.groupBy(F.size("vector").alias("length")).count()
-        dimensions, rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        vectors = usable.where(F.size("vector") == dimensions)
+        vectors = _usable(table, id_col, vector_col)
+        dimensions, longest, rows = vectors.selectExpr("min(size(vector))", "max(size(vector))", "count(*)").first()
+        if dimensions != longest:
+            raise ValueError(f"one index cannot hold vectors of {dimensions} and of {longest} numbers")
+        dimensions = dimensions or 1
         means = dict(vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col")).collect())
         bits = 64 * math.ceil(max(dimensions, min_bits) / 64)
         rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, dimensions)))[0].T
@@ -95,7 +98,8 @@ class BitIndex:
 
         The score is the exact Euclidean distance in double precision. ``confidence`` is the error bound in standard
         deviations: at 3, a true neighbour is passed over about once in a thousand times at worst. An id that is
-        repeated, in the index or the queries, appears once, with its smallest distance.
+        repeated, in the index or the queries, appears once, with its smallest distance. A query of another length
+        than the index has no distance to any entry, and an empty table gives no rows.
 
         Index and queries are both cut into blocks and each task searches one pair, so neither is limited in size.
         """
@@ -105,7 +109,8 @@ class BitIndex:
         dimensions, bits = quantizer.rotation.shape
         asked = measure(_usable(queries, id_col, vector_col).where(F.size("vector") == dimensions).distinct())
         query_blocks = math.ceil(max(asked.rows * (dimensions + 3 * k) * 8 / BLOCK_BYTES, 1))
-        index_blocks = math.ceil(max(self.rows * bits * 8 / BLOCK_BYTES, min(self.rows / MIN_BLOCK_ROWS, cores), 1))
+        index_bytes = self.rows * (dimensions + bits // 64 + 3) * 8
+        index_blocks = math.ceil(max(index_bytes / BLOCK_BYTES, min(self.rows / MIN_BLOCK_ROWS, cores), 1))
 
         def tiled(rows: DataFrame, own: str, blocks: int, other: str, other_blocks: int):
             block = f"int(pmod(xxhash64(vec_id, vector), {blocks})) AS {own}"
@@ -126,19 +131,36 @@ class BitIndex:
         return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def nearest_neighbours(
+    table: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding"
+) -> DataFrame:
+    """``BitIndex.search`` for vectors of any lengths: each query is searched among all vectors of its own."""
+    lengths = _usable(queries, id_col, vector_col).select(F.size("vector")).distinct().collect() or [(1,)]
+    indexes = (BitIndex.build(table.where(F.size(vector_col) == length), id_col, vector_col) for (length,) in lengths)
+    return reduce(DataFrame.union, (index.search(queries, k, id_col, vector_col) for index in indexes))
+
+
 def distance_bounds(entries: pa.Table, queries: np.ndarray, quantizer: Quantizer, confidence: float) -> Iterator[tuple]:
-    """For each query, the estimated squared distance to every entry and the least it may be, from the codes alone."""
-    bits = quantizer.rotation.shape[1]
+    """For each query, the estimated squared distance to every entry and the least it may be, from the codes alone.
+
+    The codes stay packed. A rounded query is a few planes of bits, so its product with a code takes one AND and
+    one population count per plane and 64-bit word. The bound covers the rounding of the query as well.
+    """
+    bits, shifts = quantizer.rotation.shape[1], np.arange(QUERY_BITS, dtype=np.uint8)
     radius, cosine = entries["radius"].to_numpy(), entries["cosine"].to_numpy()
-    decoded = np.unpackbits(bytes_of(entries["code"].combine_chunks())[0]).reshape(-1, bits) - 0.5
-    decoded *= (2 * radius / cosine / math.sqrt(bits))[:, None]
-    error = confidence * radius * np.sqrt(np.maximum(1 / cosine**2 - 1, 1e-12) / (bits - 1))
-    step = max(ESTIMATES_PER_STEP // len(radius), 1)
-    for start in range(0, len(queries), step):
-        rotated = quantizer.rotate(queries[start : start + step])
-        lengths = np.linalg.norm(rotated, axis=1)[:, None]
-        estimates = radius**2 + lengths**2 - 2 * rotated @ decoded.T
-        yield from zip(estimates, estimates - 2 * lengths * error)
+    words = bytes_of(entries["code"].combine_chunks())[0].view(np.uint64).reshape(len(radius), -1).T.copy()
+    sign_sums, scale = 2.0 * np.bitwise_count(words).sum(axis=0) - bits, 2 * radius / cosine / math.sqrt(bits)
+    code_variance = np.maximum(1 - cosine**2, 1e-12) * bits / (bits - 1)
+    for rotated in map(quantizer.rotate, queries):
+        lowest, step = rotated.min(), np.ptp(rotated) / (2**QUERY_BITS - 1) or 1.0
+        levels = np.rint((rotated - lowest) / step).astype(np.uint8)
+        planes = np.packbits(levels >> shifts[:, None] & 1, axis=1).view(np.uint64)
+        counts = (np.bitwise_count(words & plane[:, None]).sum(axis=0, dtype=np.int32) for plane in planes)
+        level_sums = sum(count << shift for count, shift in zip(counts, shifts))
+        products = step * (2.0 * level_sums - levels.sum()) + lowest * sign_sums
+        estimates = radius**2 + rotated @ rotated - scale * products
+        variance = code_variance * (rotated @ rotated) + np.square(rotated - lowest - step * levels).sum()
+        yield estimates, estimates - confidence * scale * np.sqrt(variance)
 
 
 def _nearest(

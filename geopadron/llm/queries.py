@@ -13,7 +13,7 @@ from geopadron.llm.classifier import QualityModel, fit_quality_model
 from geopadron.llm.jaccard import JaccardJoin
 from geopadron.llm.line_rules import apply_quality_rules
 from geopadron.llm.mixing import Mixture, repeating_weights
-from geopadron.llm.neighbours import BitIndex
+from geopadron.llm.neighbours import nearest_neighbours
 from geopadron.llm.passages import remove_repeats
 from geopadron.llm.piece_model import PieceModel
 from geopadron.llm.pieces import decode_pieces, encode_pieces
@@ -38,7 +38,7 @@ URL_RULES = (
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten nearest other embeddings for every hundredth one."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return BitIndex.build(embeddings).search(embeddings.where("vec_id % 100 = 0"), k=10)
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"), k=10)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

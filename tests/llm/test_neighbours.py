@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from geopadron.llm.neighbours import BitIndex, distance_bounds
+from geopadron.llm.neighbours import BitIndex, distance_bounds, nearest_neighbours
 from geopadron.llm.queries import nearest_embeddings
 from tests.support import assert_same_rows, duck, frame, rows_of
 
@@ -51,10 +51,18 @@ def test_unusable_vectors_take_no_part(spark):
     usable = [(1, [1, 0]), (1, [1, 0]), (2, [1, 3]), (3, [1, -3]), (4, [3e38, 0])]
     odd = enumerate([None, [0, -0.0], [1, None], [1, float("nan")], [float("-inf"), 1], [], [1]], 5)
     table = frame(spark, [*usable, *odd, (None, [1, 1])], VECTORS).selectExpr("*", "0 AS vector", "1 AS code")
-    found = BitIndex.build(table).search(table.where("vec_id IS NULL OR vec_id NOT IN (2, 3, 4)"))
+    found = nearest_neighbours(table, table.where("vec_id IS NULL OR vec_id NOT IN (2, 3, 4)"))
     assert_same_rows(found, [(1, 1, 2, 3.0), (1, 2, 3, 3.0), (1, 3, 4, float(np.float32(3e38)))])
 
 
+def test_no_vector_vanishes_because_of_its_length(spark):
+    table = frame(spark, [(1, [1, 0]), (2, [1, 3]), (3, [1, 7]), (4, [1, 1, 1]), (5, [1, 1, 3])], VECTORS)
+    found = nearest_neighbours(table, table, k=1)
+    assert_same_rows(found, [(1, 1, 2, 3.0), (2, 1, 1, 3.0), (3, 1, 2, 4.0), (4, 1, 5, 2.0), (5, 1, 4, 2.0)])
+    with pytest.raises(ValueError, match="of 2 and of 3"):
+        BitIndex.build(table)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_nothing_to_find(spark, rows):
     table = frame(spark, rows, VECTORS)
