@@ -3,9 +3,9 @@
 A run (see ``passage_runs``) is *open* while it has an uncut word. Earlier documents have both ends of a run and
 all but a few spare shingles, so loose variants of a passage drop out before a single pair exists.
 
-A source has both ends too, and one of any shingles that outnumber the spare ones. The rarer of those choices are
-the run's *probes*. Their holders are taken in growing tiles, earliest first, until the words are cut or no holder
-is left: frequent text is matched after a few tries, and rare text has few holders.
+A run's *probes* are the rarest shingles, or pairs of them, of which a source must have one. Their holders are taken
+in growing tiles, earliest first, until the words are cut or no holder is left: frequent text is matched after a
+few tries, and rare text has few holders.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from geopadron.llm.blocks import Blocks, bucket_count, look_up, per_bucket
 from geopadron.llm.frames import split_by_keys
-from geopadron.llm.passage_runs import PASSAGES, PIECES, PassageRule, compare_pieces, open_pieces
+from geopadron.llm.passage_runs import PASSAGES, PIECES, PassageRule, compare_pieces, inside_blocks, open_pieces
 from geopadron.llm.words import bytes_of, run_lengths, run_starts, sums
 from geopadron.scaling.joins import skew_join, weighed_join
 from geopadron.scaling.lineage import Measured, measure
@@ -51,7 +51,7 @@ class SourceSearch:
             self._search(distinct, pieces)
 
     def _search(self, stretches: DataFrame, pieces: Measured) -> None:
-        ranked = _rank_holders(stretches, pieces.frame.select(*_PIECE, F.inline("probes")))
+        ranked = _rank_holders(stretches, pieces.frame.select(*_PIECE, F.inline("probes")), self._rule.longest_bridge)
         holders = ranked.frame.where("holds = 1").selectExpr(
             "key", "doc_id AS source_id", "start AS source_start", "offset AS source_offset", "earlier AS rank"
         )
@@ -134,23 +134,44 @@ def _shingles_and_docs(stretches: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return data.view(np.uint64), stretches["doc_id"].to_numpy().repeat(np.diff(offsets) // 8)
 
 
-def _rank_holders(stretches: DataFrame, probes: DataFrame) -> Measured:
+def _rank_holders(stretches: DataFrame, probes: DataFrame, reach: int) -> Measured:
     """The probes (``holds`` is 0) and their holders (1), each with the number of ``earlier`` holders of its key."""
+    key = F.xxhash64("key", "partner")
+    asked, held = (rows.withColumn("key", key).drop("partner") for rows in (probes, _held(stretches, probes, reach)))
+    wanted = weighed_join(held, asked.groupBy("key").agg(F.max("doc_id").alias("latest")), "key")
+    holders = wanted.where("doc_id < latest").drop("latest").withColumn("holds", F.lit(1))
+    both = measure(asked.withColumn("holds", F.lit(0)).unionByName(holders, allowMissingColumns=True))
+    counted = over_groups(both, ["key"], ["doc_id", "holds", "start", "offset"], running={"earlier": "holds"})
+    return measure(counted.withColumn("earlier", F.expr("earlier - holds")).where("holds = 1 OR earlier > 0"))
+
+
+def _held(stretches: DataFrame, probes: DataFrame, reach: int) -> DataFrame:
+    """(doc_id, start, offset, key, partner) wherever a probe's key is, alone or with a partner within ``reach``."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = bytes_of(batch["shingles"])
-            keys = pa.ListArray.from_arrays((offsets // 8).astype(np.int32), data.view(np.int64))
+            keys, rows = data.view(np.int64), np.arange(len(batch)).repeat(np.diff(offsets) // 8)
+            keys = pa.array(keys, mask=inside_blocks(keys) & inside_blocks(rows))
+            keys = pa.ListArray.from_arrays((offsets // 8).astype(np.int32), keys)
             yield batch.drop_columns("shingles").append_column("keys", keys)
 
-    wanted = measure(probes.groupBy("key").agg(F.max("doc_id").alias("latest")))
+    roles = "if(key = partner, map(key, 'alone'), map(key, 'left', partner, 'right'))"
+    uses = probes.selectExpr(f"explode({roles}) AS (key, role)").groupBy("key")
+    uses = measure(uses.agg(*(F.bool_or(F.col("role") == role).alias(role) for role in ("alone", "left", "right"))))
     keyed = stretches.mapInArrow(listed, "doc_id long, start long, keys array<long>")
-    keyed = keyed.select(*_PIECE, F.posexplode("keys").alias("offset", "key"), F.lit(1).alias("holds"))
-    likely, _ = split_by_keys(keyed, F.col("key"), wanted.frame.select("key"))
-    holders = weighed_join(likely, wanted, "key").where("doc_id < latest").drop("latest")
-    both = measure(probes.withColumn("holds", F.lit(0)).unionByName(holders, allowMissingColumns=True))
-    counted = over_groups(both, ["key"], ["doc_id", "holds", "start", "offset"], running={"earlier": "holds"})
-    return measure(counted.withColumn("earlier", F.expr("earlier - holds")))
+    keyed = keyed.select(*_PIECE, F.posexplode("keys").alias("offset", "key"))
+    used = measure(weighed_join(split_by_keys(keyed, F.col("key"), uses.frame.select("key"))[0], uses, "key")).frame
+
+    blocks = F.expr(f"explode(sequence(offset DIV {reach}, offset DIV {reach} + int(`left`)))")
+    neighbours = used.where("`left` OR `right`").withColumn("block", blocks).groupBy(*_PIECE, "block")
+    neighbours = neighbours.agg(
+        F.expr("collect_list(struct(offset, key)) FILTER (WHERE `left`) AS lefts"),
+        F.expr(f"collect_list(struct(offset, key)) FILTER (WHERE `right` AND offset DIV {reach} = block) AS rights"),
+    )
+    bridges = neighbours.selectExpr("*", "inline(lefts)").selectExpr("*", "inline(rights) AS (place, partner)")
+    bridges = bridges.where(f"place - offset BETWEEN 1 AND {reach}").select(*_PIECE, "offset", "key", "partner")
+    return bridges.union(used.where("alone").select(*_PIECE, "offset", "key", "key"))
 
 
 def _meet(probes: DataFrame, holders: Measured, tile: int) -> DataFrame:

@@ -17,9 +17,12 @@ from geopadron.llm.words import binaries, bytes_of, offsets_of, portions, run_le
 
 PASSAGES = "doc_id long, first_word long, end_word long, source_id long, similarity double"
 PIECES = """doc_id long, start long, shingles binary, runs binary,
-            probes array<struct<key: long, offset: int, first_word: long, end_word: long>>"""
+            probes array<struct<key: long, partner: long, offset: int, first_word: long, end_word: long>>"""
 
-_RUNS_AT_ONCE = 10_000
+# Single shingles are better probes than a bridge only if they are this many times rarer than both of its own.
+RARER_THAN_BRIDGE = 16
+
+_RUNS_AT_ONCE = 5_000
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,11 @@ class PassageRule:
         """How far added and dropped words may move a run's shingles against those of its source."""
         return int(self.spare(self.span))
 
+    @property
+    def longest_bridge(self) -> int:
+        """How far apart a source may have the two shingles that enclose an edit."""
+        return 2 * int(self.spare(self.longest_run)) + 1 + self.drift
+
     def spare(self, shingles: int | np.ndarray) -> np.ndarray:
         """How many of a passage's shingles a source of the same length may lack."""
         return np.int64(shingles * (1 - self.threshold) / (1 + self.threshold) + 1e-9)
@@ -79,7 +87,7 @@ def open_pieces(stretches: pa.Table, frequency: np.ndarray, rule: PassageRule) -
     """
     data, offsets = bytes_of(stretches["shingles"].combine_chunks())
     shingles, counts = data.view(np.uint64), np.diff(offsets) // 8
-    first, last, row, first_word, end_word = _open_runs(stretches, counts, frequency > 0, rule)
+    first, last, row, first_word, end_word = _open_runs(stretches, shingles, counts, frequency > 0, rule)
 
     clusters = run_starts(row, np.cumsum(np.diff(first, prepend=0) >= rule.min_words))
     cluster = first[clusters].repeat(run_lengths(clusters, len(first)))
@@ -87,18 +95,16 @@ def open_pieces(stretches: pa.Table, frequency: np.ndarray, rule: PassageRule) -
     piece, origins = np.arange(len(leaders)).repeat(run_lengths(leaders, len(first))), first[leaders]
 
     rarity = frequency.astype(np.uint64) << np.uint64(32) | (shingles >> np.uint64(32)) * (frequency > 0)
-    shape = len(leaders), rule.piece_length
-    lowest, highest = np.full(shape, np.iinfo(np.int64).max), np.zeros(shape, np.int64)
+    shape, parts = (len(leaders) + 1, rule.piece_length, rule.piece_length), [np.zeros((3, 0), np.int64)]
     for low in range(0, len(first), _RUNS_AT_ONCE):
-        some = np.arange(low, min(low + _RUNS_AT_ONCE, len(first)))
-        run, column = np.nonzero(_probes(rarity, first[some], last[some], rule))
-        run = some[run]
-        cells = piece[run], first[run] + column - origins[piece[run]]
-        np.minimum.at(lowest, cells, first_word[run])
-        np.maximum.at(highest, cells, end_word[run])
-    owner, offset = cells = np.nonzero(highest)
-    fields = shingles[origins[owner] + offset].view(np.int64), offset.astype(np.int32), lowest[cells], highest[cells]
-    probes = pa.StructArray.from_arrays(fields, ["key", "offset", "first_word", "end_word"])
+        run, *places = _probes(rarity, first[low : low + _RUNS_AT_ONCE], last[low : low + _RUNS_AT_ONCE], rule)
+        run += low
+        named = np.ravel_multi_index((piece[run], *(places - origins[piece[run]])), shape)
+        parts.append(_ranges(named, first_word[run], end_word[run]))
+    named, *words = _ranges(*np.hstack(parts))
+    owner, *places = np.unravel_index(named, shape)
+    fields = *shingles[places + origins[owner]].view(np.int64), places[0].astype(np.int32), *words
+    probes = pa.StructArray.from_arrays(fields, ["key", "partner", "offset", "first_word", "end_word"])
 
     text = shingles.take(origins[:, None] + np.arange(rule.piece_length), mode="clip").astype(np.uint32)
     runs, bounds = (np.c_[first, last] - origins[piece, None]).astype(np.int32), np.arange(len(leaders) + 1)
@@ -140,7 +146,20 @@ def compare_pieces(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iter
                 untried = untried[np.isin(pair[untried], owners[~alike])]
 
 
-def _open_runs(stretches: pa.Table, counts: np.ndarray, is_old: np.ndarray, rule: PassageRule) -> list[np.ndarray]:
+def inside_blocks(values: np.ndarray) -> np.ndarray:
+    """Which values along the last axis equal all their neighbours.
+
+    Where one word stands over and over, only the two ends of the block tell how to align it with another.
+    """
+    is_inside, is_same = np.ones(values.shape, bool), values[..., 1:] == values[..., :-1]
+    is_inside[..., 1:] &= is_same
+    is_inside[..., :-1] &= is_same
+    return is_inside
+
+
+def _open_runs(
+    stretches: pa.Table, shingles: np.ndarray, counts: np.ndarray, is_old: np.ndarray, rule: PassageRule
+) -> list[np.ndarray]:
     """In order, each open run's first and last shingle among all, its stretch, and the range of its uncut words."""
     backward = len(is_old) - 1 - _shortest_runs(is_old[::-1], counts[::-1], rule)[::-1]
     first, last = np.hstack([_shortest_runs(is_old, counts, rule), backward[:, backward[1] - backward[0] >= rule.span]])
@@ -154,9 +173,12 @@ def _open_runs(stretches: pa.Table, counts: np.ndarray, is_old: np.ndarray, rule
     is_uncut = np.cumsum(depth) == 0
 
     uncut, uncut_before = np.flatnonzero(is_uncut), offsets_of(is_uncut)
-    row = np.arange(len(counts)).repeat(counts)[first]
+    rows = np.arange(len(counts), dtype=np.int32).repeat(counts)
+    row, place = rows[first], first - offsets_of(counts)[rows[first]]
     low, high = (uncut_before[word + row * (rule.width - 1)] for word in (first, last + rule.width))
-    kept = np.flatnonzero(low < high)
+    # The runs inside a block are all alike, and those that lie end to end are enough to cover it.
+    edges = offsets_of(~inside_blocks(shingles) | ~inside_blocks(rows))
+    kept = np.flatnonzero((low < high) & ((edges[last + 1] > edges[first]) | (place % rule.span == 0)))
     kept = kept[np.argsort(first[kept], kind="stable")]
     shift = (starts - origins[:-1])[row[kept]]
     return [first[kept], last[kept], row[kept], uncut[low[kept]] + shift, uncut[high[kept] - 1] + shift + 1]
@@ -177,15 +199,40 @@ def _shortest_runs(is_old: np.ndarray, counts: np.ndarray, rule: PassageRule) ->
 
 
 def _probes(rarity: np.ndarray, first: np.ndarray, last: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """Of each run's rarest shingles, one more than it can spare, the old ones; or just an end if it is among them."""
+    """Rows run, place and partner: a source of the run has the two shingles of one of its columns.
+
+    That is one of the rarest shingles, which outnumber the spare ones, or just an end if it is among them. Where
+    those are frequent, it is the *bridge*: the shingles on either side of the first edit and of all that a source
+    could lack beside it. Frequent passages that merely stand side by side have no earlier bridge.
+    """
     runs, lengths, rarities = np.arange(len(first)), last - first + 1, rarity[_places(first, last)]
-    rarities[np.arange(rarities.shape[1]) >= lengths[:, None]] = np.iinfo(np.uint64).max
-    chosen = (rarities > 0) & (rarities <= np.sort(rarities)[runs, rule.spare(lengths), None])
-    end = np.where(rarity[first] <= rarity[last], 0, lengths - 1)
-    by_end = np.flatnonzero(chosen[runs, end])
-    chosen[by_end] = False
-    chosen[by_end, end[by_end]] = True
-    return chosen
+    columns, highest = np.arange(rarities.shape[1]), np.iinfo(np.uint64).max
+    is_new, is_edge = rarities == 0, ~inside_blocks(rarities)
+    # Similarity is that of sets, so a shingle that the run repeats counts once.
+    ordered = np.sort(rarities)
+    ordered[:, 1:][(ordered[:, 1:] == ordered[:, :-1]) & (ordered[:, 1:] > 0)] = highest
+    spare = rule.spare((ordered < highest).sum(axis=1))
+    limit, slack = np.sort(ordered)[runs, spare], spare - is_new.sum(axis=1)
+
+    end = np.where(rarity[first] <= rarity[last], is_edge.argmax(axis=1), (is_edge * columns).argmax(axis=1))
+    by_end, limit = rarity[first + end] <= limit, np.minimum(rarity[first + end], limit)
+    chosen = np.where(by_end[:, None], columns == end[:, None], is_edge & ~is_new & (rarities <= limit[:, None]))
+
+    gap = is_new.argmax(axis=1)
+    after_gap = (~is_new & (columns > gap[:, None])).argmax(axis=1)
+    left, right = (first + np.clip(side, 0, lengths - 1) for side in (gap - 1 - slack, after_gap + slack))
+    rarer = np.minimum(rarity[left], rarity[right])
+    by_bridge = (gap > 0) & (slack >= 0) & (rarer > 0) & (limit > rarer // np.uint64(RARER_THAN_BRIDGE))
+    run, column = np.nonzero(chosen & ((slack >= 0) & ~by_bridge)[:, None])
+    return np.hstack([(run, first[run] + column, first[run] + column), np.stack([runs, left, right])[:, by_bridge]])
+
+
+def _ranges(names: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Rows with the distinct names in order, and the lowest ``low`` and highest ``high`` of each."""
+    order = np.argsort(names)
+    starts = run_starts(names[order])
+    extremes = np.minimum.reduceat(low[order], starts), np.maximum.reduceat(high[order], starts)
+    return np.stack([names[order[starts]], *extremes])
 
 
 def _counterparts(copy: np.ndarray, source: np.ndarray, bounds: np.ndarray, aligned: np.ndarray, drift: int):

@@ -145,7 +145,6 @@ def test_recall_of_near_repeats_against_brute_force(spark, rate):
     texts = [prose(chance, 20) + copy + prose(chance, 10) for copy in chance.sample(copies, len(copies))]
     found, expected = covered(find_repeats(documents_of(spark, texts)).collect()), nearly_repeated(texts)
     shortest = nearly_repeated(texts, longest=50)
-    print(f"found {len(found)} of {len(expected)} words, and {len(found & shortest)} of {len(shortest)} in runs of 50")
     assert found <= expected and len(found) >= 0.9 * len(expected)
     assert len(found & shortest) >= 0.98 * len(shortest)
 
@@ -156,11 +155,20 @@ def test_the_work_on_loose_variants_grows_in_proportion(spark, monkeypatch):
     passage = prose(chance, 120)
     texts = [variant(chance, passage, 0.05) for _ in range(1_200)]
     few, many = (search_repeats(documents_of(spark, texts[:size])) for size in (300, 1_200))
-    print(f"{few.pairs} and {many.pairs} pairs")
     assert 0 < many.pairs < 6 * few.pairs
     assert nearly_repeated(texts[:100], longest=50) <= covered(few.passages.collect())
 
 
+def test_blocks_of_one_word_and_frequent_neighbours_take_few_comparisons(spark):
+    chance = random.Random(8)
+    lines, passages = ([prose(chance, length) for _ in range(12)] for length in (9, 60))
+    texts = [prose(chance, 9) + ["la"] * length + prose(chance, 9) for length in range(10, 130, 2)]
+    texts += [prose(chance, 9) + line + passage + prose(chance, 9) for line in lines for passage in passages]
+    search = search_repeats(documents_of(spark, texts))
+    assert covered(search.passages.collect()) == exactly_repeated(texts)
+    assert search.pairs < len(texts)
+
+
 def test_original_text_between_two_long_repeats_stays():
     source = np.arange(1_000, dtype=np.uint32)
     copy = np.concatenate([source[:500], source[:40] + 5_000, source[500:]])
