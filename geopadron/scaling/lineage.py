@@ -27,19 +27,26 @@ class Measured:
     metrics: dict[str, Any]
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them in the shared checkpoint folder, safe from executor loss."""
+def materialize(df: DataFrame, release: bool = False) -> DataFrame:
+    """Compute the rows now and keep them in the shared checkpoint folder, safe from executor loss.
+
+    Nothing needs the shuffles that led to them afterwards. With ``release``, Spark frees their disk space at once
+    rather than at some later garbage collection, which matters in a chain of steps as large as the input.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    if release:
+        df.rdd.cleanShuffleDependencies()
+    return stored
 
 
-def measure(df: DataFrame, **metrics: Column) -> Measured:
+def measure(df: DataFrame, release: bool = False, **metrics: Column) -> Measured:
     """Materialize and, in the same pass, count rows, uncompressed bytes and any further aggregates."""
     row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in df.schema)
     metrics |= {"_rows": F.expr("count(*)"), "_bytes": F.expr(f"sum({row_bytes})")}
     name = uuid.uuid4().hex
     observed = df.observe(name, *(value.alias(key) for key, value in metrics.items()))
-    frame = materialize(observed)
+    frame = materialize(observed, release)
     # An Observation object would wait for a listener event, and in Spark 4.1 it leaves the session
     # unserialisable, which breaks ML models trained afterwards.
     seen = json.loads(observed._jdf.queryExecution().observedMetrics().apply(name).json())
