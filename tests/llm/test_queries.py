@@ -53,6 +53,9 @@ def test_each_stage_takes_effect_and_a_rerun_repeats_none(spark, tmp_path):
     decoded = decode_tokens(tokens, queries.standard_ranks()).selectExpr("doc_id", "string(decoded)")
     assert rows_of(decoded) == [row[:2] for row in mixed]
 
+    mix = queries.standard_mixture(stored[2]).documents()
+    assert rows_of(tokens.select("position", "doc_id")) == rows_of(mix.select("position", "doc_id"))
+
     failing = [(name, lambda *_: pytest.fail("a stored stage ran again")) for name, _ in corpus_pipeline.STAGES]
     assert run_stages(spark, str(tmp_path), failing, f"{tmp_path}/out").count() == len(mixed)
 
@@ -88,3 +91,26 @@ def test_a_stored_stage_is_reused_only_for_the_same_inputs_and_earlier_stages(sp
 def test_an_empty_corpus_passes_every_stage(spark, small_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, frame(spark, [], DOCUMENTS), small_dir).collect() == []
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_on_odd_rows(spark, small_dir, name, stage):
+    long = " ".join(prose(random.Random(2), 120_000))
+    texts = [(1, None), (2, ""), (3, long), (4, long), (5, "a b"), (5, "a b"), (None, "c")]
+    clashing = "7 AS score", "7 AS position", "7 AS n_tokens", "7 AS row", "7 AS _row", "7 AS _metadata", "7 AS _file"
+    docs = frame(spark, texts, "doc_id long, text string, source string").selectExpr("*", *clashing)
+    result = stage(spark, docs, small_dir)
+    rows = result.collect()
+    ids = sorted(row.doc_id or 0 for row in rows)
+    if name == "bpe_encoding":
+        assert sorted(row.position for row in rows) == [1, 2, 3, 4, 5, 6, 7]
+        assert {row.doc_id for row in rows if row.n_tokens == 0} == {1, 2}
+        return
+    assert result.columns == docs.columns and {tuple(row) for row in rows} <= set(rows_of(docs))
+    if name == "quality_classifier":
+        scored = queries.standard_classifier(spark, small_dir).score(docs)
+        assert ids == sorted(row.doc_id or 0 for row in scored.where("score >= 0.7").collect())
+    elif name == "source_mixing":
+        assert {3, 4} <= set(ids) <= {0, 3, 4, 5}
+    else:
+        assert ids == {"near_duplicates": [0, 1, 2, 3, 5], "substring_dedup": [0, 1, 2, 3, 5, 5]}[name]

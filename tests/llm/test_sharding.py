@@ -1,6 +1,8 @@
 """The lookup table is even and stable, and stored shards hold every row."""
 
 from collections import Counter
+from hashlib import sha256
+from itertools import cycle, islice
 
 import pytest
 
@@ -15,6 +17,17 @@ def test_shards_own_equally_many_slots():
     assert lookup_table([2, 0, 1], 7) == lookup_table(3, 7)
 
 
+def test_each_shard_in_turn_claims_the_free_slot_it_prefers_most():
+    def preferences(shard):
+        rest, start = divmod(int(sha256(b"%d" % shard).hexdigest(), 16), 101)
+        return [(start + step * (rest % 100 + 1)) % 101 for step in range(101)]
+
+    owners = {}
+    for shard in islice(cycle([2, 3, 11]), 101):
+        owners[next(slot for slot in preferences(shard) if slot not in owners)] = shard
+    assert lookup_table([11, 2, 3], 101) == [owners[slot] for slot in range(101)]
+
+
 def test_removing_a_shard_moves_little_else():
     before, after = lookup_table(50), lookup_table(set(range(50)) - {17})
     assert 17 not in after
