@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopadron.llm.blocks import Blocks, bucket_count, look_up, per_bucket
@@ -46,7 +46,7 @@ class SourceSearch:
     def __init__(self, stretches: DataFrame, expected: float, known: DataFrame, rule: PassageRule):
         distinct, copies = _collapse(stretches, rule)
         self.passages, self.pairs, self._rule = known.union(copies), 0, rule
-        pieces = measure(_open_pieces(distinct, expected, known, rule))
+        pieces = measure(_open_pieces(distinct, expected, known, rule), release=True)
         if pieces.rows:
             self._search(distinct, pieces)
 
@@ -57,7 +57,8 @@ class SourceSearch:
         )
         holders = holders.withColumn("tile", F.expr(f"if(rank = 0, 0, length(conv(rank, 10, {TILE_GROWTH})))"))
         tiles = holders.groupBy(*_SOURCE).agg(F.collect_set("tile").alias("tiles"))
-        sources = measure(weighed_join(stretches.toDF(*_SOURCE, "source"), tiles, _SOURCE))
+        likely, _ = split_by_keys(stretches, F.struct(*_PIECE), holders.select(F.struct(*_SOURCE)))
+        sources = measure(weighed_join(likely.toDF(*_SOURCE, "source"), tiles, _SOURCE), release=True)
         pieces = replace(pieces, frame=pieces.frame.drop("probes"))
 
         probes = ranked.frame.where("holds = 0").drop("holds")
@@ -76,12 +77,13 @@ class SourceSearch:
 def _collapse(stretches: DataFrame, rule: PassageRule) -> tuple[DataFrame, DataFrame]:
     """The stretches that no earlier document has in the same form, and the others as passages."""
     named = stretches.withColumn("digest", F.expr("struct(xxhash64(shingles) AS hash, length(shingles) DIV 8 AS size)"))
-    totals = F.min("doc_id").alias("source_id"), F.count("*").alias("records")
-    firsts = measure(named.groupBy("digest").agg(*totals).where("records > 1"))
-    placed = skew_join(named, firsts, "digest", "left", firsts.frame)
-    is_copy = F.expr("(source_id < doc_id) IS TRUE")
+    # Spark applies this limit before the shuffle too, so each task sends a frequent stretch for one document only.
+    ranked = named.withColumn("rank", F.rank().over(Window.partitionBy("digest").orderBy("doc_id")))
+    distinct = measure(ranked.where("rank = 1"), release=True).frame
+    firsts = distinct.selectExpr("digest", "doc_id AS source_id")
+    copies = skew_join(named.drop("shingles"), firsts, "digest").where("source_id < doc_id")
     whole = "doc_id", "start", f"start + digest.size + {rule.width - 1}", "source_id", "1D"
-    return placed.where(~is_copy).select(*_PIECE, "shingles"), placed.where(is_copy).selectExpr(*whole)
+    return distinct.select(*_PIECE, "shingles"), copies.selectExpr(*whole)
 
 
 def _open_pieces(stretches: DataFrame, expected: float, known: DataFrame, rule: PassageRule) -> DataFrame:
@@ -114,19 +116,21 @@ def _open_pieces(stretches: DataFrame, expected: float, known: DataFrame, rule:
 
     def planned(rows: pa.Table) -> pa.RecordBatch:
         keys, first, holders, _ = _COUNTS.unpack(rows)
-        own = rows.select([*_PIECE, "shingles", "cuts"]).filter(rows["shingles"].is_valid())
+        in_order = [(name, "ascending") for name in _PIECE]
+        own, cuts = (rows.select([*_PIECE, name]).drop_null().sort_by(in_order) for name in ("shingles", "cuts"))
         (shingles, docs), order = _shingles_and_docs(own), np.argsort(keys.view(np.int64))
         shared, places = look_up(shingles, keys.view(np.int64)[order])
         frequency = np.zeros(len(shingles), np.uint32)
         frequency[shared] = holders[order[places]] * (first[order[places]] < docs[shared])
-        return open_pieces(own, frequency, rule)
+        return open_pieces(own.append_column("cuts", cuts["cuts"]), frequency, rule)
 
     cuts = known.groupBy("doc_id").agg(F.expr("collect_set(struct(first_word, end_word)) AS cuts"))
-    end = f"start + length(shingles) DIV 8 + {rule.width - 1}"
-    within = F.expr(f"filter(cuts, cut -> cut.end_word > start AND cut.first_word < {end})")
+    extents = homed.selectExpr("bucket", *_PIECE, f"start + length(shingles) DIV 8 + {rule.width - 1} AS stop")
+    within = F.expr("coalesce(filter(cuts, cut -> cut.end_word > start AND cut.first_word < stop), array())")
+    own_cuts = weighed_join(extents, cuts, "doc_id", "left").withColumn("cuts", within).drop("stop")
     counts = per_bucket(per_bucket(homed, buckets, asked, _COUNTS.schema), buckets, answered, _COUNTS.schema)
-    with_cuts = weighed_join(homed, cuts, "doc_id", "left").withColumn("cuts", within)
-    return per_bucket(with_cuts.unionByName(counts, allowMissingColumns=True), buckets, planned, PIECES)
+    at_home = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [homed, own_cuts, counts])
+    return per_bucket(at_home, buckets, planned, PIECES)
 
 
 def _shingles_and_docs(stretches: pa.Table) -> tuple[np.ndarray, np.ndarray]:

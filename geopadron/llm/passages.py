@@ -64,7 +64,7 @@ def search_repeats(
     )
     is_crowded = F.col("doc_id") == F.col("source_id")
     starts = F.sum(F.when(is_crowded, F.col("stop") - F.col("start")))
-    candidates = measure(candidates, crowded=F.count_if(is_crowded), starts=starts)
+    candidates = measure(candidates, release=True, crowded=F.count_if(is_crowded), starts=starts)
     pairs = candidates.frame.where(~is_crowded)
     stretches = _fetch_stretches(
         texts,
@@ -81,7 +81,7 @@ def search_repeats(
     sources = replace(stretches, frame=of_role("source").toDF(*source_key, "source_shingles"))
     copies = pairs.join(of_role("copy"), ["doc_id", "start", "stop"])
     compared = skew_join(copies, sources, source_key, sizes=pairs.withColumn("records", F.lit(1)))
-    known = measure(compared.mapInArrow(partial(_verify, rule=rule), PASSAGES)).frame
+    known = measure(compared.mapInArrow(partial(_verify, rule=rule), PASSAGES), release=True).frame
     return SourceSearch(of_role("crowded").drop("stop"), candidates.metrics["starts"] or 0, known, rule)
 
 
@@ -208,7 +208,7 @@ def _fetch_stretches(texts: DataFrame, width: int, **wanted: DataFrame) -> Measu
             yield pa.record_batch({**columns, "shingles": pa.array(parts, pa.binary())})
 
     schema = "role string, doc_id long, start long, stop long, shingles binary"
-    return measure(needed.join(requests.hint("merge"), "doc_id").mapInArrow(cut_up, schema))
+    return measure(needed.join(requests.hint("merge"), "doc_id").mapInArrow(cut_up, schema), release=True)
 
 
 def _verify(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
