@@ -10,7 +10,7 @@ few tries, and rare text has few holders.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from functools import partial, reduce
 from itertools import count
@@ -26,9 +26,11 @@ from geopadron.llm.passage_runs import PASSAGES, PIECES, PassageRule, compare_pi
 from geopadron.llm.words import bytes_of, run_lengths, run_starts, sums
 from geopadron.scaling.joins import skew_join, weighed_join
 from geopadron.scaling.lineage import Measured, measure
-from geopadron.scaling.windows import over_groups
+from geopadron.scaling.windows import over_groups, top_rows
 
 TILE_GROWTH = 8
+# Nearly every probe is settled within these tiles, so at first no later holders are listed.
+EARLY_TILES = 4
 HOLDERS_PER_CELL = 4_096
 
 _COUNTS = Blocks(key=np.uint64, first=np.int64, holders=np.uint32, home=np.int32)
@@ -47,11 +49,21 @@ class SourceSearch:
         distinct, copies = _collapse(stretches, rule)
         self.passages, self.pairs, self._rule = known.union(copies), 0, rule
         pieces = measure(_open_pieces(distinct, expected, known, rule), release=True)
-        if pieces.rows:
-            self._search(distinct, pieces)
-
-    def _search(self, stretches: DataFrame, pieces: Measured) -> None:
-        ranked = _rank_holders(stretches, pieces.frame.select(*_PIECE, F.inline("probes")), self._rule.longest_bridge)
+        if not pieces.rows:
+            return
+        probes, key = pieces.frame.select(*_PIECE, F.inline("probes")), F.xxhash64("key", "partner")
+        both = probes, _held(distinct, probes, rule.longest_bridge)
+        asked, held = (rows.withColumn("key", key).drop("partner") for rows in both)
+        # One holder more than the early tiles have tells which probes must go on.
+        early = top_rows(held, ["key"], [*_PIECE, "offset"], TILE_GROWTH ** (EARLY_TILES - 1) + 1, "rank").drop("rank")
+        waiting = self._search(distinct, pieces, _rank_holders(early, asked), range(EARLY_TILES))
+        if waiting is not None:
+            self._search(distinct, pieces, _rank_holders(held, waiting.drop("earlier")), count(EARLY_TILES))
+
+    def _search(
+        self, stretches: DataFrame, pieces: Measured, ranked: Measured, in_turn: Iterable[int]
+    ) -> DataFrame | None:
+        """Try some tiles in turn, and return the probes that are still open after them, if there are any."""
         holders = ranked.frame.where("holds = 1").selectExpr(
             "key", "doc_id AS source_id", "start AS source_start", "offset AS source_offset", "earlier AS rank"
         )
@@ -62,7 +74,7 @@ class SourceSearch:
         pieces = replace(pieces, frame=pieces.frame.drop("probes"))
 
         probes = ranked.frame.where("holds = 0").drop("holds")
-        for tile in count():
+        for tile in in_turn:
             pairs = measure(_meet(probes, replace(ranked, frame=holders.where(F.col("tile") == tile)), tile))
             in_tile = replace(sources, frame=sources.frame.where(F.array_contains("tiles", tile)).drop("tiles"))
             found = measure(_compare(pairs.frame, pieces, in_tile, self._rule))
@@ -70,8 +82,9 @@ class SourceSearch:
             self.passages, self.pairs = self.passages.union(outermost), self.pairs + pairs.rows
             waiting = measure(_still_open(probes.where(F.col("earlier") > TILE_GROWTH**tile), found))
             if not waiting.rows:
-                return
+                return None
             probes = waiting.frame
+        return probes
 
 
 def _collapse(stretches: DataFrame, rule: PassageRule) -> tuple[DataFrame, DataFrame]:
@@ -120,9 +133,9 @@ def _open_pieces(stretches: DataFrame, expected: float, known: DataFrame, rule:
         own, cuts = (rows.select([*_PIECE, name]).drop_null().sort_by(in_order) for name in ("shingles", "cuts"))
         (shingles, docs), order = _shingles_and_docs(own), np.argsort(keys.view(np.int64))
         shared, places = look_up(shingles, keys.view(np.int64)[order])
-        frequency = np.zeros(len(shingles), np.uint32)
-        frequency[shared] = holders[order[places]] * (first[order[places]] < docs[shared])
-        return open_pieces(own.append_column("cuts", cuts["cuts"]), frequency, rule)
+        frequency, earliest = np.zeros(len(shingles), np.uint32), docs.copy()
+        frequency[shared], earliest[shared] = holders[order[places]], first[order[places]]
+        return open_pieces(own.append_column("cuts", cuts["cuts"]), frequency * (earliest < docs), earliest, rule)
 
     cuts = known.groupBy("doc_id").agg(F.expr("collect_set(struct(first_word, end_word)) AS cuts"))
     extents = homed.selectExpr("bucket", *_PIECE, f"start + length(shingles) DIV 8 + {rule.width - 1} AS stop")
@@ -138,10 +151,8 @@ def _shingles_and_docs(stretches: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return data.view(np.uint64), stretches["doc_id"].to_numpy().repeat(np.diff(offsets) // 8)
 
 
-def _rank_holders(stretches: DataFrame, probes: DataFrame, reach: int) -> Measured:
+def _rank_holders(held: DataFrame, asked: DataFrame) -> Measured:
     """The probes (``holds`` is 0) and their holders (1), each with the number of ``earlier`` holders of its key."""
-    key = F.xxhash64("key", "partner")
-    asked, held = (rows.withColumn("key", key).drop("partner") for rows in (probes, _held(stretches, probes, reach)))
     wanted = weighed_join(held, asked.groupBy("key").agg(F.max("doc_id").alias("latest")), "key")
     holders = wanted.where("doc_id < latest").drop("latest").withColumn("holds", F.lit(1))
     both = measure(asked.withColumn("holds", F.lit(0)).unionByName(holders, allowMissingColumns=True))

@@ -79,11 +79,12 @@ class PassageRule:
         return np.int64(shingles * (1 - self.threshold) / (1 + self.threshold) + 1e-9)
 
 
-def open_pieces(stretches: pa.Table, frequency: np.ndarray, rule: PassageRule) -> pa.RecordBatch:
+def open_pieces(stretches: pa.Table, frequency: np.ndarray, earliest: np.ndarray, rule: PassageRule) -> pa.RecordBatch:
     """The pieces, in the form ``PIECES``, of the runs with an uncut word in stretches (doc_id, start, shingles, cuts).
 
-    ``frequency`` counts the holders of each shingle that an earlier document has, and is 0 for the others.
-    ``runs`` lists the first and last shingle of each, and a probe has the range of uncut words that it may lead to.
+    ``frequency`` counts the holders of each shingle that an earlier document has, and is 0 for the others;
+    ``earliest`` is the first of them. ``runs`` lists the first and last shingle of each run, and a probe has the
+    range of uncut words that it may lead to.
     """
     data, offsets = bytes_of(stretches["shingles"].combine_chunks())
     shingles, counts = data.view(np.uint64), np.diff(offsets) // 8
@@ -97,7 +98,8 @@ def open_pieces(stretches: pa.Table, frequency: np.ndarray, rule: PassageRule) -
     rarity = frequency.astype(np.uint64) << np.uint64(32) | (shingles >> np.uint64(32)) * (frequency > 0)
     shape, parts = (len(leaders) + 1, rule.piece_length, rule.piece_length), [np.zeros((3, 0), np.int64)]
     for low in range(0, len(first), _RUNS_AT_ONCE):
-        run, *places = _probes(rarity, first[low : low + _RUNS_AT_ONCE], last[low : low + _RUNS_AT_ONCE], rule)
+        some = slice(low, low + _RUNS_AT_ONCE)
+        run, *places = _probes(rarity, earliest, first[some], last[some], rule)
         run += low
         named = np.ravel_multi_index((piece[run], *(places - origins[piece[run]])), shape)
         parts.append(_ranges(named, first_word[run], end_word[run]))
@@ -198,12 +200,15 @@ def _shortest_runs(is_old: np.ndarray, counts: np.ndarray, rule: PassageRule) ->
     return np.hstack(runs)
 
 
-def _probes(rarity: np.ndarray, first: np.ndarray, last: np.ndarray, rule: PassageRule) -> np.ndarray:
+def _probes(
+    rarity: np.ndarray, earliest: np.ndarray, first: np.ndarray, last: np.ndarray, rule: PassageRule
+) -> np.ndarray:
     """Rows run, place and partner: a source of the run has the two shingles of one of its columns.
 
     That is one of the rarest shingles, which outnumber the spare ones, or just an end if it is among them. Where
-    those are frequent, it is the *bridge*: the shingles on either side of the first edit and of all that a source
-    could lack beside it. Frequent passages that merely stand side by side have no earlier bridge.
+    the text on the two sides of the first edit stems from different documents, it is rather the *bridge*: the
+    shingles that enclose the edit and all that a source could lack beside it. Frequent passages that merely stand
+    side by side have no earlier bridge.
     """
     runs, lengths, rarities = np.arange(len(first)), last - first + 1, rarity[_places(first, last)]
     columns, highest = np.arange(rarities.shape[1]), np.iinfo(np.uint64).max
@@ -222,7 +227,8 @@ def _probes(rarity: np.ndarray, first: np.ndarray, last: np.ndarray, rule: Passa
     after_gap = (~is_new & (columns > gap[:, None])).argmax(axis=1)
     left, right = (first + np.clip(side, 0, lengths - 1) for side in (gap - 1 - slack, after_gap + slack))
     rarer = np.minimum(rarity[left], rarity[right])
-    by_bridge = (gap > 0) & (slack >= 0) & (rarer > 0) & (limit > rarer // np.uint64(RARER_THAN_BRIDGE))
+    is_seam = (gap > 0) & (slack >= 0) & (rarer > 0) & (earliest[left] != earliest[right])
+    by_bridge = is_seam & (earliest[first] != earliest[last]) & (limit > rarer // np.uint64(RARER_THAN_BRIDGE))
     run, column = np.nonzero(chosen & ((slack >= 0) & ~by_bridge)[:, None])
     return np.hstack([(run, first[run] + column, first[run] + column), np.stack([runs, left, right])[:, by_bridge]])
 

@@ -118,7 +118,8 @@ def test_edited_copies_of_a_frequent_passage_are_traced_to_the_original(spark, m
     assert found == {(doc, 0, 60, 0) for doc in range(1, 201)}
 
 
-def test_earlier_fragments_and_loose_variants_do_not_hide_a_source(spark, any_size):
+def test_earlier_fragments_and_loose_variants_do_not_hide_a_source(spark, any_size, monkeypatch):
+    monkeypatch.setattr("geopadron.llm.other_sources.EARLY_TILES", 2)
     # Made-up passages, shortened or with words changed on purpose.
     chance, texts, planted = random.Random(5), [], set()
     for number in range(24):
