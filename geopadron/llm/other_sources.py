@@ -171,22 +171,26 @@ def _held(stretches: DataFrame, probes: DataFrame, reach: int) -> DataFrame:
             keys = pa.ListArray.from_arrays((offsets // 8).astype(np.int32), keys)
             yield batch.drop_columns("shingles").append_column("keys", keys)
 
-    roles = "if(key = partner, map(key, 'alone'), map(key, 'left', partner, 'right'))"
-    uses = probes.selectExpr(f"explode({roles}) AS (key, role)").groupBy("key")
-    uses = measure(uses.agg(*(F.bool_or(F.col("role") == role).alias(role) for role in ("alone", "left", "right"))))
     keyed = stretches.mapInArrow(listed, "doc_id long, start long, keys array<long>")
-    keyed = keyed.select(*_PIECE, F.posexplode("keys").alias("offset", "key"))
-    used = measure(weighed_join(split_by_keys(keyed, F.col("key"), uses.frame.select("key"))[0], uses, "key")).frame
-
-    blocks = F.expr(f"explode(sequence(offset DIV {reach}, offset DIV {reach} + int(`left`)))")
-    neighbours = used.where("`left` OR `right`").withColumn("block", blocks).groupBy(*_PIECE, "block")
-    neighbours = neighbours.agg(
-        F.expr("collect_list(struct(offset, key)) FILTER (WHERE `left`) AS lefts"),
-        F.expr(f"collect_list(struct(offset, key)) FILTER (WHERE `right` AND offset DIV {reach} = block) AS rights"),
+    keyed = keyed.select(*_PIECE, F.posexplode("keys").alias("offset", "key")).where("key IS NOT NULL")
+    alone, _ = split_by_keys(keyed, F.col("key"), probes.where("key = partner").select("key"))
+    alone = alone.withColumn("partner", F.col("key"))
+
+    sides = probes.where("key != partner").selectExpr("doc_id", "posexplode(array(key, partner)) AS (side, key)")
+    roles = map(F.expr, ("any(side = 0) AS opens", "any(side = 1) AS closes", "max(doc_id) AS latest"))
+    uses = measure(sides.groupBy("key").agg(*roles))
+    if not uses.rows:
+        return alone
+    likely, _ = split_by_keys(keyed, F.col("key"), uses.frame.select("key"))
+    blocks = F.expr(f"explode(sequence(offset DIV {reach}, offset DIV {reach} + int(opens)))")
+    used = weighed_join(likely, uses, "key").where("doc_id < latest").withColumn("block", blocks)
+    neighbours = used.groupBy(*_PIECE, "block").agg(
+        F.expr("collect_list(struct(offset, key)) FILTER (WHERE opens) AS lefts"),
+        F.expr(f"collect_list(struct(offset, key)) FILTER (WHERE closes AND offset DIV {reach} = block) AS rights"),
     )
-    bridges = neighbours.selectExpr("*", "inline(lefts)").selectExpr("*", "inline(rights) AS (place, partner)")
-    bridges = bridges.where(f"place - offset BETWEEN 1 AND {reach}").select(*_PIECE, "offset", "key", "partner")
-    return bridges.union(used.where("alone").select(*_PIECE, "offset", "key", "key"))
+    bridges = neighbours.where("size(rights) > 0").selectExpr("*", "inline(lefts)")
+    bridges = bridges.selectExpr("*", "inline(rights) AS (place, partner)")
+    return alone.union(bridges.where(f"place - offset BETWEEN 1 AND {reach}").select(alone.columns))
 
 
 def _meet(probes: DataFrame, holders: Measured, tile: int) -> DataFrame:
