@@ -71,7 +71,7 @@ def list_files(spark: SparkSession, folder: str, suffix: str) -> Measured:
 def open_files(listing: Measured, folder: str) -> DataFrame:
     """(file_path, uploaded_at, file_bytes) for listed files, read by as many tasks as their total ``size`` needs.
 
-    ``uploaded_at`` is the modification time in UTC. A file that has gone or may not be read comes out empty.
+    ``uploaded_at`` is the modification time in UTC. A file that has gone or may not be read has null bytes.
     Files are packed by size: a task gets at most one of them beyond its even share, or ``BYTES_PER_TASK``.
     """
     spark = listing.frame.sparkSession
@@ -93,7 +93,7 @@ def open_files(listing: Measured, folder: str) -> DataFrame:
 
 
 def file_opener(spark: SparkSession, folder: str) -> Callable[[str], pa.NativeFile]:
-    """A function by which tasks open a listed file to read parts of it. As in ``open_files``, it may be empty."""
+    """A function by which tasks open a listed file to read parts of it. One that cannot be opened is empty."""
     uri, is_file = _uri(spark, folder), _is_file(spark, folder)
 
     def open_file(name: str) -> pa.NativeFile:
@@ -200,9 +200,9 @@ def _is_folder(info: fs.FileInfo) -> bool:
     return info.type == fs.FileType.Directory
 
 
-def _content(store: fs.FileSystem, path: str) -> bytes:
+def _content(store: fs.FileSystem, path: str) -> bytes | None:
     try:
         with store.open_input_stream(path, compression=None) as stream:
             return stream.read()
     except (FileNotFoundError, PermissionError):
-        return b""
+        return None

@@ -59,7 +59,7 @@ def read_zones(
     """
 
     def of_whole(files: Measured) -> DataFrame:
-        texts = open_files(files, path).selectExpr("file_path", "string(file_bytes) AS geojson")
+        texts = open_files(files, path).selectExpr("file_path", "nvl(string(file_bytes), '') AS geojson")
         return _listed_features(_identified(texts, delivery_log), crs, systems)
 
     files = list_files(spark, path, SUFFIX)

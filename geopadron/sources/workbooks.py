@@ -28,6 +28,9 @@ SUFFIX = ".xlsx"
 # Cell texts that mean "no value".
 NULL_TEXTS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
+# Unlike any other reason to reject a file, this one says nothing about its content and may pass.
+NOT_OPENED = "the file has gone or may not be read"
+
 CELL_TYPES = {"s": "text", "n": "number", "d": "date", "b": "boolean"}
 
 _BATCH_ROWS = 2_000
@@ -236,13 +239,19 @@ def _case_sql(value: str, renames: dict[str, str]) -> str:
 def _unpack_files(batches: Iterator[pa.RecordBatch], sheet: int | str, through_row: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for upload, content in zip(batch.drop_columns("file_bytes").to_pylist(), batch["file_bytes"]):
+            if not content.is_valid:
+                yield _failure(upload, NOT_OPENED)
+                continue
             try:
                 yield from _unpack_file(upload, content.as_py(), sheet, through_row)
             except MemoryError:
                 raise
             except Exception as error:
-                failed = {**upload, "row_no": 1, "error": f"{type(error).__name__}: {error}"}
-                yield pa.RecordBatch.from_pylist([failed], _UNPACKED_ARROW)
+                yield _failure(upload, f"{type(error).__name__}: {error}")
+
+
+def _failure(upload: dict, reason: str) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{**upload, "row_no": 1, "error": reason}], _UNPACKED_ARROW)
 
 
 def _unpack_file(upload: dict, content: bytes, sheet: int | str, through_row: int) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame
@@ -18,9 +19,11 @@ from geopadron.schema import CLEAN_COLUMNS
 from geopadron.sources.buckets import BucketedTable
 from geopadron.sources.commits import OutputFolder
 from geopadron.sources.files import list_files, open_files
-from geopadron.sources.workbooks import SUFFIX, Workbooks, identify_uploads
+from geopadron.sources.workbooks import NOT_OPENED, SUFFIX, Workbooks, identify_uploads
 from geopadron.streaming.batches import start
 
+log = logging.getLogger(__name__)
+
 
 def watch_inbox(
     inbox: str,
@@ -38,6 +41,7 @@ def watch_inbox(
 
     A batch only appends: its rows, its rejected files, and a line per accepted version. The commit
     that adds a newer version thereby replaces all rows of its path at once, and nothing is rewritten.
+    A file that cannot be opened is neither taken nor rejected, so every later tick tries it again.
     """
     spark = output.spark
 
@@ -47,11 +51,17 @@ def watch_inbox(
     def take_in(versions: DataFrame) -> None:
         listing = measure(versions, size=F.sum("size"))
         books = Workbooks.unpack(identify_uploads(open_files(listing, inbox), upload_log))
+        waiting = measure(_stored_names(books.rejected().where(F.col("reason") == NOT_OPENED), upload_log))
+        if waiting.rows:
+            log.warning("%d files under %s could not be opened and will be tried again", waiting.rows, inbox)
+        if waiting.rows == listing.rows:
+            return
+        rejected = books.rejected().where(F.col("reason") != NOT_OPENED)
         records = cleaned(books.rows(), "source_row", "workbook_id", *CLEAN_COLUMNS, rules=rules)
         accepted = books.accepted().select("file_path", "uploaded_at", "workbook_id", "data_rows")
         with output.commit("batch") as commit:
-            taken().add(commit, listing.frame)
-            commit.write_all(rows=with_published_names(records), versions=accepted, quarantine=books.rejected())
+            taken().add(commit, listing.frame.join(waiting.frame, "file_path", "left_anti"))
+            commit.write_all(rows=with_published_names(records), versions=accepted, quarantine=rejected)
 
     def tick(*_: object) -> None:
         files = list_files(spark, inbox, SUFFIX).frame.withColumn("version", F.concat_ws(" ", "modified_ns", "size"))
@@ -78,3 +88,11 @@ def current_rows(output: OutputFolder) -> DataFrame:
     sizes = current.selectExpr("workbook_id", "data_rows AS records")
     joined = skew_join(rows, current.select("workbook_id", "file_path"), "workbook_id", sizes=sizes)
     return joined.select("file_path", *rows.columns)
+
+
+def _stored_names(files: DataFrame, upload_log: DataFrame | None) -> DataFrame:
+    """As ``file_path``, the name that each of the identified files has in the inbox."""
+    if upload_log is None:
+        return files.select("file_path")
+    logged = files.join(upload_log.select("workbook_id", "stored_as"), "workbook_id", "left")
+    return logged.selectExpr("coalesce(stored_as, file_path) AS file_path")

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from geopadron.operators.geocoding import Locator
 from geopadron.plans import streams, workbooks
 from geopadron.sources.commits import OutputFolder
+from geopadron.sources.files import open_files
 from geopadron.sources.tables import read_table
 from geopadron.streaming import enrolments
 from geopadron.streaming.batches import commit_each_batch
@@ -173,3 +174,22 @@ def test_a_file_overwritten_in_the_inbox_replaces_its_rows(spark, output, tmp_pa
         assert rows_of(current_rows(output).select("calle")) == list(zip(streets))
     watch_inbox(inbox, output).awaitTermination()
     assert len(output.commits()) == 2
+
+
+def test_a_file_that_cannot_be_opened_is_taken_once_it_can(spark, output, tmp_path, monkeypatch):
+    files = {f"{street}.xlsx": workbook({"Calle": street}) for street in ("OLMO", "PINO", "ROBLE")}
+    inbox = fill_folder(tmp_path / "inbox", files)
+    columns = "stored_as string, workbook_id bigint, file_path string, uploaded_at timestamp_ntz"
+    log = spark.createDataFrame([("PINO.xlsx", 1, "sent.xlsx", NOON)], columns)
+
+    readable = fill_folder(tmp_path / "readable", {"OLMO.xlsx": files["OLMO.xlsx"]})
+    with monkeypatch.context() as patch:
+        patch.setattr("geopadron.streaming.inbox.open_files", lambda listing, _: open_files(listing, readable))
+        for _ in range(2):
+            watch_inbox(inbox, output, upload_log=log).awaitTermination()
+    assert rows_of(current_rows(output).select("calle")) == [("OLMO",)]
+    assert len(output.commits()) == 1
+
+    watch_inbox(inbox, output, upload_log=log).awaitTermination()
+    assert rows_of(current_rows(output).select("calle")) == [("OLMO",), ("PINO",), ("ROBLE",)]
+    assert output.read_all("quarantine").isEmpty()
