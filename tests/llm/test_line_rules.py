@@ -1,9 +1,12 @@
-"""Measures and boilerplate removal, on cases worked out by hand."""
+"""Measures and boilerplate removal, on cases worked out by hand and against plain counting."""
+
+import random
+import re
 
 from pyspark.sql import functions as F
 
 from geopadron.llm.line_rules import LineRules, apply_quality_rules, remove_frequent_lines, text_measures
-from tests.llm.texts import DOCUMENTS, assert_runs_in_jvm, documents_of
+from tests.llm.texts import DOCUMENTS, assert_runs_in_jvm, documents_of, words
 from tests.support import frame, rows_of
 
 
@@ -57,3 +60,36 @@ def test_a_line_on_most_pages_of_a_small_host_goes(spark):
 
 def test_an_empty_table(spark):
     assert apply_quality_rules(documents_of(spark, [])).collect() == []
+
+
+def cleaned_by_counting(rows, rules):
+    def normal(line):
+        return re.sub("[0-9]+", "0", " ".join(words(line)).lower())
+
+    forms = {(host, text): set(map(normal, text.split("\n"))) for _, text, host in rows}
+    for doc_id, text, host in rows:
+        of_host, staying, gone = [lines for (other, _), lines in forms.items() if other == host], [], []
+        for line in text.split("\n"):
+            holders = sum(normal(line) in lines for lines in of_host) if words(line) else 0
+            fills_host = holders >= rules.min_documents and holders > rules.max_host_share * len(of_host)
+            (gone if holders > rules.max_documents or fills_host else staying).append(line)
+        lost = len(words(" ".join(gone)))
+        yield doc_id, "\n".join(staying), len(gone), lost, lost > rules.max_removed_share * len(words(text))
+
+
+def test_removal_equals_counting_each_line_in_each_host(spark):
+    chance = random.Random(6)
+
+    def line():
+        name = "abcdefghijklmnopqrstuvwxyz"[min(int(chance.expovariate(0.15)), 25)]
+        parts = [chance.choice([name, name.upper()]), str(chance.randrange(500)), *name * (ord(name) % 4)]
+        return chance.choice([" ", "  ", "\t"]).join(parts) if chance.random() < 0.9 else " "
+
+    hosts = chance.choices(["large", "small", None], [10, 1, 3], k=200)
+    rows = [(n, "\n".join(line() for _ in range(chance.randint(0, 6))), host) for n, host in enumerate(hosts)]
+    rows += [(200 + n, *rows[n % 3][1:]) for n in range(90)]
+    expected = list(cleaned_by_counting(rows, LineRules()))
+    assert {(lost > 0, depleted) for *_, lost, depleted in expected} == {(False, False), (True, False), (True, True)}
+
+    cleaned = remove_frequent_lines(frame(spark, rows, DOCUMENTS))
+    assert rows_of(cleaned.select("doc_id", "clean_text", "removed_lines", "removed_words", "depleted")) == expected

@@ -1,9 +1,10 @@
 """Weighted fair queueing against sharing out by hand."""
 
 import random
-from collections import Counter
+from collections import Counter, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from geopadron.llm.mixing import Mixture, fixed_weights
 from geopadron.llm.queries import standard_mixture
@@ -73,3 +74,26 @@ def test_different_texts_with_a_null_or_shared_id_are_taken_one_by_one(spark):
     mix = Mixture(frame(spark, rows, DOCUMENTS), fixed_weights({"a": 3, "b": 1}), budget=160)
     assert rows_of(mix.allocation().groupBy("source").sum("taken")) == [("a", 120), ("b", 40)]
     assert rows_of(mix.documents().drop("position").distinct().groupBy("source").count()) == [("a", 60), ("b", 20)]
+
+
+def test_the_order_is_that_of_a_plain_fair_queue(spark):
+    chance, weights = random.Random(3), {"a": 3, "b": 1, "rare": 5, None: 2}
+    sources = chance.choices(list(weights), [5, 9, 1, 3], k=200)
+    docs = frame(spark, [(n, "w " * chance.randint(1, 9), source) for n, source in enumerate(sources)], DOCUMENTS)
+    copies = docs.withColumn("epoch", F.expr("explode(sequence(1, 2))"))
+    queues = {source: deque() for source in weights}
+    for copy in copies.selectExpr("*", "xxhash64(7, epoch, source, doc_id, xxhash64(text)) AS draw").collect():
+        queues[copy.source].append((copy.epoch, copy.draw, copy.doc_id, len(words(copy.text))))
+    queues = {source: deque(sorted(queue)) for source, queue in queues.items()}
+
+    served, expected = Counter(), []
+    while served.total() <= 1_200:
+        heads = {source: queue[0] for source, queue in queues.items() if queue}
+        source = min(heads, key=lambda name: ((served[name] + heads[name][-1]) / weights[name], heads[name]))
+        *_, doc_id, size = queues[source].popleft()
+        served[source] += size
+        expected.append(doc_id)
+    assert not queues["rare"]
+
+    mixed = Mixture(docs, fixed_weights(weights), budget=1_200, max_epochs=2, seed=7).documents()
+    assert rows_of(mixed.select("position", "doc_id")) == list(enumerate(expected[:-1], start=1))
