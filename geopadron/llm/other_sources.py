@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from geopadron.llm.blocks import Blocks, bucket_count, look_up, per_bucket
 from geopadron.llm.frames import split_by_keys
 from geopadron.llm.passage_runs import PASSAGES, PIECES, PassageRule, compare_pieces, inside_blocks, open_pieces
-from geopadron.llm.words import bytes_of, run_lengths, run_starts, sums
-from geopadron.scaling.joins import skew_join, weighed_join
+from geopadron.llm.words import bytes_of, run_lengths, run_starts, scramble, sums
+from geopadron.scaling.joins import broadcast_limit, skew_join, weighed_join
 from geopadron.scaling.lineage import Measured, measure
 from geopadron.scaling.windows import over_groups, top_rows
 
@@ -162,35 +162,81 @@ def _rank_holders(held: DataFrame, asked: DataFrame) -> Measured:
 
 def _held(stretches: DataFrame, probes: DataFrame, reach: int) -> DataFrame:
     """(doc_id, start, offset, key, partner) wherever a probe's key is, alone or with a partner within ``reach``."""
+    alone, _ = split_by_keys(_keyed(stretches), F.col("key"), probes.where("key = partner").select("key"))
+    alone = alone.withColumn("partner", F.col("key"))
+    bridges = measure(probes.where("key != partner").groupBy("key", "partner").agg(F.max("doc_id").alias("latest")))
+    return alone.union(bridge_holders(stretches, bridges, reach)) if bridges.rows else alone
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = bytes_of(batch["shingles"])
-            keys, rows = data.view(np.int64), np.arange(len(batch)).repeat(np.diff(offsets) // 8)
-            keys = pa.array(keys, mask=inside_blocks(keys) & inside_blocks(rows))
-            keys = pa.ListArray.from_arrays((offsets // 8).astype(np.int32), keys)
-            yield batch.drop_columns("shingles").append_column("keys", keys)
 
-    keyed = stretches.mapInArrow(listed, "doc_id long, start long, keys array<long>")
-    keyed = keyed.select(*_PIECE, F.posexplode("keys").alias("offset", "key")).where("key IS NOT NULL")
-    alone, _ = split_by_keys(keyed, F.col("key"), probes.where("key = partner").select("key"))
-    alone = alone.withColumn("partner", F.col("key"))
+def bridge_holders(stretches: DataFrame, bridges: Measured, reach: int) -> DataFrame:
+    """(doc_id, start, offset, key, partner) wherever a document before ``latest`` has a bridge (key, partner, latest).
+
+    Each end of a bridge is frequent and only the two together are rare. So bridges within the broadcast threshold
+    go to the tasks, which list nothing but true holders. More are joined by their ends, a row per shingle at most.
+    """
+    if bridges.bytes <= broadcast_limit(stretches.sparkSession):
+        find = partial(_find_bridges, bridges=bridges.frame.toArrow(), reach=reach)
+        return stretches.mapInArrow(find, "doc_id long, start long, offset int, key long, partner long")
 
-    sides = probes.where("key != partner").selectExpr("doc_id", "posexplode(array(key, partner)) AS (side, key)")
-    roles = map(F.expr, ("any(side = 0) AS opens", "any(side = 1) AS closes", "max(doc_id) AS latest"))
+    sides = bridges.frame.selectExpr("latest", "posexplode(array(key, partner)) AS (side, key)")
+    roles = map(F.expr, ("any(side = 0) AS opens", "any(side = 1) AS closes", "max(latest) AS latest"))
     uses = measure(sides.groupBy("key").agg(*roles))
-    if not uses.rows:
-        return alone
-    likely, _ = split_by_keys(keyed, F.col("key"), uses.frame.select("key"))
+    likely, _ = split_by_keys(_keyed(stretches), F.col("key"), uses.frame.select("key"))
     blocks = F.expr(f"explode(sequence(offset DIV {reach}, offset DIV {reach} + int(opens)))")
     used = weighed_join(likely, uses, "key").where("doc_id < latest").withColumn("block", blocks)
     neighbours = used.groupBy(*_PIECE, "block").agg(
         F.expr("collect_list(struct(offset, key)) FILTER (WHERE opens) AS lefts"),
         F.expr(f"collect_list(struct(offset, key)) FILTER (WHERE closes AND offset DIV {reach} = block) AS rights"),
     )
-    bridges = neighbours.where("size(rights) > 0").selectExpr("*", "inline(lefts)")
-    bridges = bridges.selectExpr("*", "inline(rights) AS (place, partner)")
-    return alone.union(bridges.where(f"place - offset BETWEEN 1 AND {reach}").select(alone.columns))
+    pairs = neighbours.where("size(rights) > 0").selectExpr("*", "inline(lefts)")
+    pairs = pairs.selectExpr("*", "inline(rights) AS (place, partner)").where(f"place - offset BETWEEN 1 AND {reach}")
+    held = weighed_join(pairs, bridges, ["key", "partner"]).where("doc_id < latest")
+    return held.select(*_PIECE, "offset", "key", "partner")
+
+
+def _find_bridges(batches: Iterator[pa.RecordBatch], bridges: pa.Table, reach: int) -> Iterator[pa.RecordBatch]:
+    def name_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return scramble(left.astype(np.uint64)).view(np.int64) + right
+
+    *ends, latest = (bridges[column].to_numpy() for column in ("key", "partner", "latest"))
+    names, order = np.unique(name_of(*ends), return_index=True)
+    openers, closers, latest = *map(np.unique, ends), latest[order]
+    for batch in batches:
+        keys, rows, is_inside = _keys_of(batch)
+        docs, starts = (batch[column].to_numpy() for column in _PIECE)
+        lefts, rights = (found[~is_inside[found]] for found, _ in (look_up(keys, openers), look_up(keys, closers)))
+        closing_row = np.full(len(keys) + reach, -1)
+        closing_row[rights] = rows[rights]
+        held = []
+        for step in range(1, reach + 1):
+            near = lefts[closing_row[lefts + step] == rows[lefts]]
+            found, places = look_up(name_of(keys[near], keys[near + step]), names)
+            held.append(near[found][docs[rows[near[found]]] < latest[places]] + [[0], [step]])
+        left, right = np.hstack(held)
+        offsets = (left - np.searchsorted(rows, rows[left])).astype(np.int32)
+        columns = [docs[rows[left]], starts[rows[left]], offsets, keys[left], keys[right]]
+        yield pa.record_batch(columns, [*_PIECE, "offset", "key", "partner"])
+
+
+def _keyed(stretches: DataFrame) -> DataFrame:
+    """(doc_id, start, offset, key) for every shingle that is not inside a block of one repeated word."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, rows, is_inside = _keys_of(batch)
+            bounds = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(bounds, pa.array(keys, mask=is_inside))
+            yield batch.drop_columns("shingles").append_column("keys", lists)
+
+    keyed = stretches.mapInArrow(listed, "doc_id long, start long, keys array<long>")
+    return keyed.select(*_PIECE, F.posexplode("keys").alias("offset", "key")).where("key IS NOT NULL")
+
+
+def _keys_of(stretches: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of all stretches end to end, the row of each, and whether it is inside a block."""
+    data, offsets = bytes_of(stretches["shingles"])
+    keys, rows = data.view(np.int64), np.arange(len(stretches)).repeat(np.diff(offsets) // 8)
+    return keys, rows, inside_blocks(keys) & inside_blocks(np.r_[-1, rows, -1])[1:-1]
 
 
 def _meet(probes: DataFrame, holders: Measured, tile: int) -> DataFrame:
