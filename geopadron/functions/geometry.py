@@ -132,6 +132,21 @@ def edge_distance_m(lat: str = "lat", lon: str = "lon") -> Column:
     return F.expr(f"{METRES_PER_DEGREE}D * hypot({start_x} + {along} * {run}, {start_y} + {along} * {rise})")
 
 
+def edge_gap_sql(one: str, other: str) -> str:
+    """SQL for the distance in the plane between two edge structs that do not cross: from an end to the other edge."""
+
+    def from_end(edge: str, x: str, y: str) -> str:
+        east, north = f"({x} - {edge}.x1)", f"({y} - {edge}.y1)"
+        run, rise = f"({edge}.x2 - {edge}.x1)", f"({edge}.y2 - {edge}.y1)"
+        foot = f"try_divide({east} * {run} + {north} * {rise}, {run} * {run} + {rise} * {rise})"
+        along = f"least(greatest({foot}, 0), 1)"
+        return f"hypot({east} - {along} * {run}, {north} - {along} * {rise})"
+
+    both_ways = (one, other), (other, one)
+    gaps = (from_end(edge, f"{ends}.x{end}", f"{ends}.y{end}") for edge, ends in both_ways for end in (1, 2))
+    return f"least({', '.join(gaps)})"
+
+
 def ground_area_km2(geometry: str = "geometry") -> Column:
     """Outlines minus holes, measured on a cylindrical equal-area map of the sphere."""
     following = "ring[(i + 1) % size(ring)]"

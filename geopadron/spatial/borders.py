@@ -1,4 +1,4 @@
-"""Distances from points to the borders of zones."""
+"""Distances from points, and from outlines, to the borders of zones."""
 
 from __future__ import annotations
 
@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from geopadron.functions import geometry
 from geopadron.scaling.joins import skew_join
+from geopadron.scaling.lineage import materialize
 from geopadron.scaling.windows import first_rows
-from geopadron.spatial.grid import BoxIndex
+from geopadron.spatial.grid import BoxIndex, pairs_by_size
+from geopadron.spatial.neighbours import best_targets
 from geopadron.spatial.zones import without_copies
 
 MILLIMETRE = 0.001
+# More than rounding can move a coordinate by.
+ROUNDING_DEGREES = 1e-12
 
 
 def nearest_zone(points: DataFrame, zones: DataFrame, reach_m: float) -> DataFrame:
@@ -38,6 +42,36 @@ def near_own_border(points: DataFrame, zones: DataFrame, reach_m: float) -> Data
     return skew_join(points, close, key)
 
 
+def nearest_outlines(queries: DataFrame, targets: DataFrame, tie: float = 0.0) -> DataFrame:
+    """(query, target, distance) for the targets nearest to each query, or at most ``tie`` farther, at any distance.
+
+    Outlines are given as rows (query, edge) and (target, edge), and those of the two sides may touch but not cross.
+    Distances are in degrees, in the plane of longitude and latitude. The nearest two vertices bound a query's
+    distance, so only the edges within that reach are measured.
+    """
+    corners = _corners(queries, "struct(query AS outline, edge.x1, edge.y1) AS query", "double('inf') AS reach")
+    closest = best_targets(corners, _corners(targets, "struct(edge.x1, edge.y1) AS target"))
+    reach = F.expr(f"min(hypot(query.x1 - target.x1, query.y1 - target.y1)) + {tie + ROUNDING_DEGREES}D AS reach")
+    reaching = skew_join(queries, closest.groupBy(F.col("query.outline").alias("query")).agg(reach), "query")
+
+    def boxed(edges: DataFrame, key: str, margin: str) -> DataFrame:
+        box = geometry.edge_box(margin, margin).alias("box")
+        return materialize(edges.select("*", "edge.*").select(key, "edge", box))
+
+    own, other = boxed(reaching, "query", "reach"), boxed(targets, "target", "0")
+    apart = f"{geometry.edge_gap_sql('small.edge', 'large.edge')} AS distance"
+    near = pairs_by_size(own, other, "true").selectExpr("small.query", "large.target", apart)
+    near = near.union(pairs_by_size(other, own, "false").selectExpr("large.query", "small.target", apart))
+    near = materialize(near.groupBy("query", "target").agg(F.min("distance").alias("distance")))
+    rated = skew_join(near, near.groupBy("query").agg(F.min("distance").alias("least")), "query")
+    return rated.where(F.col("distance") <= F.col("least") + tie).drop("least")
+
+
+def _corners(edges: DataFrame, *columns: str) -> DataFrame:
+    """The distinct first vertices of edges, as points of a plane in one block."""
+    return materialize(edges.selectExpr(*columns, "0 AS block", "edge.x1 AS x", "edge.y1 AS y", "0D AS z").distinct())
+
+
 def _border_distances(points: DataFrame, zones: DataFrame, reach_m: float, by: Sequence[str] = ()) -> DataFrame:
     """(lat, lon, zone_pos, zone_id, distance) for the zones that have an edge within reach of a point."""
     margin_y = f"{(reach_m + MILLIMETRE) / geometry.METRES_PER_DEGREE}D"

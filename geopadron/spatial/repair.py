@@ -4,6 +4,7 @@
 2. A probe just beside each segment, on either side, finds the zone that holds the ground there.
    The first zone with a section number wins, so no point that had a section changes it.
 3. Vacant ground goes to the zone that has the longest border with it, and a vacant island to the nearest.
+   Both are measured in the plane of longitude and latitude, and the first zone wins a tie.
 4. The segments between different owners are chained into each zone's new rings.
 
 Ground is vacant if only the territory or a shape without a section number covers it. Where no outline of
@@ -26,14 +27,16 @@ from geopadron.functions.geometry import side_sql
 from geopadron.scaling.components import connected_components
 from geopadron.scaling.joins import skew_join
 from geopadron.scaling.lineage import materialize, measure
+from geopadron.spatial.borders import nearest_outlines
 from geopadron.spatial.grid import touching_pairs
-from geopadron.spatial.neighbours import nearest_within
 from geopadron.spatial.validation import crossing_sql
 from geopadron.spatial.zones import ZoneIndex, without_copies
 
 # Vertices are snapped to a grid of about 0.1 mm, so that all shapes agree on where a crossing lies.
 GRID = 2.0**-30
 PROBE_OFFSET = GRID / 256
+# Lengths and distances within 1e-9 degrees tie, and snapping their ends must not part them.
+TIE = 1e-9 + 3 * GRID
 # The owner of vacant ground, which comes after every zone.
 VACANT = 2**63 - 1
 
@@ -194,19 +197,22 @@ def _with_enclosed_gaps(sides: DataFrame) -> DataFrame:
 
 def _hand_out(sides: DataFrame) -> DataFrame:
     """Give each patch of vacant ground to a zone."""
-    owned = sides.where(f"owner < {VACANT}").select("edge", "owner")
+    owned = sides.where(f"owner < {VACANT}")
     shore = _patches(sides.where(f"owner = {VACANT} AND NOT owner <=> neighbour"))
-    lengths = shore.groupBy("patch", "neighbour").agg(F.expr(f"sum({_snap(_LENGTH)}) AS length"))
-    longest = F.expr("(min(struct(-length, neighbour)) FILTER (WHERE neighbour IS NOT NULL)).neighbour AS owner")
-    heirs = measure(lengths.groupBy("patch").agg(longest), islands=F.expr("count_if(owner IS NULL)"))
-    if heirs.metrics["islands"]:
-        corner = geometry.space_coordinates("edge.y1", "edge.x1")
-        coasts = skew_join(shore, heirs, "patch").where("owner IS NULL").groupBy("patch").agg(F.min("edge"))
-        posts = owned.groupBy(F.struct("edge.x1", "edge.y1").alias("edge")).agg(F.min("owner").alias("target"))
-        queries, targets = (materialize(rows.withColumns(corner)) for rows in (coasts.toDF("query", "edge"), posts))
-        nearest = nearest_within(queries, targets, math.pi * geometry.EARTH_RADIUS_M).groupBy("query").min("target")
-        heirs = heirs.frame.where("owner IS NOT NULL").union(nearest)
-    return _both_sides(owned.union(skew_join(shore, heirs, "patch").select("edge", "owner")))
+    bordered = shore.where("neighbour IS NOT NULL").groupBy("patch", F.col("neighbour").alias("owner"))
+    heirs = materialize(_cheapest(bordered.agg(F.expr(f"-sum({_LENGTH}) AS cost"))))
+    coasts = measure(skew_join(shore, heirs, "patch", "left_anti").selectExpr("patch AS query", "edge"))
+    if coasts.rows:
+        borders = owned.where("NOT owner <=> neighbour").selectExpr("owner AS target", "edge")
+        heirs = heirs.union(_cheapest(nearest_outlines(coasts.frame, borders, TIE).toDF("patch", "owner", "cost")))
+    return _both_sides(owned.select("edge", "owner").union(skew_join(shore, heirs, "patch").select("edge", "owner")))
+
+
+def _cheapest(bids: DataFrame) -> DataFrame:
+    """(patch, owner) from bids (patch, owner, cost): the first zone among those that tie with the least cost."""
+    bids = materialize(bids)
+    rated = skew_join(bids, bids.groupBy("patch").agg(F.min("cost").alias("least")), "patch")
+    return rated.where(F.col("cost") <= F.col("least") + TIE).groupBy("patch").agg(F.min("owner").alias("owner"))
 
 
 def _assemble(borders: pd.DataFrame) -> pd.DataFrame:

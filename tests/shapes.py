@@ -39,6 +39,18 @@ def common_area(*shapes, lines=4_000):
     return float(widths[inside[:, :-1] == 2 ** len(tables) - 1].sum() * (north - south) / lines)
 
 
+def distance_between(one, other):
+    """The distance between the outlines of two shapes that lie apart, with points as complex numbers."""
+
+    def gaps(vertices, edges):
+        for x1, y1, x2, y2 in edges_of(edges):
+            start, span = complex(x1, y1), complex(x2 - x1, y2 - y1)
+            for offset in (complex(x, y) - start for x, y, *_ in edges_of(vertices)):
+                yield abs(offset - span * min(max((offset / span).real, 0), 1))
+
+    return min(*gaps(one, other), *gaps(other, one))
+
+
 def star(chance, x, y, radius, vertices):
     """A ring without crossings around a centre, left unclosed."""
     angles = (math.tau * (n + 0.8 * chance.random()) / vertices for n in range(vertices))

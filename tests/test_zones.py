@@ -12,12 +12,12 @@ from geopadron.plans import zones as plans
 from geopadron.plans.inputs import former_layer
 from geopadron.plans.statements import with_parts
 from geopadron.sources.tables import read_table
-from geopadron.spatial.borders import nearest_zone
+from geopadron.spatial.borders import nearest_outlines, nearest_zone
 from geopadron.spatial.overlay import area_weights, zone_overlaps
 from geopadron.spatial.repair import repair_layer
 from geopadron.spatial.validation import defective_zones, nearby_edges, validate_zones
 from geopadron.spatial.zones import ZoneIndex, point_in_zone
-from tests.shapes import common_area, is_inside, scribble, star
+from tests.shapes import common_area, distance_between, edges_of, is_inside, scribble, star
 from tests.support import ZONES, assert_same_rows, duck, frame, layer_of, rectangle, rows_of
 
 POINTS = "lon double, lat double"
@@ -230,6 +230,35 @@ def test_repair_covers_the_territory_with_numbered_zones_and_spares_its_lakes(sp
     assert rows_of(repaired.dropped) == [(1, "no section number"), (4, "keeps no ground")]
 
 
+def test_islands_go_to_the_nearest_border_and_ties_to_the_first_zone(spark):
+    shapes = [
+        [[rectangle(0, 0, 20, 1)]],
+        [[rectangle(9, 6, 11, 7)]],
+        [[rectangle(30, 0, 31, 0.7)]],
+        [[[[32, 0], [33, 0], [33, 0.7], *([32, 0.7 - n / 10] for n in range(7))]]],
+    ]
+    # Nearest to the middle of a long border; touching at a corner; as far from two zones; as long a border with two.
+    land = rectangle(9, 2, 11, 3), rectangle(11, 7, 12, 8), rectangle(31.25, 3, 31.75, 4), rectangle(31, 0, 32, 0.7)
+    territory = frame(spark, [([[ring]],) for ring in land], f"geometry {GEOMETRY_TYPE}")
+    repaired = repair_layer(layer_of(spark, shapes), territory).zones
+    areas = {row.zone_pos: common_area(row.geometry) for row in repaired.collect()}
+    assert areas == pytest.approx({1: 20 + 2, 2: 2 + 1, 3: 0.7 + 0.5 + 0.7, 4: 0.7}, abs=2e-2)
+
+
+def test_nearest_outlines_equal_measuring_all_edges(spark):
+    def outlines(shapes, key):
+        rows = [(number, edge) for number, shape in enumerate(shapes) for edge in edges_of(shape)]
+        return frame(spark, rows, f"{key} long, edge struct<x1: double, y1: double, x2: double, y2: double>")
+
+    chance = random.Random(9)
+    places = [(70, -40), *chance.sample(list(product(range(0, 24, 3), repeat=2)), 40)]
+    shapes = [[[star(chance, x, y, chance.uniform(0.1, 1.4), chance.choice([3, 4, 30]))]] for x, y in places]
+    queries, targets = shapes[:15], shapes[15:]
+    nearest = [min((distance_between(own, other), n) for n, other in enumerate(targets)) for own in queries]
+    found = nearest_outlines(outlines(queries, "query"), outlines(targets, "target"))
+    assert_same_rows(found, [(query, target, distance) for query, (distance, target) in enumerate(nearest)])
+
+
 def test_only_a_shape_that_cannot_be_untangled_is_given_up(spark, monkeypatch):
     def endless_contacts(edges):
         return edges.where("edge.x1 = 5").selectExpr("edge", "array(struct(0D along, edge.x1 x, edge.y1 y)) AS stops")
