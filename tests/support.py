@@ -1,9 +1,10 @@
 """Builders and comparisons shared by the tests. All names, ids and contacts in the tests are made up."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -106,3 +107,23 @@ def settings(spark, values):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def shuffle_meter(spark):
+    """Afterwards, ``bytes`` is the size of the shuffle files that the block has added to the local disk."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files():
+        return {path for folder in disk.localDirs() for path in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+    before, meter = files(), SimpleNamespace(bytes=0)
+    yield meter
+    for path in files() - before:
+        with suppress(FileNotFoundError):
+            meter.bytes += path.stat().st_size
+
+
+def noise_sql(length):
+    """SQL for a text of about this length that differs for each ``id`` and does not compress in a shuffle."""
+    return f"array_join(transform(sequence(1, {length // 64}), n -> sha2(concat(id, ':', n), 256)), '')"
