@@ -3,6 +3,9 @@
 An address gives clues of many kinds, from its stretch of street to its postal code. The model is a
 table of which sections each clue was seen with, and the clues of an address vote. It is learned by
 one aggregation and applied by joins, so it can hold any number of sections.
+
+A clue like CENTRO has ever more addresses and ever more sections. Those are never paired: the votes
+of such a *broad* clue are looked up only for the few sections that can win, which gives the same guess.
 """
 
 from __future__ import annotations
@@ -11,12 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopadron.functions.text import joined_key_sql
-from geopadron.scaling.joins import skew_join
-from geopadron.scaling.lineage import evaluated_once, materialize
-from geopadron.scaling.windows import first_rows
+from geopadron.scaling.joins import SAMPLE_FRACTION, skew_join, weighed_join
+from geopadron.scaling.lineage import Measured, evaluated_once, materialize, measure
+from geopadron.scaling.windows import top_rows
 
 # A clue stays out of the vote where one that is more than this many times as narrow is known.
 BACK_OFF = 32
+# A clue that was seen with more sections is broad.
+MAX_LISTED_SECTIONS = 32
 
 # What each kind of clue is made of, and the weight of its vote: the narrower the place, the more it counts.
 CLUES = (
@@ -55,24 +60,26 @@ def guess_sections(addresses: DataFrame, model: DataFrame) -> DataFrame:
     A known section means that the model learned from this address. Its own counts are subtracted
     first, which gives the guess of a model learned from all the others (leave-one-out).
     """
-    totals = model.groupBy("clue").agg(F.sum("count").alias("seen"))
-    others = F.expr("seen - int(known_section IS NOT NULL)")
-    known = skew_join(_clues(addresses), totals, "clue").withColumn("seen", others).where("seen > 0")
-    # Broad clues have the most sections and say the least, so leaving them for last keeps the join small.
-    narrowest = F.max("weight").over(Window.partitionBy("address"))
-    voting = materialize(known.withColumn("narrowest", narrowest).where(f"weight * {BACK_OFF} >= narrowest"))
-    votes = (
-        skew_join(voting, model, "clue", many_to_many=True)
-        .withColumn("count", F.expr("count - int(section <=> known_section)"))
-        .where("count > 0")
-        .groupBy("address", "section")
-        .agg(F.expr("sum(bigint(1e6 * weight * count / (seen + 0.5))) AS votes"))
+    voters = materialize(addresses.withColumn("voter", F.monotonically_increasing_id()))
+    extent = map(F.expr, ("count(*) AS sections", "sum(count) AS seen", "max(count) AS most"))
+    broad = measure(model.groupBy("clue").agg(*extent).where(F.col("sections") > MAX_LISTED_SECTIONS))
+    ballots = materialize(_ballots(voters, skew_join(model, broad, "clue", "left_anti"), broad.frame))
+    votes = ballots.selectExpr("voter", "inline(tally)").selectExpr("*", "votes AS turnout")
+    if broad.rows:
+        broad_model = skew_join(model, broad, "clue", "left_semi")
+        votes = votes.union(_broad_votes(ballots.where("size(broad) > 0"), broad_model))
+    counted = (
+        votes.repartition("voter")
+        .groupBy("voter", "section")
+        .agg(F.expr("sum(votes) AS votes"), F.expr("sum(turnout) AS turnout"))
+        .groupBy("voter")
+        .agg(
+            F.expr("min(nvl2(votes, struct(-votes, section), NULL)).section AS predicted_section"),
+            # The added constant is a vote for "somewhere else", which keeps guesses from vague clues modest.
+            F.expr("max(votes) / (sum(turnout) + 5e5) AS confidence"),
+        )
     )
-    # The added constant is a vote for "somewhere else", which keeps guesses from vague clues modest.
-    shares = votes.selectExpr("*", "votes / (sum(votes) OVER (PARTITION BY address) + 5e5) AS confidence")
-    best = first_rows(shares, ["address"], [F.desc("votes"), "section"])
-    guesses = best.selectExpr("address", "section AS predicted_section", "confidence")
-    return addresses.join(guesses, "address", "left").fillna(0.0, "confidence")
+    return voters.join(counted, "voter", "left").drop("voter").fillna(0.0, "confidence")
 
 
 def guess_accuracy(guesses: DataFrame) -> DataFrame:
@@ -84,14 +91,93 @@ def guess_accuracy(guesses: DataFrame) -> DataFrame:
     )
 
 
-def _clues(addresses: DataFrame) -> DataFrame:
-    """(address, known_section, clue, weight) for each kind of clue that an address has all the parts of."""
+def _votes(count: str) -> str:
+    return f"bigint(1e6 * weight * ({count}) / (seen + 0.5D))"
+
+
+def _ballots(voters: DataFrame, narrow_model: DataFrame, broad: DataFrame) -> DataFrame:
+    """Per voter the ``tally`` of its narrow clues, its ``broad`` ones, broadest first, and the most they can add."""
+    listed = F.expr("sum(count) AS seen"), F.expr("collect_list(struct(section, count)) AS listed")
+    described = narrow_model.groupBy("clue").agg(*listed).unionByName(broad, allowMissingColumns=True)
+    sizes = _clues(voters.sample(SAMPLE_FRACTION, seed=0)).withColumn("records", F.lit(1 / SAMPLE_FRACTION))
+    others = F.expr("seen - int(known_section IS NOT NULL)")
+    known = skew_join(_clues(voters, "voter"), described, "clue", sizes=sizes).withColumn("seen", others)
+    if_broad = "nvl2(sections, struct(sections, clue, seen, weight), NULL) AS broad"
+    return (
+        known.where("seen > 0")
+        .selectExpr("voter", "known_section", "weight", "seen", "most", "listed", if_broad)
+        .withColumn("narrowest", F.max("weight").over(Window.partitionBy("voter")))
+        .where(f"weight * {BACK_OFF} >= narrowest")
+        .selectExpr("*", "inline_outer(listed)")
+        .withColumn("count", F.expr("count - int(section <=> known_section)"))
+        .where("count > 0 OR broad IS NOT NULL")
+        .groupBy("voter", "known_section", "section", "broad")
+        .agg(F.expr(f"sum({_votes('count')}) AS votes"), F.expr(f"sum({_votes('most')}) AS can_add"))
+        .groupBy("voter", "known_section")
+        .agg(
+            F.expr("collect_list(nvl2(votes, struct(section, votes), NULL)) AS tally"),
+            F.expr("coalesce(max(votes), 0) AS lead"),
+            F.expr("sort_array(collect_list(broad), false) AS broad"),
+            F.expr("sum(can_add) AS can_add"),
+        )
+    )
+
+
+def _broad_votes(ballots: DataFrame, model: DataFrame) -> DataFrame:
+    """(voter, section, votes, turnout): what broad clues give the sections that can win, and all sections together.
+
+    A clue votes in at most two ways, told apart by ``seen``: with and without a voter's own count.
+    """
+    uses = ballots.selectExpr("voter", "inline(broad)")
+    ways = skew_join(model, uses.select("clue", "seen", "weight").distinct(), "clue")
+    if_own = f"if(count > 1, {_votes('count - 1')}, NULL) AS if_own"
+    cast = measure(ways.selectExpr("clue", "seen", "section", f"{_votes('count')} AS votes", if_own))
+    totals = cast.frame.groupBy("clue", "seen").agg(F.sum("votes").alias("turnout"))
+    turnouts = skew_join(uses.select("voter", "clue", "seen"), totals, ["clue", "seen"])
+
+    favourites = _favourites(ballots.where("can_add >= lead"), cast)
+    within_reach = "filter(tally, one -> one.votes + can_add >= lead).section"
+    # The voter's own section is always looked up, since its own count has to come off the turnout.
+    hopeful = f"array_distinct(concat({within_reach}, coalesce(favourites, array()), array(known_section)))"
+    asking = (
+        ballots.join(favourites, "voter", "left")
+        .selectExpr("voter", "known_section", "broad", f"explode({hopeful}) AS section")
+        .where("section IS NOT NULL")
+        .selectExpr("voter", "section", "section <=> known_section AS is_own", "inline(broad)")
+    )
+    found = skew_join(materialize(asking.drop("sections", "weight")), cast, ["clue", "seen", "section"])
+    votes = "if(is_own, if_own, votes)"
+    given = found.selectExpr("voter", "section", f"{votes} AS votes", f"coalesce({votes}, 0) - votes AS turnout")
+    return given.union(turnouts.selectExpr("voter", "NULL", "NULL", "turnout"))
+
+
+def _favourites(ballots: DataFrame, cast: Measured) -> DataFrame:
+    """(voter, favourites): the sections that could win by broad clues alone.
+
+    Take the last broad clue that votes for such a winner. Among that clue's sections, the winner leads in the votes
+    of the *panel* of clues up to it, or is second to the voter's own section. So a panel goes through the sections
+    of its least broad clue only, and only once for all voters that share it.
+    """
+    panels = ballots.selectExpr("voter", "explode(transform(broad, (last, i) -> slice(broad, 1, i + 1))) AS members")
+    panels = panels.withColumn("panel", F.xxhash64("members"))
+    last = (f"element_at(members, -1).{name} AS {name}" for name in ("clue", "seen"))
+    distinct = panels.select("panel", "members").distinct().selectExpr("*", *last)
+    running = skew_join(cast.frame.select("clue", "seen", "section"), distinct, ["clue", "seen"], many_to_many=True)
+    asking = running.selectExpr("panel", "section", "inline(members)")
+    rated = weighed_join(asking, cast, ["clue", "seen", "section"]).groupBy("panel", "section")
+    leading = top_rows(rated.agg(F.sum("votes").alias("votes")), ["panel"], [F.desc("votes"), "section"], 2, "place")
+    offered = skew_join(panels.select("voter", "panel"), leading.select("panel", "section"), "panel")
+    return offered.groupBy("voter").agg(F.collect_set("section").alias("favourites"))
+
+
+def _clues(addresses: DataFrame, *kept: str) -> DataFrame:
+    """(``kept`` columns, known_section, clue, weight) for each kind of clue that an address has all the parts of."""
     parts = (
-        addresses.selectExpr("address", "known_section", "split(address, ', ') AS with_town")
-        .selectExpr("address", "known_section", "slice(with_town, 1, greatest(size(with_town) - 2, 0)) AS pieces")
+        addresses.selectExpr(*kept, "known_section", "split(address, ', ') AS with_town")
+        .selectExpr(*kept, "known_section", "slice(with_town, 1, greatest(size(with_town) - 2, 0)) AS pieces")
         .selectExpr("*", r"filter(pieces, (piece, i) -> piece RLIKE r'^[A-Z]{3}(?!\.)' OR i = 0) AS names")
         .selectExpr(
-            "address",
+            *kept,
             "known_section",
             "get(names, 0) AS street",
             "substring_index(get(names, 0), ' ', -1) AS last_word",
@@ -104,5 +190,5 @@ def _clues(addresses: DataFrame) -> DataFrame:
         f"struct({joined_key_sql(kind, made_of)} AS clue, {weight}D AS weight)"
         for kind, (made_of, weight) in enumerate(CLUES)
     )
-    clues = evaluated_once(parts).selectExpr("address", "known_section", f"inline(array({kinds}))")
+    clues = evaluated_once(parts).selectExpr(*kept, "known_section", f"inline(array({kinds}))")
     return clues.where("clue IS NOT NULL").withColumn("clue", F.xxhash64("clue"))
