@@ -73,18 +73,23 @@ def recover_unplaced(
     middle of the directory's entries at that level. Other records stay as they are, marked main_job if they have
     a section and none otherwise. An address that names only the town is never tried: any section would mislead.
     """
-    keyed, is_unplaced = placed.withColumn("_home", F.struct(*_HOME_COLUMNS)), F.col("seccion_electoral").isNull()
-    homes = materialize(keyed.where(is_unplaced).select("_home").distinct())
-    tried = homes.select("_home", "_home.*").where(F.col(ADDRESS) != rules.bare_address)
-    points = materialize(_candidate_points(tried, resolver, providers, gazetteer, rules))
-    usable = zones.place(points, ["_home", "step"]).where("seccion_electoral IS NOT NULL")
+    is_due = F.col("seccion_electoral").isNull() & F.coalesce(F.col(ADDRESS) != rules.bare_address, F.lit(False))
+    due = placed.where(is_due).withColumn("_pieces", F.struct(*_HOME_COLUMNS))
+    counted = due.groupBy("_pieces").agg(F.count("*").alias("records"))
+    homes = materialize(counted.withColumn("_home", F.monotonically_increasing_id()))
+    points = materialize(_candidate_points(homes.select("_home", "_pieces.*"), resolver, providers, gazetteer, rules))
+    # Many homes are offered the same point, such as the middle of their street.
+    spots = zones.place(materialize(points.select("lat", "lon").distinct()), ["lat", "lon"])
+    usable = skew_join(points, spots.where("seccion_electoral IS NOT NULL").drop("zone_pos"), ["lat", "lon"])
     best = "struct(lat AS latitud, lon AS longitud, seccion_electoral, placed_by) AS _best"
-    joined = skew_join(keyed, first_rows(usable, ["_home"], ["step"]).selectExpr("_home", best), "_home", "left")
+    winners = first_rows(usable, ["_home"], ["step"]).join(homes, "_home").selectExpr("_pieces", best)
+    joined = skew_join(due, winners, "_pieces", "left", sizes=homes)
 
-    is_recovered = is_unplaced & F.col("_best").isNotNull()
-    moved = {name: F.when(is_recovered, F.col("_best")[name]).otherwise(F.col(name)) for name in LOCATION_COLUMNS}
-    origin = F.when(is_recovered, F.col("_best.placed_by")).when(is_unplaced, "none").otherwise(ALREADY_PLACED)
-    return joined.withColumns({**moved, "placed_by": origin}).drop("_home", "_best")
+    moved = {name: F.nvl2("_best", F.col("_best")[name], name) for name in LOCATION_COLUMNS}
+    tried = joined.withColumns({**moved, "placed_by": F.expr("coalesce(_best.placed_by, 'none')")})
+    # All other records are passed on without a shuffle.
+    origin = F.nvl2("seccion_electoral", F.lit(ALREADY_PLACED), F.lit("none"))
+    return placed.where(~is_due).withColumn("placed_by", origin).unionByName(tried.drop("_pieces", "_best"))
 
 
 def _candidate_points(
@@ -99,7 +104,7 @@ def _candidate_points(
         lambda: resolve_in_cascade(addresses, resolver, providers),
         lambda: match_gazetteer(addresses, gazetteer),
         lambda: interpolate_houses(homes, gazetteer, rules),
-        lambda: geocode_by_level(homes, gazetteer),
+        lambda: geocode_by_level(homes.drop(ADDRESS), gazetteer),
     )
     steps = {
         "'provider'": addressed.join(answered, "address"),

@@ -38,6 +38,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr("geopadron.scaling.joins.SAMPLE_FRACTION", 0.5)
     monkeypatch.setattr("geopadron.scaling.joins.MIN_ROWS_PER_SALT", 5)
     monkeypatch.setattr("geopadron.scaling.windows.MIN_CHUNK_ROWS", 5)
+    monkeypatch.setattr("geopadron.operators.word_overlap.MAX_TEXTS_PER_TASK", 20)
     monkeypatch.setattr("geopadron.spatial.neighbours.LEAF_SIZE", 4)
     monkeypatch.setattr("geopadron.operators.edit_distance.MAX_TEXTS_PER_KEY", 6)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
