@@ -19,13 +19,15 @@ from geopadron.operators.resolvers import Provider, reply_status
 from geopadron.rules import DEFAULT_RULES, Rules
 from geopadron.scaling.lineage import materialize
 from geopadron.schema import CLEAN_COLUMNS
-from geopadron.session import concurrently
+from geopadron.session import concurrently, task_count
 from geopadron.sources.buckets import BucketedTable
 from geopadron.sources.commits import OutputFolder
 
 ENROLMENTS_TABLE = "enrolments"
 CACHE_TABLE = "geocode_cache"
 QUARANTINE_TABLE = "quarantine"
+# Fewer rows in one split are done sooner than they are shared out.
+MIN_ROWS_TO_SHARE = 20_000
 
 _ENROLMENT_KEY = ("ID_PERSONA", "NOMBRE_PROGRAMA", "ANO_PROGRAMA")
 
@@ -80,19 +82,25 @@ def pending_years(
 
     A ``cumulative`` batch has all earlier years too. The label starts with the year and holds a checksum of the
     batch's keys, so one that has gained rows comes again. A new store gets one empty batch if there are no rows,
-    so that its table exists.
+    so that its table exists. In a table stored in order of arrival a year fills only a few splits; such a batch
+    is shared among all cores.
     """
-    years = sorted(rows.groupBy(F.year(time)).agg(F.count("*"), F.bit_xor(F.xxhash64(key))).collect())
+    located = rows.select(F.year(time).alias("year"), F.spark_partition_id().alias("split"), key)
+    splits = located.groupBy("year", "split").agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64(key)).alias("keys"))
+    years = sorted(splits.groupBy("year").agg(F.sum("rows"), F.bit_xor("keys"), F.max("rows")).collect())
     if cumulative:
-        years = list(accumulate(years, lambda earlier, own: (own[0], earlier[1] + own[1], earlier[2] ^ own[2])))
+        years = list(accumulate(years, lambda a, b: (b[0], a[1] + b[1], a[2] ^ b[2], max(a[3], b[3]))))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     done = {commit.label for commit in store.commits()}
     if not years and not done:
         yield "empty", rows
-    for year, count, checksum in years:
+    for year, count, checksum, fullest in years:
         if (label := f"{year}_{count}_{checksum % 2**64:X}") not in done:
             # A range, unlike year(), is pushed down to the files.
             batch = rows.where(f"{time} < make_date({year + 1}, 1, 1)")
-            yield label, batch if cumulative else batch.where(f"{time} >= make_date({year}, 1, 1)")
+            batch = batch if cumulative else batch.where(f"{time} >= make_date({year}, 1, 1)")
+            is_uneven = fullest > max(1.5 * count / cores, MIN_ROWS_TO_SHARE)
+            yield label, batch.repartition(task_count(rows.sparkSession), key) if is_uneven else batch
 
 
 def _merge(
