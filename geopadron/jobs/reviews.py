@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geopadron.functions.geometry import usable_point
 from geopadron.jobs.registry import REGISTRY_TABLE, Coverage, report_coverage, store_records
-from geopadron.scaling.joins import skew_join, weighed_join
+from geopadron.scaling.joins import skew_join, sparse_join
 from geopadron.scaling.lineage import materialize
 from geopadron.scaling.windows import first_rows
 from geopadron.sources.commits import OutputFolder
@@ -51,7 +51,7 @@ def move_confirmed(placed: DataFrame, reviews: DataFrame, gazetteer: DataFrame,
         "seccion_electoral": "nvl2(_move, _move.seccion_electoral, seccion_electoral)",
         "previous_section": "seccion_electoral",
     }
-    joined = weighed_join(placed, moves, "record_id", "left")
+    joined = sparse_join(placed, moves, "record_id")
     return joined.withColumns({name: F.expr(value) for name, value in corrected.items()}).drop("_move")
 
 
