@@ -41,6 +41,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr("geopadron.operators.word_overlap.MAX_TEXTS_PER_TASK", 20)
     monkeypatch.setattr("geopadron.spatial.neighbours.LEAF_SIZE", 4)
     monkeypatch.setattr("geopadron.operators.edit_distance.MAX_TEXTS_PER_KEY", 6)
+    monkeypatch.setattr("geopadron.operators.edit_distance.MAX_TEXTS_PER_BLOCK", 6)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
