@@ -13,6 +13,7 @@ from geopadron.operators.geocoding import Locator
 from geopadron.operators.resolvers import Resolver, choose_provider
 from geopadron.rules import DEFAULT_RULES, Rules
 from geopadron.sources.commits import OutputFolder
+from geopadron.spatial.zones import ZoneIndex
 
 HISTORY_COLUMNS = ("status", "calls", "asked_in")
 
@@ -21,7 +22,7 @@ def refresh_job(
     registry: DataFrame,
     resolver: Resolver,
     providers: DataFrame,
-    zones: DataFrame,
+    zones: DataFrame | ZoneIndex,
     answers: AnswerStore,
     output: str | None = None,
     *,
@@ -35,7 +36,7 @@ def refresh_job(
     The provider, which must be listed, is asked only about addresses that ``answers`` does not hold as found or
     missed, and a call is given up after ``timeout_seconds``. Each record also gets its address's status, its calls
     in all runs and the name of the last ``run`` that asked for it. A run that is started again after a stop goes
-    on from the stored answers.
+    on from the stored answers. Runs over the same layer may share its ``ZoneIndex``.
     """
     settings = replace(choose_provider(providers, provider), timeout_seconds=timeout_seconds)
     store = OutputFolder.at(registry.sparkSession, output, REGISTRY_TABLE)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -40,14 +41,14 @@ class AnswerStore:
 
     def look_up(self, addresses: DataFrame, provider: str) -> DataFrame:
         """Add the stored columns to distinct addresses; they are null for one that was never asked."""
-        known = self._table(provider).matching(addresses)
+        known = self._table(provider).look_up(addresses)
         if known is None:
             return addresses.withColumns({name: F.lit(None).cast(kind) for name, kind in _COLUMNS.items()})
-        return addresses.join(known, "address", "left")
+        return known
 
     def add(self, answers: DataFrame, provider: str) -> None:
         """Append answers, all or none."""
-        rows = answers.select("address", *(F.col(name).cast(kind) for name, kind in _COLUMNS.items()))
+        rows = _as_stored(answers, ["address"])
         with self._own_folder(provider).commit() as commit:
             self._table(provider).add(commit, rows)
 
@@ -77,21 +78,32 @@ class RememberingResolver:
     is_lookup = True
 
     def __call__(self, addresses: DataFrame, provider: Provider) -> DataFrame:
-        addresses = measure(addresses).frame
-        is_new, has_failed = F.col("status").isNull(), (F.col("status") == "error") & (F.col("asked_in") != self.run)
-        due = self.store.look_up(addresses.select("address"), provider.name).where(is_new | has_failed)
-        due = measure(due.selectExpr("address", "coalesce(calls, 0) AS asked_before"))
-        if due.rows:
-            self._ask(due.frame, provider)
-        return self.store.look_up(addresses, provider.name).fillna(UNASKED)
-
-    def _ask(self, due: DataFrame, provider: Provider) -> None:
+        has_failed = (F.col("status") == "error") & (F.col("asked_in") != self.run)
+        is_due = F.col("status").isNull() | has_failed
+        known = measure(self.store.look_up(addresses, provider.name), due=F.count_if(is_due))
+        if not known.metrics["due"]:
+            return known.frame
+        due = known.frame.where(is_due).select(*addresses.columns, F.expr("coalesce(calls, 0) AS asked_before"))
+        if (answers := self._ask(due, known.metrics["due"], provider)) is None:
+            answers = self.store.look_up(due.drop("asked_before"), provider.name).fillna(UNASKED)
+        return known.frame.where(~is_due).unionByName(_as_stored(answers, addresses.columns))
+
+    def _ask(self, due: DataFrame, count: int, provider: Provider) -> DataFrame | None:
+        """Ask and store. If one portion has answered all ``count`` addresses, return it, to spare reading it back."""
         in_turn = (portions(due.where(kind), self.commit_every) for kind in ("asked_before = 0", "asked_before > 0"))
         for portion in [due] if is_lookup(self.resolver) else chain.from_iterable(in_turn):
             answers = measure(self.resolver(portion, provider), unasked=F.count_if(is_unasked()))
             if answers.rows > answers.metrics["unasked"]:
                 totals = {"calls": F.expr("asked_before + calls"), "asked_in": F.lit(self.run)}
-                self.store.add(answers.frame.where(~is_unasked()).withColumns(totals), provider.name)
+                answered = answers.frame.where(~is_unasked()).withColumns(totals)
+                self.store.add(answered, provider.name)
+                if answers.rows - answers.metrics["unasked"] == count:
+                    return answered
             if answers.metrics["unasked"]:
                 log.warning("%s seems to be down; the other addresses wait for the next run", provider.name)
-                return
+                break
+        return None
+
+
+def _as_stored(answers: DataFrame, others: Sequence[str]) -> DataFrame:
+    return answers.select(*others, *(F.col(name).cast(kind) for name, kind in _COLUMNS.items()))

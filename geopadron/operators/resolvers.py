@@ -16,10 +16,13 @@ from pyspark.sql import types as T
 from geopadron.functions.geometry import usable_point
 from geopadron.operators.calls import Breaker, Caller, Geocode, Provider
 from geopadron.operators.gazetteer import MIN_SCORE, match_gazetteer
-from geopadron.scaling.lineage import materialize
+from geopadron.scaling.joins import weighed_join
+from geopadron.scaling.lineage import Measured, measure
 from geopadron.scaling.windows import top_rows
 
 RETRIES = 2
+# A kept log covers this many times the calls made so far, so later runs seldom have to reduce it again.
+CALLS_AHEAD = 16
 
 _ANSWER = pa.schema({"status": pa.string(), "calls": pa.int32(), "lat": pa.float64(), "lon": pa.float64()})
 
@@ -68,27 +71,35 @@ class LogResolver:
     retries: int = RETRIES
     reused: bool = False
     timed: bool = False
-    _reduced: dict[tuple, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _reduced: dict[Provider, tuple[int, Measured]] = field(default_factory=dict, init=False, repr=False, compare=False)
     is_lookup = True
 
     def __call__(self, addresses: DataFrame, provider: Provider) -> DataFrame:
         allowed, before, most_before = self.retries + 1, "0", 0
         if "asked_before" in addresses.columns:
             before, most_before = "asked_before", addresses.agg(F.max("asked_before")).first()[0] or 0
-        replayed = provider, most_before + allowed
-        if self.reused and replayed not in self._reduced:
-            self._reduced[replayed] = materialize(self._answers(*replayed))
-        answers = self._reduced[replayed] if self.reused else self._answers(*replayed)
+        if self.reused:
+            kept = self._kept(provider, most_before + allowed, CALLS_AHEAD if before != "0" else 1)
+            met = weighed_join(addresses.withColumn("_asked", F.lower("address")), kept, "_asked", "left", unique=True)
+        else:
+            answers = self._answers(provider, most_before + allowed)
+            met = addresses.join(answers, F.expr("lower(address) = _asked"), "left")
         # All earlier calls have failed, so asking ends with the first reply that has not, or after the last one.
         needed = f"greatest(coalesce(_final.calls, _logged + 1, 1) - {before}, 1)"
         status = f"if({needed} > {allowed}, 'error', coalesce(_final.status, 'miss'))"
-        return addresses.join(answers, F.expr("lower(address) = _asked"), "left").selectExpr(
+        return met.selectExpr(
             *addresses.columns,
             f"{status} AS status",
             f"least({needed}, {allowed}) AS calls",
             *(f"if({status} = 'found', _final.{axis}, NULL) AS {axis}" for axis in ("lat", "lon")),
         )
 
+    def _kept(self, provider: Provider, calls: int, ahead: int) -> Measured:
+        """The answers within at least so many calls. Replies beyond those that an address may use change nothing."""
+        if provider not in self._reduced or self._reduced[provider][0] < calls:
+            self._reduced[provider] = calls * ahead, measure(self._answers(provider, calls * ahead))
+        return self._reduced[provider][1]
+
     def _answers(self, provider: Provider, calls: int) -> DataFrame:
         status = reply_status()
         if self.timed:

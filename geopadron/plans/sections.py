@@ -35,7 +35,7 @@ from geopadron.sources.tables import read_gazetteer, read_registry, read_table
 from geopadron.spatial.borders import near_own_border
 from geopadron.spatial.settlements import find_settlements
 from geopadron.spatial.sites import place_sites
-from geopadron.spatial.zones import point_in_zone
+from geopadron.spatial.zones import ZoneIndex, point_in_zone
 
 
 def georeference_registry(
@@ -78,10 +78,11 @@ def refresh_georeference_job(
     providers, zones = read_table(spark, data_dir, "providers"), read_table(spark, data_dir, "zones")
     choose_provider(providers, provider)
     store, registry = OutputFolder.at(spark, output, REGISTRY_TABLE), read_registry(spark, data_dir)
-    resolver = LogResolver(read_table(spark, data_dir, "geocoder_replies"), timed=True)
+    resolver = LogResolver(read_table(spark, data_dir, "geocoder_replies"), reused=True, timed=True)
     answers = AnswerStore(OutputFolder(spark, f"{store.path}/answers"))
     options = {"provider": provider, "timeout_seconds": timeout_seconds}
     for run, rows in pending_years(store, registry, "uploaded_at", "record_id", cumulative=True):
+        zones = zones if isinstance(zones, ZoneIndex) else ZoneIndex.of(zones)
         refresh_job(rows, resolver, providers, zones, answers, store.path, run=run, **options)
     asked_year = "int(substring_index(asked_in, '_', 1)) AS asked_year"
     stored = with_working_names(store.read(REGISTRY_TABLE))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geopadron.scaling.joins import weighed_join
+from geopadron.scaling.joins import broadcast_limit, weighed_join
 from geopadron.scaling.lineage import Measured, measure
 from geopadron.scaling.windows import latest_rows
 from geopadron.session import hadoop_path, task_count
@@ -47,6 +47,19 @@ class BucketedTable:
         """The stored rows with the keys of a batch; None before the first commit."""
         return None if self._schema is None else self._winners(self._with_keys(*self._locate(batch.select(self.key))))
 
+    def look_up(self, batch: DataFrame) -> DataFrame | None:
+        """A batch with distinct keys and the stored columns that it lacks, null for new keys; None before any commit.
+
+        A batch too large to broadcast is shuffled to the stored rows anyway, so those are not sifted first.
+        """
+        if self._schema is None:
+            return None
+        batch, buckets = self._locate(batch)
+        is_small = batch.bytes <= broadcast_limit(self._store.spark)
+        stored = self._winners(self._with_keys(batch, buckets) if is_small else self._in_buckets(buckets))
+        lacking = (name for name in stored.columns if name not in batch.frame.columns)
+        return batch.frame.join(stored.select(*self.key, *lacking), self.key, "left")
+
     def unseen(self, batch: DataFrame) -> DataFrame:
         """The rows of a batch with distinct keys whose key is not stored."""
         batch, buckets = self._locate(batch)
@@ -80,9 +93,12 @@ class BucketedTable:
 
     def _with_keys(self, batch: Measured, buckets: Collection[int]) -> DataFrame:
         """While the batch is small enough to broadcast, its buckets are only scanned and never shuffled."""
-        stored = self._scan({bucket: self._parts.get(bucket, []) for bucket in buckets})
+        stored = self._in_buckets(buckets)
         return weighed_join(stored, replace(batch, frame=batch.frame.select(self.key)), self.key, "left_semi")
 
+    def _in_buckets(self, buckets: Collection[int]) -> DataFrame:
+        return self._scan({bucket: self._parts.get(bucket, []) for bucket in buckets})
+
     def _scan(self, parts: Mapping[int, list]) -> DataFrame:
         folders = (f"{commit}/{self._name}/bucket={bucket}" for bucket in parts for commit, _ in parts[bucket])
         return self._store.spark.read.schema(self._schema).parquet(*(f"{self._store.path}/{one}" for one in folders))

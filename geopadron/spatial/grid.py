@@ -17,7 +17,8 @@ from geopadron.scaling.lineage import measure
 
 # Cells are 4 ** level degrees wide, from about two millimetres to the whole globe: at most 19 levels.
 FINEST_LEVEL = -13
-_CELL = ["_level", "_column", "_row"]
+# Sorting is fastest if the first key already tells most rows apart, which the level does not.
+_CELL = ["_column", "_row", "_level"]
 
 
 class BoxIndex:

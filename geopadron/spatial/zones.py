@@ -56,7 +56,7 @@ class ZoneIndex:
         candidates = self._boxes.containing(points, lon, lat).selectExpr(
             *points.columns, "zone_pos", f"{_band(lat)} AS band"
         )
-        tested = weighed_join(candidates, self._bands, ["zone_pos", "band"])
+        tested = weighed_join(candidates, self._bands, ["zone_pos", "band"], unique=True)
         return tested.where(geometry.strictly_inside("edges", lon, lat)).select(
             *points.columns, "zone_pos", "shape.zone_id"
         )
