@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from geopadron.operators import word_overlap
 from geopadron.operators.gazetteer import MIN_SCORE, described, first_entries, match_by_steps
 from geopadron.operators.resolvers import Provider, as_answers
-from geopadron.scaling.joins import broadcast_limit
+from geopadron.scaling.joins import broadcast_limit, join_method
 from geopadron.scaling.lineage import materialize, measure
 from geopadron.session import concurrently, hadoop_path, task_count
 from geopadron.sources.commits import OutputFolder
@@ -80,8 +80,10 @@ class GazetteerIndex:
         """The rows of one of the ``KEYS`` tables whose key is in ``asking``. A hot key is asked for only once."""
         key = KEYS[table]
         wanted = measure(asking.select(key).distinct())
-        is_small = wanted.bytes <= broadcast_limit(self._spark)
-        keys = F.broadcast(wanted.frame) if is_small else wanted.frame.repartition(self._buckets, *key).hint("merge")
+        if wanted.bytes <= broadcast_limit(self._spark):
+            keys = F.broadcast(wanted.frame)
+        else:
+            keys = wanted.frame.repartition(self._buckets, *key).hint(join_method(wanted, self._buckets))
         return self._spark.table(_catalog_name(f"{self._path}/{table}")).join(keys, key, "left_semi")
 
     def _best_overlap(self, queries: DataFrame) -> DataFrame:

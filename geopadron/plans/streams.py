@@ -29,7 +29,7 @@ def stream_clean_registry(spark: SparkSession, data_dir: str, output: str | None
 def stream_new_addresses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Queue each address for geocoding when it first arrives, unless a provider has answered for it."""
     store = OutputFolder.at(spark, output, "address_queue")
-    rows = replay_table(table_path(data_dir, "registry"), store)
+    rows = replay_table(table_path(data_dir, "registry"), store, columns=enrolments.ADDRESS_CELLS)
     enrolments.queue_new_addresses(rows, read_table(spark, data_dir, "geocoder_replies"), store).awaitTermination()
     return store.read_all(enrolments.QUEUE_TABLE)
 
@@ -37,7 +37,7 @@ def stream_new_addresses(spark: SparkSession, data_dir: str, output: str | None
 def stream_georeference(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give arriving enrolments coordinates and a section, reusing the answers of earlier batches."""
     store = OutputFolder.at(spark, output, "georeferenced_stream")
-    rows = replay_table(table_path(data_dir, "registry"), store)
+    rows = replay_table(table_path(data_dir, "registry"), store, columns=("record_id", *enrolments.ADDRESS_CELLS))
     enrolments.georeference_stream(rows, log_locator(spark, data_dir, reused=True), store).awaitTermination()
     return store.read_all(enrolments.RECORDS_TABLE)
 
@@ -47,7 +47,7 @@ def stream_georeference_offline(spark: SparkSession, data_dir: str, output: str
     store = OutputFolder.at(spark, output, "offline_stream")
     kept = OutputFolder(spark, f"{store.path}/gazetteer_index")
     index = GazetteerIndex(kept) if kept.newest() else GazetteerIndex.build(read_gazetteer(spark, data_dir), kept.path)
-    rows = replay_table(table_path(data_dir, "registry"), store)
+    rows = replay_table(table_path(data_dir, "registry"), store, columns=("record_id", *enrolments.ADDRESS_CELLS))
     enrolments.georeference_stream(rows, Locator(index, read_table(spark, data_dir, "zones")), store).awaitTermination()
     return store.read_all(enrolments.RECORDS_TABLE)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,31 +17,40 @@ from geopadron.sources.commits import Commit, OutputFolder
 
 REPLAY_BATCHES = 3
 MAX_ROWS_PER_FILE = 1_000_000
+# Each copying task ends with a short file. With several files for each core, batches and their tasks stay even.
+FILES_PER_CORE = 3
 # By default a stream skips a file that is copied in with a modification time over a week old.
 ANY_AGE = "36500d"
 
 
-def replay_table(path: str, output: OutputFolder, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored Parquet table as a stream of bounded batches, to backfill the job that writes to ``output``.
+def replay_table(
+    path: str, output: OutputFolder, batches: int = REPLAY_BATCHES, columns: Collection[str] | None = None
+) -> DataFrame:
+    """A stored Parquet table as a stream of several batches, to backfill the job that writes to ``output``.
 
     A stream cannot split a file, and the table's files may be of any size. So each call first copies those that
-    no earlier call has seen into the output folder, as files of even size. Those make at least ``batches``
-    batches, and a batch has at most one file per core, however large the table is.
+    no earlier call has seen into the output folder, as files of even and bounded size, with all rows and, if the
+    job reads only some ``columns``, just those. The files make ``batches`` batches however large the table is:
+    each batch passes over the job's fixed tables and its history, so ever more batches would take quadratic time.
     """
     spark = output.spark
     table, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
     rows = table.count()
-    rows_per_file = min(max(math.ceil(rows / (batches * cores)), 1), MAX_ROWS_PER_FILE)
-    files_per_batch = min(max(math.ceil(rows / rows_per_file / batches), 1), cores)
+    rows_per_file = min(max(math.ceil(rows / (batches * cores * FILES_PER_CORE)), 1), MAX_ROWS_PER_FILE)
 
     # As a pattern, the path may also be that of a single file.
     pattern = re.sub(r"(\w)/*$", r"[\1]", path)
     arrivals = spark.readStream.schema(table.schema).option("maxFileAge", ANY_AGE).parquet(pattern)
+    if columns is not None:
+        arrivals = arrivals.drop(*(name for name in table.columns if name not in columns))
     copy = OutputFolder(spark, f"{output.path}/replayed")
     writer = arrivals.writeStream.format("parquet").options(path=f"{copy.path}/rows", maxRecordsPerFile=rows_per_file)
     start(writer, copy, every=None).awaitTermination()
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_AGE}
-    return spark.readStream.schema(table.schema).options(**options).parquet(f"{copy.path}/rows")
+    files = len(spark.read.schema(arrivals.schema).parquet(f"{copy.path}/rows").inputFiles())
+    # Rounding up must leave a file for the last batch.
+    files_per_batch = min(math.ceil(files / batches), (files - 1) // (batches - 1)) if batches > 1 else files
+    options = {"maxFilesPerTrigger": max(files_per_batch, 1), "maxFileAge": ANY_AGE}
+    return spark.readStream.schema(arrivals.schema).options(**options).parquet(f"{copy.path}/rows")
 
 
 def start(writer: DataStreamWriter, output: OutputFolder, every: str | None) -> StreamingQuery:

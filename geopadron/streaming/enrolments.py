@@ -22,6 +22,9 @@ QUEUE_TABLE = "queue"
 ADDRESSES_TABLE = "addresses"
 COVERAGE_TABLE = "coverage"
 
+# The raw cells that the canonical address is made from.
+ADDRESS_CELLS = ("calle", "numext", "numint", "colonia", "codigopostal")
+
 
 def clean_stream(
     rows: DataFrame, output: OutputFolder, rules: Rules = DEFAULT_RULES, every: str | None = None
@@ -78,9 +81,9 @@ def track_daily_coverage(
 def _georeference_remembering(records: DataFrame, locator: Locator, output: OutputFolder, commit: Commit) -> DataFrame:
     """Locate only the addresses that no earlier batch has, and add those to the table ``addresses``."""
     history = BucketedTable(output, ADDRESSES_TABLE, ["address"])
-    wanted = materialize(distinct_addresses(records))
-    if (known := history.matching(wanted)) is None:
-        return locator.attach(records, history.add(commit, locator.locate(wanted)))
-    looked_up = materialize(wanted.join(known.drop("records"), "address", "left"))
+    wanted = distinct_addresses(records)
+    if (known := history.look_up(wanted)) is None:
+        return locator.attach(records, history.add(commit, locator.locate(materialize(wanted))))
+    looked_up = materialize(known)
     new = history.add(commit, locator.locate(looked_up.where("status IS NULL").select(*wanted.columns)))
     return locator.attach(records, looked_up.where("status IS NOT NULL").unionByName(new))
