@@ -7,7 +7,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from functools import reduce
 from itertools import batched
 from typing import BinaryIO
@@ -25,6 +25,8 @@ from geopadron.session import hadoop_path, task_count
 BYTES_PER_TASK = 32 << 20
 # Opening a file costs about as much as working through this many bytes of it.
 OPENING_BYTES = 4 << 10
+# Files and sheet rows pass to and from Python in batches of this size, exceeded by at most one file or row.
+BYTES_PER_BATCH = 1 << 20
 
 # Lets a function fill a new staged file, and returns that file's name.
 Stage = Callable[[Callable[[BinaryIO], object]], str]
@@ -80,8 +82,13 @@ def open_files(listing: Measured, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open(uri)
         for batch in batches:
-            contents = [_content(store, root if is_file else f"{root}/{name}") for name in batch[0].to_pylist()]
-            yield batch.append_column("file_bytes", pa.array(contents, pa.binary()))
+            first, contents, held = 0, [], 0
+            for end, name in enumerate(batch[0].to_pylist(), 1):
+                contents.append(_content(store, root if is_file else f"{root}/{name}"))
+                held += len(contents[-1] or b"")
+                if held >= BYTES_PER_BATCH or end == len(batch):
+                    yield batch[first:end].append_column("file_bytes", pa.array(contents, pa.binary()))
+                    first, contents, held = end, [], 0
 
     total = (listing.metrics["size"] or 0) + OPENING_BYTES * listing.rows
     tasks = max(math.ceil(total / BYTES_PER_TASK), min(listing.rows, spark.sparkContext.defaultParallelism), 1)
@@ -92,6 +99,21 @@ def open_files(listing: Measured, folder: str) -> DataFrame:
     return dealt.selectExpr("file_path", modified).mapInArrow(read, contents)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs that this thread starts hand Python ``BYTES_PER_BATCH`` at once, unless the session sets a size.
+
+    By default a worker gets up to 10,000 whole files in one batch, and holds the last batch while it reads the next.
+    """
+    context, setting = spark.sparkContext, "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = context.getLocalProperty(setting)
+    context.setLocalProperty(setting, str(BYTES_PER_BATCH))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(setting, before)
+
+
 def file_opener(spark: SparkSession, folder: str) -> Callable[[str], pa.NativeFile]:
     """A function by which tasks open a listed file to read parts of it. One that cannot be opened is empty."""
     uri, is_file = _uri(spark, folder), _is_file(spark, folder)
@@ -160,7 +182,8 @@ def write_staged(
     store, root = _open(uri)
     store.create_dir(f"{root}/{staging}")
     try:
-        written = materialize(rows.mapInArrow(staged, listing))
+        with small_batches(rows.sparkSession):
+            written = materialize(rows.mapInArrow(staged, listing))
         moves = written.select("staged", "file_name")
         moves.mapInArrow(commit, moves.schema).write.format("noop").mode("append").save()
         return written.drop("staged")

@@ -21,7 +21,7 @@ from geopadron import schema
 from geopadron.scaling.joins import skew_join, weighed_join
 from geopadron.scaling.lineage import materialize
 from geopadron.sources import xlsx
-from geopadron.sources.files import read_files
+from geopadron.sources.files import read_files, small_batches
 
 SUFFIX = ".xlsx"
 
@@ -79,7 +79,8 @@ class Workbooks:
         """
         contents = uploads.select("workbook_id", "file_path", "uploaded_at", "file_bytes")
         unpack = partial(_unpack_files, sheet=sheet, through_row=through_row)
-        unpacked = materialize(contents.mapInArrow(unpack, _UNPACKED_SCHEMA))
+        with small_batches(uploads.sparkSession):
+            unpacked = materialize(contents.mapInArrow(unpack, _UNPACKED_SCHEMA))
         filled_rows = unpacked.where("row_no > 1").select("workbook_id", "row_no", "previous_row", "cells", "kinds")
         return cls(materialize(_check_headers(unpacked.where("row_no = 1"))), filled_rows, null_texts)
 
