@@ -55,7 +55,7 @@ def stream_georeference_offline(spark: SparkSession, data_dir: str, output: str
 def stream_daily_coverage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the coverage counts of each upload day current, late records included."""
     store = OutputFolder.at(spark, output, "daily_coverage")
-    rows = replay_table(table_path(data_dir, "registry"), store)
+    rows = replay_table(table_path(data_dir, "registry"), store, columns=("uploaded_at", *enrolments.ADDRESS_CELLS))
     enrolments.track_daily_coverage(rows, log_locator(spark, data_dir, reused=True), store).awaitTermination()
     return store.read(enrolments.COVERAGE_TABLE)
 
