@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,10 @@ SHEET_NAME = "Limpio"
 FILE_STEM = "base_limpia"
 MAX_DATA_ROWS = xlsx.MAX_ROWS - 1
 
+# Rows become XML in blocks that stay in the processor's cache. For a handful, a plain loop is faster.
+_BLOCK_ROWS = 500
+_MIN_BLOCK_ROWS = 32
+
 
 def write_workbooks(
     df: DataFrame,
@@ -42,11 +47,16 @@ def write_workbooks(
         raise ValueError(f"rows_per_file must be between 1 and {MAX_DATA_ROWS}")
     header = list(columns or df.columns)
     numeric = [name for name in header if isinstance(df.schema[name].dataType, T.NumericType)]
-    rows = measure(df.select(*dict.fromkeys([*by, *order]), text_cells(header, numeric).alias("cells")))
+    # Spark weighs and copies the fields of a struct in compiled code, but walks an array item by item.
+    cells = text_cells(header, numeric)
+    fields = F.struct(*(cells[place].alias(f"_{place}") for place in range(len(header))))
+    rows = measure(df.select(*dict.fromkeys([*by, *order]), fields.alias("cells")))
+    file_name = F.format_string("%s_%06d.xlsx", _series_name(by), "file_no")
     placed = (
         numbered_in_blocks(rows, by, order, rows_per_file)
+        .withColumn("cells", F.array("cells.*"))
         .withColumn("file_no", F.expr(f"int((row_no - 1) div {rows_per_file} + 1)"))
-        .withColumn("file_name", F.format_string("%s_%06d.xlsx", _series_name(by), "file_no"))
+        .withColumn("file_name", F.when((F.col("row_no") - 1) % rows_per_file == 0, file_name))
         .withColumn("tag", F.struct(F.struct(*by, "file_no").alias("file"), F.struct(*order).alias("row")))
     )
     return _write_in_order(placed, folder, sheet, header, numeric).selectExpr(
@@ -74,19 +84,14 @@ def write_sheets(
 def _write_in_order(
     rows: DataFrame, folder: str, sheet: str, header: Sequence[str] | None, numeric: Sequence[str], kinds: str = "NULL"
 ) -> DataFrame:
-    """Write rows that already lie together and in order for each file."""
+    """Write rows that already lie together and in order for each file. Only its first row has to name the file."""
     tag_type = rows.schema["tag"].dataType
     listing = T.StructType().add("file_name", "string").add("staged", "string").add("data_rows", "long")
     listing = listing.add("first_tag", tag_type).add("last_tag", tag_type).toNullable()
 
     def write_partition(batches: Iterator[pa.RecordBatch], stage: Stage) -> Iterator[pa.RecordBatch]:
-        located = (
-            (name, cells, batch, place)
-            for batch in batches
-            for place, (name, cells) in enumerate(zip(batch["file_name"].to_pylist(), _cell_rows(batch)))
-        )
-        for name, file_rows in groupby(located, key=itemgetter(0)):
-            yield _write_file(stage, name, sheet, header, numeric, file_rows)
+        for name, runs in groupby(_runs(batches), key=itemgetter(0)):
+            yield _write_file(stage, name, sheet, header, numeric, map(itemgetter(1), runs))
 
     contents = rows.selectExpr("file_name", "cells", f"string({kinds}) AS kinds", "tag")
     return write_staged(contents, folder, write_partition, listing)
@@ -110,6 +115,16 @@ def _series_name(by: Sequence[str]) -> Column:
     return F.concat_ws("_", F.lit(FILE_STEM), readable, digest)
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Stretches of rows that belong to one file, each with that file's name."""
+    name = None
+    for batch in batches:
+        names = pc.run_end_encode(batch["file_name"])
+        for given, (start, end) in zip(names.values.to_pylist(), pairwise([0, *names.run_ends.to_pylist()])):
+            name = given or name
+            yield name, batch[start:end]
+
+
 def _cell_rows(batch: pa.RecordBatch) -> Iterator[xlsx.Cells]:
     # Going through NumPy is several times faster than to_pylist() for lists of strings.
     for cells, kinds in zip(batch["cells"].to_numpy(zero_copy_only=False), batch["kinds"].to_pylist()):
@@ -117,19 +132,26 @@ def _cell_rows(batch: pa.RecordBatch) -> Iterator[xlsx.Cells]:
 
 
 def _write_file(
-    stage: Stage, name: str, sheet: str, header: Sequence[str] | None, numeric: Sequence[str], rows: Iterator[tuple]
+    stage: Stage,
+    name: str,
+    sheet: str,
+    header: Sequence[str] | None,
+    numeric: Sequence[str],
+    runs: Iterator[pa.RecordBatch],
 ) -> pa.RecordBatch:
-    count, first, last = 0, None, None
-
-    def counted() -> Iterator[xlsx.Cells]:
-        nonlocal count, first, last
-        for _, cells, *last in rows:
-            count, first = count + 1, first or last
-            yield cells
-
-    body = counted()
-    titles = header or next(body)
-    staged = stage(lambda stream: xlsx.write_sheet(stream, sheet, titles, body, numeric))
-    first_tag, last_tag = (batch["tag"].take([place]) for batch, place in (first, last))
-    written = {"file_name": [name], "staged": [staged], "data_rows": [count if header else count - 1]}
+    first = last = next(runs)
+    count = 0
+
+    def body() -> Iterator[xlsx.Cells | pa.ListArray]:
+        nonlocal count, last
+        for run in filter(len, chain([first if header else first[1:]], runs)):
+            count, last = count + len(run), run
+            for block in (run[start : start + _BLOCK_ROWS] for start in range(0, len(run), _BLOCK_ROWS)):
+                is_plain = block["kinds"].null_count == len(block) >= _MIN_BLOCK_ROWS
+                yield from [block["cells"]] if is_plain else _cell_rows(block)
+
+    titles = header or next(_cell_rows(first[:1]))
+    staged = stage(lambda stream: xlsx.write_sheet(stream, sheet, titles, body(), numeric))
+    first_tag, last_tag = first["tag"].take([0]), last["tag"].take([len(last) - 1])
+    written = {"file_name": [name], "staged": [staged], "data_rows": [count]}
     return pa.record_batch({**written, "first_tag": first_tag, "last_tag": last_tag})
