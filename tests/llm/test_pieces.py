@@ -45,6 +45,12 @@ def test_any_ids_are_decoded_as_by_the_library(coders, ids):
     assert decoder.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [library.decode(ids)]
 
 
+def test_a_control_id_keeps_the_bytes_around_it_apart(coders):
+    _, decoder, library = coders
+    lists = [[197, 1, 131], [197, 131], [1, 197, 131, 2], [1, 264, 197, 2, 131]]
+    assert decoder.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == library.decode(lists)
+
+
 def test_ties_long_chunks_every_piece_and_a_full_cache(monkeypatch):
     monkeypatch.setattr("geopadron.llm.pieces.CACHED_CHUNKS", 50)
     encoder, chance = PieceEncoder(MODEL), random.Random(1)
